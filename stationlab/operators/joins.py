@@ -1,0 +1,81 @@
+"""Joining detail rows to a lookup table when a single key may hold much of the data."""
+
+from __future__ import annotations
+
+import re
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, StringType, StructType
+
+from stationlab.functions.vectors import add_up
+from stationlab.session import checkpoint_and_measure, shuffle_partitions
+
+# The share of rows looked at to find hot keys. It steers placement only, never the result.
+KEY_SAMPLE = 0.01
+
+
+def broadcast_limit(spark: SparkSession) -> int:
+    """The session's ``spark.sql.autoBroadcastJoinThreshold`` in bytes; negative if turned off."""
+    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
+    return int(number) * 1024 ** ("", "k", "m", "g", "t", "p").index(unit)
+
+
+class Lookup:
+    """A table with few rows per key, stored and measured once, to join large inputs to.
+
+    If its measured size is within the session's broadcast threshold, it is broadcast and the input
+    is not shuffled. Otherwise both sides are shuffled, and each hot key of the input is split over
+    as many tasks as its share of the rows calls for.
+    """
+
+    def __init__(self, table: DataFrame, keys: Sequence[str]) -> None:
+        self.keys = list(keys)
+        self.table, size = checkpoint_and_measure(table, F.sum(_row_bytes(table.schema)))
+        self.is_empty = size == 0
+        self.is_broadcast = size <= max(broadcast_limit(table.sparkSession), 0)
+
+    def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
+        """Join ``rows`` to the table: ``inner``, ``left``, ``left_semi`` or ``left_anti``."""
+        if how not in ("inner", "left", "left_semi", "left_anti"):
+            raise ValueError(f"A lookup cannot be joined as {how!r}.")
+        if self.is_broadcast:
+            return rows.join(F.broadcast(self.table), self.keys, how)
+        hot = _hot_keys(rows, self.keys)
+        salts = F.coalesce("_salts", F.lit(1))
+        # The input partition is a salt that splits even identical rows and is the same on a retry.
+        left = self._salted(rows, hot, F.spark_partition_id() % salts)
+        right = self._salted(self.table, hot, F.explode(F.sequence(F.lit(0), salts - 1)))
+        return left.join(right, [*self.keys, "_salt"], how).drop("_salt")
+
+    def _salted(self, rows: DataFrame, hot: DataFrame, salt: Column) -> DataFrame:
+        same_key = [F.col(key).eqNullSafe(F.col(f"_hot_{key}")) for key in self.keys]
+        marked = rows.join(F.broadcast(hot), same_key, "left")
+        return marked.select(*rows.columns, salt.alias("_salt"))
+
+
+def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """Keys with more than one task's share of the rows, and how many tasks each should get.
+
+    Fewer keys than there are tasks can have such a share, so the result is safe to broadcast.
+    """
+    sampled = rows.select(keys).sample(KEY_SAMPLE, seed=0).groupBy(keys).count()
+    counts, total = checkpoint_and_measure(sampled, F.sum("count"))
+    fair_share = max(total / shuffle_partitions(rows.sparkSession), 1)
+    return counts.where(F.col("count") > fair_share).select(
+        *(F.col(key).alias(f"_hot_{key}") for key in keys),
+        F.ceil(F.col("count") / fair_share).cast("int").alias("_salts"),
+    )
+
+
+def _row_bytes(schema: StructType) -> Column:
+    """A row's size in memory, for columns that are scalars, texts or arrays of numbers."""
+    sizes = [F.lit(8 * (len(schema) + 1)).cast("long")]
+    for field in schema:
+        if isinstance(field.dataType, StringType | BinaryType):
+            sizes.append(F.coalesce(F.octet_length(field.name), F.lit(0)))
+        elif isinstance(field.dataType, ArrayType):
+            sizes.append(8 * F.coalesce(F.array_size(field.name), F.lit(0)))
+    return add_up(sizes)
