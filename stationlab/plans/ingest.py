@@ -76,8 +76,9 @@ def export_region_readings(spark: SparkSession, data: Data, output: str | None =
     """Export each region's precipitation readings as text to its own folder, and read them back."""
     folder = output or scratch_path(spark, "region-export")
     readings = load(spark, data, "precipitation_readings")
-    write_region_folders(readings_by_region(readings, load(spark, data, "region_stations")), folder)
-    return read_region_folders(spark, folder)
+    regions = load(spark, data, "region_stations")
+    write_region_folders(readings_by_region(readings, regions), folder)
+    return read_region_folders(spark, folder, regions)
 
 
 def _delivered(spark: SparkSession, data: Data) -> DataFrame:

@@ -1,0 +1,48 @@
+import pytest
+from pyspark.sql import functions as F
+
+from stationlab.operators.joins import Lookup, broadcast_limit
+from tests.support import assert_same_rows
+
+
+@pytest.fixture
+def facts(spark):
+    """A third of the rows are copies with key 7, and another third have no key."""
+    key = F.when(F.col("id") % 3 == 0, 7).when(F.col("id") % 3 == 1, F.col("id") % 500)
+    return spark.range(0, 60_000, numPartitions=24).select(key.alias("key"))
+
+
+@pytest.fixture
+def table(spark):
+    return spark.range(400).select(F.col("id").alias("key"), F.explode(F.lit(["a", "b"])))
+
+
+@pytest.mark.usefixtures("no_broadcast")
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_salted_join_equals_a_plain_join(facts, table, how):
+    lookup = Lookup(table, ["key"])
+    assert not lookup.is_broadcast
+    assert_same_rows(lookup.join(facts, how), facts.join(table, "key", how))
+
+
+@pytest.mark.usefixtures("no_broadcast")
+def test_hot_and_null_keys_are_split_over_tasks(spark, facts, table):
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        joined = Lookup(table, ["key"]).join(facts, "left").withColumn("task", F.spark_partition_id())
+        tasks = dict(joined.groupBy("key").agg(F.count_distinct("task")).collect())
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert tasks.pop(7) > 1 and tasks.pop(None) > 1
+    assert set(tasks.values()) == {1}
+
+
+def test_size_not_row_count_decides_on_a_broadcast(spark):
+    text = F.repeat(F.col("id").cast("string"), broadcast_limit(spark) // 8)
+    assert Lookup(spark.range(9), ["id"]).is_broadcast
+    assert not Lookup(spark.range(9).withColumn("text", text), ["id"]).is_broadcast
+
+
+def test_joins_that_keep_lookup_rows_are_refused(facts, table):
+    with pytest.raises(ValueError, match="full"):
+        Lookup(table, ["key"]).join(facts, "full")
