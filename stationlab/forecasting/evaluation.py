@@ -13,9 +13,11 @@ from stationlab.forecasting.history import (
     DEFAULT_BANDWIDTHS,
     Bandwidths,
     Target,
+    each_hour,
     usable_targets,
 )
 from stationlab.forecasting.targets import (
+    TIME_OF_DAY,
     distance_weights,
     for_target_batches,
     forecast_table,
@@ -39,7 +41,7 @@ def observations(
     hour, at_instant = F.col("hour"), ["obs_date", "obs_time"]
     cases = (
         usable_targets(targets)
-        .withColumn("hour", F.explode(F.lit(sorted(set(hours)))))
+        .withColumn("hour", each_hour(hours))
         .select(
             *CASE_KEY,
             F.col("latitude").alias("target_latitude"),
@@ -100,9 +102,8 @@ def search_bandwidths(
     errors = forecasts.join(observations(readings, positions, targets, hours), CASE_KEY).select(
         *BANDWIDTH_KEY, (F.col("pred_product") - F.col("observed")).alias("error")
     )
-    combinations = small_frame(
-        readings.sparkSession, product(km, days, clock_hours), "h_distance int, h_date int, h_time int"
-    )
+    schema = "h_distance int, h_date int, h_time int"
+    combinations = small_frame(readings.sparkSession, product(km, days, clock_hours), schema)
     # One row per combination is left by now, so the unpartitioned window is tiny.
     ranking = Window.orderBy(F.desc("n_cases"), "rmse", *BANDWIDTH_KEY)
     return (
@@ -146,7 +147,7 @@ def _product_forecasts(
                 F.sum(weight * F.col("temperature")).alias("total"),
             )
         )
-    by_time = history.groupBy("target_id", "second", "same_day").agg(F.array(*sums).alias("sums"))
+    by_time = history.groupBy(TIME_OF_DAY).agg(F.array(*sums).alias("sums"))
     total, weight = (F.sum(F.col("k_time") * F.col(name)) for name in ("total", "weight"))
     return (
         meet_hours(by_time, hours)

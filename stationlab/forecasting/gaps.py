@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stationlab.forecasting.history import DEFAULT_BANDWIDTHS
-from stationlab.functions.dates import SECONDS_PER_DAY, SECONDS_PER_HOUR, instant, second_of_day
+from stationlab.functions.dates import SECONDS_PER_DAY, SECONDS_PER_HOUR, instant
 from stationlab.functions.kernels import gaussian_kernel, weighted_mean
-from stationlab.functions.validity import is_finite, is_valid_time
+from stationlab.functions.validity import is_finite
 from stationlab.operators.joins import Lookup
+from stationlab.operators.readings import timed
 
 
 def fill_gaps(
@@ -25,14 +26,15 @@ def fill_gaps(
     measured = F.coalesce(is_finite("temperature"), F.lit(False))
     first_slice = F.floor((F.col("gap_at") - reach) / (2 * reach))
     blanks = Lookup(
-        _timed(readings.where(~measured))
+        _on_timeline(readings.where(~measured))
         .select("station", F.col("at").alias("gap_at"))
         .distinct()
         .withColumn("slice", F.explode(F.array(first_slice, first_slice + 1))),
         ["station", "slice"],
     )
     offset = F.col("at") - F.col("gap_at")
-    finite = _timed(readings.where(measured)).withColumn("slice", F.floor(F.col("at") / (2 * reach)))
+    own_slice = F.floor(F.col("at") / (2 * reach))
+    finite = _on_timeline(readings.where(measured)).withColumn("slice", own_slice)
     support = blanks.join(finite).where(F.abs(offset) <= reach)
     weight = gaussian_kernel(offset / SECONDS_PER_HOUR, bandwidth_hours)
     return (
@@ -53,9 +55,8 @@ def fill_gaps(
     )
 
 
-def _timed(readings: DataFrame) -> DataFrame:
+def _on_timeline(readings: DataFrame) -> DataFrame:
     """Rows with a station, a date and a valid time, the latter two as seconds since 1970."""
-    at = F.unix_date("obs_date").cast("long") * SECONDS_PER_DAY + second_of_day("obs_time")
+    at = F.unix_date("obs_date").cast("long") * SECONDS_PER_DAY + F.col("second")
     placed = F.col("station").isNotNull() & F.col("obs_date").isNotNull()
-    timed = readings.where(placed & is_valid_time("obs_time"))
-    return timed.select("station", at.alias("at"), "temperature")
+    return timed(readings.where(placed)).select("station", at.alias("at"), "temperature")

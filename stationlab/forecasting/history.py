@@ -9,18 +9,19 @@ by the sum of the three kernels and ``pred_product`` by their product.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 from dataclasses import astuple, dataclass
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stationlab.functions.dates import clock_gap, season_gap, second_of_day
+from stationlab.functions.dates import clock_digits, clock_gap, season_gap, second_of_day
 from stationlab.functions.geo import great_circle_km
 from stationlab.functions.kernels import SMALLEST_WEIGHT, gaussian_kernel, season_kernel, zero_below
-from stationlab.functions.validity import is_on_globe, is_valid_time
+from stationlab.functions.validity import is_on_globe
 from stationlab.operators.joins import Lookup
-from stationlab.operators.readings import attributed
+from stationlab.operators.readings import attributed, timed
 
 # Hour 24 is the midnight that ends the forecast date.
 DAY_HOURS = tuple(range(4, 25, 2))
@@ -57,33 +58,22 @@ def usable_targets(targets: DataFrame) -> DataFrame:
     return targets.where(usable).select(*Target._fields)
 
 
-def timed_readings(readings: DataFrame) -> DataFrame:
-    """Readings with a station, date, valid time and finite temperature, plus their ``second``."""
-    return (
-        attributed(readings, "temperature")
-        .where(is_valid_time("obs_time"))
-        .withColumn("second", second_of_day("obs_time"))
-    )
-
-
-def distance_from(latitude: float, longitude: float) -> Column:
-    """Kilometres from a fixed place to each row's ``latitude`` and ``longitude``."""
-    return great_circle_km(F.lit(latitude), F.lit(longitude), "latitude", "longitude")
+def each_hour(hours: Sequence[int]) -> Column:
+    """One row for each forecast hour."""
+    if not hours or not all(0 <= hour <= 24 for hour in hours):
+        raise ValueError(f"Forecast hours must lie from 0 to 24: {list(hours)}")
+    return F.explode(F.lit(sorted(set(hours))))
 
 
 def history_before(readings: DataFrame, moment: dt.datetime) -> DataFrame:
-    """``timed_readings`` strictly before ``moment``, with ``day_gap`` and ``hour_gap`` to it."""
-    date = moment.date()
-    second = (moment - dt.datetime.combine(date, dt.time())).seconds
+    """Complete readings strictly before ``moment``, with ``day_gap`` and ``hour_gap`` to it."""
+    date, time = moment.date(), f"{moment:%H:%M:%S}"
+    earlier_that_day = (F.col("obs_date") == date) & (F.col("obs_time") < time)
+    earlier = (F.col("obs_date") < date) | earlier_that_day
     return (
-        timed_readings(readings.where(F.col("obs_date") <= date))
-        .where((F.col("obs_date") < date) | (F.col("second") < second))
-        .withColumns(
-            {
-                "day_gap": season_gap(F.datediff(F.lit(date), "obs_date")),
-                "hour_gap": clock_gap("second", F.lit(second)),
-            }
-        )
+        timed(attributed(readings, "temperature").where(earlier))
+        .withColumn("day_gap", season_gap(F.datediff(F.lit(date), "obs_date")))
+        .withColumn("hour_gap", clock_gap("second", second_of_day(clock_digits(F.lit(time)))))
     )
 
 
@@ -96,7 +86,8 @@ def kernel_weights(
     bandwidths: Bandwidths = DEFAULT_BANDWIDTHS,
 ) -> DataFrame:
     """Every reading behind one forecast, with its three gaps and its three kernels."""
-    distances = positions.select("station", distance_from(latitude, longitude).alias("distance_km"))
+    km = great_circle_km(F.lit(latitude), F.lit(longitude), "latitude", "longitude")
+    distances = positions.select("station", km.alias("distance_km"))
     weighed = distances.withColumn("k_dist", gaussian_kernel("distance_km", bandwidths.km))
     return (
         Lookup(weighed, ["station"])

@@ -124,14 +124,15 @@ def forecast_stations(
             F.sum(share * F.col("product_total")).alias("total"),
         )
     )
-    gathered = Lookup(nodes, ["ring", "slot"]).join(_nodes_in_reach(positions, bandwidths.km), "left")
+    around_stations = _nodes_in_reach(positions, bandwidths.km)
+    gathered = Lookup(nodes, ["ring", "slot"]).join(around_stations, "left")
     total, weight = (F.sum(F.col("kernel") * F.col(name)) for name in ("total", "weight"))
     return gathered.groupBy("station").agg(weighted_mean(total, weight).alias("pred_product"))
 
 
 def _spread(stations: DataFrame) -> DataFrame:
     """Use every task for rows that are small now but about to multiply."""
-    return stations.repartition(shuffle_partitions(stations.sparkSession), "station")
+    return stations.repartition(shuffle_partitions(stations.sparkSession), F.xxhash64("station"))
 
 
 def _nodes_in_reach(stations: DataFrame, bandwidth: float) -> DataFrame:
@@ -147,8 +148,10 @@ def _nodes_in_reach(stations: DataFrame, bandwidth: float) -> DataFrame:
 
     lowest = F.greatest(F.ceil((latitude + 90 - reach) / step), F.lit(0))
     highest = F.least(F.floor((latitude + 90 + reach) / step), F.lit(rings))
-    on_rings = stations.withColumn("ring", F.explode(F.sequence(lowest, highest))).withColumn(
-        "slots", F.greatest(F.ceil(2 * rings * cosine(ring_latitude)), F.lit(1))
+    on_rings = (
+        _spread(stations)
+        .withColumn("ring", F.explode(F.sequence(lowest, highest)))
+        .withColumn("slots", F.greatest(F.ceil(2 * rings * cosine(ring_latitude)), F.lit(1)))
     )
 
     # The haversine formula solved for longitude gives the arc of a ring that lies in reach.

@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from itertools import batched, chain
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationlab.forecasting.history import (
@@ -18,17 +18,19 @@ from stationlab.forecasting.history import (
     DEFAULT_BANDWIDTHS,
     Bandwidths,
     Target,
-    timed_readings,
+    each_hour,
     usable_targets,
 )
 from stationlab.functions.dates import SECONDS_PER_HOUR, clock_gap, season_gap
 from stationlab.functions.geo import great_circle_km
 from stationlab.functions.kernels import gaussian_kernel, season_kernel, weighted_mean
 from stationlab.operators.joins import Lookup
+from stationlab.operators.readings import attributed, timed
 from stationlab.session import scratch_path, small_frame
 
 # The most targets that one scan of the readings carries along.
 TARGETS_PER_SCAN = 256
+TIME_OF_DAY = ["target_id", "obs_time", "same_day"]
 TOTALS = ("n_readings", "sum_weight", "sum_total", "product_weight", "product_total")
 
 
@@ -85,7 +87,7 @@ def distance_weights(
     positions: DataFrame, targets: Sequence[Target], kernels: dict[str, float]
 ) -> Lookup:
     """By station, each target's distance kernels; ``kernels`` maps column names to bandwidths."""
-    schema = "target_id: bigint, target_latitude: double, target_longitude: double, target_date: date"
+    schema = "target_id bigint, target_latitude double, target_longitude double, target_date date"
     listed = F.array(*(F.struct(*map(F.lit, target)) for target in targets))
     km = great_circle_km("target_latitude", "target_longitude", "latitude", "longitude")
     weights = positions.select("*", F.inline(listed.cast(f"array<struct<{schema}>>"))).select(
@@ -102,17 +104,21 @@ def history_by_target(readings: DataFrame, weights: Lookup, targets: Sequence[Ta
     last_day = F.lit(max((target.target_date for target in targets), default=None))
     days_apart = F.datediff("target_date", "obs_date")
     return (
-        weights.join(timed_readings(readings.where(F.col("obs_date") <= last_day)))
+        weights.join(attributed(readings, "temperature").where(F.col("obs_date") <= last_day))
         .where(days_apart >= 0)
         .withColumns({"day_gap": season_gap(days_apart), "same_day": days_apart == 0})
     )
 
 
 def meet_hours(by_time: DataFrame, hours: Sequence[int]) -> DataFrame:
-    """Repeat sums by time of day for each ``hour`` that they precede, with their ``hour_gap``."""
+    """Repeat sums by ``TIME_OF_DAY`` for each ``hour`` that they precede, with their ``hour_gap``.
+
+    Times are checked and parsed here, once per sum instead of once per reading.
+    """
     cutoff = F.col("hour") * SECONDS_PER_HOUR
     return (
-        by_time.withColumn("hour", _each_hour(hours))
+        timed(by_time)
+        .withColumn("hour", each_hour(hours))
         .where(~F.col("same_day") | (F.col("second") < cutoff))
         .withColumn("hour_gap", clock_gap("second", cutoff))
     )
@@ -130,7 +136,7 @@ def kernel_totals(
     k_date = season_kernel("day_gap", bandwidths.days)
     by_time = (
         history_by_target(readings, weights, targets)
-        .groupBy("target_id", "second", "same_day")
+        .groupBy(TIME_OF_DAY)
         .agg(
             F.count("*").alias("n"),
             F.sum(value).alias("plain_total"),
@@ -173,10 +179,4 @@ def predictions(totals: DataFrame) -> DataFrame:
 def _no_history(spark: SparkSession, targets: Sequence[Target], hours: Sequence[int]) -> DataFrame:
     """Zero totals, which give hours without history their row."""
     ids = small_frame(spark, [(target.target_id,) for target in targets], "target_id bigint")
-    return ids.withColumn("hour", _each_hour(hours)).withColumns(dict.fromkeys(TOTALS, F.lit(0)))
-
-
-def _each_hour(hours: Sequence[int]) -> Column:
-    if not hours or not all(0 <= hour <= 24 for hour in hours):
-        raise ValueError(f"Forecast hours must lie from 0 to 24: {list(hours)}")
-    return F.explode(F.lit(sorted(set(hours))))
+    return ids.withColumn("hour", each_hour(hours)).withColumns(dict.fromkeys(TOTALS, F.lit(0)))

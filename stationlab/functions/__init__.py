@@ -11,3 +11,12 @@ ColumnLike = Column | str
 def as_column(value: ColumnLike) -> Column:
     """Accept a column or its name."""
     return F.col(value) if isinstance(value, str) else value
+
+
+def evaluated_once(value: Column) -> Column:
+    """The same value, as a column that Spark computes once per row.
+
+    Spark copies an ordinary expression into every later filter and join key that uses it. The
+    output of a generator is never copied. A ``select`` may hold one such column.
+    """
+    return F.explode(F.array(value))

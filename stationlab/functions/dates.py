@@ -33,10 +33,24 @@ def year_and_month(date: ColumnLike = "obs_date") -> list[Column]:
     return [F.year(date).alias("year"), F.month(date).alias("month")]
 
 
-def second_of_day(time: ColumnLike) -> Column:
-    """Seconds since midnight of a valid ``HH:MM:SS`` text."""
-    hour, minute, second = (F.substring(time, start, 2).try_cast("int") for start in (1, 4, 7))
-    return hour * SECONDS_PER_HOUR + minute * 60 + second
+def clock_digits(time: ColumnLike) -> Column:
+    """A text of three two-digit fields as the number HHMMSS; null or negative for any other text.
+
+    This runs for every reading, and takes a third of the time of a regular expression.
+    """
+    colons = (F.instr(time, ":") == 3) & (F.locate(":", time, 4) == 6)
+    # Behind a leading 1, a sign is unreadable and a missing digit makes the number too small.
+    digits = F.concat(F.lit("1"), F.replace(time, F.lit(":"))).try_cast("int") - 1_000_000
+    return F.when((F.octet_length(time) == 8) & colons, digits)
+
+
+def second_of_day(digits: ColumnLike) -> Column:
+    """Seconds since midnight for ``clock_digits``; null unless they are 00:00:00 to 23:59:59."""
+    digits = as_column(digits)
+    hour, minute = (digits / 10_000).cast("int"), (digits / 100).cast("int") % 100
+    second = digits % 100
+    on_the_clock = (digits >= 0) & (hour < 24) & (minute < 60) & (second < 60)
+    return F.when(on_the_clock, hour * SECONDS_PER_HOUR + minute * 60 + second)
 
 
 def instant(date: ColumnLike, seconds: ColumnLike) -> Column:

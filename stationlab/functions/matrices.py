@@ -14,11 +14,7 @@ def as_matrix(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
 
 
 def squared_distances(rows: np.ndarray, others: np.ndarray) -> np.ndarray:
-    """Squared distances from each of ``rows`` to each of ``others``.
-
-    Differences are squared axis by axis. A matrix product would be faster, but would lose the
-    digits on which exact ties and far-off clusters depend.
-    """
+    """Squared distances from each of ``rows`` to each of ``others``, added up axis by axis."""
     total = np.zeros((len(rows), len(others)))
     gap = np.empty_like(total)
     for mine, theirs in zip(rows.T, np.ascontiguousarray(others.T), strict=True):

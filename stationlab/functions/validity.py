@@ -9,8 +9,6 @@ from pyspark.sql import functions as F
 
 from stationlab.functions import ColumnLike, as_column
 
-TIME_PATTERN = "(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
-
 
 def matches(text: ColumnLike, pattern: str) -> Column:
     """Whether the whole text fits ``pattern``; a trailing line break does not slip through."""
@@ -28,11 +26,6 @@ def finite_or_null(value: ColumnLike) -> Column:
     return F.when(is_finite(value), as_column(value))
 
 
-def is_valid_time(text: ColumnLike) -> Column:
-    """Exactly ``HH:MM:SS``, from 00:00:00 to 23:59:59."""
-    return matches(text, TIME_PATTERN)
-
-
 def is_on_globe(latitude: ColumnLike, longitude: ColumnLike) -> Column:
     """Latitude within ±90 degrees and longitude within ±180."""
     return as_column(latitude).between(-90, 90) & as_column(longitude).between(-180, 180)

@@ -22,7 +22,8 @@ RIDGE = 1e-6
 NUMBERS_PER_TASK = 2**22
 
 PARTIAL_SCHEMA = (
-    "label bigint, dim_i bigint, dim_j bigint, n bigint, mean_i double, mean_j double, scatter double"
+    "label bigint, dim_i bigint, dim_j bigint, n bigint,"
+    " mean_i double, mean_j double, scatter double"
 )
 
 
@@ -104,7 +105,8 @@ def class_moments(
     entry, n = ["label", "dim_i", "dim_j"], F.col("n")
     parts = Window.partitionBy(entry)
     overall = {
-        f"overall_{d}": F.sum(n * F.col(f"mean_{d}")).over(parts) / F.sum(n).over(parts) for d in "ij"
+        f"overall_{d}": F.sum(n * F.col(f"mean_{d}")).over(parts) / F.sum(n).over(parts)
+        for d in "ij"
     }
     between = n * (F.col("mean_i") - F.col("overall_i")) * (F.col("mean_j") - F.col("overall_j"))
     return (
@@ -137,8 +139,9 @@ def flag_outliers(
     for label, i, j, _, mean_i, _, covariance in class_moments(points, width).collect():
         means[label][i] = mean_i
         covariances[label][i, j] = covariances[label][j, i] = covariance
+    ridge = RIDGE * np.eye(width)
     normals = [
-        (F.col("class_label") == label, Normal(means[label], covariances[label] + RIDGE * np.eye(width)))
+        (F.col("class_label") == label, Normal(means[label], covariances[label] + ridge))
         for label in labels
     ]
     distances = (F.when(own, normal.squared_distance("features")) for own, normal in normals)

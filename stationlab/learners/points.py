@@ -49,7 +49,7 @@ class PointBlocks:
         self._blocks.unpersist()
 
     def total(self, statistic: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
-        """One pass: the sum of ``statistic`` over all blocks, each a matrix with a row per point."""
+        """One pass: ``statistic`` summed over all blocks, each a matrix with a row per point."""
         width = self.width
         nothing = statistic(np.empty((0, width)))
 

@@ -22,7 +22,7 @@ FROST_TERMS = ("constant", "min_today", "max_today")
 
 
 def climate_zones(readings: DataFrame, n_zones: int = 3) -> DataFrame:
-    """Cluster the stations by winter and summer mean. Zones are numbered from the coldest winter."""
+    """Cluster the stations by winter and summer mean. Zone 0 has the coldest winter."""
     month = F.month("obs_date")
     in_season = month.isin([m for months in SEASON_MONTHS.values() for m in months])
     stations = checkpoint(

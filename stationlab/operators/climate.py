@@ -9,8 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stationlab.functions.dates import YearRange
-from stationlab.functions.validity import is_valid_time
+from stationlab.functions.dates import SECONDS_PER_HOUR, YearRange
 from stationlab.operators.readings import (
     attributed,
     daily_precipitation,
@@ -18,6 +17,7 @@ from stationlab.operators.readings import (
     millimetres,
     monthly_means,
     monthly_precipitation,
+    timed,
 )
 from stationlab.operators.register import region_members
 from stationlab.operators.reports import WARM_DEGREES
@@ -54,8 +54,9 @@ def precipitation_by_temperature(
     temperatures: DataFrame, precipitation: DataFrame, band_degrees: int = 5
 ) -> DataFrame:
     """Daily precipitation summarised by the band that the same station-day's midrange falls in."""
+    # Both sides leave their aggregation partitioned alike, so a merge needs no further shuffle.
     days = daily_temperatures(temperatures).join(
-        daily_precipitation(precipitation), ["station", "obs_date"]
+        daily_precipitation(precipitation).hint("merge"), ["station", "obs_date"]
     )
     band = F.floor(F.round("midrange", 3) / band_degrees) * band_degrees
     return (
@@ -155,7 +156,8 @@ def warm_spells(
 
 def wettest_periods(readings: DataFrame, days: int = 5) -> DataFrame:
     """Per station and year, the wettest ``days`` calendar days ending on a day with data."""
-    period = Window.partitionBy("station").orderBy(F.unix_date("obs_date")).rangeBetween(1 - days, 0)
+    by_day = Window.partitionBy("station").orderBy(F.unix_date("obs_date"))
+    period = by_day.rangeBetween(1 - days, 0)
     periods = daily_precipitation(readings).select(
         "station",
         F.col("obs_date").alias("end_date"),
@@ -172,10 +174,9 @@ def wettest_periods(readings: DataFrame, days: int = 5) -> DataFrame:
 
 def season_hour_profile(readings: DataFrame) -> DataFrame:
     """Mean temperature by calendar month and hour of day, every station weighing the same."""
-    hour = F.substring("obs_time", 1, 2).try_cast("int")
+    hour = (F.col("second") / SECONDS_PER_HOUR).cast("int")
     return (
-        attributed(readings, "temperature")
-        .where(is_valid_time("obs_time"))
+        timed(attributed(readings, "temperature"))
         .groupBy("station", F.month("obs_date").alias("month"), hour.alias("hour"))
         .agg(F.count("*").alias("n_readings"), F.avg("temperature").alias("avg_value"))
         .groupBy("month", "hour")

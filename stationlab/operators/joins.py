@@ -2,40 +2,33 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, StringType, StructType
 
 from stationlab.functions.vectors import add_up
 from stationlab.session import checkpoint_and_measure, shuffle_partitions
 
+BROADCAST_BYTES = 128 * 2**20
 # The share of rows looked at to find hot keys. It steers placement only, never the result.
 KEY_SAMPLE = 0.01
 
 
-def broadcast_limit(spark: SparkSession) -> int:
-    """The session's ``spark.sql.autoBroadcastJoinThreshold`` in bytes; negative if turned off."""
-    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
-    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
-    return int(number) * 1024 ** ("", "k", "m", "g", "t", "p").index(unit)
-
-
 class Lookup:
     """A table with few rows per key, stored and measured once, to join large inputs to.
 
-    If its measured size is within the session's broadcast threshold, it is broadcast and the input
-    is not shuffled. Otherwise both sides are shuffled, and each hot key of the input is split over
-    as many tasks as its share of the rows calls for.
+    If its measured size is within ``BROADCAST_BYTES``, it is broadcast and the input is not
+    shuffled. If it is larger, or the session has turned broadcasts off, both sides are shuffled and
+    each hot key of the input is split over as many tasks as its share of the rows calls for.
     """
 
     def __init__(self, table: DataFrame, keys: Sequence[str]) -> None:
         self.keys = list(keys)
         self.table, size = checkpoint_and_measure(table, F.sum(_row_bytes(table.schema)))
-        self.is_empty = size == 0
-        self.is_broadcast = size <= max(broadcast_limit(table.sparkSession), 0)
+        threshold = table.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
+        self.is_broadcast = size <= BROADCAST_BYTES and not threshold.startswith("-")
 
     def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """Join ``rows`` to the table: ``inner``, ``left``, ``left_semi`` or ``left_anti``."""
@@ -48,7 +41,7 @@ class Lookup:
         # The input partition is a salt that splits even identical rows and is the same on a retry.
         left = self._salted(rows, hot, F.spark_partition_id() % salts)
         right = self._salted(self.table, hot, F.explode(F.sequence(F.lit(0), salts - 1)))
-        return left.join(right, [*self.keys, "_salt"], how).drop("_salt")
+        return left.join(right.hint("merge"), [*self.keys, "_salt"], how).drop("_salt")
 
     def _salted(self, rows: DataFrame, hot: DataFrame, salt: Column) -> DataFrame:
         same_key = [F.col(key).eqNullSafe(F.col(f"_hot_{key}")) for key in self.keys]

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stationlab.functions.kernels import gaussian_kernel, weighted_mean
-from stationlab.functions.validity import is_finite, is_valid_time
-from stationlab.operators.readings import daily_temperatures
+from stationlab.functions.validity import is_finite
+from stationlab.operators.readings import daily_temperatures, with_second
+from stationlab.session import checkpoint
 
 
 def audit_feed(readings: DataFrame, feed: str, stations: DataFrame) -> DataFrame:
@@ -16,13 +17,12 @@ def audit_feed(readings: DataFrame, feed: str, stations: DataFrame) -> DataFrame
     Rows are reduced to instants, instants to days and days to stations, so that no step holds
     more of a station than one day's instants or one row per day.
     """
-    usable = F.col("obs_date").isNotNull() & is_valid_time("obs_time") & is_finite(feed)
+    usable = F.col("obs_date").isNotNull() & F.col("second").isNotNull() & is_finite(feed)
     dated, rows = F.col("obs_date").isNotNull(), F.col("n_rows")
     instants = (
-        readings.where(F.col("station").isNotNull())
-        .withColumn("usable", usable)
+        with_second(readings.where(F.col("station").isNotNull()))
         # All unusable rows of a station fall into one group, without date or time.
-        .groupBy("station", *(F.when(F.col("usable"), F.col(c)).alias(c) for c in ("obs_date", "obs_time")))
+        .groupBy("station", *(F.when(usable, F.col(c)).alias(c) for c in ("obs_date", "second")))
         .agg(F.count("*").alias("n_rows"), (F.min(feed) < F.max(feed)).alias("conflict"))
     )
     previous_date = F.lag("obs_date").over(Window.partitionBy("station").orderBy("obs_date"))
@@ -57,14 +57,29 @@ def compare_with_neighbors(
 
     ``neighbors`` lists a few rows of ``neighbor`` and ``distance_km`` for each ``station``. A day
     is ``suspect`` if the two differ by more than ``tolerance`` degrees.
+
+    Days travel to their neighbors packed by month, and only for the months that are asked for.
     """
-    days = daily_temperatures(readings).select("station", "obs_date", "midrange")
+    day = F.col("day")
+    each_day = (F.max(F.when(day == n, F.col("midrange"))) for n in range(31))
+    months = checkpoint(
+        daily_temperatures(readings)
+        .withColumn("day", F.dayofmonth("obs_date") - 1)
+        .groupBy("station", F.date_sub("obs_date", day).alias("month"))
+        .agg(F.array(*each_day).alias("days"))
+    ).hint("merge")
     weight = gaussian_kernel("distance_km", bandwidth_km).alias("weight")
     expected = weighted_mean(F.sum(F.col("weight") * F.col("other_midrange")), F.sum("weight"))
     return (
-        days.join(neighbors.select("station", "neighbor", weight), "station")
-        .join(days.toDF("neighbor", "obs_date", "other_midrange"), ["neighbor", "obs_date"])
-        .groupBy("station", "obs_date", "midrange")
+        months.drop("days")
+        .join(neighbors.select("station", "neighbor", weight), "station")
+        .join(months.toDF("neighbor", "month", "other_days"), ["neighbor", "month"])
+        .join(months, ["station", "month"])
+        .select("*", F.posexplode("days").alias("day", "midrange"))
+        .withColumn("other_midrange", F.get("other_days", day))
+        .dropna(subset=["midrange", "other_midrange"])
+        .groupBy("station", "month", F.date_add("month", day).alias("obs_date"), "midrange")
         .agg(F.count("*").cast("int").alias("n_neighbors"), expected.alias("expected"))
         .withColumn("suspect", F.round(F.abs(F.col("midrange") - F.col("expected")), 6) > tolerance)
+        .drop("month")
     )

@@ -10,8 +10,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stationlab.functions import ColumnLike
-from stationlab.functions.dates import YearRange, in_years, year_and_month
+from stationlab.functions import ColumnLike, evaluated_once
+from stationlab.functions.dates import (
+    YearRange,
+    clock_digits,
+    in_years,
+    second_of_day,
+    year_and_month,
+)
 from stationlab.functions.validity import is_finite
 
 
@@ -25,6 +31,17 @@ def attributed(readings: DataFrame, value: str, years: YearRange | None = None)
     return dated(readings, value, years).where(F.col("station").isNotNull())
 
 
+def with_second(rows: DataFrame) -> DataFrame:
+    """Add ``obs_time`` as ``second`` of the day; null unless it is a valid ``HH:MM:SS``."""
+    parsed = rows.withColumn("second", evaluated_once(clock_digits("obs_time")))
+    return parsed.withColumn("second", second_of_day("second"))
+
+
+def timed(rows: DataFrame) -> DataFrame:
+    """The rows that have a valid time, with its ``second`` of the day."""
+    return with_second(rows).where(F.col("second").isNotNull())
+
+
 def millimetres(total: ColumnLike) -> Column:
     """A precipitation total to three decimals, so that tenths adding up to 100 equal 100."""
     return F.round(total, 3)
@@ -70,7 +87,7 @@ def monthly_precipitation(readings: DataFrame, years: YearRange | None = None) -
 
 
 def period_totals(readings: DataFrame) -> DataFrame:
-    """Each station's precipitation by day and by month, from one scan and one shuffle."""
+    """Each station's precipitation by day and by month. The months are added up from the days."""
     days = daily_precipitation(readings)
     months = days.groupBy("station", F.trunc("obs_date", "month").alias("obs_date")).agg(
         F.sum("n_readings").alias("n_readings"), F.sum("total").alias("total")

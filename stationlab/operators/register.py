@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stationlab.functions.validity import finite_or_null, is_finite, is_on_globe, is_valid_time
+from stationlab.functions.validity import finite_or_null, is_finite, is_on_globe
 from stationlab.operators.joins import Lookup
-from stationlab.operators.readings import attributed
+from stationlab.operators.readings import attributed, timed
 
 
 def _last_entries(stations: DataFrame) -> DataFrame:
@@ -78,8 +78,7 @@ def region_members(region_stations: DataFrame) -> DataFrame:
     return region_stations.select("station", "region_name").dropna().distinct()
 
 
-def readings_by_region(precipitation: DataFrame, region_stations: DataFrame) -> DataFrame:
-    """Complete precipitation readings, once for every named region that lists their station."""
-    members = region_members(region_stations).where(F.col("region_name") != "")
-    complete = attributed(precipitation, "precipitation").where(is_valid_time("obs_time"))
-    return Lookup(members, ["station"]).join(complete)
+def readings_by_region(precipitation: DataFrame, members: DataFrame) -> DataFrame:
+    """Complete precipitation readings, once for each named region among ``region_members``."""
+    complete = timed(attributed(precipitation, "precipitation")).drop("second")
+    return Lookup(members.where(F.col("region_name") != ""), ["station"]).join(complete)

@@ -25,4 +25,4 @@ def sample_exactly(rows: DataFrame, key: ColumnLike, size: int, seed: int) -> Da
 
     Each task keeps its ``size`` lowest lots, so nothing is sorted or shuffled whole.
     """
-    return rows.orderBy(lot(seed, key), key).limit(size)
+    return rows.orderBy(lot(seed, key), *rows.columns).limit(size)

@@ -44,8 +44,10 @@ def radius_classify(
     return voting.classify_by_radius(training, queries, width, [radius]).drop("radius")
 
 
-def approx_neighbor_graph(spark: SparkSession, data: Data, width: int = 5, k: int = 10) -> DataFrame:
-    """Every training point's ten nearest others. Users may not rely on it, but they are exact."""
+def approx_neighbor_graph(
+    spark: SparkSession, data: Data, width: int = 5, k: int = 10
+) -> DataFrame:
+    """Every training point's ten nearest others, found without comparing all pairs."""
     return voting.neighbor_graph(_labeled(spark, data, width), width, k).select(
         F.col("query_id").alias("point_id"),
         "neighbor_rank",
@@ -87,7 +89,7 @@ def logistic_fit(
     seed: int | None = None,
 ) -> DataFrame:
     """Logistic weights after ten passes of summed-gradient descent, from zero or a seeded start."""
-    start = [0.0] * width if seed is None else linear.random_weights(width, seed)
+    start = linear.starting_weights(width, seed)
     weights = linear.descend(_signed(spark, data, width), linear.logistic(), start, step, passes)
     return _weight_table(spark, weights)
 
@@ -104,10 +106,24 @@ def frost_tomorrow_logistic(spark: SparkSession, data: Data) -> DataFrame:
     return weather.frost_warning(load(spark, data, "temperature_readings"))
 
 
-def svm_fit(spark: SparkSession, data: Data, width: int = 4, cost: float = 1.0) -> DataFrame:
-    """The optimal weights of a linear support vector machine with squared hinge loss."""
-    fit = linear.train(_signed(spark, data, width), width, linear.support_vector(cost))
-    return _weight_table(spark, fit.weights)
+def svm_fit(
+    spark: SparkSession,
+    data: Data,
+    width: int = 4,
+    cost: float = 1.0,
+    step: float | None = None,
+    passes: int = 1000,
+    seed: int | None = None,
+) -> DataFrame:
+    """The optimal weights of a linear support vector machine with squared hinge loss.
+
+    With a ``step``, the weights after ``passes`` passes of plain gradient descent instead.
+    """
+    points, objective = _signed(spark, data, width), linear.support_vector(cost)
+    if step is None:
+        return _weight_table(spark, linear.train(points, width, objective).weights)
+    start = linear.starting_weights(width, seed)
+    return _weight_table(spark, linear.descend(points, objective, start, step, passes))
 
 
 def svm_predict(

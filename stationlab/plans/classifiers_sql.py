@@ -82,7 +82,8 @@ WITH days AS {PRECIPITATION_DAYS}, situations AS (
     SELECT month(today.obs_date)::INT AS month, today.total >= 1 AS wet_today,
            count(*) FILTER (tomorrow.total >= 1) AS wet, count(*) FILTER (tomorrow.total < 1) AS dry
     FROM days today
-    JOIN days tomorrow ON tomorrow.station = today.station AND tomorrow.obs_date = today.obs_date + 1
+    JOIN days tomorrow
+      ON tomorrow.station = today.station AND tomorrow.obs_date = today.obs_date + 1
     GROUP BY ALL
 ), scores AS (
     SELECT *,

@@ -74,7 +74,8 @@ def precip_by_temperature(spark: SparkSession, data: Data) -> DataFrame:
 def regional_monthly_climate(spark: SparkSession, data: Data) -> DataFrame:
     """Monthly mean temperature and precipitation side by side, for every region."""
     regions = load(spark, data, "region_stations")
-    return climate.regional_climate(_temperatures(spark, data), _precipitation(spark, data), regions)
+    temperatures, precipitation = _temperatures(spark, data), _precipitation(spark, data)
+    return climate.regional_climate(temperatures, precipitation, regions)
 
 
 def monthly_anomalies(

@@ -51,7 +51,10 @@ def kmeans_fit(
 
 
 def kmeans_warm_start(
-    spark: SparkSession, data: Data, output: str | None = None, centres: Centres = WARM_START_CENTRES
+    spark: SparkSession,
+    data: Data,
+    output: str | None = None,
+    centres: Centres = WARM_START_CENTRES,
 ) -> DataFrame:
     """Refit k-means from given centres, saving each iteration to resume from after a stop."""
     folder = output or scratch_path(spark, "kmeans")
@@ -86,7 +89,9 @@ def gmm_responsibilities(
     return mixture.responsibilities(points, model).drop("features")
 
 
-def gmm_fit(spark: SparkSession, data: Data, width: int = 3, k: int = 3, seed: int = 0) -> DataFrame:
+def gmm_fit(
+    spark: SparkSession, data: Data, width: int = 3, k: int = 3, seed: int = 0
+) -> DataFrame:
     """Fit a three-component Gaussian mixture, from a seeded start to convergence."""
     return _mixture_table(spark, mixture.fit_mixture(_points(spark, data, width), width, k, seed))
 

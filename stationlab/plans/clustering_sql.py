@@ -19,7 +19,8 @@ WITH components(component, weight, mean, determinant, xx, xy, xz, yy, yz, zz) AS
 ), densities AS (
     SELECT point_id, component,
            features[1] - mean[1] AS x, features[2] - mean[2] AS y, features[3] - mean[3] AS z,
-           xx * x * x + yy * y * y + zz * z * z + 2 * (xy * x * y + xz * x * z + yz * y * z) AS form,
+           xx * x * x + yy * y * y + zz * z * z
+               + 2 * (xy * x * y + xz * x * z + yz * y * z) AS form,
            -(3 * ln(2 * pi()) + ln(determinant) + form / determinant) / 2 AS log_density,
            ln(weight) + log_density AS joint
     FROM {_POINTS}, components

@@ -8,10 +8,9 @@ from pyspark.sql import functions as F
 from stationlab.functions.validity import finite_or_null
 from stationlab.operators import corrections
 from stationlab.operators.readings import millimetres, monthly_precipitation
-from stationlab.operators.register import readings_by_region
+from stationlab.operators.register import readings_by_region, region_members
 from stationlab.session import scratch_path
-from stationlab.sources import deliveries
-from stationlab.sources.region_export import read_region_folders, write_region_folders
+from stationlab.sources import deliveries, region_export
 from stationlab.sources.revisions import RevisedTable
 from stationlab.sources.sinks import write_table
 from stationlab.sources.tables import Data, load
@@ -50,9 +49,9 @@ def upsert_temperature_deliveries(
     complete, readers keep seeing the one before.
     """
     archive = load(spark, data, "temperature_readings")
-    table = RevisedTable(spark, output or scratch_path(spark, "merged-archive"))
-    table.replace(corrections.merge_deliveries(archive, _delivered(spark, data), "temperature"))
-    return table.read().withColumn("temperature", finite_or_null("temperature"))
+    merged = corrections.merge_deliveries(archive, _delivered(spark, data), "temperature")
+    stored = write_table(merged, output or scratch_path(spark, "merged-archive"))
+    return stored.withColumn("temperature", finite_or_null("temperature"))
 
 
 def refresh_monthly_precip(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
@@ -63,7 +62,7 @@ def refresh_monthly_precip(spark: SparkSession, data: Data, output: str | None =
     """
     archive, keys = load(spark, data, "precipitation_readings"), list(corrections.MONTH_KEY)
     table = RevisedTable(spark, output or scratch_path(spark, "monthly-precipitation"), keys)
-    if not table.has(0):
+    if not table.exists():
         table.replace(monthly_precipitation(archive))
     before = table.read().select(*keys, F.col("total").alias("old_total"))
     table.upsert(corrections.corrected_monthly_totals(archive, _delivered(spark, data)))
@@ -77,8 +76,9 @@ def export_region_readings(spark: SparkSession, data: Data, output: str | None =
     folder = output or scratch_path(spark, "region-export")
     readings = load(spark, data, "precipitation_readings")
     regions = load(spark, data, "region_stations")
-    write_region_folders(readings_by_region(readings, regions), folder)
-    return read_region_folders(spark, folder, regions)
+    members = region_export.with_folder_names(region_members(regions))
+    region_export.write_region_folders(readings_by_region(readings, members), folder)
+    return region_export.read_region_folders(spark, folder, regions)
 
 
 def _delivered(spark: SparkSession, data: Data) -> DataFrame:

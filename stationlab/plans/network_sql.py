@@ -77,7 +77,8 @@ WITH readings AS (
 ), gaps AS (
     SELECT feed, station, max(gap) AS gap FROM (
         SELECT feed, station,
-               obs_date - lag(obs_date) OVER (PARTITION BY feed, station ORDER BY obs_date) - 1 AS gap
+               lag(obs_date) OVER (PARTITION BY feed, station ORDER BY obs_date) AS previous,
+               obs_date - previous - 1 AS gap
         FROM (SELECT DISTINCT feed, station, obs_date FROM readings WHERE usable))
     GROUP BY ALL)
 SELECT feed, station, count(*) AS n_rows, count(*) FILTER (NOT usable) AS n_unusable,

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationlab.functions.dates import YearRange
@@ -45,7 +45,9 @@ class ReportOptions:
 DEFAULTS = ReportOptions()
 
 
-def yearly_extremes(spark: SparkSession, data: Data, options: ReportOptions = DEFAULTS) -> DataFrame:
+def yearly_extremes(
+    spark: SparkSession, data: Data, options: ReportOptions = DEFAULTS
+) -> DataFrame:
     """Each year's highest and lowest temperature, 1950 to 2014, hottest first."""
     rows = reports.yearly_extremes(_temperatures(spark, data), options.years or RECORD_YEARS)
     return _as_text(in_one_file(rows, _descending("max_value", "min_value", "year")), options)
@@ -179,10 +181,11 @@ def run_station_reports(
         folder = f"{output}/{name}"
         receipt = f"{folder}/_FINISHED"
         if files.exists(spark, receipt):
-            n_rows, earlier_request = files.read_note(spark, receipt).split("\n", 1)
+            n_rows, _, earlier_request = files.read_note(spark, receipt).partition("\n")
             if earlier_request == request:
                 log.info("Keeping the finished report %s.", name)
                 return int(n_rows)
+            files.write_note(spark, receipt, "")
         n_rows = REPORTS[name](spark, data, replace(options, output=folder, overwrite=True)).count()
         files.write_note(spark, receipt, f"{n_rows}\n{request}")
         return n_rows
@@ -200,15 +203,16 @@ def _temperatures(spark: SparkSession, data: Data) -> DataFrame:
 
 
 def _at_least(spark: SparkSession, data: Data, options: ReportOptions) -> DataFrame:
-    years = options.years or RECORD_YEARS
-    return reports.warm_readings(_temperatures(spark, data), options.threshold, True, years)
+    readings, years = _temperatures(spark, data), options.years or RECORD_YEARS
+    return reports.warm_readings(readings, options.threshold, inclusive=True, years=years)
 
 
 def _above(spark: SparkSession, data: Data, options: ReportOptions) -> DataFrame:
-    return reports.warm_readings(_temperatures(spark, data), options.threshold, False, options.years)
+    readings = _temperatures(spark, data)
+    return reports.warm_readings(readings, options.threshold, inclusive=False, years=options.years)
 
 
-def _descending(*names: str) -> list:
+def _descending(*names: str) -> list[Column]:
     return [F.desc(name) for name in names]
 
 

@@ -1,6 +1,6 @@
 """Pieces of DuckDB SQL that several statements of job results share.
 
-The statements are written for plainness, by brute force where that is plainest. Only tests run them.
+Only tests run the statements, so they use brute force wherever that is plainest.
 """
 
 VALID_TIME = "regexp_full_match(obs_time, '([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]')"

@@ -10,7 +10,7 @@ from typing import Any
 
 import pyarrow as pa
 from pyspark import SparkConf
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -21,14 +21,16 @@ SESSION_DEFAULTS = {
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
-    "spark.sql.autoBroadcastJoinThreshold": "64m",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Readings compress to about three bytes a row, so even a few megabytes are worth splitting.
     "spark.sql.files.openCostInBytes": "512k",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
-def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
+def build_session(
+    master: str | None = None, settings: dict[str, str] | None = None
+) -> SparkSession:
     """Start a session with ``SESSION_DEFAULTS``; ``settings`` and the cluster's own values win."""
     conf = SparkConf().setAll(list((settings or {}).items()))
     for name, value in {"spark.app.name": "stationlab", **SESSION_DEFAULTS}.items():
@@ -65,13 +67,9 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 
 def checkpoint_and_measure(rows: DataFrame, measure: Column) -> tuple[DataFrame, int]:
-    """Checkpoint ``rows`` and take one count or sum over them in the same pass.
-
-    A retried task may be measured twice, so the figure is for sizing work, never for results.
-    """
-    observation = Observation()
-    stored = checkpoint(rows.observe(observation, measure.alias("value")))
-    return stored, observation.get["value"] or 0
+    """Checkpoint ``rows`` and take one count or sum over them, to size the work that follows."""
+    stored = checkpoint(rows)
+    return stored, stored.agg(measure).collect()[0][0] or 0
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

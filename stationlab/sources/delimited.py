@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DateType, StringType, StructType
 
 from stationlab.functions import ColumnLike
-from stationlab.functions.validity import matches
 
 SEPARATOR = ";"
 PointLayout = Literal["unlabeled", "label_first", "label_last"]
@@ -59,8 +58,8 @@ def number_lines(lines: DataFrame, name: str) -> DataFrame:
         .withColumn("earlier", F.coalesce(F.sum("lines").over(before), F.lit(0)))
         .select("_file", "_split", (F.col("earlier") + 1 - F.col("first")).alias("_offset"))
     )
-    number = F.col("_serial") + F.col("_offset")
-    return placed.join(offsets, ["_file", "_split"]).select(number.alias(name), "value", "_metadata")
+    number = (F.col("_serial") + F.col("_offset")).alias(name)
+    return placed.join(offsets, ["_file", "_split"]).select(number, "value", "_metadata")
 
 
 def parse_records(
@@ -106,7 +105,7 @@ def _convert(text: Column, data_type: DataType) -> Column:
         return text
     if isinstance(data_type, DateType):
         # A bare cast would also accept "2013" or "2013-07" as dates.
-        text = F.when(matches(text, "[+-]?[0-9]{4,}-[0-9]{2}-[0-9]{2}"), text)
+        text = F.when((text.substr(-6, 1) == "-") & (text.substr(-3, 1) == "-"), text)
     return text.try_cast(data_type)
 
 

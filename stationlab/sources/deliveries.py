@@ -7,8 +7,9 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stationlab.functions.dates import instant, second_of_day
-from stationlab.functions.validity import TIME_PATTERN, all_finite, matches
+from stationlab.functions import evaluated_once
+from stationlab.functions.dates import clock_digits, instant, second_of_day
+from stationlab.functions.validity import all_finite, matches
 from stationlab.operators.joins import Lookup
 from stationlab.sources.delimited import split_fields, split_words
 
@@ -17,6 +18,7 @@ FEEDS = ("temperature", "precipitation")
 # The fields of a reading line, in order. Nothing is trimmed or unquoted, and there is no year 0.
 STATION_PATTERN = "[0-9]{1,18}"
 DATE_PATTERN = "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
+TIME_PATTERN = "(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
 VALUE_PATTERN = r"-?[0-9]+(?:\.[0-9]+)?"
 READING_PATTERN = f"{STATION_PATTERN};{DATE_PATTERN};{TIME_PATTERN};{VALUE_PATTERN};[^;]*"
 FAULTS = ("shape", "station", "date", "time", "value")
@@ -85,7 +87,7 @@ def sort_reading_lines(lines: DataFrame) -> Sorted:
 
 def observed_at() -> Column:
     """An accepted reading's date and time as one zoneless timestamp."""
-    return instant("obs_date", second_of_day("obs_time")).alias("observed_at")
+    return instant("obs_date", second_of_day(clock_digits("obs_time"))).alias("observed_at")
 
 
 def judge_reading_files(lines: DataFrame) -> DataFrame:
@@ -109,18 +111,13 @@ def sort_point_lines(lines: DataFrame) -> Sorted:
     well_formed = F.coalesce(
         *(F.when(layout == name, matches("raw_line", p)) for name, p in POINT_PATTERNS.items())
     )
+    as_numbers = split_fields("raw_line").cast("array<double>")
     first, last = layout == "label_first", layout == "label_last"
     label = F.when(first, F.get(numbers, 0)).when(last, F.try_element_at(numbers, F.lit(-1)))
     width = F.size(numbers) - (first | last).cast("int")
     parsed = (
         lines.where(layout.isin(*POINT_PATTERNS))
-        # A generator keeps Spark from repeating the parse in every later filter.
-        .select(
-            "*",
-            F.explode(
-                F.array(F.when(well_formed, split_fields("raw_line").cast("array<double>")))
-            ).alias("numbers"),
-        )
+        .withColumn("numbers", evaluated_once(F.when(well_formed, as_numbers)))
         .withColumn("width", F.when(all_finite(numbers), width))
     )
     file_widths = (

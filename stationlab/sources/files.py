@@ -1,15 +1,16 @@
-"""Listing and small marker files, through the file systems that Spark itself is set up for."""
+"""Listing, small notes and staged writes, through the file systems that Spark is set up for."""
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-
-def _resolve(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+COMPLETE = "_SUCCESS"
+# A write option that makes Spark leave that marker even on clusters that have turned it off.
+MARK_COMPLETE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -26,7 +27,7 @@ def is_folder(spark: SparkSession, path: str) -> bool:
 
 def is_complete(spark: SparkSession, folder: str) -> bool:
     """Whether a Spark write to ``folder`` ran to its end."""
-    return exists(spark, f"{folder}/_SUCCESS")
+    return exists(spark, f"{folder}/{COMPLETE}")
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
@@ -44,17 +45,47 @@ def count_files(spark: SparkSession, folder: str) -> int:
     return system.getContentSummary(location).getFileCount() - is_complete(spark, folder)
 
 
+def unique_name(prefix: str) -> str:
+    """A name that no earlier attempt has used."""
+    return f"{prefix}-{uuid.uuid4().hex[:12]}"
+
+
+@contextmanager
+def draft_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Make a new hidden folder inside ``parent``, and remove just that folder afterwards."""
+    draft = f"{parent}/{unique_name('_draft')}"
+    system, location = _resolve(spark, draft)
+    system.mkdirs(location)
+    try:
+        yield draft
+    finally:
+        system.delete(location, True)
+
+
+def publish(spark: SparkSession, draft: str, path: str) -> None:
+    """Give a finished draft file its final name, in place of an earlier version if there is one."""
+    system, source = _resolve(spark, draft)
+    _, target = _resolve(spark, path)
+    if system.exists(target):
+        hadoop = spark._jvm.org.apache.hadoop.fs
+        options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+        options[0] = hadoop.Options.Rename.OVERWRITE
+        context = hadoop.FileContext.getFileContext(system.getUri(), system.getConf())
+        context.rename(source, target, options)
+    elif not system.rename(source, target):
+        raise OSError(f"Could not create {path}.")
+
+
 def write_note(spark: SparkSession, path: str, text: str) -> None:
-    """Create a small text file that appears whole or not at all."""
-    system, location = _resolve(spark, path)
-    _, draft = _resolve(spark, f"{path.rsplit('/', 1)[0]}/.draft-{uuid.uuid4().hex}")
-    stream = system.create(draft)
+    """Write a small text file that appears whole or not at all."""
+    draft = f"{path.rsplit('/', 1)[0]}/{unique_name('_draft')}"
+    system, location = _resolve(spark, draft)
+    stream = system.create(location)
     try:
         stream.write(text.encode())
     finally:
         stream.close()
-    if not system.rename(draft, location):
-        raise OSError(f"Could not create {path}.")
+    publish(spark, draft, path)
 
 
 def read_note(spark: SparkSession, path: str) -> str:
@@ -65,3 +96,8 @@ def read_note(spark: SparkSession, path: str) -> str:
         return bytes(stream.readAllBytes()).decode()
     finally:
         stream.close()
+
+
+def _resolve(spark: SparkSession, path: str) -> tuple:
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

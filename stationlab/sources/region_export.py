@@ -2,17 +2,30 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationlab.functions.validity import matches
 from stationlab.operators.joins import Lookup
+from stationlab.sources import files
 from stationlab.sources.delimited import join_fields, parse_records
 from stationlab.sources.schemas import SCHEMAS
 
 FIELDS = ("station", "obs_date", "obs_time", "precipitation", "quality")
 
 
+def with_folder_names(regions: DataFrame) -> DataFrame:
+    """Add ``region``, a name for the folder of ``region_name`` that suits any file system.
+
+    A plain name stays as it is. Any other is shortened to ASCII, with a hash to keep it apart.
+    """
+    name = F.col("region_name")
+    shortened = F.left(F.regexp_replace(F.lower(name), "[^a-z0-9]", "-"), F.lit(64))
+    hashed = F.concat_ws(".", shortened, F.left(F.sha2(name, 256), F.lit(16)))
+    plain = F.when(matches(name, "[a-z0-9-]{1,64}"), name)
+    return regions.withColumn("region", plain.otherwise(hashed))
+
+
 def write_region_folders(readings: DataFrame, folder: str) -> None:
     """Write ``region=NAME`` folders of five-field lines; an existing ``folder`` is refused.
 
@@ -20,24 +33,16 @@ def write_region_folders(readings: DataFrame, folder: str) -> None:
     flag that would break the line is left empty.
     """
     quality = F.when(~F.col("quality").rlike(r"[;\r\n]"), F.col("quality"))
-    lines = readings.withColumn("quality", quality).select(_folder_name(), join_fields(*FIELDS))
+    lines = readings.withColumn("quality", quality).select("region", join_fields(*FIELDS))
     lines.write.mode("errorifexists").partitionBy("region").text(folder)
 
 
 def read_region_folders(spark: SparkSession, folder: str, regions: DataFrame) -> DataFrame:
     """Read an export back strictly. ``regions`` supplies the ``region_name`` behind each folder."""
-    names = regions.select("region_name").distinct().select("region_name", _folder_name())
-    own_folder = F.split_part("_metadata.file_path", F.lit("/"), F.lit(-2))
-    lines = spark.read.text(folder, recursiveFileLookup=True).withColumn(
-        "region", F.substring_index(own_folder, "=", -1)
-    )
+    if files.list_names(spark, folder):
+        lines = spark.read.schema("value string, region string").text(folder)
+    else:
+        lines = spark.read.text(folder).withColumn("region", F.lit(""))
     readings = parse_records(lines, SCHEMAS["precipitation_readings"])
+    names = with_folder_names(regions.select("region_name").distinct())
     return Lookup(names, ["region"]).join(readings, "left").select("region_name", *FIELDS)
-
-
-def _folder_name() -> Column:
-    """A plain region name as it is; any other shortened to ASCII, with a hash to keep it apart."""
-    name = F.col("region_name")
-    shortened = F.left(F.regexp_replace(F.lower(name), "[^a-z0-9]", "-"), F.lit(64))
-    hashed = F.concat_ws(".", shortened, F.left(F.sha2(name, 256), F.lit(16)))
-    return F.when(matches(name, "[a-z0-9-]{1,64}"), name).otherwise(hashed).alias("region")

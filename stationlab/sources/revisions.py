@@ -2,18 +2,25 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationlab.sources import files
 
-# Folder suffixes. "changes" sorts before "full", so a compacted copy follows its last changes.
+# "changes" sorts before "full", so a compacted copy follows the changes that share its number.
 CHANGES, FULL = "changes", "full"
 BOOKKEEPING = ("_revision", "_present")
 
 
+class _Revision(NamedTuple):
+    number: int
+    kind: str
+    path: str
+
+
 class RevisedTable:
     """A folder of revisions, each either a full copy or the rows that changed.
 
@@ -22,8 +29,9 @@ class RevisedTable:
 
     An upsert costs only as much as its rows. Readers resolve each key to its latest revision, or
     to the row that is greatest by ``precedence``; to keep that cheap, every ``compact_every``-th
-    upsert also stores a full copy. Revisions before the last full copy are never read again and
-    are left to the storage's retention rules. There must be one writer at a time.
+    upsert also stores a full copy. Nothing is ever removed: revisions before the last full copy
+    are no longer read, and are left to the storage's retention rules. There must be one writer at
+    a time.
     """
 
     def __init__(
@@ -39,12 +47,16 @@ class RevisedTable:
         self.keys = list(keys)
         self.precedence = list(precedence)
         self.compact_every = compact_every
+        self._root = f"{folder}/revisions"
         self._schema = None
 
     def last_revision(self) -> int:
         """The number of the last complete revision, or -1 for a table not yet written."""
-        live = self._live()
-        return int(live[-1].split("-")[0]) if live else -1
+        return next((revision.number for revision in self._newest_first()), -1)
+
+    def exists(self) -> bool:
+        """Whether any revision is complete."""
+        return self.has(0)
 
     def has(self, revision: int) -> bool:
         """Whether this revision is already stored."""
@@ -63,8 +75,9 @@ class RevisedTable:
     ) -> None:
         """Insert or replace rows, one per key. Keys whose row fails ``present`` are removed."""
         self._write(rows, revision, CHANGES, present)
-        if len(self._live()) > self.compact_every:
-            self._store(self.read(), self.last_revision(), FULL)
+        live = self._live()
+        if len(live) > self.compact_every:
+            self._store(self.read(), live[0].number, FULL)
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
         """The current rows; with ``matching``, only those that agree with it on its key columns."""
@@ -74,29 +87,35 @@ class RevisedTable:
         rows = self._scan(live)
         if matching is not None:
             rows = rows.join(matching, matching.columns, "left_semi").select(rows.columns)
-        if self.keys and len(live) > 1:
-            order = F.struct(*self.precedence, "_revision") if self.precedence else "_revision"
-            values = [F.max_by(c, order).alias(c) for c in rows.columns if c not in self.keys]
-            rows = rows.groupBy(self.keys).agg(*values).select(rows.columns)
+        if "_revision" not in rows.columns:
+            return rows
+        if len(live) > 1:
+            rows = _latest(rows, **rows.schema["_revision"].metadata)
         return rows.where("_present").drop(*BOOKKEEPING)
 
     def changes(self, revision: int) -> DataFrame:
         """The rows that one upsert or append brought."""
-        return self._scan([_name(revision, CHANGES)]).drop(*BOOKKEEPING)
+        stored = next(each for each in self._newest_first() if each[:2] == (revision, CHANGES))
+        return self._scan([stored]).drop(*BOOKKEEPING)
+
+    def _newest_first(self) -> Iterator[_Revision]:
+        for name in reversed(files.list_names(self.spark, self._root)):
+            number, kind, _ = name.split("-")
+            if files.is_complete(self.spark, f"{self._root}/{name}"):
+                yield _Revision(int(number), kind, f"{self._root}/{name}")
 
-    def _live(self) -> list[str]:
-        """The complete revisions from the last full copy on, oldest first."""
+    def _live(self) -> list[_Revision]:
+        """The complete revisions back to the last full copy."""
         live = []
-        for name in reversed(files.list_names(self.spark, self.folder)):
-            if files.is_complete(self.spark, f"{self.folder}/{name}"):
-                live.append(name)
-                if name.endswith(FULL):
-                    break
-        return live[::-1]
-
-    def _scan(self, names: list[str]) -> DataFrame:
+        for revision in self._newest_first():
+            live.append(revision)
+            if revision.kind == FULL:
+                break
+        return live
+
+    def _scan(self, revisions: list[_Revision]) -> DataFrame:
         reader = self.spark.read if self._schema is None else self.spark.read.schema(self._schema)
-        return reader.parquet(*(f"{self.folder}/{name}" for name in names))
+        return reader.parquet(*(revision.path for revision in revisions))
 
     def _write(
         self, rows: DataFrame, revision: int | None, kind: str, present: Column | None = None
@@ -108,16 +127,20 @@ class RevisedTable:
     def _store(
         self, rows: DataFrame, revision: int, kind: str, present: Column | None = None
     ) -> None:
-        marked = rows.withColumns(
-            {
-                "_revision": F.lit(revision).cast("long"),
-                "_present": F.lit(True) if present is None else present,
-            }
-        )
-        writer = marked.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(f"{self.folder}/{_name(revision, kind)}", mode="overwrite")
-        self._schema = marked.schema
-
-
-def _name(revision: int, kind: str) -> str:
-    return f"{revision:012d}-{kind}"
+        if self.keys:
+            # The keys travel in the Parquet schema, so a reader need not be told them.
+            layout = {"keys": self.keys, "precedence": self.precedence}
+            rows = rows.select(
+                "*",
+                F.lit(revision).cast("long").alias("_revision", metadata=layout),
+                (F.lit(True) if present is None else present).alias("_present"),
+            )
+        name = files.unique_name(f"{revision:012d}-{kind}")
+        rows.write.options(**files.MARK_COMPLETE).parquet(f"{self._root}/{name}")
+        self._schema = rows.schema
+
+
+def _latest(rows: DataFrame, keys: list[str], precedence: list[str]) -> DataFrame:
+    order = F.struct(*precedence, "_revision") if precedence else "_revision"
+    values = [F.max_by(name, order).alias(name) for name in rows.columns if name not in keys]
+    return rows.groupBy(keys).agg(*values).select(rows.columns)

@@ -1,15 +1,22 @@
-"""Writing results. Each writer returns what it wrote, read back from the files."""
+"""Writing results. Each writer returns what it wrote, read back from the files.
+
+Spark's overwrite mode is not used: it clears the whole folder first, whatever lies in it, and a
+failed job then leaves nothing. Here earlier output stays readable until its successor is complete.
+"""
 
 from __future__ import annotations
 
+import itertools
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationlab.session import checkpoint_and_measure
+from stationlab.sources import files
 from stationlab.sources.delimited import SEPARATOR, join_fields
+from stationlab.sources.revisions import RevisedTable
 
 # About half a gigabyte of report text, which one task writes in well under a minute.
 SINGLE_FILE_ROWS = 20_000_000
@@ -38,18 +45,44 @@ def in_fewest_files(
 
 def write_text(rows: DataFrame, folder: str, replace: bool = False) -> DataFrame:
     """Write headerless ``;``-separated lines; an existing folder is refused unless ``replace``."""
-    lines = rows.select(join_fields(*rows.columns))
-    lines.write.mode("overwrite" if replace else "errorifexists").text(folder)
-    return rows.sparkSession.read.csv(folder, rows.schema, sep=SEPARATOR, quote="", mode="FAILFAST")
+    spark, lines = rows.sparkSession, rows.select(join_fields(*rows.columns))
+    if files.exists(spark, folder) and not replace:
+        raise FileExistsError(f"The output folder {folder} already exists.")
+    _write_parts(spark, folder, "txt", lines.write.text)
+    return spark.read.csv(folder, rows.schema, sep=SEPARATOR, quote="", **_own_parts("txt"))
 
 
 def write_csv(rows: DataFrame, folder: str) -> DataFrame:
     """Write comma-separated lines under a header, replacing earlier output."""
-    rows.write.csv(folder, mode="overwrite", header=True)
-    return rows.sparkSession.read.csv(folder, rows.schema, header=True, mode="FAILFAST")
+    _write_parts(rows.sparkSession, folder, "csv", rows.write.option("header", True).csv)
+    return rows.sparkSession.read.csv(folder, rows.schema, header=True, **_own_parts("csv"))
 
 
 def write_table(rows: DataFrame, folder: str) -> DataFrame:
-    """Write a Parquet table, replacing the earlier one."""
-    rows.write.parquet(folder, mode="overwrite")
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    """Replace the content of the Parquet table at ``folder``; see ``RevisedTable``."""
+    table = RevisedTable(rows.sparkSession, folder)
+    table.replace(rows)
+    return table.read()
+
+
+def _write_parts(
+    spark: SparkSession, folder: str, suffix: str, write: Callable[[str], None]
+) -> None:
+    """Let Spark write a draft, then publish its files in order as ``part-000000`` and so on."""
+    with files.draft_folder(spark, folder) as draft:
+        write(f"{draft}/parts")
+        drafts = files.list_names(spark, f"{draft}/parts")
+        drafts.sort(key=lambda name: int(name.split("-")[1]))
+        for number in itertools.count():
+            part = f"{folder}/part-{number:06d}.{suffix}"
+            if number < len(drafts):
+                files.publish(spark, f"{draft}/parts/{drafts[number]}", part)
+            elif files.exists(spark, part):
+                # An earlier result had more parts; in this one they hold no rows.
+                files.write_note(spark, part, "")
+            else:
+                break
+
+
+def _own_parts(suffix: str) -> dict[str, str]:
+    return {"mode": "FAILFAST", "pathGlobFilter": f"part-??????.{suffix}"}

@@ -7,9 +7,11 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from stationlab.sources import delimited, files
 from stationlab.sources.delimited import PointLayout
+from stationlab.sources.revisions import RevisedTable
 from stationlab.sources.schemas import SCHEMAS
 
 # A folder that holds each table as NAME.parquet, NAME.csv or NAME.txt, or a path for each NAME.
@@ -39,13 +41,16 @@ def locate(spark: SparkSession, data: Data, name: str) -> str:
 def load(
     spark: SparkSession, data: Data, name: str, label: PointLayout = "label_first"
 ) -> DataFrame:
-    """Open a table with its declared schema.
+    """Open a table with its declared schema: Parquet, text, or one that another job has written.
 
     Text files of stations, points and examples carry no id; the line number serves as one.
     ``label`` says where text files of labeled points keep their label.
     """
     path, schema = locate(spark, data, name), SCHEMAS[name]
     if not is_text(path):
+        revised = RevisedTable(spark, path)
+        if revised.exists():
+            return revised.read().to(StructType.fromDDL(schema))
         return spark.read.schema(schema).parquet(path)
     lines = spark.read.text(path)
     id_field, other_fields = schema.split(",", 1)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stationlab.sources import files
 from stationlab.sources.delimited import parse_records
+from stationlab.sources.revisions import RevisedTable
 from stationlab.sources.schemas import SCHEMAS
 from stationlab.sources.tables import Data, is_text, load, locate
 
@@ -31,16 +32,29 @@ def open_stream(
 ) -> DataFrame:
     """Stream a table over several batches.
 
-    A folder is watched where it lies, so a later run picks up the files added since. A single file
-    cannot be, nor can text whose line numbers serve as ids; those are split into ``workspace`` once.
+    A folder is watched where it lies, so a later run picks up the files added since. Other tables,
+    such as a single file, are split into ``workspace`` on the first run.
     """
     folder = locate(spark, data, name)
-    watchable = name.endswith("_readings") or not is_text(folder)
-    if not (watchable and files.is_folder(spark, folder)):
-        folder = f"{workspace}/input/{name}"
-        if not files.is_complete(spark, folder):
-            table = load(spark, data, name)
-            writer = table.write.option("maxRecordsPerFile", math.ceil(table.count() / batches))
-            writer.parquet(folder, mode="overwrite")
+    if not _is_watchable(spark, folder, name):
+        folder = _split_once(load(spark, data, name), f"{workspace}/input/{name}", batches)
     files_per_batch = max(files.count_files(spark, folder) // batches, 1)
     return watch_folder(spark, folder, name, min(files_per_batch, MAX_FILES_PER_BATCH))
+
+
+def _is_watchable(spark: SparkSession, path: str, name: str) -> bool:
+    """Among text tables only readings are, as the others take their ids from line numbers."""
+    if is_text(path) and not name.endswith("_readings"):
+        return False
+    return files.is_folder(spark, path) and not RevisedTable(spark, path).exists()
+
+
+def _split_once(table: DataFrame, parent: str, parts: int) -> str:
+    """A folder with the table in at least ``parts`` files, reusing an earlier run's if complete."""
+    for name in files.list_names(table.sparkSession, parent):
+        if files.is_complete(table.sparkSession, f"{parent}/{name}"):
+            return f"{parent}/{name}"
+    folder = f"{parent}/{files.unique_name('split')}"
+    rows_per_file = math.ceil(table.count() / parts)
+    table.write.options(maxRecordsPerFile=rows_per_file, **files.MARK_COMPLETE).parquet(folder)
+    return folder

@@ -14,9 +14,7 @@ from stationlab.learners import kmeans
 from stationlab.learners.bayes import NaiveBayes, count_categories
 from stationlab.learners.seeding import candidate_pool
 from stationlab.session import small_frame
-from stationlab.sources import files
 from stationlab.sources.revisions import RevisedTable
-from stationlab.sources.sinks import write_table
 from stationlab.streaming.live_table import LiveTable, result_table
 
 
@@ -35,7 +33,7 @@ def forecast(
 
     def apply_batch(arrived: DataFrame, batch: int) -> None:
         added = kernel_totals(arrived, weights, targets, hours, bandwidths)
-        totals.replace(add_totals(totals.read(), added) if totals.has(0) else added, batch)
+        totals.replace(add_totals(totals.read(), added) if totals.exists() else added, batch)
         table.replace(predictions(totals.read()), batch)
 
     return LiveTable(readings, folder, table, apply_batch)
@@ -49,16 +47,14 @@ def naive_bayes_predictions(
     The model is learned from ``training`` on the first run and stored in ``folder/model``. A
     resumed run uses the stored model, even if the training table has changed since.
     """
-    spark, model_folder = examples.sparkSession, f"{folder}/model"
-    if files.is_complete(spark, model_folder):
-        counts = spark.read.parquet(model_folder)
-    else:
-        counts = write_table(count_categories(training, features), model_folder)
-    model = NaiveBayes(counts, tuple(features))
+    counts = RevisedTable(examples.sparkSession, f"{folder}/model")
+    counts.replace(count_categories(training, features), revision=0)
+    model = NaiveBayes(counts.read(), tuple(features))
     table = result_table(examples, folder)
 
     def apply_batch(arrived: DataFrame, batch: int) -> None:
-        table.append(model.classify(arrived).select("example_id", "probability", "prediction"), batch)
+        scored = model.classify(arrived)
+        table.append(scored.select("example_id", "probability", "prediction"), batch)
 
     return LiveTable(examples.where(F.col("class_label").isNull()), folder, table, apply_batch)
 
@@ -74,7 +70,7 @@ def cluster_centres(
     spark, table = points.sparkSession, result_table(points, folder)
 
     def apply_batch(arrived: DataFrame, batch: int) -> None:
-        stored = sorted(table.read().collect()) if table.has(0) else []
+        stored = sorted(table.read().collect()) if table.exists() else []
         centres, weights = [row.centre for row in stored], [row.weight for row in stored]
         if len(centres) < k:
             pool = candidate_pool(arrived, width, k, seed)

@@ -99,7 +99,9 @@ def station_screen(
     return store_summary(groups, ["station", "obs_date"], summarise, ["station"], folder, passes)
 
 
-def regional_precipitation(readings: DataFrame, region_stations: DataFrame, folder: str) -> LiveTable:
+def regional_precipitation(
+    readings: DataFrame, region_stations: DataFrame, folder: str
+) -> LiveTable:
     """Per region and month, the stations that reported and the mean of their monthly totals."""
     region_month = ["region_name", *MONTH]
 

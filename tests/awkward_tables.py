@@ -75,12 +75,18 @@ FAULTY_READING_LINES = [
 ]
 
 POINT_LINES = {
-    ("plain", "unlabeled"): ["1;2", " +1.5e2 ; -2E-1 ", "1;2", "1;2;3", "1;2;", "", "1;NaN", "1e999;1"],
-    ("tied", "label_first"): ["1;2;3", "-1;2", "0 ;4;5", " 1;7", "2;3", "1", "+1;2", "1.0;2", "1;\t2"],
+    ("plain", "unlabeled"): [
+        "1;2", " +1.5e2 ; -2E-1 ", "1;2", "1;2;3", "1;2;", "", "1;NaN", "1e999;1"
+    ],
+    ("tied", "label_first"): [
+        "1;2;3", "-1;2", "0 ;4;5", " 1;7", "2;3", "1", "+1;2", "1.0;2", "1;\t2"
+    ],
     ("last", "label_last"): ["0.5;1", "2;-1", "1", ".5;1", "1,5;0", "3;1\n", "007;0"],
     ("wide", "label_last"): [";".join(["1.25"] * 5000 + ["1"])],
     ("hopeless", "unlabeled"): ["one;two"],
-    ("words", "categories"): ["a b 1", " \ta\x0bB\f0\r", "a b 1", "a;b c 0", "a b 2", "a b c 1", ""],
+    ("words", "categories"): [
+        "a b 1", " \ta\x0bB\f0\r", "a b 1", "a;b c 0", "a b 2", "a b c 1", ""
+    ],
     ("other", "Unlabeled"): ["1;2"],
 }
 
@@ -92,7 +98,9 @@ def awkward_tables(seed: int = 7) -> dict[str, list[tuple]]:
     dice = random.Random(seed)
     point_lines = [(*file, line) for file, lines in POINT_LINES.items() for line in lines]
     return {
-        "temperature_readings": _readings(dice, [-5.0, -0.1, -0.0, 0.0, 9.9, 10.0, 10.1, 25.0, 30.0]),
+        "temperature_readings": _readings(
+            dice, [-5.0, -0.1, -0.0, 0.0, 9.9, 10.0, 10.1, 25.0, 30.0]
+        ),
         "precipitation_readings": _readings(dice, [0.0, 0.0, 0.0, 0.1, 0.3, 0.7, -0.1, 33.3, 66.7]),
         "stations": STATIONS,
         "region_stations": REGION_STATIONS,
@@ -142,7 +150,9 @@ def _reading_lines(dice: random.Random) -> list[tuple]:
     lines.append(("1;1500-03-01;06:00:00;1;G", day("2013-07-04")))
     for _ in range(500):
         number, date, time = _key(dice)
-        value, quality = dice.choice(["0", "-0.0", "007.50", "12.3"]), dice.choice(["G", "", ' "y"'])
+        value, quality = dice.choice(["0", "-0.0", "007.50", "12.3"]), dice.choice(
+            ["G", "", ' "y"']
+        )
         lines.append((f"{number:0{dice.choice([1, 18])}d};{date};{time};{value};{quality}", date))
     dice.shuffle(lines)
     rows = []
@@ -155,7 +165,7 @@ def _reading_lines(dice: random.Random) -> list[tuple]:
 
 
 def _vectors(dice: random.Random, count: int, width: int, step: float = 1.0) -> list:
-    """Points of a coarse lattice, many copies of one, a far outlier, and every kind of bad vector."""
+    """Lattice points, many copies of one, a far outlier, and every kind of bad vector."""
     lattice = [[step * dice.randint(-2, 2) for _ in range(width)] for _ in range(count)]
     rest = [1.0] * (width - 1)
     bad = [None, [], rest, [*rest, 1.0, 1.0], *([*rest, last] for last in (None, NAN, INF, -INF))]

@@ -3,10 +3,8 @@
 import numpy as np
 import pytest
 
-from stationlab.learners import linear
 from stationlab.plans import classifiers
 from stationlab.plans.shared_sql import TEMPERATURE_DAYS
-from stationlab.sources.tables import load
 from tests.awkward_tables import awkward_tables
 from tests.support import assert_same_rows, query, rows_of, usable_rows, write_tables
 
@@ -45,7 +43,8 @@ def solve(signed, slope, penalty):
             margins, along, low, high = signed @ weights, signed @ direction, -50.0, 50.0
             while high - low > 1e-13:
                 step = (low + high) / 2
-                rise = slope(margins + step * along) @ along + penalty * (weights @ direction + step)
+                rise = slope(margins + step * along) @ along
+                rise += penalty * (weights @ direction + step)
                 low, high = (low, step) if rise > 0 else (step, high)
             weights = weights + step * direction
         if np.abs(weights - before).max() < 1e-10:
@@ -106,10 +105,9 @@ def test_frost_warning(spark, data):
 
 def test_fixed_step_descent_on_the_squared_hinge(spark, tables):
     data = tables(signed_points=zip(range(4), [-1, -1, 1, 1], CORNERS))
-    points = load(spark, data, "signed_points")
     for passes, expected in [(1, [0.16, 0]), (2, [0.216, -0.0256])]:
-        weights = linear.descend(points, linear.support_vector(), [0, 0], 0.01, passes)
-        assert weights == pytest.approx(expected)
+        fit = classifiers.svm_fit(spark, data, width=2, step=0.01, passes=passes)
+        assert weights_of(fit) == pytest.approx(expected)
 
 
 @pytest.mark.parametrize(
@@ -126,7 +124,9 @@ def test_separable_points_with_a_redundant_feature_still_get_scores(spark, table
 
 
 def test_a_split_vote_gives_one_by_neighbors_and_zero_by_radius(spark, tables):
-    data = tables(labeled_points=zip(range(4), [0, 0, 1, 1], CORNERS), query_points=[(9, [2.0, 0.0])])
+    data = tables(
+        labeled_points=zip(range(4), [0, 0, 1, 1], CORNERS), query_points=[(9, [2.0, 0.0])]
+    )
     assert classifiers.knn_classify(spark, data, width=2, k=4).collect() == [(9, 0.5, 1)]
     assert classifiers.radius_classify(spark, data, 2, radius=2).collect() == [(9, 2, 0.5, 0)]
     assert classifiers.radius_classify(spark, data, 2, radius=1).collect() == [(9, 0, None, None)]
@@ -143,7 +143,9 @@ def test_naive_bayes_by_hand(spark, tables):
 def test_a_naive_bayes_tie_is_not_decided_by_rounding(spark, tables):
     rows = ["ax0", "ay0", "by0", "ax1", "ay1", "ay1", "ay1", "ay1", "ay1", "by1", "by1", "by1"]
     examples = [(number, a, b, int(label)) for number, (a, b, label) in enumerate(rows)]
-    tied = min(classifiers.naive_bayes_classify(spark, tables(category_examples=examples)).collect())
+    tied = min(
+        classifiers.naive_bayes_classify(spark, tables(category_examples=examples)).collect()
+    )
     assert tied.odds == pytest.approx(1) and tied.prediction == 1
 
 

@@ -2,6 +2,7 @@ import pytest
 
 from stationlab.cli import main
 from stationlab.plans.catalog import JOBS
+from stationlab.sources.revisions import RevisedTable
 from tests.support import assert_same_rows, data_lines, day, reading, station
 
 
@@ -30,11 +31,11 @@ def test_forecast_for_one_place(data, tmp_path):
 def test_forecast_for_a_table_of_targets(spark, data, tmp_path):
     output, settings = str(tmp_path / "out"), ["--hours", "24", "--bandwidths", "50", "10", "0.1"]
     assert main(["forecast", "--data", data, "--output", output, *settings]) == 0
-    assert_same_rows(spark.read.parquet(output), [(5, 24, 2, 12.0, None)])
+    assert_same_rows(RevisedTable(spark, output).read(), [(5, 24, 2, 12.0, None)])
 
 
 def test_sql_sees_the_named_tables(data, capsys):
-    question = "SELECT DISTINCT station_name FROM temperature_readings JOIN stations USING (station)"
+    question = "SELECT station_name FROM temperature_readings JOIN stations USING (station)"
     assert main(["sql", question, "--data", data]) == 0
     assert "Made-up Hill" in capsys.readouterr().out
 

@@ -56,7 +56,9 @@ def column(rows, name, *shape):
 
 
 def as_mixture(rows):
-    weights, means, covariances = (column(rows, n, 3, 3, 3) for n in ("weight", "mean", "covariance"))
+    weights, means, covariances = (
+        column(rows, n, 3, 3, 3) for n in ("weight", "mean", "covariance")
+    )
     return weights[:, 0, 0], means[:, :, 0], covariances
 
 

@@ -16,7 +16,8 @@ from tests.support import assert_same_rows, day, query, rows_of, usable_rows
 def test_station_counts_on_the_archive(spark, archive):
     statement = f"""
         SELECT year(obs_date), coalesce(month(obs_date), 0), count(*), count(DISTINCT station)
-        FROM {TEMPERATURES} WHERE temperature >= 10 GROUP BY year(obs_date), ROLLUP (month(obs_date))
+        FROM {TEMPERATURES} WHERE temperature >= 10
+        GROUP BY year(obs_date), ROLLUP (month(obs_date))
     """
     exact = {(year, month): counts for year, month, *counts in rows_of(query(archive, statement))}
     estimates = climate.approx_monthly_stations(spark, archive).collect()

@@ -1,8 +1,5 @@
-import math
-
 import numpy as np
 import pytest
-from pyspark.errors import AnalysisException
 
 from stationlab.forecasting.history import Bandwidths
 from stationlab.forecasting.targets import forecast_table
@@ -49,7 +46,7 @@ def test_the_day_profile_is_written_once_with_its_unplaced_readings(spark, table
     forecasts.kernel_day_profile(spark, data, str(output))
     assert [int(line.split(";")[0]) for line in data_lines(output)] == list(range(24, 3, -2))
     assert (output / "_UNPLACED_READINGS").read_text() == "3\n"
-    with pytest.raises(AnalysisException, match="already exists"):
+    with pytest.raises(FileExistsError, match="already exists"):
         forecasts.kernel_day_profile(spark, data, str(output))
 
 
@@ -103,17 +100,26 @@ def test_all_stations_on_the_archive(spark, archive):
 
 @pytest.mark.parametrize(
     ("latitudes", "longitudes"),
-    [((87, 90), (-180, 180)), ((-90, -88), (-180, 180)), ((-3, 3), (177, 183)), ((55, 62), (11, 20))],
+    [
+        pytest.param((87, 90), (-180, 180), id="north pole"),
+        pytest.param((-90, -88), (-180, 180), id="south pole"),
+        pytest.param((-3, 3), (177, 183), id="date line"),
+        pytest.param((55, 62), (11, 20), id="mid-latitudes"),
+    ],
 )
 def test_all_stations_with_sharp_contrasts_anywhere(spark, tables, latitudes, longitudes):
     random = np.random.default_rng(3)
     places = [(latitudes[0], 0.0), (latitudes[1], 180.0)]
-    places += zip(random.uniform(*latitudes, 60), (random.uniform(*longitudes, 60) + 180) % 360 - 180)
+    places += zip(
+        random.uniform(*latitudes, 60), (random.uniform(*longitudes, 60) + 180) % 360 - 180
+    )
     readings = [
         reading(number, "2013-07-03", "12:00:00", 30.0 * (number % 2))
         for number in range(12)
         for _ in range(5000 if number == 3 else 1)
     ]
     register = [station(n, n, float(north), float(east)) for n, (north, east) in enumerate(places)]
-    errors = station_forecast_errors(spark, tables(temperature_readings=readings, stations=register))
+    errors = station_forecast_errors(
+        spark, tables(temperature_readings=readings, stations=register)
+    )
     assert len(errors) > 30 and np.abs(errors).max() < 0.1

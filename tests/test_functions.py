@@ -1,5 +1,6 @@
 import datetime as dt
 import math
+import re
 
 import numpy as np
 import pytest
@@ -31,11 +32,30 @@ def test_clock_gap_takes_the_shorter_way(spark):
     assert evaluate(spark, "a int, b int", pairs, dates.clock_gap("a", "b")) == [0, 2, 12, 1.5]
 
 
+def test_only_exact_clock_times_have_a_second_of_the_day(spark):
+    valid = ["00:00:00", "23:59:59", "19:05:30"]
+    changed = [
+        time[:position] + replacement + time[position + 1 :]
+        for time in valid
+        for position in range(9)
+        for replacement in ["", "00", *"0469:+-. \n\x7f\x00é٣"]
+    ]
+    texts = [*changed, None, "", "::::::::", "1:900:00"]
+    expected = [
+        int(text[:2]) * 3600 + int(text[3:5]) * 60 + int(text[6:])
+        if re.fullmatch("([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]", text or "")
+        else None
+        for text in texts
+    ]
+    second = dates.second_of_day(dates.clock_digits("t"))
+    assert evaluate(spark, "t string", texts, second) == expected
+
+
 def test_instants_ignore_the_session_time_zone(spark):
     spark.conf.set("spark.sql.session.timeZone", "Europe/Stockholm")
     try:
         skipped_by_summer_time = [(day("2013-03-31"), "02:30:05")]
-        instant = dates.instant("d", dates.second_of_day("t"))
+        instant = dates.instant("d", dates.second_of_day(dates.clock_digits("t")))
         found = evaluate(spark, "d date, t string", skipped_by_summer_time, instant)
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
@@ -49,7 +69,9 @@ def test_great_circle_distances(spark):
         (0.0, 179.5, 0.0, -179.5),
         (12.3, 45.6, -12.3, -134.4),
     ]
-    km = evaluate(spark, "a double, b double, c double, d double", places, geo.great_circle_km(*"abcd"))
+    km = evaluate(
+        spark, "a double, b double, c double, d double", places, geo.great_circle_km(*"abcd")
+    )
     assert km == pytest.approx([58.182188, 111.125113, 111.125113, math.pi * 6367])
 
 
@@ -66,7 +88,9 @@ def test_weighted_mean_is_null_without_weight(spark):
 
 
 def test_only_full_finite_vectors_are_usable(spark):
-    rows = [[1.0, -2.0], None, [], [1.0], [1.0] * 3, [1.0, None], [NAN, 1.0], [INF, 1.0], [1.0, -INF]]
+    rows = [
+        [1.0, -2.0], None, [], [1.0], [1.0] * 3, [1.0, None], [NAN, 1.0], [INF, 1.0], [1.0, -INF]
+    ]
     usable = evaluate(spark, "v array<double>", rows, validity.is_usable_vector("v", 2))
     assert [bool(flag) for flag in usable] == [True] + [False] * 8
 

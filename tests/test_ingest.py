@@ -7,6 +7,7 @@ from pyspark.errors import AnalysisException
 
 from stationlab.operators.corrections import MONTH_KEY
 from stationlab.plans import ingest, network
+from stationlab.sources.deliveries import FAULTS
 from stationlab.sources.revisions import RevisedTable
 from tests.awkward_tables import awkward_tables
 from tests.support import assert_same_rows, data_lines, reading, rows_of, station
@@ -21,10 +22,10 @@ def test_every_reading_line_is_accepted_or_quarantined_once(spark, tables, tmp_p
     data = tables(reading_lines=lines)
     for _ in range(2):
         accepted = ingest.ingest_reading_files(spark, data, str(tmp_path)).collect()
-        quarantined = spark.read.parquet(str(tmp_path / "quarantine")).collect()
+        quarantined = RevisedTable(spark, str(tmp_path / "quarantine")).read().collect()
         assert sorted(row.line_id for row in accepted + quarantined) == [line[0] for line in lines]
     assert all(row.raw_line == lines[row.line_id][-1] for row in quarantined)
-    assert {row.fault for row in quarantined} == {"shape", "station", "date", "time", "value", "feed"}
+    assert {row.fault for row in quarantined} == {*FAULTS, "feed"}
 
 
 @pytest.mark.parametrize(
@@ -37,13 +38,13 @@ def test_every_reading_line_is_accepted_or_quarantined_once(spark, tables, tmp_p
 def test_every_training_line_is_accepted_or_quarantined_once(spark, tables, tmp_path, job, layouts):
     lines = awkward_tables()["point_lines"]
     accepted = job(spark, tables(point_lines=lines), str(tmp_path)).collect()
-    quarantined = spark.read.parquet(str(tmp_path / "quarantine")).collect()
+    quarantined = RevisedTable(spark, str(tmp_path / "quarantine")).read().collect()
     expected = [line_id for line_id, _, layout, _ in lines if layout in layouts]
     assert accepted and quarantined
     assert sorted(row.line_id for row in accepted + quarantined) == expected
 
 
-def test_merging_the_same_deliveries_again_changes_no_reading(spark, tables):
+def test_merging_the_same_deliveries_again_changes_no_reading(spark, tables, tmp_path):
     lines = [
         delivery(1, "temperature", "1;2013-07-04;06:00:00;7;", received_day=2),
         delivery(2, "temperature", "1;2013-07-04;06:00:00;8;G"),
@@ -52,7 +53,7 @@ def test_merging_the_same_deliveries_again_changes_no_reading(spark, tables):
     undated = reading(1, None, "06:00:00", 3.0)
     archive = [reading(1, "2013-07-04", "06:00:00", 1.0)] * 2 + [undated] * 2
     data = tables(temperature_readings=archive, reading_lines=lines)
-    merged = rows_of(ingest.upsert_temperature_deliveries(spark, data))
+    merged = rows_of(ingest.upsert_temperature_deliveries(spark, data, str(tmp_path)))
     expected = [
         (*reading(1, "2013-07-04", "06:00:00", 7.0, None), "updated"),
         (*reading(1, "2013-07-05", "06:00:00", 9.0), "inserted"),
@@ -61,8 +62,9 @@ def test_merging_the_same_deliveries_again_changes_no_reading(spark, tables):
     assert_same_rows(merged, expected)
 
     readings = [row[:-1] for row in merged]
-    again = tables(temperature_readings=readings, reading_lines=lines)
-    assert_same_rows(ingest.upsert_temperature_deliveries(spark, again).drop("origin"), readings)
+    in_place = {"temperature_readings": tmp_path, "reading_lines": f"{data}/reading_lines.parquet"}
+    again = ingest.upsert_temperature_deliveries(spark, in_place, str(tmp_path))
+    assert_same_rows(again.drop("origin"), readings)
 
 
 def test_a_refresh_writes_only_touched_months_and_can_be_repeated(spark, tables, tmp_path):
@@ -103,7 +105,10 @@ def test_each_region_is_exported_to_its_own_folder_once(spark, tables, tmp_path)
 def test_strict_placement_fails_on_an_unknown_station(spark, tables, unknown):
     register, listed = [station(1, 1, None, None)], reading(1, None, None, 5.0)
     data = tables(temperature_readings=[listed], stations=register)
-    assert network.readings_with_coordinates(spark, data, strict=True).first().status == "no_position"
-    data = tables(temperature_readings=[listed, reading(unknown, None, None, 5.0)], stations=register)
+    placed = network.readings_with_coordinates(spark, data, strict=True)
+    assert placed.first().status == "no_position"
+    data = tables(
+        temperature_readings=[listed, reading(unknown, None, None, 5.0)], stations=register
+    )
     with pytest.raises(Exception, match="is not in the register"):
         network.readings_with_coordinates(spark, data, strict=True).count()

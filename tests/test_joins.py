@@ -1,7 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from stationlab.operators.joins import Lookup, broadcast_limit
+from stationlab.operators.joins import BROADCAST_BYTES, Lookup
 from tests.support import assert_same_rows
 
 
@@ -29,7 +29,9 @@ def test_salted_join_equals_a_plain_join(facts, table, how):
 def test_hot_and_null_keys_are_split_over_tasks(spark, facts, table):
     spark.conf.set("spark.sql.adaptive.enabled", "false")
     try:
-        joined = Lookup(table, ["key"]).join(facts, "left").withColumn("task", F.spark_partition_id())
+        joined = Lookup(table, ["key"]).join(facts, "left").withColumn(
+            "task", F.spark_partition_id()
+        )
         tasks = dict(joined.groupBy("key").agg(F.count_distinct("task")).collect())
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
@@ -38,7 +40,7 @@ def test_hot_and_null_keys_are_split_over_tasks(spark, facts, table):
 
 
 def test_size_not_row_count_decides_on_a_broadcast(spark):
-    text = F.repeat(F.col("id").cast("string"), broadcast_limit(spark) // 8)
+    text = F.repeat(F.col("id").cast("string"), BROADCAST_BYTES // 8)
     assert Lookup(spark.range(9), ["id"]).is_broadcast
     assert not Lookup(spark.range(9).withColumn("text", text), ["id"]).is_broadcast
 

@@ -1,7 +1,6 @@
 from pathlib import Path
 
 import pytest
-from pyspark.errors import AnalysisException
 
 from stationlab.cli import main
 from stationlab.plans import reports
@@ -32,9 +31,13 @@ FILES = {
     "yearly_max_stations": ["year,station,max_value", "2013,2,30.0", "2013,2,30.0", "1955,1,20.0"],
     "yearly_min_stations": ["year,station,min_value", "1955,1,20.0", "2013,10,-5.0"],
     "monthly_readings_at_least": ["2013;7;5", "1955;7;1"],
-    "monthly_readings_above": ["year,month,n_readings", "2013,7,4", "2015,7,1", "1955,7,1", "1949,7,1"],
+    "monthly_readings_above": [
+        "year,month,n_readings", "2013,7,4", "2015,7,1", "1955,7,1", "1949,7,1"
+    ],
     "monthly_stations_at_least": ["2013;7;2", "1955;7;1"],
-    "monthly_stations_above": ["year,month,n_stations", "2013,7,2", "2015,7,1", "1955,7,1", "1949,7,1"],
+    "monthly_stations_above": [
+        "year,month,n_stations", "2013,7,2", "2015,7,1", "1955,7,1", "1949,7,1"
+    ],
     "monthly_mean_by_station": ["2013;12;10;-5.0", "2013;7;10;25.0", "2013;7;2;16.0"],
     "monthly_mean_ranked": [
         "year,month,station,avg_value",
@@ -57,8 +60,8 @@ def data(tables):
     )
 
 
-def data_files(folder: Path) -> dict[str, Path]:
-    return {part.parent.name: part for part in folder.glob("*/part-*")}
+def write_times(folder: Path) -> dict[str, int]:
+    return {part.parent.name: part.stat().st_mtime_ns for part in folder.glob("*/part-*")}
 
 
 def test_every_report_is_one_ordered_file(spark, data, tmp_path):
@@ -75,21 +78,23 @@ def test_tenths_that_add_up_to_a_bound_meet_it(spark, tables):
 
 
 def test_text_reports_refuse_an_existing_folder(spark, data, tmp_path):
-    with pytest.raises(AnalysisException, match="already exists"):
+    with pytest.raises(FileExistsError, match="already exists"):
         reports.yearly_extremes(spark, data, ReportOptions(output=str(tmp_path)))
 
 
 def test_a_restart_keeps_finished_reports_and_redoes_the_rest(spark, data, tmp_path):
     options, names = ReportOptions(output=str(tmp_path)), ["station_screen", "yearly_extremes"]
     reports.run_station_reports(spark, data, options, names[:1])
-    finished = data_files(tmp_path)["station_screen"]
-    (tmp_path / "yearly_extremes").mkdir()
-    (tmp_path / "yearly_extremes" / "part-0.txt").write_text("2013;30")
+    finished = write_times(tmp_path)["station_screen"]
+    # What a stopped run can leave behind, made up here: a draft, and a part without a receipt.
+    (tmp_path / "yearly_extremes" / "_draft-0").mkdir(parents=True)
+    for leftover in ("_draft-0/part-0.txt", "part-000000.txt"):
+        (tmp_path / "yearly_extremes" / leftover).write_text("2013;30")
 
     counts = reports.run_station_reports(spark, data, options, names).collect()
 
     assert dict(counts) == {"station_screen": 1, "yearly_extremes": 2}
-    assert data_files(tmp_path)["station_screen"] == finished
+    assert write_times(tmp_path)["station_screen"] == finished
     assert data_lines(tmp_path / "yearly_extremes") == FILES["yearly_extremes"]
 
 
@@ -104,4 +109,4 @@ def test_one_failing_report_fails_the_run_but_not_the_others(spark, data, tmp_pa
     only_temperatures = f"temperature_readings={data}/temperature_readings.parquet"
     names = ["station_screen", "yearly_extremes"]
     assert main(["reports", *names, "--table", only_temperatures, "--output", str(tmp_path)]) == 1
-    assert list(data_files(tmp_path)) == ["yearly_extremes"]
+    assert list(write_times(tmp_path)) == ["yearly_extremes"]

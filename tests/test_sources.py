@@ -4,7 +4,6 @@ import gzip
 from pathlib import Path
 
 import pytest
-from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from stationlab.plans import classifiers, clustering, forecasts, reports
@@ -12,7 +11,7 @@ from stationlab.session import small_frame
 from stationlab.sources import sinks
 from stationlab.sources.revisions import RevisedTable
 from stationlab.sources.tables import load, load_region
-from tests.support import NAN, assert_same_rows, data_lines, query, reading
+from tests.support import NAN, assert_same_rows, data_lines, query, reading, rows_of
 
 GOOD_LINE = "1;2013-07-04;06:00:00;1.5;G"
 
@@ -98,6 +97,12 @@ def test_a_missing_table_is_named(spark, tmp_path):
         load(spark, str(tmp_path), "stations")
 
 
+def as_fields(value) -> str:
+    if isinstance(value, tuple | list):
+        return ";".join(map(as_fields, value))
+    return "" if value is None else str(value)
+
+
 @pytest.fixture(scope="module")
 def as_text(data_root, tmp_path_factory):
     """The smallest sample archive as Parquet, and the same as text files."""
@@ -111,12 +116,7 @@ def as_text(data_root, tmp_path_factory):
         "cluster_points": "SELECT features FROM cluster_points",
     }
     for name, selection in selections.items():
-        rows = (
-            [field for value in row.values() for field in (value if type(value) is list else [value])]
-            for row in query(source, selection).to_pylist()
-        )
-        lines = (";".join("" if field is None else str(field) for field in row) for row in rows)
-        text_table(folder, name, *lines)
+        text_table(folder, name, *map(as_fields, rows_of(query(source, selection))))
     return source, str(folder)
 
 
@@ -141,7 +141,7 @@ def test_text_output_refuses_a_folder_and_csv_output_replaces_it(spark, tmp_path
     rows = small_frame(spark, [(1, None), (2, 0.5)], "a int, b double").coalesce(1)
     text, csv = str(tmp_path / "text"), str(tmp_path / "csv")
     assert_same_rows(sinks.write_text(rows, text), rows)
-    with pytest.raises(AnalysisException, match="already exists"):
+    with pytest.raises(FileExistsError, match="already exists"):
         sinks.write_text(rows.limit(1), text)
     assert data_lines(text) == ["1;", "2;0.5"]
     sinks.write_csv(rows, csv)
@@ -149,6 +149,17 @@ def test_text_output_refuses_a_folder_and_csv_output_replaces_it(spark, tmp_path
     assert data_lines(csv) == ["a,b", "1,"]
 
 
+def test_replacing_output_spares_other_files_and_survives_a_failure(spark, tmp_path):
+    (tmp_path / "notes.csv").write_text("kept")
+    sinks.write_csv(spark.range(0, 30, numPartitions=3), str(tmp_path))
+    latest = sinks.write_csv(spark.range(0, 2, numPartitions=1), str(tmp_path))
+    with pytest.raises(Exception, match="made-up failure"):
+        failing = spark.range(1).select(F.raise_error("made-up failure").cast("int"))
+        sinks.write_csv(failing, str(tmp_path))
+    assert_same_rows(latest, [(0,), (1,)])
+    assert (tmp_path / "notes.csv").read_text() == "kept" and not list(tmp_path.glob("_draft*"))
+
+
 def test_a_result_too_large_for_one_file_is_written_as_ordered_parts(spark, tmp_path):
     rows = spark.range(600_000).select(F.xxhash64("id").alias("n"))
     sinks.write_text(sinks.in_fewest_files(rows, [F.desc("n")], 1000), str(tmp_path / "out"))
@@ -168,7 +179,7 @@ class TestRevisedTable:
         table.replace(rows((1, 10), (2, 20), (None, 30)))
         table.upsert(rows((2, None), (None, 31), (3, 40)))
         table.upsert(rows((1, 0), (3, 41)), present=F.col("value") > 0)
-        reopened = RevisedTable(spark, str(tmp_path), ["key"])
+        reopened = RevisedTable(spark, str(tmp_path))
         assert_same_rows(reopened.read(), [(2, None), (None, 31), (3, 41)])
 
     def test_precedence_beats_arrival(self, spark, tmp_path, rows):

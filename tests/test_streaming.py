@@ -56,10 +56,14 @@ def test_rejected_and_late_lines_are_set_aside_once(spark, tables, tmp_path):
     for _ in range(2):
         streams.stream_upsert_readings(spark, data, str(tmp_path / "a"))
         totals = streams.stream_daily_precip_deadline(spark, data, str(tmp_path / "b"))
-    rejected = f"SELECT line_id, file_name, raw_line FROM reading_lines WHERE line_id NOT IN ({good})"
+    rejected = f"""
+        SELECT line_id, file_name, raw_line FROM reading_lines WHERE line_id NOT IN ({good})
+    """
     quarantine = RevisedTable(spark, str(tmp_path / "a" / "quarantine")).read()
     assert_same_rows(quarantine.drop("fault"), query(data, rejected))
-    late = [row.line_id for row in RevisedTable(spark, str(tmp_path / "b" / "late")).read().collect()]
+    late = [
+        row.line_id for row in RevisedTable(spark, str(tmp_path / "b" / "late")).read().collect()
+    ]
     assert len(late) == len(set(late)) == sum(row.n_late for row in totals.collect()) > 0
 
 
@@ -90,7 +94,9 @@ def test_a_resumed_classifier_keeps_its_model(spark, tmp_path):
     examples = [(1, "a", "x", 0), (2, "a", "x", 0), (3, "a", "x", 1), (4, "a", "x", None)]
     data, output = deliver(tmp_path, "category_examples", examples), str(tmp_path / "out")
     streams.stream_naive_bayes_classify(spark, data, output)
-    deliver(tmp_path, "category_examples", [(5, "a", "x", None), (6, "a", "x", 1), (7, "a", "x", 1)])
+    deliver(
+        tmp_path, "category_examples", [(5, "a", "x", None), (6, "a", "x", 1), (7, "a", "x", 1)]
+    )
     result = streams.stream_naive_bayes_classify(spark, data, output)
     assert_same_rows(result, [(4, 1 / 3, 0), (5, 1 / 3, 0)])
 
