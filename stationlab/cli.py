@@ -58,7 +58,7 @@ def _forecast(spark: SparkSession, data: Data, args: argparse.Namespace) -> Data
     if not args.place:
         return forecasts.kernel_forecast_targets(spark, data, args.output, args.hours, bandwidths)
     latitude, longitude, date = args.place
-    target = Target(0, float(latitude), float(longitude), dt.date.fromisoformat(date))
+    target = Target(float(latitude), float(longitude), dt.date.fromisoformat(date))
     return forecasts.kernel_day_profile(spark, data, args.output, target, args.hours, bandwidths)
 
 

@@ -12,26 +12,17 @@ from stationlab.forecasting.history import (
     DAY_HOURS,
     DEFAULT_BANDWIDTHS,
     Bandwidths,
-    Target,
     each_hour,
     usable_targets,
 )
-from stationlab.forecasting.targets import (
-    TIME_OF_DAY,
-    distance_weights,
-    for_target_batches,
-    forecast_table,
-    history_by_target,
-    meet_hours,
-)
+from stationlab.forecasting.targets import forecast_table, forecast_variants
+from stationlab.forecasting.weighing import BANDWIDTH_KEY, CASE_KEY, BandwidthGrid
 from stationlab.functions.geo import great_circle_km
-from stationlab.functions.kernels import gaussian_kernel, season_kernel, weighted_mean
 from stationlab.operators.joins import Lookup
 from stationlab.operators.readings import attributed
 from stationlab.session import small_frame
 
-CASE_KEY = ["target_id", "hour"]
-BANDWIDTH_KEY = ["h_distance", "h_date", "h_time"]
+SEARCH_GRID = BandwidthGrid(km=(50, 100, 200), days=(10, 25, 50), hours=(1, 3, 6))
 
 
 def observations(
@@ -86,24 +77,19 @@ def search_bandwidths(
     readings: DataFrame,
     positions: DataFrame,
     targets: DataFrame,
-    km: Sequence[int] = (50, 100, 200),
-    days: Sequence[int] = (10, 25, 50),
-    clock_hours: Sequence[int] = (1, 3, 6),
+    grid: BandwidthGrid = SEARCH_GRID,
     hours: Sequence[int] = DAY_HOURS,
 ) -> DataFrame:
     """The backtest error of ``pred_product`` for every combination of bandwidths.
 
     ``best`` marks the one that forecasts the most cases, and among those has the lowest ``rmse``.
     """
-    forecasts = for_target_batches(
-        targets,
-        lambda batch: _product_forecasts(readings, positions, batch, hours, km, days, clock_hours),
-    )
+    forecasts = forecast_variants(readings, positions, targets, grid, hours)
     errors = forecasts.join(observations(readings, positions, targets, hours), CASE_KEY).select(
         *BANDWIDTH_KEY, (F.col("pred_product") - F.col("observed")).alias("error")
     )
-    schema = "h_distance int, h_date int, h_time int"
-    combinations = small_frame(readings.sparkSession, product(km, days, clock_hours), schema)
+    schema = "h_distance double, h_date double, h_time double"
+    combinations = small_frame(readings.sparkSession, product(*grid), schema)
     # One row per combination is left by now, so the unpartitioned window is tiny.
     ranking = Window.orderBy(F.desc("n_cases"), "rmse", *BANDWIDTH_KEY)
     return (
@@ -116,44 +102,3 @@ def search_bandwidths(
         )
         .withColumn("best", F.row_number().over(ranking) == 1)
     )
-
-
-def _product_forecasts(
-    readings: DataFrame,
-    positions: DataFrame,
-    targets: Sequence[Target],
-    hours: Sequence[int],
-    km: Sequence[int],
-    days: Sequence[int],
-    clock_hours: Sequence[int],
-) -> DataFrame:
-    """``pred_product`` per target, hour and combination of bandwidths, all from one scan.
-
-    The scan keeps two sums for each distance and season bandwidth side by side. The clock
-    bandwidths come in with the hours, once the readings are gone.
-    """
-    weights = distance_weights(positions, targets, {f"k_dist_{h}": h for h in km})
-    history = history_by_target(readings, weights, targets).withColumns(
-        {f"k_date_{h}": season_kernel("day_gap", h) for h in days}
-    )
-    sums = []
-    for h_distance, h_date in product(km, days):
-        weight = F.col(f"k_dist_{h_distance}") * F.col(f"k_date_{h_date}")
-        sums.append(
-            F.struct(
-                F.lit(h_distance).alias("h_distance"),
-                F.lit(h_date).alias("h_date"),
-                F.sum(weight).alias("weight"),
-                F.sum(weight * F.col("temperature")).alias("total"),
-            )
-        )
-    by_time = history.groupBy(TIME_OF_DAY).agg(F.array(*sums).alias("sums"))
-    total, weight = (F.sum(F.col("k_time") * F.col(name)) for name in ("total", "weight"))
-    return (
-        meet_hours(by_time, hours)
-        .withColumn("h_time", F.explode(F.lit(list(clock_hours))))
-        .withColumn("k_time", gaussian_kernel("hour_gap", F.col("h_time")))
-        .select(*CASE_KEY, "h_time", "k_time", F.inline("sums"))
-        .groupBy(*CASE_KEY, *BANDWIDTH_KEY)
-        .agg(weighted_mean(total, weight).alias("pred_product"))
-    )

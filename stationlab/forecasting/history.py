@@ -18,13 +18,21 @@ from pyspark.sql import functions as F
 
 from stationlab.functions.dates import clock_digits, clock_gap, season_gap, second_of_day
 from stationlab.functions.geo import great_circle_km
-from stationlab.functions.kernels import SMALLEST_WEIGHT, gaussian_kernel, season_kernel, zero_below
+from stationlab.functions.kernels import (
+    SMALLEST_WEIGHT,
+    gaussian_kernel,
+    season_kernel,
+    weighted_mean,
+    zero_below,
+)
 from stationlab.functions.validity import is_on_globe
 from stationlab.operators.joins import Lookup
 from stationlab.operators.readings import attributed, timed
 
 # Hour 24 is the midnight that ends the forecast date.
 DAY_HOURS = tuple(range(4, 25, 2))
+# All that a forecast needs of its history: the count, and Σw and Σwv under both weightings.
+TOTALS = ("n_readings", "sum_weight", "sum_total", "product_weight", "product_total")
 
 
 @dataclass(frozen=True)
@@ -46,7 +54,6 @@ DEFAULT_BANDWIDTHS = Bandwidths()
 class Target(NamedTuple):
     """A place and a day to forecast."""
 
-    target_id: int
     latitude: float
     longitude: float
     target_date: dt.date
@@ -55,14 +62,62 @@ class Target(NamedTuple):
 def usable_targets(targets: DataFrame) -> DataFrame:
     """The targets that have a date and lie on the globe."""
     usable = F.col("target_date").isNotNull() & is_on_globe("latitude", "longitude")
-    return targets.where(usable).select(*Target._fields)
+    return targets.where(usable).select("target_id", *Target._fields)
 
 
-def each_hour(hours: Sequence[int]) -> Column:
-    """One row for each forecast hour."""
+def checked_hours(hours: Sequence[int]) -> list[int]:
+    """The forecast hours in order, once each."""
     if not hours or not all(0 <= hour <= 24 for hour in hours):
         raise ValueError(f"Forecast hours must lie from 0 to 24: {list(hours)}")
-    return F.explode(F.lit(sorted(set(hours))))
+    return sorted(set(hours))
+
+
+def each_hour(hours: Sequence[int]) -> Column:
+    """One row for each forecast hour."""
+    return F.explode(F.lit(checked_hours(hours)))
+
+
+def distances_to(
+    positions: DataFrame, latitude: float, longitude: float, bandwidths: Bandwidths
+) -> Lookup:
+    """By station, its ``distance_km`` to a place and the kernel ``k_dist`` of that."""
+    km = great_circle_km(F.lit(latitude), F.lit(longitude), "latitude", "longitude")
+    distances = positions.select("station", km.alias("distance_km"))
+    weighed = distances.withColumn("k_dist", gaussian_kernel("distance_km", bandwidths.km))
+    return Lookup(weighed, ["station"])
+
+
+def kernel_sums(first: Column, second: Column) -> list[Column]:
+    """Aggregate readings under two kernels, in groups within which the third is constant."""
+    value = F.col("temperature")
+    return [
+        F.count("*").alias("n_readings"),
+        F.sum(value).alias("plain_total"),
+        F.sum(first + second).alias("sum_weight"),
+        F.sum((first + second) * value).alias("sum_total"),
+        F.sum(first * second).alias("product_weight"),
+        F.sum(first * second * value).alias("product_total"),
+    ]
+
+
+def with_third_kernel(third: Column) -> list[Column]:
+    """Complete a group's ``kernel_sums`` into its share of the ``TOTALS``."""
+    return [
+        F.col("n_readings"),
+        (F.col("sum_weight") + third * F.col("n_readings")).alias("sum_weight"),
+        (F.col("sum_total") + third * F.col("plain_total")).alias("sum_total"),
+        (third * F.col("product_weight")).alias("product_weight"),
+        (third * F.col("product_total")).alias("product_total"),
+    ]
+
+
+def predictions(totals: DataFrame) -> DataFrame:
+    """Replace the four sums of the ``TOTALS`` by ``pred_sum`` and ``pred_product``."""
+    means = {
+        "pred_sum": weighted_mean("sum_total", "sum_weight"),
+        "pred_product": weighted_mean("product_total", "product_weight"),
+    }
+    return totals.withColumns(means).drop(*TOTALS[1:])
 
 
 def history_before(readings: DataFrame, moment: dt.datetime) -> DataFrame:
@@ -86,11 +141,8 @@ def kernel_weights(
     bandwidths: Bandwidths = DEFAULT_BANDWIDTHS,
 ) -> DataFrame:
     """Every reading behind one forecast, with its three gaps and its three kernels."""
-    km = great_circle_km(F.lit(latitude), F.lit(longitude), "latitude", "longitude")
-    distances = positions.select("station", km.alias("distance_km"))
-    weighed = distances.withColumn("k_dist", gaussian_kernel("distance_km", bandwidths.km))
     return (
-        Lookup(weighed, ["station"])
+        distances_to(positions, latitude, longitude, bandwidths)
         .join(history_before(readings, moment))
         .withColumns(
             {

@@ -13,7 +13,15 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stationlab.forecasting.history import DEFAULT_BANDWIDTHS, Bandwidths, history_before
+from stationlab.forecasting.history import (
+    DEFAULT_BANDWIDTHS,
+    TOTALS,
+    Bandwidths,
+    history_before,
+    kernel_sums,
+    predictions,
+    with_third_kernel,
+)
 from stationlab.functions.geo import EARTH_RADIUS_KM, cosine, great_circle_km, haversine
 from stationlab.functions.kernels import gaussian_kernel, season_kernel, weighted_mean
 from stationlab.operators.joins import Lookup
@@ -50,21 +58,9 @@ def station_totals(
     readings: DataFrame, positions: DataFrame, moment: dt.datetime, bandwidths: Bandwidths
 ) -> DataFrame:
     """Per located station, its history summed under the season and clock kernels."""
-    value = F.col("temperature")
     k_date = season_kernel("day_gap", bandwidths.days)
     k_time = gaussian_kernel("hour_gap", bandwidths.hours)
-    totals = (
-        history_before(readings, moment)
-        .groupBy("station")
-        .agg(
-            F.count("*").alias("n"),
-            F.sum(value).alias("plain_total"),
-            F.sum(k_date + k_time).alias("sum_weight"),
-            F.sum((k_date + k_time) * value).alias("sum_total"),
-            F.sum(k_date * k_time).alias("product_weight"),
-            F.sum(k_date * k_time * value).alias("product_total"),
-        )
-    )
+    totals = history_before(readings, moment).groupBy("station").agg(*kernel_sums(k_date, k_time))
     return totals.join(positions, "station")
 
 
@@ -79,27 +75,18 @@ def forecast_grid(
     spark, size = readings.sparkSession, grid.rows * grid.columns
     point = grid.describe(F.col("node"))
     km = great_circle_km(point["latitude"], point["longitude"], "latitude", "longitude")
-    k_dist = F.col("k_dist")
     shares = (
         _spread(station_totals(readings, positions, moment, bandwidths))
         .withColumn("node", F.explode(F.sequence(F.lit(0), F.lit(size - 1))))
         .withColumn("k_dist", gaussian_kernel(km, bandwidths.km))
+        .select("node", *with_third_kernel(F.col("k_dist")))
     )
-    sums = (
+    totals = (
         shares.unionByName(spark.range(size).toDF("node"), allowMissingColumns=True)
         .groupBy("node")
-        .agg(
-            F.sum(k_dist * F.col("n") + F.col("sum_weight")).alias("sum_weight"),
-            F.sum(k_dist * F.col("plain_total") + F.col("sum_total")).alias("sum_total"),
-            F.sum(k_dist * F.col("product_weight")).alias("product_weight"),
-            F.sum(k_dist * F.col("product_total")).alias("product_total"),
-        )
-    )
-    return sums.select(
-        *(value.alias(name) for name, value in point.items()),
-        weighted_mean("sum_total", "sum_weight").alias("pred_sum"),
-        weighted_mean("product_total", "product_weight").alias("pred_product"),
+        .agg(*(F.sum(name).alias(name) for name in TOTALS))
     )
+    return predictions(totals).withColumns(point).select(*point, "pred_sum", "pred_product")
 
 
 def forecast_stations(

@@ -1,182 +1,107 @@
-"""Forecasts for given places and days, hour by hour.
+"""Forecasts for a table of places and days, under any number of bandwidths.
 
-One scan of the readings serves a whole batch of targets and all their hours. Only the clock kernel
-and the cut-off depend on the hour, so the scan sums everything else by time of day, and just those
-sums, at most two per target and second of the day, meet the hours.
+Every earlier reading counts towards every forecast, but joining the two would multiply the archive
+by the number of targets. Instead a bounded batch of targets travels to the readings, and each task
+adds its own readings into that batch's totals. Only the totals are shuffled.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from itertools import batched, chain
+from collections.abc import Iterator, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stationlab.forecasting.history import (
     DAY_HOURS,
     DEFAULT_BANDWIDTHS,
+    TOTALS,
     Bandwidths,
-    Target,
-    each_hour,
+    checked_hours,
+    predictions,
     usable_targets,
 )
-from stationlab.functions.dates import SECONDS_PER_HOUR, clock_gap, season_gap
-from stationlab.functions.geo import great_circle_km
-from stationlab.functions.kernels import gaussian_kernel, season_kernel, weighted_mean
+from stationlab.forecasting.weighing import BANDWIDTH_KEY, CASE_KEY, BandwidthGrid, Scales
+from stationlab.functions.geo import unit_vector
+from stationlab.functions.matrices import keep_freed_memory
 from stationlab.operators.joins import Lookup
 from stationlab.operators.readings import attributed, timed
-from stationlab.session import scratch_path, small_frame
+from stationlab.session import scratch_path, session_setting
 
 # The most targets that one scan of the readings carries along.
-TARGETS_PER_SCAN = 256
-TIME_OF_DAY = ["target_id", "obs_time", "same_day"]
-TOTALS = ("n_readings", "sum_weight", "sum_total", "product_weight", "product_total")
+TARGETS_PER_SCAN = 1024
 
 
-def forecast(
+def forecast_table(
     readings: DataFrame,
     positions: DataFrame,
-    targets: Sequence[Target],
+    targets: DataFrame,
     hours: Sequence[int] = DAY_HOURS,
     bandwidths: Bandwidths = DEFAULT_BANDWIDTHS,
+    targets_per_scan: int = TARGETS_PER_SCAN,
 ) -> DataFrame:
-    """Per target and hour: ``n_readings``, ``pred_sum`` and ``pred_product``."""
-    weights = distance_weights(positions, targets, {"k_dist": bandwidths.km})
-    return predictions(kernel_totals(readings, weights, targets, hours, bandwidths))
+    """Per usable target and hour: ``n_readings``, ``pred_sum`` and ``pred_product``."""
+    grid = BandwidthGrid([bandwidths.km], [bandwidths.days], [bandwidths.hours])
+    forecasts = forecast_variants(readings, positions, targets, grid, hours, targets_per_scan)
+    return forecasts.drop(*BANDWIDTH_KEY)
 
 
-def forecast_table(
+def forecast_variants(
     readings: DataFrame,
     positions: DataFrame,
     targets: DataFrame,
+    grid: BandwidthGrid,
     hours: Sequence[int] = DAY_HOURS,
-    bandwidths: Bandwidths = DEFAULT_BANDWIDTHS,
     targets_per_scan: int = TARGETS_PER_SCAN,
 ) -> DataFrame:
-    """``forecast`` for the usable rows of a table of targets, however many there are."""
-    return for_target_batches(
-        targets,
-        lambda batch: forecast(readings, positions, batch, hours, bandwidths),
-        targets_per_scan,
-    )
-
+    """``forecast_table`` for every ``h_distance``, ``h_date`` and ``h_time`` of a grid.
 
-def for_target_batches(
-    targets: DataFrame,
-    compute: Callable[[Sequence[Target]], DataFrame],
-    size: int = TARGETS_PER_SCAN,
-) -> DataFrame:
-    """The rows of ``compute`` for all usable targets, handed to it ``size`` at a time.
-
-    A single batch stays a lazy plan. Several are written to one table in the shared folder, so
-    that neither the plan nor what is sent to the tasks grows with the number of targets.
+    Each batch of targets is appended to a table in the shared folder, so that neither the plan nor
+    what is sent to the tasks grows with the number of targets.
     """
-    spark = targets.sparkSession
-    batches = batched((Target(*row) for row in usable_targets(targets).toLocalIterator()), size)
-    first, second = next(batches, ()), next(batches, ())
-    if not second:
-        return compute(first)
-    folder = scratch_path(spark, "forecasts")
-    for batch in chain([first, second], batches):
-        compute(batch).write.parquet(folder, mode="append")
-    return spark.read.parquet(folder)
-
-
-def distance_weights(
-    positions: DataFrame, targets: Sequence[Target], kernels: dict[str, float]
-) -> Lookup:
-    """By station, each target's distance kernels; ``kernels`` maps column names to bandwidths."""
-    schema = "target_id bigint, target_latitude double, target_longitude double, target_date date"
-    listed = F.array(*(F.struct(*map(F.lit, target)) for target in targets))
-    km = great_circle_km("target_latitude", "target_longitude", "latitude", "longitude")
-    weights = positions.select("*", F.inline(listed.cast(f"array<struct<{schema}>>"))).select(
-        "station",
-        "target_id",
-        "target_date",
-        *(gaussian_kernel(km, bandwidth).alias(name) for name, bandwidth in kernels.items()),
-    )
-    return Lookup(weights, ["station"])
-
-
-def history_by_target(readings: DataFrame, weights: Lookup, targets: Sequence[Target]) -> DataFrame:
-    """Each target's readings up to the end of its day, with ``day_gap`` and ``same_day``."""
-    last_day = F.lit(max((target.target_date for target in targets), default=None))
-    days_apart = F.datediff("target_date", "obs_date")
-    return (
-        weights.join(attributed(readings, "temperature").where(F.col("obs_date") <= last_day))
-        .where(days_apart >= 0)
-        .withColumns({"day_gap": season_gap(days_apart), "same_day": days_apart == 0})
-    )
-
+    spark, hours = readings.sparkSession, checked_hours(hours)
+    place = dict(zip("xyz", unit_vector("latitude", "longitude"), strict=True))
+    stations = Lookup(positions.withColumns(place).select("station", *place), ["station"])
+    requests = usable_targets(targets).withColumns(place | {"day": F.unix_date("target_date")})
 
-def meet_hours(by_time: DataFrame, hours: Sequence[int]) -> DataFrame:
-    """Repeat sums by ``TIME_OF_DAY`` for each ``hour`` that they precede, with their ``hour_gap``.
-
-    Times are checked and parsed here, once per sum instead of once per reading.
-    """
-    cutoff = F.col("hour") * SECONDS_PER_HOUR
+    folder = scratch_path(spark, "forecasts")
+    for batch in _batches(requests, targets_per_scan):
+        last_date = F.lit(max(batch["target_date"].to_pylist(), default=None))
+        complete = timed(attributed(readings, "temperature").where(F.col("obs_date") <= last_date))
+        day = F.unix_date("obs_date").alias("day")
+        history = stations.join(complete).select(*place, day, "second", "temperature")
+        forecasts = predictions(_totals(history, Scales(batch, hours, grid)))
+        # These rows have a fixed, small size. Spark measuring each would cost as much as the scan.
+        with session_setting(spark, "spark.sql.execution.arrow.maxBytesPerBatch", str(2**31 - 1)):
+            forecasts.write.parquet(folder, mode="append")
+    return spark.read.schema(forecasts.schema).parquet(folder)
+
+
+def _batches(targets: DataFrame, size: int) -> Iterator[pa.Table]:
+    """All targets in order of their unique ids, in one or more batches of at most ``size``."""
+    remaining = targets
+    while True:
+        batch = remaining.orderBy("target_id").limit(size).toArrow()
+        yield batch
+        if batch.num_rows < size:
+            return
+        remaining = targets.where(F.col("target_id") > batch["target_id"][-1].as_py())
+
+
+def _totals(history: DataFrame, scales: Scales) -> DataFrame:
+    def add_readings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keep_freed_memory()
+        totals = scales.zeros()
+        for batch in batches:
+            scales.add(totals, batch)
+        yield from scales.as_table(totals).to_batches()
+
+    # Zero totals give a row to the forecasts that have no history.
+    nothing = history.sparkSession.createDataFrame(scales.as_table(scales.zeros())).coalesce(1)
     return (
-        timed(by_time)
-        .withColumn("hour", each_hour(hours))
-        .where(~F.col("same_day") | (F.col("second") < cutoff))
-        .withColumn("hour_gap", clock_gap("second", cutoff))
-    )
-
-
-def kernel_totals(
-    readings: DataFrame,
-    weights: Lookup,
-    targets: Sequence[Target],
-    hours: Sequence[int],
-    bandwidths: Bandwidths,
-) -> DataFrame:
-    """The ``TOTALS`` of every target and hour. Those of disjoint readings simply add up."""
-    value, k_dist = F.col("temperature"), F.col("k_dist")
-    k_date = season_kernel("day_gap", bandwidths.days)
-    by_time = (
-        history_by_target(readings, weights, targets)
-        .groupBy(TIME_OF_DAY)
-        .agg(
-            F.count("*").alias("n"),
-            F.sum(value).alias("plain_total"),
-            F.sum(k_dist + k_date).alias("sum_weight"),
-            F.sum((k_dist + k_date) * value).alias("sum_total"),
-            F.sum(k_dist * k_date).alias("product_weight"),
-            F.sum(k_dist * k_date * value).alias("product_total"),
-        )
+        history.mapInArrow(add_readings, nothing.schema)
+        .union(nothing)
+        .groupBy(*BANDWIDTH_KEY, *CASE_KEY)
+        .agg(*(F.sum(name).alias(name) for name in TOTALS))
     )
-    k_time = gaussian_kernel("hour_gap", bandwidths.hours)
-    weighed = meet_hours(by_time, hours).select(
-        "target_id",
-        "hour",
-        F.col("n").alias("n_readings"),
-        (F.col("sum_weight") + k_time * F.col("n")).alias("sum_weight"),
-        (F.col("sum_total") + k_time * F.col("plain_total")).alias("sum_total"),
-        (k_time * F.col("product_weight")).alias("product_weight"),
-        (k_time * F.col("product_total")).alias("product_total"),
-    )
-    return add_totals(weighed, _no_history(readings.sparkSession, targets, hours))
-
-
-def add_totals(totals: DataFrame, more: DataFrame) -> DataFrame:
-    """Add up two tables of ``TOTALS`` by target and hour."""
-    both = totals.unionByName(more)
-    return both.groupBy("target_id", "hour").agg(*(F.sum(name).alias(name) for name in TOTALS))
-
-
-def predictions(totals: DataFrame) -> DataFrame:
-    """Both forecasts from their ``TOTALS``."""
-    return totals.select(
-        "target_id",
-        "hour",
-        "n_readings",
-        weighted_mean("sum_total", "sum_weight").alias("pred_sum"),
-        weighted_mean("product_total", "product_weight").alias("pred_product"),
-    )
-
-
-def _no_history(spark: SparkSession, targets: Sequence[Target], hours: Sequence[int]) -> DataFrame:
-    """Zero totals, which give hours without history their row."""
-    ids = small_frame(spark, [(target.target_id,) for target in targets], "target_id bigint")
-    return ids.withColumn("hour", each_hour(hours)).withColumns(dict.fromkeys(TOTALS, F.lit(0)))

@@ -1,4 +1,4 @@
-"""Column expressions built from Spark's own functions, and two array helpers for tasks."""
+"""Column expressions built from Spark's own functions, and a few array helpers for tasks."""
 
 from __future__ import annotations
 

@@ -21,3 +21,12 @@ def squared_distances(rows: np.ndarray, others: np.ndarray) -> np.ndarray:
         np.subtract(mine[:, None], theirs, out=gap)
         total += np.square(gap, out=gap)
     return total
+
+
+def keep_freed_memory() -> None:
+    """Stop this process from handing its temporary arrays back to the system after every tile.
+
+    glibc keeps as much freed memory as twice the largest block it has seen freed. Until it has
+    seen a large one, tile-by-tile NumPy code spends half its time on page faults.
+    """
+    np.empty(30 * 2**20, np.uint8)

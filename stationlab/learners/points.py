@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stationlab.functions import ColumnLike
-from stationlab.functions.matrices import as_matrix
+from stationlab.functions.matrices import as_matrix, keep_freed_memory
 from stationlab.functions.validity import is_usable_vector
 
 # With more tasks than this, their sums are added up by a shuffle instead of being fetched.
@@ -54,6 +54,7 @@ class PointBlocks:
         nothing = statistic(np.empty((0, width)))
 
         def add_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            keep_freed_memory()
             total = nothing.copy()
             for batch in batches:
                 for block in batch[0]:

@@ -10,8 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationlab.forecasting import evaluation, gaps, history, maps
+from stationlab.forecasting.day import DayForecaster
 from stationlab.forecasting.history import DAY_HOURS, DEFAULT_BANDWIDTHS, Bandwidths, Target
-from stationlab.forecasting.targets import forecast, forecast_table
+from stationlab.forecasting.targets import forecast_table
+from stationlab.forecasting.weighing import BANDWIDTH_KEY
 from stationlab.operators.register import count_unplaced, station_positions
 from stationlab.operators.sampling import sample_fraction
 from stationlab.session import scratch_path
@@ -20,7 +22,7 @@ from stationlab.sources.sinks import in_one_file, write_table, write_text
 from stationlab.sources.tables import Data, load
 
 # The place, day and instant that are forecast unless the caller names others.
-HOME = Target(target_id=0, latitude=58.4274, longitude=14.826, target_date=dt.date(2013, 7, 4))
+HOME = Target(latitude=58.4274, longitude=14.826, target_date=dt.date(2013, 7, 4))
 NOON = dt.datetime.combine(HOME.target_date, dt.time(12))
 # Half-degree steps from 55 to 69 degrees north and from 11 to 24 degrees east.
 NETWORK_GRID = maps.Grid(south=55.0, west=11.0, step=0.5, rows=29, columns=27)
@@ -43,7 +45,7 @@ def kernel_day_profile(
     """
     readings, positions = _archive(spark, data)
     folder = output or scratch_path(spark, "day-forecast")
-    profile = forecast(readings, positions, [target], hours, bandwidths).drop("target_id")
+    profile = DayForecaster(positions, target, hours, bandwidths).forecast(readings)
     written = write_text(in_one_file(profile, [F.desc("hour")]), folder)
     unplaced = count_unplaced(readings, positions)
     log.info("%d readings have no known station position.", unplaced)
@@ -79,8 +81,8 @@ def kernel_forecast_sampled(
 ) -> DataFrame:
     """Preview the day forecast from a repeatable tenth of the readings."""
     readings, positions = _archive(spark, data)
-    preview = forecast(sample_fraction(readings, fraction, seed), positions, [target])
-    return preview.drop("target_id").withColumnRenamed("n_readings", "n_sampled")
+    preview = DayForecaster(positions, target).forecast(sample_fraction(readings, fraction, seed))
+    return preview.withColumnRenamed("n_readings", "n_sampled")
 
 
 def kernel_forecast_grid(
@@ -106,7 +108,8 @@ def kernel_backtest(
 
 def kernel_bandwidth_search(spark: SparkSession, data: Data) -> DataFrame:
     """Choose the three bandwidths by their error against later observations."""
-    return evaluation.search_bandwidths(*_archive(spark, data), _targets(spark, data))
+    scores = evaluation.search_bandwidths(*_archive(spark, data), _targets(spark, data))
+    return scores.withColumns({name: F.col(name).cast("int") for name in BANDWIDTH_KEY})
 
 
 def kernel_fill_missing(spark: SparkSession, data: Data) -> DataFrame:

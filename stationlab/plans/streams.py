@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stationlab.forecasting.day import DayForecaster
 from stationlab.forecasting.history import Target
 from stationlab.learners.points import usable_points
 from stationlab.operators.register import station_positions
@@ -74,7 +75,7 @@ def stream_kernel_forecast(
     """Keep one place's day forecast current as readings arrive."""
     readings, folder = _open(spark, data, "temperature_readings", output)
     positions = station_positions(load(spark, data, "stations"))
-    return models.forecast(readings, positions, [target], folder).catch_up().drop("target_id")
+    return models.forecast(readings, DayForecaster(positions, target), folder).catch_up()
 
 
 def stream_naive_bayes_classify(

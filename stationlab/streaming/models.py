@@ -8,8 +8,8 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stationlab.forecasting.history import DAY_HOURS, DEFAULT_BANDWIDTHS, Bandwidths, Target
-from stationlab.forecasting.targets import add_totals, distance_weights, kernel_totals, predictions
+from stationlab.forecasting.day import DayForecaster
+from stationlab.forecasting.history import predictions
 from stationlab.learners import kmeans
 from stationlab.learners.bayes import NaiveBayes, count_categories
 from stationlab.learners.seeding import candidate_pool
@@ -18,22 +18,14 @@ from stationlab.sources.revisions import RevisedTable
 from stationlab.streaming.live_table import LiveTable, result_table
 
 
-def forecast(
-    readings: DataFrame,
-    positions: DataFrame,
-    targets: Sequence[Target],
-    folder: str,
-    hours: Sequence[int] = DAY_HOURS,
-    bandwidths: Bandwidths = DEFAULT_BANDWIDTHS,
-) -> LiveTable:
-    """The kernel forecast of fixed targets. Its whole state is five sums per target and hour."""
-    weights = distance_weights(positions, targets, {"k_dist": bandwidths.km})
+def forecast(readings: DataFrame, forecaster: DayForecaster, folder: str) -> LiveTable:
+    """The kernel forecast of one place and day. Its whole state is five sums per hour."""
     totals = RevisedTable(readings.sparkSession, f"{folder}/totals")
     table = result_table(readings, folder)
 
     def apply_batch(arrived: DataFrame, batch: int) -> None:
-        added = kernel_totals(arrived, weights, targets, hours, bandwidths)
-        totals.replace(add_totals(totals.read(), added) if totals.exists() else added, batch)
+        earlier = totals.read() if totals.exists() else None
+        totals.replace(forecaster.totals(arrived, earlier), batch)
         table.replace(predictions(totals.read()), batch)
 
     return LiveTable(readings, folder, table, apply_batch)

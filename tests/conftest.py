@@ -3,7 +3,7 @@ from pathlib import Path
 
 import pytest
 
-from stationlab.session import build_session
+from stationlab.session import build_session, session_setting
 from tests.support import write_tables
 
 
@@ -34,8 +34,5 @@ def tables(tmp_path_factory):
 @pytest.fixture
 def no_broadcast(spark):
     """Make every lookup too large to broadcast, as it would be on a large archive."""
-    setting = "spark.sql.autoBroadcastJoinThreshold"
-    before = spark.conf.get(setting)
-    spark.conf.set(setting, "-1")
-    yield
-    spark.conf.set(setting, before)
+    with session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        yield

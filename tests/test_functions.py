@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stationlab.functions import dates, geo, kernels, validity, vectors
-from stationlab.session import small_frame
+from stationlab.session import session_setting, small_frame
 from tests.support import INF, NAN, day
 
 
@@ -52,13 +52,10 @@ def test_only_exact_clock_times_have_a_second_of_the_day(spark):
 
 
 def test_instants_ignore_the_session_time_zone(spark):
-    spark.conf.set("spark.sql.session.timeZone", "Europe/Stockholm")
-    try:
+    with session_setting(spark, "spark.sql.session.timeZone", "Europe/Stockholm"):
         skipped_by_summer_time = [(day("2013-03-31"), "02:30:05")]
         instant = dates.instant("d", dates.second_of_day(dates.clock_digits("t")))
         found = evaluate(spark, "d date, t string", skipped_by_summer_time, instant)
-    finally:
-        spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert found == [dt.datetime(2013, 3, 31, 2, 30, 5)]
 
 

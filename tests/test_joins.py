@@ -2,6 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stationlab.operators.joins import BROADCAST_BYTES, Lookup
+from stationlab.session import session_setting
 from tests.support import assert_same_rows
 
 
@@ -27,14 +28,11 @@ def test_salted_join_equals_a_plain_join(facts, table, how):
 
 @pytest.mark.usefixtures("no_broadcast")
 def test_hot_and_null_keys_are_split_over_tasks(spark, facts, table):
-    spark.conf.set("spark.sql.adaptive.enabled", "false")
-    try:
+    with session_setting(spark, "spark.sql.adaptive.enabled", "false"):
         joined = Lookup(table, ["key"]).join(facts, "left").withColumn(
             "task", F.spark_partition_id()
         )
         tasks = dict(joined.groupBy("key").agg(F.count_distinct("task")).collect())
-    finally:
-        spark.conf.set("spark.sql.adaptive.enabled", "true")
     assert tasks.pop(7) > 1 and tasks.pop(None) > 1
     assert set(tasks.values()) == {1}
 

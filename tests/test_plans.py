@@ -41,11 +41,26 @@ def test_record_readings_are_found_without_sorting_a_year(spark, archive, plan_o
     [
         (forecasts.kernel_forecast_sampled, 1),
         (forecasts.kernel_forecast_grid, 1),
+        (forecasts.kernel_forecast_all_stations, 1),
+        (forecasts.kernel_forecast_targets, 1),
         (forecasts.kernel_bandwidth_search, 2),
     ],
 )
-def test_hours_places_and_bandwidths_share_their_scan(spark, archive, plan_of, job, scans):
-    assert plan_of(job(spark, archive)).count("temperature_readings.parquet]") == scans
+def test_hours_places_and_bandwidths_share_their_scan(spark, archive, monkeypatch, job, scans):
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def count_rows(batches):
+        for batch in batches:
+            rows_read.add(batch.num_rows)
+            yield batch
+
+    def load_counted(spark, data, name):
+        rows = load(spark, data, name)
+        return rows.mapInArrow(count_rows, rows.schema) if name == "temperature_readings" else rows
+
+    monkeypatch.setattr(forecasts, "load", load_counted)
+    job(spark, archive).collect()
+    assert rows_read.value == scans * load(spark, archive, "temperature_readings").count()
 
 
 @pytest.mark.parametrize(

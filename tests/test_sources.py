@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stationlab.plans import classifiers, clustering, forecasts, reports
-from stationlab.session import small_frame
+from stationlab.session import session_setting, small_frame
 from stationlab.sources import sinks
 from stationlab.sources.revisions import RevisedTable
 from stationlab.sources.tables import load, load_region
@@ -59,11 +59,8 @@ def test_lines_are_numbered_through_files_and_splits(spark, tmp_path):
     (folder / "a").write_text("".join(f"{n}\n" for n in range(1, 101)))
     (folder / "b").write_text("".join(f"{n}\n" for n in range(101, 3001)))
     (folder / "c.gz").write_bytes(gzip.compress(b"3001\n3002\n"))
-    spark.conf.set("spark.sql.files.maxPartitionBytes", "1000")
-    try:
+    with session_setting(spark, "spark.sql.files.maxPartitionBytes", "1000"):
         points = load(spark, str(tmp_path), "cluster_points").collect()
-    finally:
-        spark.conf.unset("spark.sql.files.maxPartitionBytes")
     assert_same_rows(points, [(n, [float(n)]) for n in range(1, 3003)])
 
 
