@@ -17,8 +17,7 @@ from stationlab.forecasting.history import DAY_HOURS, DEFAULT_BANDWIDTHS, Bandwi
 from stationlab.plans import climate, forecasts, reports
 from stationlab.plans.catalog import JOBS
 from stationlab.session import build_session
-from stationlab.sources.schemas import SCHEMAS
-from stationlab.sources.tables import Data, locate
+from stationlab.sources.tables import Data, locate_all
 
 log = logging.getLogger("stationlab")
 
@@ -32,7 +31,7 @@ def main(argv: Sequence[str] | None = None) -> int:
         return 0
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log.setLevel(logging.INFO)
-    spark = SparkSession.getActiveSession() or build_session(args.master)
+    spark = SparkSession.getActiveSession() or build_session(args.master, dict(args.conf))
     try:
         args.action(spark, _data(spark, args), args).show(args.show, truncate=False)
     except Exception:
@@ -88,11 +87,7 @@ def _data(spark: SparkSession, args: argparse.Namespace) -> Data:
     """The tables of ``--data``, with those of ``--table`` taking their place."""
     if args.data and not args.table:
         return args.data
-    paths = {}
-    for name in SCHEMAS if args.data else ():
-        with suppress(FileNotFoundError):
-            paths[name] = locate(spark, args.data, name)
-    return paths | dict(args.table)
+    return locate_all(spark, args.data or {}) | dict(args.table)
 
 
 def _assignment(text: str) -> tuple[str, str]:
@@ -116,6 +111,7 @@ def _parser() -> argparse.ArgumentParser:
     common.add_argument("--data", help="folder with each table as NAME.parquet or NAME.csv")
     common.add_argument("--table", metavar="NAME=PATH", help="where one table lies", **pairs)
     common.add_argument("--master", help="Spark master, unless spark-submit has set one")
+    common.add_argument("--conf", metavar="NAME=VALUE", help="a Spark setting", **pairs)
     common.add_argument("--show", type=int, default=30, metavar="ROWS", help="rows to print")
 
     parser = argparse.ArgumentParser(prog="stationlab", description=__doc__)

@@ -18,7 +18,7 @@ from stationlab.forecasting.history import (
 from stationlab.forecasting.targets import forecast_table, forecast_variants
 from stationlab.forecasting.weighing import BANDWIDTH_KEY, CASE_KEY, BandwidthGrid
 from stationlab.functions.geo import great_circle_km
-from stationlab.operators.joins import Lookup
+from stationlab.lookup import Lookup
 from stationlab.operators.readings import attributed
 from stationlab.session import small_frame
 

@@ -9,8 +9,9 @@ from stationlab.forecasting.history import DEFAULT_BANDWIDTHS
 from stationlab.functions.dates import SECONDS_PER_DAY, SECONDS_PER_HOUR, instant
 from stationlab.functions.kernels import gaussian_kernel, weighted_mean
 from stationlab.functions.validity import is_finite
-from stationlab.operators.joins import Lookup
+from stationlab.lookup import Lookup
 from stationlab.operators.readings import timed
+from stationlab.session import checkpoint
 
 
 def fill_gaps(
@@ -20,38 +21,36 @@ def fill_gaps(
 
     The estimate is the kernel-weighted mean of the station's finite readings within
     ``reach_hours``. Time is cut into slices as long as that window, so a gap overlaps exactly two
-    and the range join is an equi-join on station and slice.
+    and the range join is an equi-join on station and slice. Only slices near a blank row are kept,
+    and their readings are first summed per instant, so the clock bounds a gap's partners.
     """
-    reach = reach_hours * SECONDS_PER_HOUR
+    reach, in_slice = reach_hours * SECONDS_PER_HOUR, ["station", "slice"]
     measured = F.coalesce(is_finite("temperature"), F.lit(False))
-    first_slice = F.floor((F.col("gap_at") - reach) / (2 * reach))
+    first_slice = F.floor((F.col("at") - reach) / (2 * reach))
     blanks = Lookup(
         _on_timeline(readings.where(~measured))
-        .select("station", F.col("at").alias("gap_at"))
+        .select("station", "at")
         .distinct()
         .withColumn("slice", F.explode(F.array(first_slice, first_slice + 1))),
-        ["station", "slice"],
+        in_slice,
     )
-    offset = F.col("at") - F.col("gap_at")
-    own_slice = F.floor(F.col("at") / (2 * reach))
-    finite = _on_timeline(readings.where(measured)).withColumn("slice", own_slice)
-    support = blanks.join(finite).where(F.abs(offset) <= reach)
+    finite = _on_timeline(readings.where(measured))
+    instants = checkpoint(
+        blanks.join(finite.withColumn("slice", F.floor(F.col("at") / (2 * reach))), "left_semi")
+        .groupBy(*in_slice, "at")
+        .agg(F.count("*").alias("n"), F.sum("temperature").alias("total"))
+    ).hint("merge")
+    gaps = blanks.table.join(instants, ["station", "at"], "left_anti").alias("gap")
+    offset = F.col("near.at") - F.col("gap.at")
+    supports = [F.col(f"gap.{key}") == F.col(f"near.{key}") for key in in_slice]
     weight = gaussian_kernel(offset / SECONDS_PER_HOUR, bandwidth_hours)
+    estimate = weighted_mean(F.sum(weight * F.col("total")), F.sum(weight * F.col("n")))
+    observed_at = instant(F.date_from_unix_date(F.lit(0)), "at")
     return (
-        support.unionByName(blanks.table, allowMissingColumns=True)
-        .groupBy("station", "gap_at")
-        .agg(
-            F.count_if(offset == 0).alias("n_at_gap"),
-            F.count("temperature").alias("n_support"),
-            weighted_mean(F.sum(weight * F.col("temperature")), F.sum(weight)).alias("estimate"),
-        )
-        .where(F.col("n_at_gap") == 0)
-        .select(
-            "station",
-            instant(F.date_from_unix_date(F.lit(0)), "gap_at").alias("observed_at"),
-            "n_support",
-            "estimate",
-        )
+        gaps.join(instants.alias("near"), [*supports, F.abs(offset) <= reach], "left")
+        .groupBy("gap.station", "gap.at")
+        .agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n_support"), estimate.alias("estimate"))
+        .select("station", observed_at.alias("observed_at"), "n_support", "estimate")
     )
 
 

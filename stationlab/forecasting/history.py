@@ -26,7 +26,7 @@ from stationlab.functions.kernels import (
     zero_below,
 )
 from stationlab.functions.validity import is_on_globe
-from stationlab.operators.joins import Lookup
+from stationlab.lookup import Lookup
 from stationlab.operators.readings import attributed, timed
 
 # Hour 24 is the midnight that ends the forecast date.
@@ -81,6 +81,8 @@ def distances_to(
     positions: DataFrame, latitude: float, longitude: float, bandwidths: Bandwidths
 ) -> Lookup:
     """By station, its ``distance_km`` to a place and the kernel ``k_dist`` of that."""
+    if not (abs(latitude) <= 90 and abs(longitude) <= 180):
+        raise ValueError(f"({latitude}, {longitude}) is no place on the globe.")
     km = great_circle_km(F.lit(latitude), F.lit(longitude), "latitude", "longitude")
     distances = positions.select("station", km.alias("distance_km"))
     weighed = distances.withColumn("k_dist", gaussian_kernel("distance_km", bandwidths.km))

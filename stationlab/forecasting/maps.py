@@ -24,7 +24,7 @@ from stationlab.forecasting.history import (
 )
 from stationlab.functions.geo import EARTH_RADIUS_KM, cosine, great_circle_km, haversine
 from stationlab.functions.kernels import gaussian_kernel, season_kernel, weighted_mean
-from stationlab.operators.joins import Lookup
+from stationlab.lookup import Lookup
 from stationlab.session import shuffle_partitions
 
 # Spacing of the smoothing lattice and how far a station reaches into it, in distance bandwidths.

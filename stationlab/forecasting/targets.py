@@ -25,7 +25,7 @@ from stationlab.forecasting.history import (
 from stationlab.forecasting.weighing import BANDWIDTH_KEY, CASE_KEY, BandwidthGrid, Scales
 from stationlab.functions.geo import unit_vector
 from stationlab.functions.matrices import keep_freed_memory
-from stationlab.operators.joins import Lookup
+from stationlab.lookup import Lookup
 from stationlab.operators.readings import attributed, timed
 from stationlab.session import scratch_path, session_setting
 

@@ -14,7 +14,7 @@ from functools import cached_property, reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stationlab.operators.joins import Lookup
+from stationlab.lookup import Lookup
 from stationlab.session import checkpoint
 
 CLASSES = (0, 1)

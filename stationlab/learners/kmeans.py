@@ -113,7 +113,9 @@ def sweep_kmeans(
     otherwise is regrown from sound centres, adding the points that lie farthest from them.
     """
     pool = candidate_pool(points, width, max(ks), seed)
-    starts = [rehearse(pool, k, seed) for k in sorted(set(ks)) if k <= len(pool)]
+    rehearsed = [rehearse(pool, k, seed) for k in sorted(set(ks)) if k <= len(pool)]
+    if not rehearsed:
+        return []
     fits: list[Assignment] = []
     with PointBlocks(points, width) as blocks:
 
@@ -122,6 +124,8 @@ def sweep_kmeans(
                 centres = np.vstack([centres, _farthest(points, centres)])
             return _settle(blocks, [centres], tolerance, max_iterations)[0]
 
+        # However good a start is, the centres returned must come from all points, not the pool.
+        starts = [found.means for found in measure(blocks, rehearsed)]
         for fit in _settle(blocks, starts, tolerance, max_iterations):
             k = len(fit.centres)
             if fits and fit.costs.sum() >= fits[-1].costs.sum():

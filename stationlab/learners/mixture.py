@@ -150,9 +150,12 @@ def sweep_mixtures(
     fit is likelier than the one before it; a fit that is not is grown from that one instead.
     """
     pool = candidate_pool(points, width, max_k, seed)
-    starts = [_rehearse(pool, k, seed) for k in range(1, min(max_k, len(pool)) + 1)]
+    rehearsed = [_rehearse(pool, k, seed) for k in range(1, min(max_k, len(pool)) + 1)]
+    if not rehearsed:
+        return []
     fits: list[Evaluation] = []
     with PointBlocks(points, width) as blocks:
+        starts = [found.improved for found in evaluate(blocks, rehearsed)]
         for fit in _settle(blocks, starts, min_gain):
             if fits and not _is_advance(fit, fits[-1]):
                 (fit,) = _settle(blocks, [_with_worst_point(points, fits[-1])], min_gain)
@@ -202,7 +205,7 @@ def _rehearse(pool: np.ndarray, k: int, seed: int, iterations: int = 30) -> Mixt
 
 def _settle(blocks: PointBlocks, starts: Sequence[Mixture], min_gain: float) -> list[Evaluation]:
     """Iterate several fits together; each ends at the mixture whose next step gained too little."""
-    fits = evaluate(blocks, starts) if starts else []
+    fits = evaluate(blocks, starts)
     gaining = list(range(len(fits)))
     for _ in range(MAX_ITERATIONS):
         if not gaining:

@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stationlab.functions.geo import great_circle_km, unit_chord, unit_vector
+from stationlab.lookup import Lookup
 from stationlab.neighbors.search import nearest
 from stationlab.neighbors.tiles import SLACK
-from stationlab.operators.joins import Lookup
 from stationlab.operators.readings import attributed
 from stationlab.session import checkpoint
 

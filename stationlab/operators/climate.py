@@ -58,9 +58,9 @@ def precipitation_by_temperature(
     days = daily_temperatures(temperatures).join(
         daily_precipitation(precipitation).hint("merge"), ["station", "obs_date"]
     )
-    band = F.floor(F.round("midrange", 3) / band_degrees) * band_degrees
+    band = F.floor(F.round("midrange", 3) / band_degrees) * float(band_degrees)
     return (
-        days.select(band.cast("int").alias("band_start"), millimetres("total").alias("total"))
+        days.select(band.try_cast("int").alias("band_start"), millimetres("total").alias("total"))
         .groupBy("band_start")
         .agg(
             F.count("*").alias("n_days"),

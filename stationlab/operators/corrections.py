@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from stationlab.functions.dates import year_and_month
 from stationlab.functions.validity import finite_or_null
-from stationlab.operators.joins import Lookup
+from stationlab.lookup import Lookup
 from stationlab.operators.readings import attributed
 
 READING_KEY = ("station", "obs_date", "obs_time")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stationlab.functions.validity import finite_or_null, is_finite, is_on_globe
-from stationlab.operators.joins import Lookup
+from stationlab.lookup import Lookup
 from stationlab.operators.readings import attributed, timed
 
 

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from stationlab.functions import ColumnLike
 
 RESOLUTION = 2**53
+# A cluster that is still starting up reports too few cores.
+MIN_TASKS = 200
 
 
 def lot(seed: int, *columns: ColumnLike) -> Column:
@@ -23,6 +25,8 @@ def sample_fraction(rows: DataFrame, fraction: float, seed: int) -> DataFrame:
 def sample_exactly(rows: DataFrame, key: ColumnLike, size: int, seed: int) -> DataFrame:
     """``size`` rows without replacement, or all if there are fewer.
 
-    Each task keeps its ``size`` lowest lots, so nothing is sorted or shuffled whole.
+    Each task keeps its ``size`` lowest lots, so nothing is sorted or shuffled whole. Input splits
+    are first combined into one task per core, which bounds what the final merge has to read.
     """
-    return rows.orderBy(lot(seed, key), *rows.columns).limit(size)
+    tasks = max(rows.sparkSession.sparkContext.defaultParallelism, MIN_TASKS)
+    return rows.coalesce(tasks).orderBy(lot(seed, key), *rows.columns).limit(size)

@@ -1,4 +1,4 @@
-"""Estimates whose shuffle and memory do not grow with the number of stations or readings."""
+"""Estimates from sketches, which stay small however many stations or readings a task sees."""
 
 from __future__ import annotations
 

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, replace
 
+from pyspark import inheritable_thread_target
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,12 +17,13 @@ from stationlab.operators import reports
 from stationlab.session import scratch_path, small_frame
 from stationlab.sources import files
 from stationlab.sources.sinks import in_fewest_files, in_one_file, write_csv, write_text
-from stationlab.sources.tables import Data, load, load_region
+from stationlab.sources.tables import Data, load, load_region, parsed_once
 
 RECORD_YEARS = (1950, 2014)
 MEAN_YEARS = (1960, 2014)
 GAUGE_YEARS = (1993, 2016)
 PARALLEL_REPORTS = 4
+RECEIPT = "_RECEIPT"
 
 log = logging.getLogger(__name__)
 
@@ -176,26 +179,37 @@ def run_station_reports(
         raise ValueError(f"Unknown reports: {', '.join(unknown)}")
     output = options.output or scratch_path(spark, "reports")
     request = repr((data, replace(options, output=None, overwrite=False)))
+    counts = {name: _finished_rows(spark, f"{output}/{name}", request) for name in names}
+    unfinished = [name for name, n_rows in counts.items() if n_rows is None]
+    log.info("Keeping %d finished reports.", len(counts) - len(unfinished))
+    if len(unfinished) > 1:
+        try:
+            data = parsed_once(spark, data, "temperature_readings")
+        except (FileNotFoundError, PySparkException):
+            log.warning("The temperatures cannot be read; reports that need them will fail.")
 
     def run(name: str) -> int:
         folder = f"{output}/{name}"
-        receipt = f"{folder}/_FINISHED"
-        if files.exists(spark, receipt):
-            n_rows, _, earlier_request = files.read_note(spark, receipt).partition("\n")
-            if earlier_request == request:
-                log.info("Keeping the finished report %s.", name)
-                return int(n_rows)
-            files.write_note(spark, receipt, "")
+        files.write_note(spark, f"{folder}/{RECEIPT}", "unfinished")
         n_rows = REPORTS[name](spark, data, replace(options, output=folder, overwrite=True)).count()
-        files.write_note(spark, receipt, f"{n_rows}\n{request}")
+        files.write_note(spark, f"{folder}/{RECEIPT}", f"{n_rows}\n{request}")
         return n_rows
 
+    in_this_job_group = inheritable_thread_target(spark)
     with ThreadPoolExecutor(PARALLEL_REPORTS) as pool:
-        runs = {name: pool.submit(run, name) for name in dict.fromkeys(names)}
+        runs = {name: pool.submit(in_this_job_group(run), name) for name in unfinished}
     if failed := {name: error for name, done in runs.items() if (error := done.exception())}:
         raise ExceptionGroup(f"Reports failed: {', '.join(failed)}", list(failed.values()))
-    counts = [(name, done.result()) for name, done in runs.items()]
-    return small_frame(spark, counts, "report string, n_rows bigint")
+    counts |= {name: done.result() for name, done in runs.items()}
+    return small_frame(spark, counts.items(), "report string, n_rows bigint")
+
+
+def _finished_rows(spark: SparkSession, folder: str, request: str) -> int | None:
+    """The number of rows on a report's receipt, if it was finished for this very request."""
+    if not files.exists(spark, f"{folder}/{RECEIPT}"):
+        return None
+    n_rows, _, answered = files.read_note(spark, f"{folder}/{RECEIPT}").partition("\n")
+    return int(n_rows) if answered == request else None
 
 
 def _temperatures(spark: SparkSession, data: Data) -> DataFrame:

@@ -10,7 +10,6 @@ from contextlib import contextmanager
 from typing import Any
 
 import pyarrow as pa
-from pyspark import SparkConf
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -20,8 +19,6 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Readings compress to about three bytes a row, so even a few megabytes are worth splitting.
     "spark.sql.files.openCostInBytes": "512k",
@@ -32,13 +29,10 @@ SESSION_DEFAULTS = {
 def build_session(
     master: str | None = None, settings: dict[str, str] | None = None
 ) -> SparkSession:
-    """Start a session with ``SESSION_DEFAULTS``; ``settings`` and the cluster's own values win."""
-    conf = SparkConf().setAll(list((settings or {}).items()))
-    for name, value in {"spark.app.name": "stationlab", **SESSION_DEFAULTS}.items():
-        conf.setIfMissing(name, value)
-    if master:
-        conf.setMaster(master)
-    return SparkSession.builder.config(conf=conf).getOrCreate()
+    """Start a session with ``SESSION_DEFAULTS``, which ``settings`` add to and override."""
+    builder = SparkSession.builder.appName("stationlab")
+    builder = builder.config(map=SESSION_DEFAULTS | (settings or {}))
+    return (builder.master(master) if master else builder).getOrCreate()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -89,8 +83,13 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def arrow_table(rows: Iterable[Sequence[Any]], schema: StructType) -> pa.Table:
+    """A few rows as an Arrow table."""
+    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    return pa.Table.from_pylist(records, to_arrow_schema(schema))
+
+
 def small_frame(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str) -> DataFrame:
-    """Model-sized rows as a DataFrame that needs no tasks to be read."""
+    """Model-sized rows as a DataFrame that needs no Python workers to be read."""
     struct = StructType.fromDDL(schema)
-    records = [dict(zip(struct.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+    return spark.createDataFrame(arrow_table(rows, struct), struct)

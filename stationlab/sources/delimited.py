@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DateType, StringType, StructType
 
 from stationlab.functions import ColumnLike
+from stationlab.lookup import Lookup
+from stationlab.session import scratch_path
 
 SEPARATOR = ";"
 PointLayout = Literal["unlabeled", "label_first", "label_last"]
@@ -42,15 +44,19 @@ def join_fields(*columns: str) -> Column:
 def number_lines(lines: DataFrame, name: str) -> DataFrame:
     """Add each line's number, counted from 1 through the files in name order.
 
-    Lines stay in the task that read them. Only one row per file split is sorted and joined back.
+    Lines get a serial number within their file split, and only one row per split is sorted to find
+    where each split begins. The lines are stored in between, since two scans of the same files need
+    not split them alike when executors come and go.
     """
-    placed = lines.select(
+    spark, folder = lines.sparkSession, scratch_path(lines.sparkSession, "lines")
+    counted = lines.select(
         "value",
-        "_metadata",
         F.col("_metadata.file_path").alias("_file"),
         F.col("_metadata.file_block_start").alias("_split"),
         F.monotonically_increasing_id().alias("_serial"),
     )
+    counted.write.parquet(folder)
+    placed = spark.read.schema(counted.schema).parquet(folder)
     before = Window.orderBy("_file", "_split").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (
         placed.groupBy("_file", "_split")
@@ -59,7 +65,8 @@ def number_lines(lines: DataFrame, name: str) -> DataFrame:
         .select("_file", "_split", (F.col("earlier") + 1 - F.col("first")).alias("_offset"))
     )
     number = (F.col("_serial") + F.col("_offset")).alias(name)
-    return placed.join(offsets, ["_file", "_split"]).select(number, "value", "_metadata")
+    source = F.struct(F.col("_file").alias("file_path")).alias("_metadata")
+    return Lookup(offsets, ["_file", "_split"]).join(placed).select(number, "value", source)
 
 
 def parse_records(

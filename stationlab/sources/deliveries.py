@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from stationlab.functions import evaluated_once
 from stationlab.functions.dates import clock_digits, instant, second_of_day
 from stationlab.functions.validity import all_finite, matches
-from stationlab.operators.joins import Lookup
+from stationlab.lookup import Lookup
 from stationlab.sources.delimited import split_fields, split_words
 
 FEEDS = ("temperature", "precipitation")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationlab.functions.validity import matches
-from stationlab.operators.joins import Lookup
+from stationlab.lookup import Lookup
 from stationlab.sources import files
 from stationlab.sources.delimited import join_fields, parse_records
 from stationlab.sources.schemas import SCHEMAS

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import os
 from collections.abc import Mapping
+from contextlib import suppress
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from stationlab.session import scratch_path
 from stationlab.sources import delimited, files
 from stationlab.sources.delimited import PointLayout
 from stationlab.sources.revisions import RevisedTable
@@ -38,6 +40,15 @@ def locate(spark: SparkSession, data: Data, name: str) -> str:
     raise FileNotFoundError(f"There is no table {name} in {data}.")
 
 
+def locate_all(spark: SparkSession, data: Data) -> dict[str, str]:
+    """The path of each table that is there."""
+    paths = {}
+    for name in SCHEMAS:
+        with suppress(FileNotFoundError):
+            paths[name] = locate(spark, data, name)
+    return paths
+
+
 def load(
     spark: SparkSession, data: Data, name: str, label: PointLayout = "label_first"
 ) -> DataFrame:
@@ -75,6 +86,15 @@ def load_region(spark: SparkSession, data: Data, region: str) -> DataFrame:
     return listed.where(F.col("region_name") == region).select("station")
 
 
+def parsed_once(spark: SparkSession, data: Data, name: str) -> Data:
+    """The same tables, with ``name`` as a Parquet copy if it is text, for jobs that rescan it."""
+    if not is_text(locate(spark, data, name)):
+        return data
+    copy = scratch_path(spark, name)
+    load(spark, data, name).write.parquet(copy)
+    return locate_all(spark, data) | {name: copy}
+
+
 def register_views(spark: SparkSession, data: Data, names: list[str]) -> None:
     """Offer tables to ``spark.sql`` under their own names."""
     for name in names:

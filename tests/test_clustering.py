@@ -141,6 +141,12 @@ def test_sweeps_over_three_vectors_of_which_one_dominates(spark, tables):
     assert_sound_mixture_sweep(clustering.gmm_choose_components(spark, data).collect(), vectors, 3)
 
 
+def test_a_single_centre_is_the_mean_of_all_points_even_after_a_near_start(spark, tables):
+    vectors = np.array([[0.0, 0.0, 0.0], [0.01, 0.0, 0.0], [0.01, 0.0, 0.0]])
+    data = tables(cluster_points=enumerate(vectors.tolist()))
+    assert_sound_kmeans_sweep(clustering.kmeans_choose_k(spark, data).collect(), vectors, 2)
+
+
 def test_sweeps_recover_from_hopeless_starts(spark, archive, monkeypatch):
     def all_at_one_spot(pool, k, seed):
         return np.zeros((k, 3))

@@ -73,6 +73,8 @@ def test_senseless_parameters_are_refused(spark, tables):
         Bandwidths(km=0)
     with pytest.raises(ValueError, match="from 0 to 24"):
         forecasts.kernel_day_profile(spark, tables(), hours=[25])
+    with pytest.raises(ValueError, match="no place on the globe"):
+        forecasts.kernel_weights(spark, tables(), latitude=158.4)
 
 
 def station_forecast_errors(spark, data):

@@ -1,7 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from stationlab.operators.joins import BROADCAST_BYTES, Lookup
+from stationlab.lookup import BROADCAST_BYTES, Lookup
 from stationlab.session import session_setting
 from tests.support import assert_same_rows
 

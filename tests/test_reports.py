@@ -110,3 +110,15 @@ def test_one_failing_report_fails_the_run_but_not_the_others(spark, data, tmp_pa
     names = ["station_screen", "yearly_extremes"]
     assert main(["reports", *names, "--table", only_temperatures, "--output", str(tmp_path)]) == 1
     assert list(write_times(tmp_path)) == ["yearly_extremes"]
+
+
+def test_reports_from_text_and_a_malformed_line(spark, data, tmp_path):
+    text, output = tmp_path / "temperatures.csv", tmp_path / "out"
+    command = ["reports", "yearly_extremes", "monthly_readings_at_least", "regional_monthly_precip"]
+    command += ["--data", data, "--table", f"temperature_readings={text}", "--output", str(output)]
+    text.write_text("1;2013-07-04;;made-up nonsense;G\n")
+    assert main(command) == 1
+    assert list(write_times(output)) == ["regional_monthly_precip"]
+    text.write_text("1;2013-07-04;;12.5;G\n")
+    assert main(command) == 0
+    assert data_lines(output / "yearly_extremes") == ["2013;12.5;12.5"]
