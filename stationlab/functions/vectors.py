@@ -29,13 +29,16 @@ def vector_literal(values: Iterable[float]) -> Column:
     return F.split(F.lit(text), ",").cast("array<double>")
 
 
+def _total(values: Column) -> Column:
+    return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
+
+
 def _sum_of_terms(
     vector: ColumnLike, values: Sequence[float], term: Callable[[Column, Column], Column]
 ) -> Column:
     if len(values) <= WIDEST_UNROLLED:
         return add_up(term(F.get(vector, i), F.lit(float(v))) for i, v in enumerate(values))
-    terms = F.zip_with(vector, vector_literal(values), term)
-    return F.aggregate(terms, F.lit(0.0), lambda total, value: total + value)
+    return _total(F.zip_with(vector, vector_literal(values), term))
 
 
 def dot(vector: ColumnLike, weights: Sequence[float]) -> Column:
@@ -55,6 +58,18 @@ def minus(vector: ColumnLike, origin: Sequence[float]) -> Column:
     return F.zip_with(vector, vector_literal(origin), lambda x, value: x - value)
 
 
+def squared_length_under(matrix: Sequence[Sequence[float]], vector: ColumnLike) -> Column:
+    """``|matrix · vector|²`` for a fixed, invertible matrix."""
+    if len(matrix) <= WIDEST_UNROLLED:
+        rows = ([F.get(vector, i) * float(w) for i, w in enumerate(row) if w] for row in matrix)
+        return add_up(F.pow(add_up(terms), 2) for terms in rows)
+    image = F.transform(
+        F.array(*map(vector_literal, matrix)),
+        lambda row: _total(F.zip_with(vector, row, lambda x, weight: x * weight)),
+    )
+    return _total(F.transform(image, lambda value: value * value))
+
+
 def sigmoid(score: ColumnLike) -> Column:
     """``1 / (1 + exp(-score))``, which reaches 0 or 1 for huge scores."""
     return 1 / (1 + F.exp(-as_column(score)))

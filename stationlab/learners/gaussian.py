@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from stationlab.functions import ColumnLike, as_column
 from stationlab.functions.matrices import as_matrix
-from stationlab.functions.vectors import add_up, dot, minus
+from stationlab.functions.vectors import minus, squared_length_under
 
 # Added to the diagonal of every fitted covariance, so that flat data still has a density.
 RIDGE = 1e-6
@@ -43,8 +43,7 @@ class Normal:
 
     def squared_distance(self, vector: ColumnLike) -> Column:
         """The squared Mahalanobis distance, which stops at the largest double."""
-        offset = minus(vector, self.mean)
-        total = add_up(F.pow(dot(offset, row), 2) for row in self.whitening)
+        total = squared_length_under(self.whitening, minus(vector, self.mean))
         return F.least(total, F.lit(sys.float_info.max))
 
     def log_density(self, squared_distance: ColumnLike) -> Column:

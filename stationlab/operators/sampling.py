@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
+import math
+import statistics
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stationlab.functions import ColumnLike
+from stationlab.session import shuffle_partitions
 
 RESOLUTION = 2**53
+LOT_BINS = 16_384
+COPIES_PER_RUN = 10_000
 # A cluster that is still starting up reports too few cores.
 MIN_TASKS = 200
 
@@ -18,8 +24,24 @@ def lot(seed: int, *columns: ColumnLike) -> Column:
 
 
 def sample_fraction(rows: DataFrame, fraction: float, seed: int) -> DataFrame:
-    """Keep each row with probability ``fraction``. Identical rows stay or go together."""
-    return rows.where(lot(seed, *rows.columns) < fraction)
+    """Keep each row with probability ``fraction``.
+
+    Identical rows draw the same lot, so a large group of them would skew the sample by staying or
+    going together. A histogram of the lots reveals such groups as crowded bins. Only the rows of
+    those bins are counted by a shuffle, and each of their groups keeps its share of copies.
+    """
+    draw = lot(seed, *rows.columns)
+    its_bin = (draw * LOT_BINS).cast("int")
+    sizes = dict(rows.groupBy(its_bin).count().collect())
+    usual = statistics.median(sizes.get(number, 0) for number in range(LOT_BINS))
+    beyond_chance = usual + 6 * math.sqrt(usual) + 6
+    crowded = [number for number, size in sizes.items() if size > beyond_chance]
+    sample = rows.where(draw < fraction)
+    if not crowded:
+        return sample
+    groups = rows.where(its_bin.isin(crowded)).groupBy(rows.columns).agg(F.count("*").alias("_n"))
+    shares = _repeat(groups, F.ceil(F.col("_n") * fraction - draw)).select(rows.columns)
+    return sample.where(~its_bin.isin(crowded)).union(shares)
 
 
 def sample_exactly(rows: DataFrame, key: ColumnLike, size: int, seed: int) -> DataFrame:
@@ -30,3 +52,15 @@ def sample_exactly(rows: DataFrame, key: ColumnLike, size: int, seed: int) -> Da
     """
     tasks = max(rows.sparkSession.sparkContext.defaultParallelism, MIN_TASKS)
     return rows.coalesce(tasks).orderBy(lot(seed, key), *rows.columns).limit(size)
+
+
+def _repeat(rows: DataFrame, times: Column) -> DataFrame:
+    """Each row so many ``times``, written out in bounded runs by many tasks."""
+    starts = F.sequence(F.lit(0), times - 1, F.lit(COPIES_PER_RUN))
+    length = F.least(times - F.col("_start"), F.lit(COPIES_PER_RUN))
+    return (
+        rows.where(times > 0)
+        .withColumn("_start", F.explode(starts))
+        .repartition(shuffle_partitions(rows.sparkSession), *rows.columns, "_start")
+        .withColumn("_copy", F.explode(F.sequence(F.lit(1), length)))
+    )

@@ -18,26 +18,26 @@ from stationlab.sources.tables import Data, load
 
 def ingest_reading_files(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
     """Parse delivered reading lines into a typed table, and quarantine those that do not fit."""
-    accepted, rejected = deliveries.sort_reading_lines(load(spark, data, "reading_lines"))
+    accepted, rejected = deliveries.parse_reading_lines(load(spark, data, "reading_lines"))
     readings = accepted.select(
-        "line_id", "feed", "station", deliveries.observed_at(), "reading_value", "quality"
+        "line_id", "feed", "station", "observed_at", "reading_value", "quality"
     )
-    return _store(deliveries.Sorted(readings, rejected), output)
+    return _store(deliveries.ParsedLines(readings, rejected), output)
 
 
 def validate_reading_files(spark: SparkSession, data: Data) -> DataFrame:
     """Accept or reject each delivered file as a whole, and count its faults by kind."""
-    return deliveries.judge_reading_files(load(spark, data, "reading_lines"))
+    return deliveries.check_reading_files(load(spark, data, "reading_lines"))
 
 
 def ingest_point_files(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
     """Parse numeric training files of any width into vectors, and quarantine the other lines."""
-    return _store(deliveries.sort_point_lines(load(spark, data, "point_lines")), output)
+    return _store(deliveries.parse_point_lines(load(spark, data, "point_lines")), output)
 
 
 def ingest_category_files(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
     """Parse training files of two categories and a class, and quarantine the other lines."""
-    return _store(deliveries.sort_category_lines(load(spark, data, "point_lines")), output)
+    return _store(deliveries.parse_category_lines(load(spark, data, "point_lines")), output)
 
 
 def upsert_temperature_deliveries(
@@ -82,10 +82,10 @@ def export_region_readings(spark: SparkSession, data: Data, output: str | None =
 
 
 def _delivered(spark: SparkSession, data: Data) -> DataFrame:
-    return deliveries.sort_reading_lines(load(spark, data, "reading_lines")).accepted
+    return deliveries.parse_reading_lines(load(spark, data, "reading_lines")).accepted
 
 
-def _store(lines: deliveries.Sorted, output: str | None) -> DataFrame:
+def _store(lines: deliveries.ParsedLines, output: str | None) -> DataFrame:
     """Write ``accepted`` and ``quarantine`` tables afresh, so that a rerun changes neither."""
     folder = output or scratch_path(lines.accepted.sparkSession, "ingest")
     write_table(lines.rejected, f"{folder}/quarantine")

@@ -1,8 +1,8 @@
 """The ingest, correction and export jobs, stated in DuckDB SQL."""
 
 from stationlab.plans.shared_sql import (
+    CHECKED_LINES,
     GOOD_LINES,
-    JUDGED_LINES,
     PRECIPITATION,
     PRECIPITATION_MONTHS,
     REGION_MEMBERS,
@@ -23,7 +23,7 @@ SELECT file_name, count(*) AS n_lines,
        count(*) FILTER (fault = 'time') AS n_bad_time,
        count(*) FILTER (fault = 'value') AS n_bad_value,
        min(line_id) FILTER (fault IS NOT NULL) AS first_bad_line, count(fault) = 0 AS accepted
-FROM {JUDGED_LINES} GROUP BY file_name
+FROM {CHECKED_LINES} GROUP BY file_name
 """
 
 INGEST_POINT_FILES = r"""

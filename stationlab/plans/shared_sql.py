@@ -45,7 +45,7 @@ TARGETS = f"(SELECT * FROM forecast_targets WHERE target_date IS NOT NULL AND {O
 REGION_MEMBERS = """(
     SELECT DISTINCT station, region_name FROM region_stations WHERE region_name IS NOT NULL)"""
 
-JUDGED_LINES = r"""(
+CHECKED_LINES = r"""(
     SELECT *, CASE
         WHEN len(f) <> 5 THEN 'shape'
         WHEN NOT regexp_full_match(f[1], '[0-9]{1,18}') THEN 'station'
@@ -60,7 +60,7 @@ GOOD_LINES = f"""(
            try_cast(f[2] AS DATE) AS obs_date, f[3] AS obs_time,
            try_cast(f[2] || ' ' || f[3] AS TIMESTAMP) AS observed_at,
            try_cast(f[4] AS DOUBLE) AS reading_value, nullif(f[5], '') AS quality
-    FROM {JUDGED_LINES} WHERE fault IS NULL AND feed IN ('temperature', 'precipitation'))"""
+    FROM {CHECKED_LINES} WHERE fault IS NULL AND feed IN ('temperature', 'precipitation'))"""
 
 WINNING_LINES = f"""(
     SELECT * FROM {GOOD_LINES}

@@ -15,6 +15,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+SHUFFLE_SETTING = "spark.sql.shuffle.partitions"
 
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -32,7 +33,10 @@ def build_session(
     """Start a session with ``SESSION_DEFAULTS``, which ``settings`` add to and override."""
     builder = SparkSession.builder.appName("stationlab")
     builder = builder.config(map=SESSION_DEFAULTS | (settings or {}))
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    if _is_local(spark) and spark.conf.get(SHUFFLE_SETTING, None) is None:
+        spark.conf.set(SHUFFLE_SETTING, spark.sparkContext.defaultParallelism)
+    return spark
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -42,7 +46,7 @@ def shared_folder(spark: SparkSession) -> str:
     """
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if not folder:
-        if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+        if not _is_local(spark):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
         folder = tempfile.mkdtemp(prefix="stationlab-")
     if spark.sparkContext.getCheckpointDir() is None:
@@ -80,7 +84,7 @@ def session_setting(spark: SparkSession, name: str, value: str) -> Iterator[None
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many tasks the session spreads a shuffle over."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return int(spark.conf.get(SHUFFLE_SETTING))
 
 
 def arrow_table(rows: Iterable[Sequence[Any]], schema: StructType) -> pa.Table:
@@ -93,3 +97,7 @@ def small_frame(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str)
     """Model-sized rows as a DataFrame that needs no Python workers to be read."""
     struct = StructType.fromDDL(schema)
     return spark.createDataFrame(arrow_table(rows, struct), struct)
+
+
+def _is_local(spark: SparkSession) -> bool:
+    return bool(re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master))

@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stationlab.functions import evaluated_once
-from stationlab.functions.dates import clock_digits, instant, second_of_day
 from stationlab.functions.validity import all_finite, matches
 from stationlab.lookup import Lookup
 from stationlab.sources.delimited import split_fields, split_words
@@ -35,7 +34,7 @@ POINT_PATTERNS = {
 QUARANTINE_COLUMNS = ["line_id", "file_name", "raw_line", "fault"]
 
 
-class Sorted(NamedTuple):
+class ParsedLines(NamedTuple):
     """Every line of an input, in exactly one of two tables."""
 
     accepted: DataFrame
@@ -58,17 +57,17 @@ def _reading_fault() -> Column:
 
 def _is_reading() -> Column:
     """The quick test that nearly all lines pass: one pattern and one date."""
-    date = F.get(split_fields("raw_line"), 1).try_cast("date")
+    date = F.substring_index(F.substring_index("raw_line", ";", 2), ";", -1).try_cast("date")
     return F.when(matches("raw_line", READING_PATTERN), date.isNotNull()).otherwise(False)
 
 
-def sort_reading_lines(lines: DataFrame) -> Sorted:
+def parse_reading_lines(lines: DataFrame) -> ParsedLines:
     """Type the well-formed lines of the known feeds, and name the fault of every other line."""
     good = F.coalesce(F.col("feed").isin(*FEEDS) & _is_reading(), F.lit(False))
     station, date, time, value, quality = (F.get("fields", position) for position in range(5))
     accepted = (
         lines.where(good)
-        .withColumn("fields", split_fields("raw_line"))
+        .withColumn("fields", evaluated_once(split_fields("raw_line")))
         .select(
             "line_id",
             "feed",
@@ -76,21 +75,17 @@ def sort_reading_lines(lines: DataFrame) -> Sorted:
             station.try_cast("long").alias("station"),
             date.try_cast("date").alias("obs_date"),
             time.alias("obs_time"),
+            F.concat_ws(" ", date, time).try_cast("timestamp_ntz").alias("observed_at"),
             value.try_cast("double").alias("reading_value"),
             F.nullif(quality, F.lit("")).alias("quality"),
         )
     )
     fault = F.coalesce(_reading_fault(), F.lit("feed"))
     rejected = lines.where(~good).withColumn("fault", fault).select(QUARANTINE_COLUMNS)
-    return Sorted(accepted, rejected)
+    return ParsedLines(accepted, rejected)
 
 
-def observed_at() -> Column:
-    """An accepted reading's date and time as one zoneless timestamp."""
-    return instant("obs_date", second_of_day(clock_digits("obs_time"))).alias("observed_at")
-
-
-def judge_reading_files(lines: DataFrame) -> DataFrame:
+def check_reading_files(lines: DataFrame) -> DataFrame:
     """Per file, its lines counted by fault. A file is accepted only if it has no fault at all."""
     fault = F.col("fault")
     return (
@@ -105,7 +100,7 @@ def judge_reading_files(lines: DataFrame) -> DataFrame:
     )
 
 
-def sort_point_lines(lines: DataFrame) -> Sorted:
+def parse_point_lines(lines: DataFrame) -> ParsedLines:
     """Parse the numeric layouts into vectors, keeping those of their file's commonest width."""
     layout, numbers = F.col("layout"), F.col("numbers")
     well_formed = F.coalesce(
@@ -127,30 +122,30 @@ def sort_point_lines(lines: DataFrame) -> Sorted:
         .agg(F.max_by("width", F.struct("lines", -F.col("width"))).alias("file_width"))
     )
     fault = F.when(F.col("width").isNull(), "value").when(F.expr("width != file_width"), "width")
-    judged = Lookup(file_widths, ["file_name"]).join(parsed, "left").withColumn("fault", fault)
-    accepted = judged.where("fault IS NULL").select(
+    checked = Lookup(file_widths, ["file_name"]).join(parsed, "left").withColumn("fault", fault)
+    accepted = checked.where("fault IS NULL").select(
         "line_id",
         "file_name",
         label.cast("int").alias("class_label"),
         F.slice(numbers, 1 + first.cast("int"), F.col("width")).alias("features"),
     )
-    return Sorted(accepted, judged.where("fault IS NOT NULL").select(QUARANTINE_COLUMNS))
+    return ParsedLines(accepted, checked.where("fault IS NOT NULL").select(QUARANTINE_COLUMNS))
 
 
-def sort_category_lines(lines: DataFrame) -> Sorted:
+def parse_category_lines(lines: DataFrame) -> ParsedLines:
     """Parse lines of two categories and a class of 0 or 1, separated by white space."""
     feature_a, feature_b, label = (F.get("fields", position) for position in range(3))
     fault = F.when(~F.size("fields").eqNullSafe(3), "shape").when(~label.isin("0", "1"), "label")
-    judged = (
+    checked = (
         lines.where(F.col("layout") == "categories")
-        .withColumn("fields", split_words("raw_line"))
+        .withColumn("fields", evaluated_once(split_words("raw_line")))
         .withColumn("fault", fault)
     )
-    accepted = judged.where("fault IS NULL").select(
+    accepted = checked.where("fault IS NULL").select(
         "line_id",
         "file_name",
         feature_a.alias("feature_a"),
         feature_b.alias("feature_b"),
         label.try_cast("int").alias("class_label"),
     )
-    return Sorted(accepted, judged.where("fault IS NOT NULL").select(QUARANTINE_COLUMNS))
+    return ParsedLines(accepted, checked.where("fault IS NOT NULL").select(QUARANTINE_COLUMNS))

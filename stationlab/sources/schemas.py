@@ -13,6 +13,7 @@ SCHEMAS = {
         " elevation double"
     ),
     "region_stations": "station bigint, region_name string",
+    "region_list": "station bigint",
     "reading_lines": (
         "line_id bigint, file_name string, feed string, received_at timestamp_ntz, raw_line string"
     ),

@@ -11,8 +11,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stationlab.session import scratch_path
-from stationlab.sources import delimited, files
-from stationlab.sources.delimited import PointLayout
+from stationlab.sources import files
+from stationlab.sources.delimited import (
+    PointLayout,
+    number_lines,
+    parse_points,
+    parse_records,
+    split_words,
+)
 from stationlab.sources.revisions import RevisedTable
 from stationlab.sources.schemas import SCHEMAS
 
@@ -63,25 +69,13 @@ def load(
         if revised.exists():
             return revised.read().to(StructType.fromDDL(schema))
         return spark.read.schema(schema).parquet(path)
-    lines = spark.read.text(path)
-    id_field, other_fields = schema.split(",", 1)
-    id_column = id_field.split()[0]
-    if name == "stations":
-        return delimited.parse_records(delimited.number_lines(lines, id_column), other_fields)
-    if name == "category_examples":
-        numbered = delimited.number_lines(lines, id_column)
-        return delimited.parse_records(numbered, other_fields, delimited.split_words("value"))
-    if name.endswith("_points"):
-        layout = label if "class_label" in schema else "unlabeled"
-        return delimited.parse_points(delimited.number_lines(lines, id_column), layout)
-    return delimited.parse_records(lines, schema)
+    return _parse(spark.read.text(path), name, label)
 
 
 def load_region(spark: SparkSession, data: Data, region: str) -> DataFrame:
-    """One region's stations. A text file is that region's own list, station first."""
-    path = locate(spark, data, "region_stations")
-    if is_text(path):
-        return delimited.parse_records(spark.read.text(path), "station bigint", ignore_extra=True)
+    """The stations of ``region_list`` if that table is there, else those listed for ``region``."""
+    with suppress(FileNotFoundError):
+        return load(spark, data, "region_list")
     listed = load(spark, data, "region_stations")
     return listed.where(F.col("region_name") == region).select("station")
 
@@ -99,3 +93,21 @@ def register_views(spark: SparkSession, data: Data, names: list[str]) -> None:
     """Offer tables to ``spark.sql`` under their own names."""
     for name in names:
         load(spark, data, name).createOrReplaceTempView(name)
+
+
+def _parse(lines: DataFrame, name: str, label: PointLayout) -> DataFrame:
+    """A table from its text layout."""
+    after_id = SCHEMAS[name].partition(",")[2]
+    match name:
+        case "stations":
+            return parse_records(number_lines(lines, "entry_id"), after_id)
+        case "category_examples":
+            return parse_records(number_lines(lines, "example_id"), after_id, split_words("value"))
+        case "labeled_points" | "signed_points":
+            return parse_points(number_lines(lines, "point_id"), label)
+        case "cluster_points":
+            return parse_points(number_lines(lines, "point_id"), "unlabeled")
+        case "query_points":
+            return parse_points(number_lines(lines, "query_id"), "unlabeled")
+        case _:
+            return parse_records(lines, SCHEMAS[name], ignore_extra=name == "region_list")

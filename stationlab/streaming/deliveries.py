@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from stationlab.operators.corrections import DELIVERY_ORDER, READING_KEY, latest_deliveries
 from stationlab.operators.readings import millimetres
-from stationlab.sources.deliveries import observed_at, sort_reading_lines
+from stationlab.sources.deliveries import parse_reading_lines
 from stationlab.sources.revisions import RevisedTable
 from stationlab.streaming.live_table import LiveTable, result_table
 
@@ -25,10 +25,8 @@ def latest_readings(lines: DataFrame, folder: str) -> LiveTable:
     quarantine = RevisedTable(lines.sparkSession, f"{folder}/quarantine")
 
     def apply_batch(arrived: DataFrame, batch: int) -> None:
-        accepted, rejected = sort_reading_lines(arrived)
-        readings = accepted.select(
-            "feed", "station", observed_at(), "reading_value", "quality", "line_id", "received_at"
-        )
+        accepted, rejected = parse_reading_lines(arrived)
+        readings = accepted.select(*keys, "reading_value", "quality", "line_id", "received_at")
         quarantine.append(rejected, batch)
         table.upsert(latest_deliveries(readings, keys), batch)
 
@@ -63,5 +61,5 @@ def daily_precipitation_by_deadline(
         )
         totals.upsert(days, batch)
 
-    gauges = sort_reading_lines(lines.where(F.col("feed") == "precipitation")).accepted
+    gauges = parse_reading_lines(lines.where(F.col("feed") == "precipitation")).accepted
     return LiveTable(gauges, folder, totals, apply_batch)

@@ -18,6 +18,7 @@ from stationlab.plans.catalog import JOBS
 from stationlab.sources.schemas import SCHEMAS
 
 NAN, INF = math.nan, math.inf
+TABLES = [name for name in SCHEMAS if name != "region_list"]
 
 ARROW_TYPES = {
     "bigint": pa.int64(),
@@ -60,8 +61,7 @@ def write_rows(path: Path, name: str, rows: Iterable[Sequence]) -> None:
 
 
 def write_tables(folder: Path, **rows: Iterable[Sequence]) -> str:
-    assert set(rows) <= set(SCHEMAS)
-    for name in SCHEMAS:
+    for name in {*TABLES, *rows}:
         write_rows(folder / f"{name}.parquet", name, rows.get(name, []))
     return str(folder)
 
@@ -69,7 +69,7 @@ def write_tables(folder: Path, **rows: Iterable[Sequence]) -> str:
 def query(data: str, statement: str) -> pa.Table:
     """Run DuckDB SQL over a data folder."""
     with duckdb.connect() as database:
-        for name in SCHEMAS:
+        for name in TABLES:
             database.read_parquet(f"{data}/{name}.parquet").create_view(name)
         return database.sql(statement).to_arrow_table()
 

@@ -101,6 +101,9 @@ def test_vector_arithmetic_at_any_width(spark, width):
     ((dot, distance, offset),) = evaluate(spark, "v array<double>", [row.tolist()], results)
     assert (dot, distance) == pytest.approx((row @ fixed, ((row - fixed) ** 2).sum()))
     assert offset == (row - fixed).tolist()
+    matrix = np.tril(np.add.outer(fixed, fixed))
+    length = evaluate(spark, "v array<double>", [offset], vectors.squared_length_under(matrix, "v"))
+    assert length == pytest.approx([np.square(matrix @ offset).sum()])
 
 
 def test_sigmoid_saturates(spark):

@@ -4,7 +4,9 @@ import re
 
 import pytest
 
+from stationlab.forecasting.day import DayForecaster
 from stationlab.operators import reports
+from stationlab.operators.register import station_positions
 from stationlab.plans import classifiers, climate, clustering, forecasts, network
 from stationlab.sources.tables import load
 
@@ -36,13 +38,20 @@ def test_record_readings_are_found_without_sorting_a_year(spark, archive, plan_o
     assert count_steps(plan, "Window") == count_steps(plan, "Sort") == 0
 
 
+def forecast_one_day(spark, data):
+    forecaster = DayForecaster(station_positions(load(spark, data, "stations")), forecasts.HOME)
+    return forecaster.forecast(forecasts.load(spark, data, "temperature_readings"))
+
+
 @pytest.mark.parametrize(
     ("job", "scans"),
     [
-        (forecasts.kernel_forecast_sampled, 1),
+        (forecast_one_day, 1),
         (forecasts.kernel_forecast_grid, 1),
         (forecasts.kernel_forecast_all_stations, 1),
         (forecasts.kernel_forecast_targets, 1),
+        # These need one more scan: to find large groups of copies, and to find the observations.
+        (forecasts.kernel_forecast_sampled, 2),
         (forecasts.kernel_bandwidth_search, 2),
     ],
 )

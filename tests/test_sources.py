@@ -85,8 +85,10 @@ def test_examples_are_split_at_white_space(spark, tmp_path):
 
 
 def test_a_region_file_is_read_by_its_first_field(spark, tmp_path):
-    data = text_table(tmp_path, "region_stations", "5;Made-up Hill;2.0", "6")
-    assert_same_rows(load_region(spark, data, "any"), [(5,), (6,)])
+    data = text_table(tmp_path, "region_stations", "1;north", "2;south")
+    assert_same_rows(load_region(spark, data, "north"), [(1,)])
+    text_table(tmp_path, "region_list", "5;Made-up Hill;2.0", "6")
+    assert_same_rows(load_region(spark, data, "north"), [(5,), (6,)])
 
 
 def test_a_missing_table_is_named(spark, tmp_path):
@@ -108,7 +110,7 @@ def as_text(data_root, tmp_path_factory):
         "temperature_readings": "FROM temperature_readings",
         "precipitation_readings": "FROM precipitation_readings",
         "stations": "SELECT * EXCLUDE entry_id FROM stations ORDER BY entry_id",
-        "region_stations": "FROM region_stations WHERE region_name = 'ostmere'",
+        "region_list": "FROM region_stations WHERE region_name = 'ostmere'",
         "signed_points": "SELECT class_label, features FROM signed_points",
         "cluster_points": "SELECT features FROM cluster_points",
     }
