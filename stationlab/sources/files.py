@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -30,13 +31,17 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
     return exists(spark, f"{folder}/{COMPLETE}")
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names in a folder, hidden ones left out; none if there is no such folder."""
-    system, location = _resolve(spark, folder)
-    if not system.isDirectory(location):
-        return []
-    names = (entry.getPath().getName() for entry in system.listStatus(location))
-    return sorted(name for name in names if not name.startswith(("_", ".")))
+def list_names(spark: SparkSession, folder: str) -> Iterator[str]:
+    """The names in a folder from last to first, without hidden ones; none if there is no folder.
+
+    Names are fetched one by one, so looking at the last few is cheap even in a large folder.
+    """
+    # Unlike a plain listing, a glob comes back sorted on every file system.
+    escaped = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", folder)
+    system, pattern = _resolve(spark, f"{escaped}/*")
+    for entry in reversed(system.globStatus(pattern) or []):
+        if not (name := entry.getPath().getName()).startswith(("_", ".")):
+            yield name
 
 
 def count_files(spark: SparkSession, folder: str) -> int:

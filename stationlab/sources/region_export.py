@@ -39,9 +39,10 @@ def write_region_folders(readings: DataFrame, folder: str) -> None:
 
 def read_region_folders(spark: SparkSession, folder: str, regions: DataFrame) -> DataFrame:
     """Read an export back strictly. ``regions`` supplies the ``region_name`` behind each folder."""
-    if files.list_names(spark, folder):
+    if any(files.list_names(spark, folder)):
         lines = spark.read.schema("value string, region string").text(folder)
     else:
+        # An empty export has no folders from which Spark could learn the partition column.
         lines = spark.read.text(folder).withColumn("region", F.lit(""))
     readings = parse_records(lines, SCHEMAS["precipitation_readings"])
     names = with_folder_names(regions.select("region_name").distinct())

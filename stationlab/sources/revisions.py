@@ -56,7 +56,7 @@ class RevisedTable:
 
     def exists(self) -> bool:
         """Whether any revision is complete."""
-        return self.has(0)
+        return files.is_folder(self.spark, self.folder) and self.has(0)
 
     def has(self, revision: int) -> bool:
         """Whether this revision is already stored."""
@@ -99,7 +99,7 @@ class RevisedTable:
         return self._scan([stored]).drop(*BOOKKEEPING)
 
     def _newest_first(self) -> Iterator[_Revision]:
-        for name in reversed(files.list_names(self.spark, self._root)):
+        for name in files.list_names(self.spark, self._root):
             number, kind, _ = name.split("-")
             if files.is_complete(self.spark, f"{self._root}/{name}"):
                 yield _Revision(int(number), kind, f"{self._root}/{name}")

@@ -71,8 +71,8 @@ def _write_parts(
     """Let Spark write a draft, then publish its files in order as ``part-000000`` and so on."""
     with files.draft_folder(spark, folder) as draft:
         write(f"{draft}/parts")
-        drafts = files.list_names(spark, f"{draft}/parts")
-        drafts.sort(key=lambda name: int(name.split("-")[1]))
+        names = files.list_names(spark, f"{draft}/parts")
+        drafts = sorted(names, key=lambda name: (int(name.split("-")[1]), name))
         for number in itertools.count():
             part = f"{folder}/part-{number:06d}.{suffix}"
             if number < len(drafts):

@@ -39,13 +39,13 @@ def daily_precipitation_by_deadline(
     """Daily totals of the winning lines that met the deadline. Late ones go to ``folder/late``."""
     spark = lines.sparkSession
     timely = RevisedTable(spark, f"{folder}/timely", READING_KEY, DELIVERY_ORDER)
-    late = RevisedTable(spark, f"{folder}/late")
+    late = RevisedTable(spark, f"{folder}/late", [*STATION_DAY, "line_id"])
     totals = result_table(lines, folder, STATION_DAY)
     is_late = F.datediff(F.to_date("received_at"), "obs_date") > deadline_days
 
     def apply_batch(delivered: DataFrame, batch: int) -> None:
         timely.upsert(latest_deliveries(delivered.where(~is_late)), batch)
-        late.append(delivered.where(is_late), batch)
+        late.upsert(delivered.where(is_late), batch)
         arrived = timely.changes(batch).unionByName(late.changes(batch))
         touched = arrived.select(STATION_DAY).distinct()
         counted = timely.read(matching=touched).select(*STATION_DAY, "reading_value")

@@ -1,12 +1,16 @@
+import subprocess
+import sys
 from pathlib import Path
 from unittest.mock import Mock
 
 import numpy as np
 import pytest
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 from stationlab import session
 from stationlab.learners.points import PointBlocks
+from stationlab.neighbors import tiles
 
 
 def unconfigured(master: str) -> Mock:
@@ -44,3 +48,9 @@ def test_a_fit_goes_on_after_its_cached_blocks_are_lost(spark):
         spark.catalog.clearCache()
         after = blocks.total(lambda block: block.sum(axis=0))
     assert before == after == np.arange(50_000).sum()
+
+
+def test_task_code_runs_where_the_package_is_not_installed():
+    task = cloudpickle.dumps(lambda: tiles.reach_of_k(np.zeros((1, 1)), np.ones((1, 1)), 1))
+    script = "import pickle, sys; sys.modules['stationlab'] = None; pickle.load(sys.stdin.buffer)()"
+    subprocess.run([sys.executable, "-c", script], input=task, check=True)

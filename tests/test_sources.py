@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from stationlab.plans import classifiers, clustering, forecasts, reports
 from stationlab.session import session_setting, small_frame
-from stationlab.sources import sinks
+from stationlab.sources import files, sinks
 from stationlab.sources.revisions import RevisedTable
 from stationlab.sources.tables import load, load_region
 from tests.support import NAN, assert_same_rows, data_lines, query, reading, rows_of
@@ -91,6 +91,14 @@ def test_a_region_file_is_read_by_its_first_field(spark, tmp_path):
     assert_same_rows(load_region(spark, data, "north"), [(5,), (6,)])
 
 
+def test_names_are_listed_from_last_to_first(spark, tmp_path):
+    folder = tmp_path / "odd [name] {1}*"
+    assert list(files.list_names(spark, str(folder))) == []
+    for name in ("b", "_hidden", "c", "a"):
+        files.write_note(spark, f"{folder}/{name}", "")
+    assert list(files.list_names(spark, str(folder))) == ["c", "b", "a"]
+
+
 def test_a_missing_table_is_named(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="stations"):
         load(spark, str(tmp_path), "stations")
