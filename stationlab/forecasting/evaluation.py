@@ -41,9 +41,12 @@ def observations(
             F.format_string("%02d:00:00", hour % 24).alias("obs_time"),
         )
     )
+    by_instant = Lookup(cases, at_instant)
+    # The span of the cases reaches the scan, which then skips the rest of the archive.
+    first, last = map(F.lit, by_instant.table.agg(F.min("obs_date"), F.max("obs_date")).first())
+    in_span = attributed(readings, "temperature").where(F.col("obs_date").between(first, last))
     measured = (
-        Lookup(cases, at_instant)
-        .join(attributed(readings, "temperature"))
+        by_instant.join(in_span)
         .groupBy(*CASE_KEY, "target_latitude", "target_longitude", "station")
         .agg(F.avg("temperature").alias("observed"))
     )
