@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, NumericType, StringType, StructType
 
 from stationlab.functions.vectors import add_up
 from stationlab.session import checkpoint_and_measure, shuffle_partitions
@@ -26,7 +26,9 @@ class Lookup:
 
     def __init__(self, table: DataFrame, keys: Sequence[str]) -> None:
         self.keys = list(keys)
-        self.table, size = checkpoint_and_measure(table, F.sum(_row_bytes(table.schema)))
+        row_bytes = _bytes_beyond_slot(F.struct("*"), table.schema)
+        self.table, size = checkpoint_and_measure(table, F.sum(row_bytes))
+        self.is_empty = size == 0
         threshold = table.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
         self.is_broadcast = size <= BROADCAST_BYTES and not threshold.startswith("-")
 
@@ -63,12 +65,22 @@ def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame:
     )
 
 
-def _row_bytes(schema: StructType) -> Column:
-    """A row's size in memory, for columns that are scalars, texts or arrays of numbers."""
-    sizes = [F.lit(8 * (len(schema) + 1)).cast("long")]
-    for field in schema:
-        if isinstance(field.dataType, StringType | BinaryType):
-            sizes.append(F.coalesce(F.octet_length(field.name), F.lit(0)))
-        elif isinstance(field.dataType, ArrayType):
-            sizes.append(8 * F.coalesce(F.array_size(field.name), F.lit(0)))
-    return add_up(sizes)
+def _bytes_beyond_slot(value: Column, kind: DataType) -> Column:
+    """What a value takes in memory, besides the eight bytes that its row or array holds for it."""
+    match kind:
+        case StringType() | BinaryType():
+            size = F.octet_length(value)
+        case StructType():
+            fields = (_bytes_beyond_slot(value[field.name], field.dataType) for field in kind)
+            size = add_up([F.lit(8 * (len(kind) + 1)), *fields])
+        case ArrayType(elementType=NumericType()):
+            size = 8 * F.array_size(value).cast("long")
+        case ArrayType(elementType=element):
+            size = F.aggregate(
+                value,
+                F.lit(0).cast("long"),
+                lambda total, item: total + 8 + _bytes_beyond_slot(item, element),
+            )
+        case _:
+            size = F.lit(0)
+    return F.coalesce(size, F.lit(0)).cast("long")
