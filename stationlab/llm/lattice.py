@@ -3,42 +3,102 @@
 from __future__ import annotations
 
 import heapq
-from collections.abc import Iterator, Sequence
-from itertools import count
+from collections.abc import Iterator
+from functools import cached_property
+from itertools import count, pairwise
 
-# A piece that ends at some position: how many positions it spans, its score and its ids. Scores
-# are integers, so that paths that tie do so exactly.
-Arc = tuple[int, int, tuple[int, ...]]
-# For each position after the first, the arcs that end there; at least one does.
-Lattice = Sequence[Sequence[Arc]]
+import numpy as np
 
+from stationlab.llm.batches import offsets_of, owners, starts_run
 
-def forward_scores(lattice: Lattice) -> list[int]:
-    """The score of the best path from the start to each position."""
-    best = [0]
-    for arcs in lattice:
-        best.append(max([best[-span] + score for span, score, _ in arcs]))
-    return best
+NEVER = 2**62
 
 
-def best_paths(lattice: Lattice) -> Iterator[tuple[int, list[Arc]]]:
-    """Every path with its score, best first, each computed only when it is asked for.
+class Lattice:
+    """Scored arcs between positions, ordered by their end and then their start.
 
-    Partial paths grow from the end. The forward score of the position that one has reached is
-    exactly what its best completion adds, so the search never follows a path that it will not
-    return. Among ties it continues the one nearest to the start.
+    No arc spans one of the ``cuts``, so every path passes them all; the stretch between two cuts
+    is a chunk. Scores are integers, so that paths that tie do so exactly. ``forward`` holds the
+    score of the best path from the first position to each other one.
     """
-    best, serial = forward_scores(lattice), count()
-    frontier = [(-best[-1], len(lattice), next(serial), 0, None)]
-    while frontier:
-        _, position, _, behind, tail = heapq.heappop(frontier)
-        if position == 0:
-            path = []
-            while tail:
-                arc, tail = tail
-                path.append(arc)
-            yield behind, path
-            continue
-        for arc in lattice[position - 1]:
-            start, score = position - arc[0], behind + arc[1]
-            heapq.heappush(frontier, (-best[start] - score, start, next(serial), score, (arc, tail)))
+
+    def __init__(
+        self,
+        cuts: np.ndarray,
+        starts: np.ndarray,
+        ends: np.ndarray,
+        pieces: np.ndarray,
+        piece_scores: np.ndarray,
+    ) -> None:
+        order = np.argsort(ends << 32 | starts, kind="stable")
+        self.starts, self.ends, self.pieces = starts[order], ends[order], pieces[order]
+        self.cuts, self.scores = cuts, piece_scores[self.pieces]
+        self.chunks = owners(cuts)[self.starts]
+        self._first_into = offsets_of(np.bincount(self.ends, minlength=cuts[-1] + 1))
+        self.forward = self._viterbi()
+
+    def best_path(self) -> tuple[np.ndarray, np.ndarray]:
+        """The arcs of the first of the ``ranked_paths``, and what each chunk's second path loses.
+
+        With an exact heuristic, the backward search reaches its first path without turning back.
+        That descent is made here for all chunks at once. A chunk with one path loses ``NEVER``.
+        """
+        detours = self.forward[self.ends] - self.forward[self.starts] - self.scores
+        direct = np.flatnonzero(detours == 0)
+        direct = direct[starts_run(self.ends[direct])]
+        best_into = np.zeros(len(self.forward), np.intp)
+        best_into[self.ends[direct]] = direct
+
+        is_passed = np.zeros(len(self.forward), bool)
+        places, goals = self.cuts[1:], self.cuts[:-1]
+        while len(places):
+            is_passed[places] = True
+            places = self.starts[best_into[places]]
+            places, goals = places[places > goals], goals[places > goals]
+        path = best_into[is_passed]
+
+        detours[path] = detours[~is_passed[self.ends]] = NEVER
+        losses = np.full(len(self.cuts) - 1, NEVER)
+        np.minimum.at(losses, self.chunks, detours)
+        return path, losses
+
+    def ranked_paths(self, first: int, last: int) -> Iterator[tuple[int, list[int]]]:
+        """Every path between two cuts, best first: what it loses against the best, and its arcs.
+
+        This is A* from the end. The forward score of the position that a partial path has reached
+        is exactly what its best completion adds, so no step is taken for a path that is not asked
+        for. Among ties, the path nearest to the start goes on.
+        """
+        forward, first_into, starts, scores = self._as_lists
+        serial = count()
+        frontier = [(0, last, next(serial), None)]
+        while frontier:
+            loss, place, _, tail = heapq.heappop(frontier)
+            if place == first:
+                path = []
+                while tail:
+                    arc, tail = tail
+                    path.append(arc)
+                yield loss, path
+                continue
+            for arc in range(first_into[place], first_into[place + 1]):
+                detour = forward[place] - forward[starts[arc]] - scores[arc]
+                heapq.heappush(frontier, (loss + detour, starts[arc], next(serial), (arc, tail)))
+
+    def _viterbi(self) -> np.ndarray:
+        """All chunks advance together, one position at a time; their totals are added up last."""
+        origins = self.cuts[self.chunks]
+        depths = self.ends - origins
+        order = np.argsort(depths.astype(np.min_scalar_type(depths.max(initial=0))), kind="stable")
+        # An arc from its chunk's start reads position 0, whose score is 0.
+        sources = np.where(self.starts == origins, 0, self.starts)[order]
+        ends, scores = self.ends[order], self.scores[order]
+        best = np.append(0, np.full(self.cuts[-1], -NEVER))
+        for low, high in pairwise(offsets_of(np.bincount(depths)).tolist()):
+            np.maximum.at(best, ends[low:high], best[sources[low:high]] + scores[low:high])
+        best[1:] += np.repeat(offsets_of(best[self.cuts[1:]])[:-1], np.diff(self.cuts))
+        return best
+
+    @cached_property
+    def _as_lists(self) -> list[list[int]]:
+        return [each.tolist() for each in (self.forward, self._first_into, self.starts, self.scores)]

@@ -3,28 +3,25 @@
 from __future__ import annotations
 
 import math
-from array import array
 from collections.abc import Iterator, Mapping, Sequence
-from itertools import islice, pairwise
+from itertools import groupby, islice, pairwise
 from pathlib import Path
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from sentencepiece import sentencepiece_model_pb2
 
 from stationlab.llm.batches import byte_strings, lists, offsets_of, utf8
-from stationlab.llm.lattice import Arc, best_paths
+from stationlab.llm.lattice import Lattice
 
 SPACE_MARK = "▁"
 # Scores are kept in millionths.
 SCORE_UNIT = 1_000_000
 # How much less likely than the rarest piece a raw byte is taken to be, as a logarithm.
 BYTE_PENALTY = 10
-# A task remembers the best segmentation of this many chunks, if they are short enough to recur.
-REMEMBERED_CHUNKS = 400_000
-REMEMBERED_BYTES = 64
 
 
 class Segmentations(NamedTuple):
@@ -53,20 +50,25 @@ class PieceModel:
         leading_space: bool = True,
     ) -> None:
         self.pieces, self.byte_ids, self.leading_space = dict(pieces), byte_ids, leading_space
-        self._arcs: dict[str, Arc | None] = {
-            text[:end]: None for text in pieces for end in range(1, len(text))
-        }
         surfaces = {number: bytes([byte]) for byte, number in enumerate(byte_ids)}
-        # Whether two bytes, as one 16-bit number, can be neighbors within a piece or a character.
-        self._joined = np.tile(np.arange(256) >> 6 == 0b10, 256)
-        for text, (number, score) in pieces.items():
-            self._arcs[text] = (len(text), round(score * SCORE_UNIT), (number,))
-            surfaces[number] = text.encode()
-        self._joined[[a << 8 | b for text in surfaces.values() for a, b in pairwise(text)]] = True
+        surfaces |= {number: text.encode() for text, (number, _) in pieces.items()}
         self._surfaces = pa.array([surfaces.get(n, b"") for n in range(max(surfaces) + 1)])
         rarest = min((score for _, score in pieces.values()), default=0.0)
-        self._byte_score = round((rarest - BYTE_PENALTY) * SCORE_UNIT)
-        self._remembered: dict[bytes, bytes] = {}
+        self._scores = np.full(len(self._surfaces), round((rarest - BYTE_PENALTY) * SCORE_UNIT))
+
+        # Whether two bytes, as one 16-bit number, can be neighbors within a piece or a character.
+        self._joined = np.tile(_continues_character(np.arange(256)), 256)
+        self._joined[[a << 8 | b for text in surfaces.values() for a, b in pairwise(text)]] = True
+
+        # A trie over bytes. Node n + 1 is reached by edge n, which is its parent * 256 + a byte.
+        edges, piece_at = {}, {}
+        for number, score in pieces.values():
+            node = 0
+            for byte in surfaces[number]:
+                node = edges.setdefault(node << 8 | byte, len(edges) + 1)
+            piece_at[node], self._scores[number] = number, round(score * SCORE_UNIT)
+        self._edges = pd.Index(list(edges), np.int64)
+        self._piece_at = np.array([piece_at.get(n, -1) for n in range(len(edges) + 1)], np.int32)
 
     @classmethod
     def load(cls, path: str) -> PieceModel:
@@ -94,43 +96,29 @@ class PieceModel:
         byte_ids = [numbers[f"<0x{byte:02X}>"] for byte in range(256)]
         return cls(pieces, byte_ids, normalizer.add_dummy_prefix)
 
-    def lattice(self, text: str) -> list[list[Arc]]:
-        """Every piece that occurs in ``text``. A character that is no piece is spelled in bytes."""
-        arcs, ending_at = self._arcs, [[] for _ in text]
-        for start, character in enumerate(text):
-            if arcs.get(character) is None:
-                spelled = tuple(self.byte_ids[byte] for byte in character.encode())
-                ending_at[start].append((1, self._byte_score * len(spelled), spelled))
-            for last in range(start, len(text)):
-                if (piece := text[start : last + 1]) not in arcs:
-                    break
-                if arc := arcs[piece]:
-                    ending_at[last].append(arc)
-        return ending_at
-
     def segment(self, texts: pa.Array, n_best: int) -> Segmentations:
         """The exact ``n_best`` segmentations of each whole text, or all if it has fewer.
 
         Every path passes the places that no piece can span. A text is cut there into chunks, which
         are about words and recur, so each is searched once. The runners-up can differ from the best
-        path only in the ``n_best - 1`` chunks whose second path loses least; one more search, over
-        the joined lattices of those chunks, ranks them.
+        path only in the ``n_best - 1`` chunks whose second path loses least; a search through just
+        those chunks ranks them.
         """
         chunks, offsets = self._chunks(texts)
-        which, distinct = chunks.indices.to_numpy(), chunks.dictionary.to_numpy(False)
-        solved = [self._remembered.get(chunk) or self._solve(chunk) for chunk in distinct]
-        numbers = np.frombuffer(b"".join(solved), np.int64)
-        bounds = offsets_of(np.fromiter(map(len, solved), np.int64, len(solved))) // 8
-        scores, losses = numbers[bounds[:-1]][which], numbers[bounds[:-1] + 1][which]
-        best_ids = np.delete(numbers, np.concatenate([bounds[:-1], bounds[:-1] + 1]))
-        paths = lists(best_ids.astype(np.int32), offsets_of(np.diff(bounds) - 2)).take(which)
+        lattice, which = self._lattice(chunks.dictionary), chunks.indices.to_numpy()
+        arcs, losses = lattice.best_path()
+        paths = lists(lattice.pieces[arcs], offsets_of(np.bincount(lattice.chunks[arcs]))).take(which)
+        scores = np.diff(lattice.forward[lattice.cuts])[which]
         id_offsets, totals = paths.offsets.to_numpy(), np.diff(offsets_of(scores)[offsets])
 
-        runners_up = []
-        for total, (start, end) in zip(totals.tolist(), pairwise(offsets), strict=True):
-            closest = np.sort(start + _least(losses[start:end], n_best - 1))
-            open_chunks = [(int(id_offsets[at]), distinct[which[at]]) for at in closest]
-            runners_up.append(list(islice(self._runners_up(total, open_chunks), n_best - 1)))
+        closest = [a + _least(losses[which[a:b]], n_best - 1) for a, b in pairwise(offsets)]
+        chosen, bounds = np.concatenate(closest), offsets_of(list(map(len, closest)))
+        contested = self._lattice(chunks.dictionary.take(which[chosen]))
+        best = list(zip(id_offsets[chosen].tolist(), paths.take(chosen).to_pylist(), strict=True))
+        runners_up = [
+            list(islice(_runners_up(contested, *ends, best, total), n_best - 1))
+            for ends, total in zip(pairwise(contested.cuts[bounds].tolist()), totals, strict=True)
+        ]
         ids = lists(paths.flatten(), id_offsets[offsets])
         return Segmentations(ids, totals / SCORE_UNIT, runners_up)
 
@@ -154,40 +142,45 @@ class PieceModel:
         cuts = np.flatnonzero(is_cut)
         return pc.dictionary_encode(byte_strings(data, cuts)), np.searchsorted(cuts, offsets)
 
-    def _solve(self, chunk: bytes) -> bytes:
-        """A chunk's best score, what its second path loses, and its best ids, as packed longs."""
-        (score, path), *second = islice(best_paths(self.lattice(chunk.decode())), 2)
-        loss = score - second[0][0] if second else np.iinfo(np.int64).max
-        solved = array("q", [score, loss, *(n for _, _, ids in path for n in ids)]).tobytes()
-        if len(self._remembered) >= REMEMBERED_CHUNKS:
-            self._remembered.clear()
-        if len(chunk) <= REMEMBERED_BYTES:
-            self._remembered[chunk] = solved
-        return solved
-
-    def _runners_up(self, total: int, open_chunks: list[tuple[int, bytes]]) -> Iterator[tuple]:
-        """All other ways to segment some chunks of a text, each given with its first id's index."""
-        lattices = [self.lattice(chunk.decode()) for _, chunk in open_chunks]
-        solved = (self._remembered.get(chunk) or self._solve(chunk) for _, chunk in open_chunks)
-        bests = [array("q", packed).tolist() for packed in solved]
-        elsewhere = total - sum(best[0] for best in bests)
-        for score, path in best_paths([arcs for lattice in lattices for arcs in lattice]):
-            arcs, edits = iter(path), []
-            for (at, _), lattice, best in zip(open_chunks, lattices, bests, strict=True):
-                if (ids := _ids_spanning(arcs, len(lattice))) != best[2:]:
-                    edits.append((at, len(best) - 2, ids))
-            if edits:
-                yield (elsewhere + score) / SCORE_UNIT, edits[::-1]
-
-
-def _ids_spanning(arcs: Iterator[Arc], positions: int) -> list[int]:
-    """The ids of as many further arcs as span ``positions``."""
-    found = []
-    while positions:
-        span, _, ids = next(arcs)
-        positions -= span
-        found += ids
-    return found
+    def _lattice(self, chunks: pa.Array) -> Lattice:
+        """Every piece in every chunk, found by walking the trie from all characters at once."""
+        data, cuts = utf8(chunks)
+        start = np.flatnonzero(~_continues_character(data))
+        widths = np.diff(start, append=len(data))
+        limit, node, end = np.repeat(cuts[1:], np.diff(cuts)), np.zeros_like(start), start
+        arcs, characters = [], start
+        while len(start):
+            node, end = self._edges.get_indexer(node << 8 | data[end]) + 1, end + 1
+            found = np.flatnonzero((piece := self._piece_at[node]) >= 0)
+            arcs.append((start[found], end[found], piece[found]))
+            alive = np.flatnonzero((node > 0) & (end < limit[start]))
+            start, end, node = start[alive], end[alive], node[alive]
+
+        # A character that is no piece by itself can be spelled byte by byte.
+        shortest = np.zeros(len(data), np.intp)
+        for start, end, _ in reversed(arcs):
+            shortest[start] = end - start
+        spelled = np.flatnonzero(np.repeat(shortest[characters] != widths, widths))
+        arcs.append((spelled, spelled + 1, np.array(self.byte_ids, np.int32)[data[spelled]]))
+        return Lattice(cuts, *map(np.concatenate, zip(*arcs, strict=True)), self._scores)
+
+
+def _runners_up(
+    lattice: Lattice, first: int, last: int, best: list[tuple[int, list[int]]], total: int
+) -> Iterator[tuple]:
+    """The other paths between two cuts. ``best`` has each chunk's place in its text, and its ids."""
+    for loss, path in lattice.ranked_paths(first, last):
+        edits = []
+        for chunk, arcs in groupby(path, lattice.chunks.item):
+            at, best_ids = best[chunk]
+            if (ids := list(map(lattice.pieces.item, arcs))) != best_ids:
+                edits.append((at, len(best_ids), ids))
+        if edits:
+            yield (total - loss) / SCORE_UNIT, edits[::-1]
+
+
+def _continues_character(data: np.ndarray) -> np.ndarray:
+    return data >> 6 == 0b10
 
 
 def _least(values: np.ndarray, count: int) -> np.ndarray:
