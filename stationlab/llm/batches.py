@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from stationlab.functions.matrices import keep_freed_memory
+
 # Working arrays take some tens of bytes per byte of text; at this size they stay near the caches.
 SLICE_BYTES = 2**19
 ROW_BYTES = 64
@@ -38,6 +40,7 @@ def map_batches(
     arrow = to_arrow_schema(struct)
 
     def run(batches: Batches) -> Batches:
+        keep_freed_memory()
         for columns in work(batch for batch in batches if batch.num_rows):
             yield pa.record_batch(list(columns), schema=arrow)
 
