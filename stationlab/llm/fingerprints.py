@@ -13,7 +13,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from stationlab.llm.batches import Columns, code_points, map_slices, offsets_of, owners, spread
+from stationlab.llm.batches import (
+    Columns,
+    code_points,
+    lists,
+    map_slices,
+    offsets_of,
+    owners,
+    spread,
+)
 
 # Two independent hashes, each a prime below 2**31 with a base, make 62 bits.
 LANES = ((2_147_483_647, 1_103_515_245), (2_147_483_629, 1_664_525_017))

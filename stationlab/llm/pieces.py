@@ -14,7 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from sentencepiece import sentencepiece_model_pb2
 
-from stationlab.llm.batches import byte_strings, lists, offsets_of, utf8
+from stationlab.llm.batches import byte_strings, lists, offsets_of, owners, utf8
 from stationlab.llm.lattice import Lattice
 
 SPACE_MARK = "▁"
@@ -114,7 +114,8 @@ class PieceModel:
         closest = [a + _least(losses[which[a:b]], n_best - 1) for a, b in pairwise(offsets)]
         chosen, bounds = np.concatenate(closest), offsets_of(list(map(len, closest)))
         contested = self._lattice(chunks.dictionary.take(which[chosen]))
-        best = list(zip(id_offsets[chosen].tolist(), paths.take(chosen).to_pylist(), strict=True))
+        places = id_offsets[chosen] - id_offsets[offsets[owners(bounds)]]
+        best = list(zip(places.tolist(), paths.take(chosen).to_pylist(), strict=True))
         runners_up = [
             list(islice(_runners_up(contested, *ends, best, total), n_best - 1))
             for ends, total in zip(pairwise(contested.cuts[bounds].tolist()), totals, strict=True)

@@ -68,7 +68,9 @@ def without_low_quality(
     def accept(batch: pa.RecordBatch) -> Columns:
         return batch.filter(forest.probabilities(_features(batch["text"])) >= accepted_from).columns
 
-    return map_slices(docs, accept, docs.schema)
+    # Spark cannot hand a column to Python under every name that a table may give it.
+    plain = (name if name == "text" else f"column_{n}" for n, name in enumerate(docs.columns))
+    return map_slices(docs.toDF(*plain), accept, docs.schema)
 
 
 def _features(texts: pa.Array) -> np.ndarray:

@@ -150,28 +150,20 @@ class _AlignedPage:
             return None
         frames = [child for child in element.children if child.tag not in TEXT_TAGS]
         marked = [child for child in frames if any(map(_marks_article, child.descendants()))]
-        if len(marked) == 1 and 4 * self.varying[marked[0]] >= self.varying[element]:
+        titled = [child for child in frames if self._has_title_and_body(child)]
+        if len(marked) == 1 and (not titled or marked[0] in titled):
             return marked[0]
-        if len(marked) == 1 and _has_title(marked[0]):
-            return marked[0]
-        best = max(frames, key=lambda child: self.slot_of[child].varying, default=None)
+        best = max(titled or frames, key=lambda child: self.slot_of[child].varying, default=None)
         if best is None or not self.varying[best]:
             return None
-        beside = [other for other in element.children if other is not best and self.varying[other]]
-        if _has_title(best) and self._has_body(best) and not any(map(_is_prose, beside)):
-            return best
-        belong_together = any(
-            _is_prose(other)
-            or (_has_title(other) and not _has_title(best))
-            or (other.tag, other.names) == (best.tag, best.names) and (best.names or best.tag == "section")
-            for other in beside
-        )
+        beside = (other for other in element.children if other is not best and self.varying[other])
         dominant = self.slot_of[best].varying >= ARTICLE_SHARE * self.slot_of[element].varying
-        return best if dominant and not belong_together else None
+        stands_alone = not any(_continues(best, other) for other in beside)
+        return best if stands_alone and (titled or dominant) else None
 
-    def _has_body(self, element: Element) -> bool:
+    def _has_title_and_body(self, element: Element) -> bool:
         titles = sum(self.varying[each] for each in element.descendants() if each.tag == TITLE)
-        return self.varying[element] > 3 * titles
+        return 0 < 3 * titles < self.varying[element]
 
     def _is_constant(self, element: Element, block: Block, pages: int, least: int) -> bool:
         return self.slot_of[element].pages_with[block.text] >= max(least, CONSTANT_SHARE * pages)
@@ -204,6 +196,14 @@ def _is_furniture(element: Element, in_article: bool) -> bool:
     return all(3 * block.unlinked < len(block.text) for block in blocks) and not _has_title(element)
 
 
+def _continues(frame: Element, other: Element) -> bool:
+    """Whether a sibling belongs with a frame: as running text, as its title, or as its twin."""
+    is_twin = (other.tag, other.names) == (frame.tag, frame.names)
+    if is_twin and (frame.names or frame.tag == "section"):
+        return True
+    return _is_prose(other) or (_has_title(other) and not _has_title(frame))
+
+
 def _is_plain_paragraph(element: Element) -> bool:
     return _is_prose(element) and element.tag != TITLE and not element.children
 
