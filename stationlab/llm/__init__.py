@@ -4,4 +4,7 @@ Unless they say otherwise, operators take a DataFrame with the columns ``doc_id`
 A null text counts as an empty one, a null id is an id like any other, and an empty table gives an
 empty result. Other columns never influence a result, whatever they are called: operators that
 describe documents leave them out, and those that filter or rewrite documents pass them through.
+
+Most operators scan their input several times instead of shuffling it, so give them a stored table
+or a checkpoint, which is also what lets a repeated task see the same rows in the same order.
 """

@@ -23,7 +23,7 @@ from stationlab.llm.collisions import shared_keys
 from stationlab.llm.documents import digest
 from stationlab.llm.union_find import LINKS, LINKS_AT_ONCE, components
 from stationlab.lookup import Lookup
-from stationlab.session import checkpoint
+from stationlab.session import checkpoint, checkpoint_and_measure
 
 # A tile holds two blocks, each of about this many texts or bytes.
 BLOCK_TEXTS = 256
@@ -46,7 +46,7 @@ class Similarity(Protocol):
 
 
 class Seat(NamedTuple):
-    """A text in a tile. Texts with the same ``side`` have met in another tile, unless it is None."""
+    """A text in a tile. Texts with the same ``side``, unless it is None, meet in another tile."""
 
     group: int
     tile: int
@@ -64,9 +64,9 @@ def first_of_class(rows: DataFrame, similarity: Similarity) -> DataFrame:
     the texts that share a bucket with a different text are shuffled.
     """
     rows = rows.select("place", "text", digest("text").alias("digest"))
-    places = checkpoint(rows.drop("text"))
+    places, count = checkpoint_and_measure(rows.drop("text"), F.count("*"))
     copies = places.groupBy("digest").agg(F.min("place").alias("first"), F.count("*").alias("n"))
-    copies = copies.join(_near_classes(rows.drop("place"), similarity), "digest", "left")
+    copies = copies.join(_near_classes(rows.drop("place"), count, similarity), "digest", "left")
     repeated = checkpoint(copies.where((F.col("n") > 1) | F.col("root").isNotNull()))
     near = repeated.where(F.col("root").isNotNull())
     near = near.drop("first").join(near.groupBy("root").agg(F.min("first").alias("first")), "root")
@@ -75,7 +75,7 @@ def first_of_class(rows: DataFrame, similarity: Similarity) -> DataFrame:
     return places.join(firsts, "digest", "left").select("place", first)
 
 
-def _near_classes(rows: DataFrame, similarity: Similarity) -> DataFrame:
+def _near_classes(rows: DataFrame, count: int, similarity: Similarity) -> DataFrame:
     """The ``digest`` and class ``root`` of every text that is linked to a different one."""
 
     def bucket_keys(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -83,7 +83,8 @@ def _near_classes(rows: DataFrame, similarity: Similarity) -> DataFrame:
         return keys.ravel(), np.repeat(np.arange(len(keys)), keys.shape[1])
 
     rows = rows.withColumn("node", F.col("digest.high"))
-    members = shared_keys(rows.withColumnRenamed("node", "item"), bucket_keys)
+    expected = count * similarity.buckets(pa.array([""])).size
+    members = shared_keys(rows.withColumnRenamed("node", "item"), bucket_keys, expected)
     members = checkpoint(members.withColumnRenamed("item", "node"))
     wanted = Lookup(members.select("node").distinct(), ["node"])
     texts = checkpoint(wanted.join(rows, "left_semi").dropDuplicates(["node"]))

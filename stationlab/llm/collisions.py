@@ -21,22 +21,26 @@ from stationlab.llm.batches import (
 from stationlab.session import shuffle_partitions
 
 ENTRIES_AT_ONCE = 2**19
+ENTRIES_PER_RECEIVER = 2**21
 PACKS = "target int, keys array<long>, items array<long>, shared array<boolean>"
 
 # Gives 64-bit keys for some texts, and for each key the index of its text.
 KeyMaker = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
 
 
-def shared_keys(texts: DataFrame, make_keys: KeyMaker, count_repeats: bool = False) -> DataFrame:
+def shared_keys(
+    texts: DataFrame, make_keys: KeyMaker, expected: int, count_repeats: bool = False
+) -> DataFrame:
     """The pairs ``(key, item)`` whose key belongs to two items, from rows of ``item`` and ``text``.
 
     With ``count_repeats``, a key that one item has twice is shared too. A pair may come back twice.
+    The ``expected`` number of keys sets the number of tasks, and so bounds what each one holds.
 
     A text has many keys, so they cross the shuffle in arrays, one per receiving task. Of the
     entries that a sender holds for one key, only the first goes to the key's task. The others are
     already known to be shared and are spread by item, so a hot key burdens no task.
     """
-    partitions = shuffle_partitions(texts.sparkSession)
+    partitions = max(shuffle_partitions(texts.sparkSession), expected // ENTRIES_PER_RECEIVER)
 
     def entries(batch: pa.RecordBatch) -> Columns:
         keys, rows = make_keys(batch["text"])

@@ -79,7 +79,10 @@ def _narrow(texts: DataFrame, width: int, anchor_words: int) -> DataFrame:
         )
 
     texts = texts.select("source", "start", "weight", "text", F.xxhash64("text").alias("item"))
-    shared = shared_keys(texts, anchors, count_repeats=True).groupBy("item")
+    # An anchor lasts for about half of the windows that contain it, and a word takes several bytes.
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    expected = size // (width - anchor_words + 2) // 2
+    shared = shared_keys(texts, anchors, expected, count_repeats=True).groupBy("item")
     shared = Lookup(shared.agg(F.collect_set("key").alias("shared")), ["item"])
     return map_slices(shared.join(texts), cut, STRETCHES)
 

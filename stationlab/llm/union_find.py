@@ -24,7 +24,8 @@ def components(links: DataFrame) -> DataFrame:
     the roots that one node was given, and roots that have a parent are replaced by it, which halves
     every path. A node leaves each task at most once, so hubs do not gather in one place.
     """
-    forest = map_batches(links, _unite, LINKS)
+    # What a task emits depends on the order of its links, so it is stored before any shuffle.
+    forest = checkpoint(map_batches(links, _unite, LINKS))
     while True:
         forest = checkpoint(map_batches(forest.repartition("node"), _unite, LINKS))
         roots = forest.select(F.col("root").alias("node"), "root")

@@ -18,14 +18,17 @@ def listed_keys(texts):
 @pytest.mark.parametrize("count_repeats", [False, True])
 def test_shared_keys_equal_a_plain_count(spark, monkeypatch, count_repeats):
     monkeypatch.setattr(collisions, "ENTRIES_AT_ONCE", 10)
+    monkeypatch.setattr(collisions, "ENTRIES_PER_RECEIVER", 100)
     draw = random.Random(1)
     entries = [(draw.randint(-900, 900), draw.randrange(300)) for _ in range(900)]
     entries += [(7, item) for item in range(300)] + [(5000, 1)] * 2
-    texts = small_frame(spark, [(item, str(key)) for key, item in entries], "item long, text string")
+    rows = [(item, str(key)) for key, item in entries]
+    texts = small_frame(spark, rows, "item long, text string")
     holders = {key: [item for other, item in entries if other == key] for key, _ in entries}
     counted = list if count_repeats else set
     expected = {(key, item) for key, item in entries if len(counted(holders[key])) > 1}
-    assert set(rows_of(collisions.shared_keys(texts, listed_keys, count_repeats))) == expected
+    found = collisions.shared_keys(texts, listed_keys, len(entries), count_repeats)
+    assert set(rows_of(found)) == expected and found.rdd.getNumPartitions() == 12
 
 
 @pytest.mark.usefixtures("no_broadcast")
