@@ -21,13 +21,15 @@ from stationlab.llm.batches import (
     lists,
     map_batches,
     map_slices,
+    offsets_of,
     owners,
     slices,
 )
 from stationlab.llm.documents import id_and_text
 from stationlab.llm.network import WindowNetwork
-from stationlab.llm.vocabulary import Vocabulary, build_vocabulary, split_tokens
-from stationlab.session import shuffle_partitions
+from stationlab.llm.vocabulary import Vocabulary, build_vocabulary
+from stationlab.llm.words import split_words
+from stationlab.session import checkpoint, shuffle_partitions
 
 # Texts draw a lot below 64 and are learned in three phases. The short early phases give all tasks
 # a common start, without which their weights could not be averaged.
@@ -42,31 +44,42 @@ class LanguageModel(NamedTuple):
     """P(token | both sides) = P(its class | both sides) * P(token | its class)."""
 
     vocabulary: Vocabulary
+    rare_counts: DataFrame
     network: WindowNetwork
     weights: np.ndarray
 
 
+class _Examples(NamedTuple):
+    """The context, rank and hash of every token of some texts, and where each text starts."""
+
+    contexts: np.ndarray
+    ranks: np.ndarray
+    hashes: np.ndarray
+    offsets: np.ndarray
+
+
 def fit_language_model(
     docs: DataFrame,
     network: WindowNetwork = WindowNetwork(),
-    vocabulary_size: int = 65_536,
+    common_one_in: int = 2**21,
     epochs: int = 1,
 ) -> LanguageModel:
     """Count every token of ``docs``, and train the network on every token ``epochs`` times.
 
     Each task climbs the gradient over its own texts, and the results are averaged by their tokens
     after each phase. The weights therefore depend slightly on how ``docs`` is partitioned. Only the
-    vocabulary and the weights, whose sizes the parameters fix, are collected and broadcast.
+    weights and at most ``common_one_in`` common tokens are collected and broadcast. The counts of
+    all rarer tokens stay a table that grows with the corpus.
     """
     texts = id_and_text(docs)
-    vocabulary = build_vocabulary(texts, vocabulary_size, network.classes)
+    vocabulary, rare_counts = build_vocabulary(texts, common_one_in, network.classes)
     shared = broadcast(docs.sparkSession, vocabulary)
     weights = network.initial_weights(vocabulary.class_shares)
     lot = F.pmod(F.xxhash64("doc_id"), F.lit(PHASE_BOUNDS[-1]))
     for phase, (low, high) in enumerate(list(pairwise(PHASE_BOUNDS)) * epochs, 1):
         drawn = texts.where(lot.between(low, high - 1)).select("text")
         weights = _train(drawn, shared, network, weights, LEARNING_RATE / phase)
-    return LanguageModel(vocabulary, network, weights)
+    return LanguageModel(vocabulary, rare_counts, network, weights)
 
 
 def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -75,39 +88,43 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     The log-likelihood is the sum over all tokens, each masked in turn, of the natural logarithm of
     its probability. A text without tokens has a sum of 0 and a null perplexity.
     """
-    shared = broadcast(docs.sparkSession, model)
+    shared = broadcast(docs.sparkSession, (model.vocabulary, model.network, model.weights))
 
     def score(batch: pa.RecordBatch) -> Columns:
         vocabulary, network, weights = shared.value
         layers = network.layers(weights)
-        contexts, ranks, offsets = _examples(batch["text"], vocabulary, network)
+        contexts, ranks, hashes, offsets = _examples(batch["text"], vocabulary, network)
         logs, targets = vocabulary.log_share_of_class[ranks], vocabulary.classes[ranks]
         for start in range(0, len(ranks), STEP_TOKENS):
             step = slice(start, start + STEP_TOKENS)
             logs[step] += network.log_probabilities(layers, contexts[step], targets[step])
-        return batch["doc_id"], np.diff(offsets), np.bincount(owners(offsets), logs, len(batch))
-
-    scored = map_slices(id_and_text(docs), score, "doc_id long, n_tokens long, log_likelihood double")
-    return scored.withColumn("perplexity", F.exp(-F.try_divide("log_likelihood", "n_tokens")))
-
-
-def _examples(
-    texts: pa.Array, vocabulary: Vocabulary, network: WindowNetwork
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The context and the rank of every token, and where each text's tokens start.
-
-    Input 0 lies beyond the ends of a text. Common tokens have inputs of their own, and the others
-    enter as their class.
-    """
-    tokens, reach = split_tokens(texts), network.reach
-    ranks = vocabulary.rank(tokens)
+        sums = np.bincount(owners(offsets), logs, len(batch))
+        rare = lists(hashes[ranks < 0].view(np.int64), offsets_of(ranks < 0)[offsets])
+        return batch["doc_id"], np.diff(offsets), sums, rare
+
+    # Tasks score a rare token as if it had been seen once; the join adds what its count is worth.
+    schema = "doc_id long, n_tokens long, partial double, rare array<long>"
+    scored = map_slices(id_and_text(docs), score, schema)
+    scored = checkpoint(scored.withColumn("row", F.monotonically_increasing_id()))
+    tokens = scored.select("row", F.explode("rare").alias("token"))
+    counted = tokens.join(model.rare_counts, "token")
+    gains = counted.groupBy("row").agg(F.sum(F.log("count")).alias("gain"))
+    total = (F.col("partial") + F.coalesce("gain", F.lit(0.0))).alias("log_likelihood")
+    perplexity = F.exp(-F.try_divide(total, "n_tokens")).alias("perplexity")
+    return scored.join(gains, "row", "left").select("doc_id", "n_tokens", total, perplexity)
+
+
+def _examples(texts: pa.Array, vocabulary: Vocabulary, network: WindowNetwork) -> _Examples:
+    """Input 0 lies beyond a text's ends. All but the commonest tokens enter as their class."""
+    tokens, reach = split_words(texts), network.reach
+    ranks = vocabulary.rank(hashes := tokens.hashes())
     own_input = ranks + 1 + network.classes
     has_own = (ranks >= 0) & (own_input < network.inputs)
     places = np.arange(len(ranks)) + reach * (owners(tokens.offsets) + 1)
     padded = np.zeros(len(ranks) + reach * (len(texts) + 1), np.intp)
     padded[places] = np.where(has_own, own_input, vocabulary.classes[ranks] + 1)
     sides = [padded[places + shift] for shift in range(-reach, reach + 1) if shift]
-    return np.column_stack(sides), ranks, tokens.offsets
+    return _Examples(np.column_stack(sides), ranks, hashes, tokens.offsets)
 
 
 def _train(

@@ -1,4 +1,7 @@
-"""Token counts of a whole corpus, reduced to what a class-factored language model needs."""
+"""Token counts of a whole corpus, arranged for a class-factored language model.
+
+A token is a run of characters between ASCII white space, with its case and punctuation.
+"""
 
 from __future__ import annotations
 
@@ -7,41 +10,34 @@ from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stationlab.llm.batches import Batches, Columns, gathered, map_batches, slices
-from stationlab.llm.words import ALPHANUMERIC_OR_MARKS, Words, split_words
-from stationlab.session import checkpoint
+from stationlab.llm.words import split_words
+from stationlab.session import checkpoint_and_measure
 
 TOKENS_AT_ONCE = 2**22
 
 
-def split_tokens(texts: pa.Array) -> Words:
-    """Runs of letters and digits with A-Z lower-cased, and runs of punctuation marks."""
-    return split_words(pc.ascii_lower(texts), ALPHANUMERIC_OR_MARKS)
-
-
 class Vocabulary(NamedTuple):
-    """The commonest tokens by rank. The arrays have one more entry, the last, for all others."""
+    """The common tokens by rank. The arrays end with one more entry, for a rare token seen once."""
 
     ranks: pd.Index
     classes: np.ndarray
     log_share_of_class: np.ndarray
     class_shares: np.ndarray
 
-    def rank(self, tokens: Words) -> np.ndarray:
-        """Each token's rank, or -1 for a rare or unseen one."""
-        return self.ranks.get_indexer(tokens.hashes().view(np.int64))
+    def rank(self, hashes: np.ndarray) -> np.ndarray:
+        """The rank of each hashed token, or -1 for a rare or unseen one."""
+        return self.ranks.get_indexer(hashes.view(np.int64))
 
 
 def count_tokens(texts: DataFrame) -> DataFrame:
     """The hash of every distinct ``token`` in the column ``text``, and its ``count``."""
 
     def count(batches: Batches) -> Iterator[Columns]:
-        hashes = ([split_tokens(batch["text"]).hashes()] for batch in slices(batches))
+        hashes = ([split_words(batch["text"]).hashes()] for batch in slices(batches))
         for (held,) in gathered(hashes, TOKENS_AT_ONCE):
             yield np.unique(held.view(np.int64), return_counts=True)
 
@@ -49,24 +45,25 @@ def count_tokens(texts: DataFrame) -> DataFrame:
     return partial.groupBy("token").agg(F.sum("count").alias("count"))
 
 
-def build_vocabulary(texts: DataFrame, size: int, classes: int) -> Vocabulary:
-    """Rank the ``size`` commonest tokens, and deal them into classes of about equal frequency.
+def build_vocabulary(texts: DataFrame, one_in: int, classes: int) -> tuple[Vocabulary, DataFrame]:
+    """The common tokens in classes of about equal frequency, and the counts of the rare ones.
 
-    The rarer tokens, and one more that stands for any unseen one, share their total count evenly.
-    They form the last class.
+    A token is common if at least one in ``one_in`` of all tokens is that one, so there can be no
+    more than ``one_in`` of them. The rare ones form the last class and stay a table. A token that
+    is not in that table counts once, whether or not it was seen.
     """
-    counts = checkpoint(count_tokens(texts))
-    distinct, total = counts.agg(F.count("*"), F.coalesce(F.sum("count"), F.lit(0))).first()
-    top = counts.orderBy(F.desc("count"), "token").limit(size).toArrow()
+    counts, total = checkpoint_and_measure(count_tokens(texts), F.sum("count"))
+    is_common = F.col("count") >= total / one_in
+    top = counts.where(is_common).toArrow()
+    top = top.sort_by([("count", "descending"), ("token", "ascending")])
     common = top["count"].to_numpy()
-    masses = np.append(common, total - common.sum() + 1)
     class_of = np.append(_equal_parts(common, classes - 1), classes - 1)
-    class_masses = np.bincount(class_of, masses, classes)
-    log_shares = np.log(masses / class_masses[class_of])
-    log_shares[-1] = -np.log(distinct - len(common) + 1)
+    class_masses = np.bincount(class_of, np.append(common, total - common.sum() + 1), classes)
+    log_shares = np.log(np.append(common, 1) / class_masses[class_of])
     smoothed = class_masses + 1 / classes
     ranks = pd.Index(top["token"].to_numpy())
-    return Vocabulary(ranks, class_of, log_shares, smoothed / smoothed.sum())
+    rare = counts.where(~is_common & (F.col("count") > 1))
+    return Vocabulary(ranks, class_of, log_shares, smoothed / smoothed.sum()), rare
 
 
 def _equal_parts(counts: np.ndarray, parts: int) -> np.ndarray:

@@ -28,7 +28,6 @@ def byte_kinds(*patterns: bytes) -> bytes:
 
 NOT_SPACE = byte_kinds(rb"\S")
 ALPHANUMERIC = byte_kinds(rb"[0-9A-Za-z\x80-\xff]")
-ALPHANUMERIC_OR_MARKS = byte_kinds(rb"[0-9A-Za-z\x80-\xff]", rb"\S")
 
 
 class Words(NamedTuple):

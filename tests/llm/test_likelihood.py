@@ -1,6 +1,6 @@
 import math
 import random
-import re
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -8,8 +8,9 @@ import pytest
 
 from stationlab.llm.likelihood import fit_language_model, score_documents
 from stationlab.llm.network import WindowNetwork
-from stationlab.llm.vocabulary import build_vocabulary, split_tokens
-from tests.llm.support import ODD_ROWS, corpus
+from stationlab.llm.words import split_words
+from tests.llm.support import ODD_ROWS, corpus, prose
+from tests.support import assert_same_rows
 
 # A made-up grammar, in which only the word after "the" tells which word came before it.
 CLAUSES = ["cats chase the mice .", "dogs bury the bones .", "owls watch the night ."]
@@ -19,11 +20,6 @@ def fable(seed: int) -> str:
     return " ".join(random.Random(seed).choices(CLAUSES, k=40))
 
 
-@pytest.fixture(scope="module")
-def model(spark):
-    return fit_language_model(corpus(spark, [(n, fable(n)) for n in range(300)]))
-
-
 def test_the_gradient_equals_finite_differences():
     network, draw = WindowNetwork(2, 7, 3, 4, 5), np.random.default_rng(1)
     weights = draw.normal(size=len(network.initial_weights(np.ones(5))))
@@ -36,35 +32,38 @@ def test_the_gradient_equals_finite_differences():
     np.testing.assert_allclose(network.gradient(network.layers(weights), *batch), slopes, atol=1e-6)
 
 
-def test_the_tokens_of_each_class_share_all_of_its_probability(spark):
-    words = [f"w{n}" for n in range(30) for _ in range(60 // (n + 1))]
-    vocabulary = build_vocabulary(corpus(spark, enumerate(words)), size=20, classes=6)
-    ranks = vocabulary.rank(split_tokens(pa.array([*sorted(set(words)), "unseen"])))
-    shares = np.bincount(vocabulary.classes[ranks], np.exp(vocabulary.log_share_of_class[ranks]))
-    np.testing.assert_allclose(shares, np.ones(6))
+def test_a_score_is_the_sum_over_masking_each_token_in_turn(spark):
+    training = [prose(n, 100) for n in range(30)]
+    model = fit_language_model(corpus(spark, enumerate(training)), common_one_in=500)
+    vocabulary, _, network, weights = model
+    layers, counts = network.layers(weights.astype(float)), Counter(" ".join(training).split())
+
+    def rank(word: str) -> int:
+        return vocabulary.rank(split_words(pa.array([word])).hashes())[0]
 
+    class_masses = Counter({network.classes - 1: 1})
+    for word, count in counts.items():
+        class_masses[vocabulary.classes[rank(word)]] += count
+    assert any(rank(word) < 0 and counts[word] > 1 for word in training[0].split())
 
-def test_a_score_is_the_sum_over_masking_each_token_in_turn(spark, model):
-    texts = ["Cats chase the unseen mice!?", "owls", fable(1000)]
-    vocabulary, network, weights = model
-    layers = network.layers(weights.astype(float))
-    for text, row in zip(texts, score_documents(corpus(spark, enumerate(texts)), model).collect()):
-        ranks = vocabulary.rank(split_tokens(pa.array(re.findall(r"\w+|[^\w\s]+", text))))
-        inputs = [0, 0, *(rank + 1 + network.classes for rank in ranks), 0, 0]
-        total = 0
-        for at, rank in enumerate(ranks):
+    texts = [training[0], "Unseen! ba", "ko"]
+    rows = sorted(score_documents(corpus(spark, enumerate(texts)), model).collect())
+    for words, row in zip(map(str.split, texts), rows, strict=True):
+        inputs, total = [0, 0, *(rank(word) + 1 + network.classes for word in words), 0, 0], 0
+        for at, word in enumerate(words):
             window = layers.embeddings[inputs[at : at + 2] + inputs[at + 3 : at + 5]].ravel()
             hidden = np.maximum(layers.hidden @ window + layers.hidden_bias[:, 0], 0)
             odds = np.exp(layers.output @ hidden + layers.output_bias[:, 0])
-            total += math.log(odds[vocabulary.classes[rank]] / odds.sum())
-            total += vocabulary.log_share_of_class[rank]
-        assert row[1:] == pytest.approx((len(ranks), total, math.exp(-total / len(ranks))), 1e-3)
+            own = vocabulary.classes[rank(word)]
+            total += math.log(odds[own] / odds.sum() * max(counts[word], 1) / class_masses[own])
+        assert row[1:] == pytest.approx((len(words), total, math.exp(-total / len(words))), 1e-4)
 
 
-def test_unseen_texts_are_likely_only_if_they_follow_the_grammar(spark, model):
+def test_unseen_texts_are_likely_only_if_they_follow_the_grammar(spark):
     words = fable(2000).split()
     texts = [" ".join(words), " ".join(random.Random(1).sample(words, len(words)))]
-    fluent, shuffled = score_documents(corpus(spark, enumerate(texts)), model).collect()
+    model = fit_language_model(corpus(spark, [(n, fable(n)) for n in range(300)]))
+    fluent, shuffled = sorted(score_documents(corpus(spark, enumerate(texts)), model).collect())
     # From the left alone, each clause's subject is one of three: a perplexity of 3 ** (1 / 5).
     assert fluent.perplexity < 1.1 < 3 ** (1 / 5) and shuffled.perplexity > 10
 
@@ -73,9 +72,8 @@ def test_odd_rows_and_an_empty_corpus(odd_docs, no_docs):
     for training in (odd_docs, no_docs):
         model = fit_language_model(training)
         rows = score_documents(odd_docs, model).collect()
-        for (doc_id, text), row in zip(ODD_ROWS, rows, strict=True):
-            if (text or "").strip():
-                assert row.doc_id == doc_id and -math.inf < row.log_likelihood <= 0
-            else:
-                assert row == (doc_id, 0, 0.0, None)
+        sizes = [(doc_id, len((text or "").split())) for doc_id, text in ODD_ROWS]
+        assert_same_rows([row[:2] for row in rows], sizes)
+        for row in rows:
+            assert 1 <= row.perplexity < math.inf if row.n_tokens else row[2:] == (0.0, None)
     assert score_documents(no_docs, model).isEmpty()
