@@ -80,7 +80,7 @@ class _PageReader(HTMLParser):
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if self.unread:
-            if tag == self.unread[0]:
+            if tag == self.unread[0] or tag in BLOCKS:
                 self.unread.append(tag)
         elif tag in BLOCKS:
             self.end_block()
@@ -96,12 +96,13 @@ class _PageReader(HTMLParser):
             self.in_link = any(name == "href" for name, _ in attrs)
 
     def handle_endtag(self, tag: str) -> None:
-        if self.unread:
-            if tag == self.unread[0]:
-                self.unread.pop()
+        if tag in self.unread:
+            while self.unread.pop() != tag:
+                pass
         elif tag in BLOCKS:
+            # The end of a block also ends whatever was left open in it.
             self.end_block()
-            self.in_link = False
+            self.in_link, self.unread = False, []
             self._end(HEADINGS if tag in HEADINGS else {tag})
         elif tag == "a":
             self.in_link = False

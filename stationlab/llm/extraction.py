@@ -21,7 +21,7 @@ def extract_articles(pages: DataFrame, cohort_pages: int = 32) -> DataFrame:
     """Per row of ``page_id``, ``url`` and ``html``: the first two, ``text`` and its ``n_chars``.
 
     Each host's pages are dealt by a hash into cohorts of about ``cohort_pages``. A cohort induces
-    its own wrapper from all of its pages, so every page is shuffled and parsed once, and the largest
+    its own wrapper from all of its pages, so a page is shuffled and parsed once, and the largest
     host spreads over all tasks. See ``wrappers.main_texts`` for what is extracted.
 
     Null or empty HTML gives an empty text. A page without a host in its URL is read on its own.

@@ -119,7 +119,7 @@ class _AlignedPage:
     varying: dict[Element, int] = field(default_factory=dict)
 
     def weigh(self, element: Element, pages: int) -> int:
-        """Count the varying characters outside links in and below ``element``, also for its slot."""
+        """Count the varying characters outside links within ``element``, also for its slot."""
         own = (block for block in element.blocks if not self._is_constant(element, block, pages, 2))
         total = sum(block.unlinked for block in own)
         total += sum(self.weigh(child, pages) for child in element.children)
@@ -137,9 +137,10 @@ class _AlignedPage:
             is_prose = element.tag in TEXT_TAGS | {"td", "th"} and not element.names
             least = PAGES_FOR_PROSE if is_prose or element is article else 2
             for block in element.blocks:
-                is_template = element.tag != TITLE and self._is_constant(element, block, pages, least)
+                is_constant = self._is_constant(element, block, pages, least)
+                is_template = is_constant and element.tag != TITLE
                 (constant if is_template else kept).append(block)
-        # An article that is mostly constant is one text that these pages all carry, slightly edited.
+        # An article that is mostly constant is one text that all pages carry, slightly edited.
         if _marks_article(article) and _length(constant) > _length(kept):
             kept += constant
         return "\n".join(block.text for block in sorted(kept))
@@ -186,9 +187,11 @@ def _is_furniture(element: Element, in_article: bool) -> bool:
     if HIDDEN in element.names:
         return True
     if element.tag in FURNITURE_TAGS or element.names & FURNITURE_NAMES:
-        # A form around a whole page, a frame of the class "has-sidebar", or an article's own header.
+        # Spared are a form around a page, a frame classed "has-sidebar", and an article's header.
         inside = list(element.descendants())
-        frames_article = any(each.tag == "main" for each in inside) or sum(map(_is_prose, inside)) > 2
+        if any(each.tag == "main" for each in inside):
+            return False
+        frames_article = any(map(_marks_article, inside)) or sum(map(_is_prose, inside)) > 2
         return not (_has_title(element) and (in_article or frames_article))
     if element.tag in PROSE_TAGS:
         return False

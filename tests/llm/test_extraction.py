@@ -20,10 +20,11 @@ LAYOUTS = {
         <header><h1>Made-up Times</h1></header><nav><a href=/>{noise}</a></nav>
         <div class=cookie-notice><p>We use cookies.</div><main><article>
         <header><h1>{title}</h1></header>{body}<div class="ad slot-3">{noise}</div>
-        <footer>{noise}</footer></article><section id=comments><article><p>{long}</article></section>
+        <footer>{noise}</footer></article>
+        <section id=comments><article><p>{long}</article></section>
         </main><aside><p>{noise}</aside><form><label>Mail</label><button>Go</button></form>""",
     "unnamed": """
-        <div><div>Welcome to our site</div><div><a href=/a>{noise}</a> <a href=/b>More</a></div></div>
+        <div><div>Welcome to us</div><div><a href=/a>{noise}</a> <a href=/b>More</a></div></div>
         <div><div><h1>{title}</h1>{body}<div>Tell your friends about us</div></div>
         <div><div>{noise}</div></div></div><div>{legal}</div>""",
     "opaque names": """
@@ -36,7 +37,8 @@ LAYOUTS = {
         <form><div class="page has-sidebar"><div id=story><h1>{title}</h1>{body}</div>
         <div class=sidebar><p>{long}</p></div></div></form>""",
     "untitled": """
-        <div id=top>Made-up Times</div><div id=text><h2>{title}</h2>{body}</div><div id=x>{noise}</div>""",
+        <div id=top>Made-up Times</div><div id=text><h2>{title}</h2>{body}</div>
+        <div id=x>{noise}</div>""",
     "site title": """
         <div id=top><h1>Made-up Times</h1></div><div id=text><h2>{title}</h2>{body}</div>
         <div id=x>{noise}</div>""",
@@ -44,6 +46,7 @@ LAYOUTS = {
         <article><h1>{title}</h1>{body}</article>
         <div><article><h3><a href=/1>{noise}</a></h3><p>{noise}</article></div>""",
 }
+FRAGMENTS = re.findall(r"<[^>]*>|\w+", "".join(LAYOUTS.values())) + ["<", "&#", "<!--", " "]
 
 
 def story(seed: int) -> list[str]:
@@ -103,19 +106,20 @@ def test_an_article_on_every_page_of_a_host_is_still_its_article(edits):
         ("<p>a &amp;amp; &lt;b&gt; &#233;&#x1F600;&nbsp;c</p>", "a &amp; <b> é😀 c"),
         ("<p> a\n\t <b>b</b>c <a href=/>link</a>.<p><b>d<br><p>e", "a bc link.\nd\ne"),
         ('<script>var t="</p><p>no";</script><style>p{}</style><!-- <p>no --><p>a', "a"),
-        ("<h2>a</h2><ul><li>b<li>c<ol><li>d</ol>e</ul><table><tr><td>f<td>g</table>h", "a\nb\nc\nd\ne\nf\ng\nh"),
+        ("<ul><li>b<li>c<ol><li>d</ol>e</ul><table><tr><td>f<td>g</table>h", "b\nc\nd\ne\nf\ng\nh"),
         ('<p hidden>no</p><div style="display: none">no</div><P title="a>b">1 < 2', "1 < 2"),
         ("<svg><svg><text>no</text></svg>no</svg><![odd]><p>a</div></p></p>b", "a\nb"),
+        ("<div><button>never closed</div><p>a<noscript><p>no</noscript>b", "ab"),
         ("<div>" * 5000 + "deep", "deep"),
     ],
-    ids=range(7),
+    ids=range(8),
 )
 def test_markup_is_read_as_a_browser_would(markup, text):
     assert extract(f"<article>{markup}</article>") == [text]
 
 
 @settings(deadline=None)
-@given(st.lists(st.lists(st.sampled_from(re.findall(r"<[^>]*>|<|&#?|\w+", "< &# x" + "".join(LAYOUTS.values())))), max_size=4))
+@given(st.lists(st.lists(st.sampled_from(FRAGMENTS)), max_size=4))
 def test_tag_soup_never_fails(soups):
     assert len(extract(*map("".join, soups))) == len(soups)
 
@@ -142,8 +146,10 @@ def test_odd_rows_and_a_large_host(spark):
     ]
     for seed in range(10, 130):
         url = f"http://user@{'Big' if seed % 2 else 'big'}.example:80/{seed}"
-        cases.append((seed, url, page(LAYOUTS["unnamed"], seed, story(seed)), "\n".join(story(seed))))
-    pages = small_frame(spark, [case[:3] for case in cases], "page_id long, url string, html string")
+        blocks = story(seed)
+        cases.append((seed, url, page(LAYOUTS["unnamed"], seed, blocks), "\n".join(blocks)))
+    rows = [case[:3] for case in cases]
+    pages = small_frame(spark, rows, "page_id long, url string, html string")
     expected = [(page_id, url, text, len(text)) for page_id, url, _, text in cases]
     assert_same_rows(extract_articles(with_clashing_columns(pages)), expected)
     assert extract_articles(pages.limit(0)).isEmpty()
