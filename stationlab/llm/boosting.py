@@ -32,7 +32,7 @@ class Forest(NamedTuple):
     leaves: np.ndarray
 
     def probabilities(self, rows: np.ndarray) -> np.ndarray:
-        """Each row's probability of class 1. All rows descend all trees together, level by level."""
+        """Each row's probability of class 1. All rows descend all trees together, by level."""
         trees, inner_nodes = self.features.shape
         tree, node = np.arange(trees), np.zeros((len(rows), trees), np.intp)
         for _ in range(inner_nodes.bit_length()):
@@ -91,7 +91,7 @@ def _best_splits(
     cells = binned + node * bins
 
     def left_of_each_edge(values: np.ndarray) -> np.ndarray:
-        histograms = [np.bincount(cell, values, nodes * bins).reshape(nodes, bins) for cell in cells]
+        histograms = [np.bincount(own, values, nodes * bins).reshape(nodes, bins) for own in cells]
         return np.stack(histograms, axis=1).cumsum(axis=2)
 
     def merit(pulls: np.ndarray, weights: np.ndarray) -> np.ndarray:

@@ -32,7 +32,7 @@ from stationlab.session import checkpoint_and_measure, scratch_path
 SEGMENT_WORDS = 1_500_000
 SEGMENT_DOCUMENTS = 50_000
 # Test items are searched in blocks of about this much text. A block is collected and broadcast.
-BLOCK_BYTES = 2**20
+BLOCK_BYTES = 4 * 2**20
 
 # No word is empty, so each segment lists its documents in a row with the empty term.
 DIRECTORY = ""
@@ -80,7 +80,8 @@ class PositionalIndex:
         items, size = checkpoint_and_measure(items, F.sum(F.octet_length("text") + 16))
         blocks = max(math.ceil(size / BLOCK_BYTES), 1)
         block = F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks))
-        found = (self._search(items.where(block == n).toArrow(), window, slop) for n in range(blocks))
+        tables = (items.where(block == number).toArrow() for number in range(blocks))
+        found = (self._search(table, window, slop) for table in tables)
         return reduce(DataFrame.union, found)
 
     def _search(self, items: pa.Table, window: int, slop: int) -> DataFrame:
@@ -94,8 +95,8 @@ class PositionalIndex:
             documents, n_words = directory.flatten().flatten()
             postings = Postings(wanted, terms, positions, offsets_of(n_words.to_numpy()))
             matches = [
-                pa.record_batch([documents.take(document), item_ids.take(row), *span], schema=schema)
-                for row, document, *span in postings.search(rows, slop)
+                pa.record_batch([documents.take(hit), item_ids.take(row), *span], schema=schema)
+                for row, hit, *span in postings.search(rows, slop)
             ]
             return pa.Table.from_batches(matches, schema)
 

@@ -39,7 +39,7 @@ def piece_model(path: str | None = None) -> PieceModel:
 
 
 def is_held_out() -> Column:
-    """The third of the documents whose labels are never learned, so that accuracy can be measured."""
+    """The third of the documents whose labels are never learned, to measure accuracy on."""
     return F.crc32(F.col("doc_id").cast("string")) % 3 == 1
 
 
@@ -86,7 +86,7 @@ def language_scores(spark: SparkSession, data: Data) -> DataFrame:
 def benchmark_contamination(
     spark: SparkSession, data: Data, window: int = 13, index_folder: str | None = None
 ) -> DataFrame:
-    """Index the documents, and measure how much of each repeats 13 words of a ``benchmark`` item."""
+    """Index the documents, and measure how much of each repeats 13 words of ``benchmark``."""
     index = PositionalIndex.build(read_table(spark, data, "documents"), index_folder)
     return contamination(index, read_table(spark, data, "benchmark"), window).select(
         "document.doc_id",
@@ -99,7 +99,7 @@ def benchmark_contamination(
 
 
 def substring_dedup(spark: SparkSession, data: Data, min_words: int = 35) -> DataFrame:
-    """Remove all repeated spans of 35 words or more, and give the digest of what each text keeps."""
+    """Remove all repeated spans of 35 words or more, and give a digest of what each text keeps."""
     cut = remove_repeated_spans(read_table(spark, data, "documents"), min_words)
     return cut.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
 

@@ -101,4 +101,5 @@ class Lattice:
 
     @cached_property
     def _as_lists(self) -> list[list[int]]:
-        return [each.tolist() for each in (self.forward, self._first_into, self.starts, self.scores)]
+        arrays = (self.forward, self._first_into, self.starts, self.scores)
+        return [array.tolist() for array in arrays]

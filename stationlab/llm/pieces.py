@@ -107,7 +107,8 @@ class PieceModel:
         chunks, offsets = self._chunks(texts)
         lattice, which = self._lattice(chunks.dictionary), chunks.indices.to_numpy()
         arcs, losses = lattice.best_path()
-        paths = lists(lattice.pieces[arcs], offsets_of(np.bincount(lattice.chunks[arcs]))).take(which)
+        lengths = np.bincount(lattice.chunks[arcs])
+        paths = lists(lattice.pieces[arcs], offsets_of(lengths)).take(which)
         scores = np.diff(lattice.forward[lattice.cuts])[which]
         id_offsets, totals = paths.offsets.to_numpy(), np.diff(offsets_of(scores)[offsets])
 
@@ -169,7 +170,7 @@ class PieceModel:
 def _runners_up(
     lattice: Lattice, first: int, last: int, best: list[tuple[int, list[int]]], total: int
 ) -> Iterator[tuple]:
-    """The other paths between two cuts. ``best`` has each chunk's place in its text, and its ids."""
+    """The other paths between two cuts. ``best`` has each chunk's place in its text and its ids."""
     for loss, path in lattice.ranked_paths(first, last):
         edits = []
         for chunk, arcs in groupby(path, lattice.chunks.item):

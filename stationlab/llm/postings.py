@@ -84,7 +84,8 @@ class Postings:
             longest = (phrases[chosen] != NO_TERM).sum(axis=1)[phrase] + slop
             fits = (end - start <= longest) & (end <= self._document_starts[document + 1])
             origin = self._document_starts[document]
-            yield tuple(each[fits] for each in (chosen[phrase], document, start - origin, end - origin))
+            found = (chosen[phrase], document, start - origin, end - origin)
+            yield tuple(column[fits] for column in found)
 
     def _intersect(
         self, phrases: np.ndarray, rarest_first: np.ndarray, slop: int
@@ -103,7 +104,9 @@ class Postings:
             phrase, start = phrase[is_there], start[is_there]
         return phrase, start
 
-    def _end_in_order(self, phrases: np.ndarray, phrase: np.ndarray, start: np.ndarray) -> np.ndarray:
+    def _end_in_order(
+        self, phrases: np.ndarray, phrase: np.ndarray, start: np.ndarray
+    ) -> np.ndarray:
         """The earliest position by which all terms have occurred in order."""
         end = start
         for terms in phrases.T:

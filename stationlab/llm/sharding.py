@@ -66,7 +66,7 @@ def write_shards(
     key: str = "doc_id",
     slots: int = TABLE_SLOTS,
 ) -> DataFrame:
-    """Write ``rows`` as Parquet to the new ``folder``, under ``shard=N``, and open what was written.
+    """Write ``rows`` as Parquet to the new ``folder``, under ``shard=N``, and open the result.
 
     Shards that are too large for one task, be it through a hot key, are written by several.
     """

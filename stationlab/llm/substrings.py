@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import pickle
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -99,7 +100,7 @@ def _stream_stretches(docs: DataFrame, stretches: DataFrame, min_words: int) ->
 
     def cut(batch: pa.RecordBatch) -> Columns:
         rows = [
-            (doc_id, *_without(text.encode().split(), [(s["start"], s["end"]) for s in spans or ()]))
+            (doc_id, *_without(text.encode().split(), map(itemgetter("start", "end"), spans or ())))
             for doc_id, text, spans in records([batch])
         ]
         return list(zip(*rows, strict=True))
@@ -108,7 +109,8 @@ def _stream_stretches(docs: DataFrame, stretches: DataFrame, min_words: int) ->
     places = stretches.select("source", "start", F.inline(F.array(digest("text")))).distinct()
     start, end = (F.col("start") + F.col(name) for name in ("first", "last"))
     spans = places.join(found, ["high", "low"]).groupBy("source")
-    spans = spans.agg(F.collect_set(F.struct(start.alias("start"), end.alias("end"))).alias("spans"))
+    span = F.struct(start.alias("start"), end.alias("end"))
+    spans = spans.agg(F.collect_set(span).alias("spans"))
     joined = Lookup(spans, ["source"]).join(docs.withColumn("source", digest("text")), "left")
     return map_slices(joined.select("doc_id", "text", "spans"), cut, RESULT)
 
@@ -137,7 +139,7 @@ def _automaton(shard: list[tuple]) -> SuffixAutomaton:
     return SuffixAutomaton((words, weight) for words, weight, *_ in shard if weight)
 
 
-def _without(words: list[bytes], spans: list[tuple[int, int]]) -> tuple:
+def _without(words: list[bytes], spans: Iterable[tuple[int, int]]) -> tuple:
     """The counts of all and of removed words, the kept text, and the spans merged."""
     kept, merged, done = [], [], 0
     for start, end in sorted(spans):

@@ -13,7 +13,8 @@ from stationlab.llm.pieces import PieceModel
 
 ENCODED = """
     doc_id long, ids array<int>, n_tokens long, score double, round_trip boolean,
-    runners_up array<struct<score double, edits array<struct<at int, replaces int, ids array<int>>>>>
+    runners_up array<struct<
+        score double, edits array<struct<at int, replaces int, ids array<int>>>>>
 """
 
 
@@ -38,7 +39,7 @@ def encode(docs: DataFrame, model: PieceModel, n_best: int = 4) -> DataFrame:
 
 
 def segmentations(encoded: DataFrame) -> DataFrame:
-    """A row for each segmentation in ``encode``'s result: doc_id, rank from 1, score and all ids."""
+    """A row for each segmentation from ``encode``: doc_id, rank from 1, score and all ids."""
 
     def edited(ids: Column, edit: Column) -> Column:
         after = edit["at"] + edit["replaces"]

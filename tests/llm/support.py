@@ -26,6 +26,11 @@ def prose(seed: int, words: int) -> str:
     return " ".join("".join(draw.choices(SYLLABLES, k=draw.randint(1, 4))) for _ in range(words))
 
 
+def shouted(seed: int, words: int) -> str:
+    """Prose that is turned into junk on purpose."""
+    return prose(seed, words).upper().replace(" ", "!! ")
+
+
 def edited(text: str, seed: int, edits: int = 1) -> str:
     """The text with some words replaced."""
     draw, words = random.Random(seed), text.split(" ")

@@ -59,7 +59,8 @@ def test_all_spans_of_two_texts_compare_like_their_characters(spark):
         inside = 0 <= a <= len(text) and 0 <= b <= len(other)
         extension.append(len(commonprefix([text[a:], other[b:]])) if inside else 0)
         equal.append(inside and 0 <= n <= extension[-1])
-    rows = [(1, text, other, spans), (2, None, "", [(0, 0, 0), None, (0, None, 0)]), (3, "a", "a", None)]
+    with_nulls = [(0, 0, 0), None, (0, None, 0)]
+    rows = [(1, text, other, spans), (2, None, "", with_nulls), (3, "a", "a", None)]
     schema = "doc_id long, text string, other string, spans array<struct<a int, b int, n int>>"
     expected = [(1, equal, extension), (2, [True, False, False], [0, 0, 0]), (3, [], [])]
     assert_same_rows(compare_spans(small_frame(spark, rows, schema)), expected)

@@ -16,7 +16,7 @@ def jaccard(left: str, right: str) -> float:
 
 def brute_force(texts: list[str]) -> list[tuple]:
     split = [text.split("\n") if text else [] for text in texts]
-    lines = [(n, at, line) for n, own in enumerate(split) for at, line in enumerate(own) if line.strip()]
+    lines = [(n, at, s) for n, own in enumerate(split) for at, s in enumerate(own) if s.strip()]
     firsts = smallest_connected(len(lines), lambda a, b: jaccard(lines[a][2], lines[b][2]) >= 0.8)
     later = {line[:2] for index, line in enumerate(lines) if firsts[index] != index}
     rows = []
@@ -30,7 +30,8 @@ def brute_force(texts: list[str]) -> list[tuple]:
 @pytest.mark.parametrize("shingles", [9, 90, 900])
 def test_signatures_estimate_similarity_and_bands_find_pairs_at_the_threshold(shingles):
     draw, shift = random.Random(1), shingles // 9
-    texts = ["".join(map(chr, draw.sample(range(48, 5000), shingles + 4 + shift))) for _ in range(500)]
+    alphabet = list(map(chr, range(48, 5000)))
+    texts = ["".join(draw.sample(alphabet, shingles + 4 + shift)) for _ in range(500)]
     pairs = [text[:-shift] for text in texts], [text[shift:] for text in texts]
     assert jaccard(pairs[0][0], pairs[1][0]) == 0.8
     similarity, columns = LineSimilarity(), list(map(pa.array, pairs))

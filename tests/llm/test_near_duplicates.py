@@ -37,7 +37,8 @@ def brute_force_classes(texts: list[str]) -> list[tuple]:
             return False
         return kmers[a] == kmers[b] or 9 * common_subsequence(kmers[a], kmers[b]) >= 4 * total
 
-    return [(n, first, n == first) for n, first in enumerate(smallest_connected(len(texts), linked))]
+    firsts = smallest_connected(len(texts), linked)
+    return [(n, first, n == first) for n, first in enumerate(firsts)]
 
 
 def test_banded_alignment_decides_like_the_full_table(monkeypatch):
@@ -47,7 +48,8 @@ def test_banded_alignment_decides_like_the_full_table(monkeypatch):
     for _ in range(300):
         left = draw.integers(draw.integers(1, 30), size=draw.integers(1, 60))
         right = np.roll(left, draw.integers(10))[draw.random(len(left)) < 0.9]
-        right = np.insert(right, draw.integers(len(right) + 1), draw.integers(5, size=draw.integers(9)))
+        added = draw.integers(5, size=draw.integers(9))
+        right = np.insert(right, draw.integers(len(right) + 1), added)
         best = common_subsequence(left.tolist(), right.tolist())
         assert alignment.aligns(left, right, best) and not alignment.aligns(left, right, best + 1)
 

@@ -4,25 +4,19 @@ import pytest
 import corpus_pipeline
 from stationlab.llm import jobs
 from stationlab.session import small_frame
-from tests.llm.support import prose
+from tests.llm.support import prose, shouted
 from tests.support import rows_of
 
-
-def shouted(seed: int) -> str:
-    """Junk, made up for the test."""
-    return prose(seed, 60).upper().replace(" ", "!! ")
-
-
 CLEAN = {n: f"{prose(n, 40)}\n{prose(n + 500, 40)}" for n in range(40)}
 PLANTED = {
-    100: shouted(100),
+    100: shouted(100, 60),
     101: f"{prose(101, 40)}\n{prose(1, 40)}.",
     102: CLEAN[2],
     # The same words in other lines, which only the comparison of whole documents can find.
     103: CLEAN[3].replace("\n", " "),
     104: f"{prose(104, 30)} {prose(999, 30)}",
 }
-JUNK = {n: shouted(n) for n in range(200, 240)}
+JUNK = {n: shouted(n, 60) for n in range(200, 240)}
 
 
 @pytest.fixture(scope="module")

@@ -10,11 +10,11 @@ from stationlab.llm.boosting import grow_forest
 from stationlab.llm.quality import fit_quality, score_quality, without_low_quality
 from stationlab.llm.statistics import text_statistics
 from stationlab.session import small_frame
-from tests.llm.support import ODD_ROWS, corpus, prose, query
+from tests.llm.support import ODD_ROWS, corpus, prose, query, shouted
 from tests.support import assert_same_rows, rows_of
 
 # Even ids are prose. Odd ids are junk, made up here by shouting.
-TEXTS = [(n, prose(n, 40).upper().replace(" ", "!! ") if n % 2 else prose(n, 40)) for n in range(80)]
+TEXTS = [(n, shouted(n, 40) if n % 2 else prose(n, 40)) for n in range(80)]
 LABELS = "doc_id long, quality int"
 
 

@@ -50,7 +50,8 @@ def test_odd_rows_are_stored_whole_and_equal_keys_together(odd_docs, no_docs, tm
     assert_same_rows(stored.drop("slot", "shard"), odd_docs)
     places = stored.select("doc_id", "shard").distinct().collect()
     assert len(places) == odd_docs.select("doc_id").distinct().count()
-    assert {f"shard={row.shard}" for row in places} == {p.name for p in tmp_path.glob("odd/shard=*")}
+    folders = {path.name for path in tmp_path.glob("odd/shard=*")}
+    assert folders == {f"shard={row.shard}" for row in places}
     assert write_shards(no_docs, str(tmp_path / "none"), 3).isEmpty()
     with pytest.raises(AnalysisException, match="already exists"):
         write_shards(no_docs, str(tmp_path / "odd"), 3)

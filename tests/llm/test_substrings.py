@@ -35,7 +35,7 @@ def counted_windows(rows: list[tuple], width: int, reference: list[str] | None =
         words = words_of(text)
         starts = [at for at, window in enumerate(windows(words)) if counts[window] > 1]
         gone = {at + step for at in starts for step in range(width)}
-        runs = [list(run) for is_gone, run in groupby(range(len(words)), gone.__contains__) if is_gone]
+        runs = [list(run) for cut, run in groupby(range(len(words)), gone.__contains__) if cut]
         kept = b" ".join(word for at, word in enumerate(words) if at not in gone).decode()
         spans = [{"start": run[0], "end": run[-1] + 1} for run in runs]
         results.append((doc_id, len(words), len(gone), kept, spans))
@@ -46,7 +46,7 @@ def counted_windows(rows: list[tuple], width: int, reference: list[str] | None =
 @given(st.lists(st.tuples(LETTERS, st.integers(1, 2)), max_size=4), LETTERS)
 def test_matching_statistics_equal_counting_occurrences(passages, text):
     def occurrences(run: str) -> int:
-        return sum(n for known, n in passages for at in range(len(known)) if known.startswith(run, at))
+        return sum(n for s, n in passages for at in range(len(s)) if s.startswith(run, at))
 
     expected = [
         max((end - start for start in range(end) if occurrences(text[start:end]) > 1), default=0)
@@ -73,7 +73,8 @@ def test_a_passage_in_many_contexts_crowds_no_shard(spark, monkeypatch):
 
     def checked(*arguments):
         found = cut(*arguments)
-        assert found.groupBy("anchor").agg(F.count_distinct("text").alias("n")).where("n > 5").isEmpty()
+        sizes = found.groupBy("anchor").agg(F.count_distinct("text").alias("n"))
+        assert sizes.where("n > 5").isEmpty()
         return found
 
     monkeypatch.setattr(substrings, "candidate_stretches", checked)

@@ -33,7 +33,7 @@ def model(model_path):
 def all_segmentations(text: str) -> list[tuple[float, list[int]]]:
     if not text:
         return [(0, [])]
-    heads = [(len(piece), score, [n]) for piece, (n, score) in PIECES.items() if text.startswith(piece)]
+    heads = [(len(s), score, [n]) for s, (n, score) in PIECES.items() if text.startswith(s)]
     if text[0] not in PIECES:
         spelled = list(text[0].encode())
         heads.append((1, (min(SCORES.values()) - BYTE_PENALTY) * len(spelled), spelled))
@@ -62,7 +62,8 @@ def ranked(model: PieceModel, texts: list[str], n_best: int) -> list[list[tuple]
 def test_the_n_best_are_those_of_trying_every_segmentation(texts, n_best):
     for text, found in zip(texts, ranked(TOY, texts, n_best), strict=True):
         possible = all_segmentations(text and f" {text}")
-        assert [score for score, _ in found] == sorted((s for s, _ in possible), reverse=True)[:n_best]
+        highest = sorted((score for score, _ in possible), reverse=True)[:n_best]
+        assert [score for score, _ in found] == highest
         assert all(path in possible for path in found)
         assert len({tuple(ids) for _, ids in found}) == len(found)
         assert ranked(TOY, [text], n_best) == [found]

@@ -9,7 +9,7 @@ from stationlab.llm.batches import code_points, slices
 from stationlab.llm.words import ALPHANUMERIC, NOT_SPACE, split_words
 
 TEXTS = st.lists(st.none() | st.text("ab Z9_\n\x0b\x1c\x00é😀 ", max_size=60), max_size=5)
-PATTERNS = {NOT_SPACE: r"[^\x20\x09-\x0D]+", ALPHANUMERIC: r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"}
+PATTERNS = {NOT_SPACE: r"[^\x20\x09-\x0D]+", ALPHANUMERIC: "[0-9A-Za-z\x80-\U0010ffff]+"}
 
 
 @settings(deadline=None)
