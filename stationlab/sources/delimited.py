@@ -15,15 +15,21 @@ from typing import Literal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DateType, StringType, StructType
+from pyspark.sql.types import DataType, DateType, DoubleType, StringType, StructType
 
 from stationlab.functions import ColumnLike
+from stationlab.functions.validity import matches
 from stationlab.lookup import Lookup
 from stationlab.session import scratch_path
 
 SEPARATOR = ";"
 PointLayout = Literal["unlabeled", "label_first", "label_last"]
 
+# What a whole field must look like. Spark's casts alone would take 68F, 0x1p4 or "2010-07-04 x".
+INTEGER_PATTERN = "[+-]?[0-9]+"
+NUMBER_PATTERN = r"(?i:[+-]?(?:(?:[0-9]++\.?[0-9]*|\.[0-9]+)(?:e[+-]?[0-9]+)?|inf|infinity|nan))"
+DATE_PATTERN = "(?:[0-9]{4}|[+-][0-9]{4,7})-[0-9]{2}-[0-9]{2}"
+
 
 def split_fields(line: ColumnLike) -> Column:
     """The ``;``-separated fields of a line, empty ones included."""
@@ -101,19 +107,19 @@ def parse_points(lines: DataFrame, layout: PointLayout) -> DataFrame:
         }
     parsed = (
         lines.withColumn("_texts", texts)
-        .withColumn("_numbers", F.transform("_texts", lambda text: text.try_cast("double")))
+        .withColumn("_numbers", F.transform("_texts", lambda text: _convert(text, DoubleType())))
         .withColumns(values)
     )
     return _or_fail(lines, parsed, readable, list(values))
 
 
 def _convert(text: Column, data_type: DataType) -> Column:
+    """The field as a value of its type, or null if it is not written as one."""
     if isinstance(data_type, StringType):
         return text
-    if isinstance(data_type, DateType):
-        # A bare cast would also accept "2013" or "2013-07" as dates.
-        text = F.when((text.substr(-6, 1) == "-") & (text.substr(-3, 1) == "-"), text)
-    return text.try_cast(data_type)
+    patterns = {DateType(): DATE_PATTERN, DoubleType(): NUMBER_PATTERN}
+    pattern = patterns.get(data_type, INTEGER_PATTERN)
+    return F.when(matches(text, rf"\s*{pattern}\s*"), text).try_cast(data_type)
 
 
 def _or_fail(lines: DataFrame, parsed: DataFrame, readable: Column, names: list[str]) -> DataFrame:
