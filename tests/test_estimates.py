@@ -61,13 +61,12 @@ def test_a_tenth_of_every_station_and_year_is_sampled(spark, archive):
             assert abs(kept[key] - n / 10) <= 2 * math.sqrt(n) + 5
 
 
-def test_large_groups_of_copies_keep_their_share(spark):
-    key = F.when(F.col("id") % 3 == 0, None).when(F.col("id") < 600, -1).otherwise(F.col("id"))
-    rows = spark.range(600_000).select(key.alias("key"))
-    kept = Counter(rows_of(sample_fraction(rows, 0.1, 1)))
-    assert kept == Counter(rows_of(sample_fraction(rows.repartition(3, "key"), 0.1, 1)))
-    assert kept.pop((None,)) == 20_000 and kept.pop((-1,)) == 40
-    assert set(kept.values()) == {1} and abs(len(kept) - 39_960) < 2 * math.sqrt(399_600)
+def test_a_row_is_sampled_alike_in_a_table_of_any_size(spark):
+    copies = spark.range(20_000).select((-1 - F.col("id") % 500).alias("id"))
+    kept = Counter(rows_of(sample_fraction(copies, 0.1, 1)))
+    among_many = sample_fraction(copies.union(spark.range(2_000_000)), 0.1, 1).where("id < 0")
+    assert kept == Counter(rows_of(among_many))
+    assert set(kept.values()) == {40} and abs(len(kept) - 50) < 20
 
 
 def test_a_fixed_size_sample_is_exact_and_even(spark, archive):
