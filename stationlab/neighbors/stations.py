@@ -66,9 +66,12 @@ def history_near_targets(
 ) -> DataFrame:
     """The stations within ``km`` of each usable target, and their readings before its date."""
     nearby = Lookup(stations_within(positions, targets, km), ["station"])
-    earlier = nearby.join(attributed(readings, "temperature")).where("obs_date < target_date")
+    wanted = Lookup(nearby.table.select("station").distinct(), ["station"])
+    theirs = wanted.join(attributed(readings, "temperature"), "left_semi")
+    days = theirs.groupBy("station", "obs_date")
+    earlier = nearby.join(days.count()).where("obs_date < target_date")
     return (
-        earlier.unionByName(nearby.table, allowMissingColumns=True)
+        earlier.unionByName(nearby.table.withColumn("count", F.lit(0)), allowMissingColumns=True)
         .groupBy("target_id", "station", "distance_km")
-        .agg(F.count("obs_date").alias("n_readings"))
+        .agg(F.sum("count").alias("n_readings"))
     )
