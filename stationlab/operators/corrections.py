@@ -4,18 +4,21 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stationlab.functions.dates import year_and_month
 from stationlab.functions.validity import finite_or_null
 from stationlab.lookup import Lookup
 from stationlab.operators.readings import attributed
+from stationlab.session import checkpoint
 
 READING_KEY = ("station", "obs_date", "obs_time")
 MONTH_KEY = ("station", "year", "month")
 # Of two lines for one reading, the one that is greater by these columns wins.
 DELIVERY_ORDER = ("received_at", "line_id")
+# Station-months are hashed into this many slots, which bounds the list of the delivered ones.
+MONTH_SLOTS = 2**22
 
 
 def latest_deliveries(delivered: DataFrame, keys: Sequence[str] = READING_KEY) -> DataFrame:
@@ -25,37 +28,42 @@ def latest_deliveries(delivered: DataFrame, keys: Sequence[str] = READING_KEY) -
     return delivered.groupBy(*keys).agg(winner.alias("winner")).select(*keys, "winner.*")
 
 
-def _winners(delivered: DataFrame, feed: str) -> Lookup:
+def _winners(delivered: DataFrame, feed: str) -> DataFrame:
     """One feed's winning lines in the archive's columns; a feed is named like its value column."""
     winners = latest_deliveries(delivered.where(F.col("feed") == feed))
-    return Lookup(
-        winners.select(*READING_KEY, F.col("reading_value").alias(feed), "quality"), READING_KEY
-    )
+    return winners.select(*READING_KEY, F.col("reading_value").alias(feed), "quality")
 
 
 def merge_deliveries(archive: DataFrame, delivered: DataFrame, feed: str) -> DataFrame:
     """The archive with each winning line in place of all rows of its key.
 
-    ``origin`` tells ``kept``, ``updated`` and ``inserted`` rows apart. As long as the deliveries
-    are small enough to broadcast, the archive is not shuffled.
+    ``origin`` tells ``kept``, ``updated`` and ``inserted`` rows apart. Only the rows of delivered
+    station-months meet the deliveries, in one join; all others pass without being shuffled.
     """
-    winners = _winners(delivered, feed)
-    kept = winners.join(archive.select(winners.table.columns), "left_anti")
-    replaced = (
-        winners.join(archive.select(*READING_KEY), "left_semi")
-        .distinct()
-        .withColumn("origin", F.lit("updated"))
+    winners = checkpoint(_winners(delivered, feed))
+    archive = archive.select(winners.columns)
+    slots = F.broadcast(winners.select(_month_slot().alias("slot")).distinct())
+    untouched, touched = (
+        archive.join(slots, _month_slot() == F.col("slot"), how) for how in ("anti", "semi")
     )
-    arrived = winners.table.join(replaced, list(READING_KEY), "left").fillna({"origin": "inserted"})
+    keys = Lookup(winners.select(*READING_KEY, F.lit("updated").alias("origin")), READING_KEY)
+    met = checkpoint(keys.join(touched, "left"))
+    kept = untouched.unionByName(met.where("origin IS NULL").drop("origin"))
+    replaced = met.where("origin IS NOT NULL").select(*READING_KEY, "origin").distinct()
+    arrived = winners.join(replaced, list(READING_KEY), "left").fillna({"origin": "inserted"})
     return kept.withColumn("origin", F.lit("kept")).unionByName(arrived)
 
 
+def _month_slot() -> Column:
+    return F.pmod(F.xxhash64("station", F.trunc("obs_date", "month")), F.lit(MONTH_SLOTS))
+
+
 def corrected_monthly_totals(archive: DataFrame, delivered: DataFrame) -> DataFrame:
     """The precipitation ``total`` after all deliveries, for the station-months that they touch.
 
     Touched months are added up afresh, not adjusted, so applying a delivery twice is harmless.
     """
-    winners = _winners(delivered, "precipitation")
+    winners = Lookup(_winners(delivered, "precipitation"), READING_KEY)
     arrived = winners.table.select("*", *year_and_month())
     touched = Lookup(arrived.select(*MONTH_KEY).distinct(), MONTH_KEY)
     archived = attributed(archive, "precipitation").select("*", *year_and_month())
