@@ -14,6 +14,8 @@ from stationlab.session import checkpoint_and_measure, shuffle_partitions
 BROADCAST_BYTES = 128 * 2**20
 # The share of rows looked at to find hot keys. It steers placement only, never the result.
 KEY_SAMPLE = 0.01
+# A stream cannot be sampled beforehand, so each of its keys is split this many ways.
+STREAM_SALTS = 32
 
 
 class Lookup:
@@ -38,16 +40,16 @@ class Lookup:
             raise ValueError(f"A lookup cannot be joined as {how!r}.")
         if self.is_broadcast:
             return rows.join(F.broadcast(self.table), self.keys, how)
-        hot = _hot_keys(rows, self.keys)
-        salts = F.coalesce("_salts", F.lit(1))
+        hot = None if rows.isStreaming else _hot_keys(rows, self.keys)
+        salts = F.lit(STREAM_SALTS) if hot is None else F.coalesce("_salts", F.lit(1))
         # The input partition is a salt that splits even identical rows and is the same on a retry.
         left = self._salted(rows, hot, F.spark_partition_id() % salts)
         right = self._salted(self.table, hot, F.explode(F.sequence(F.lit(0), salts - 1)))
         return left.join(right.hint("merge"), [*self.keys, "_salt"], how).drop("_salt")
 
-    def _salted(self, rows: DataFrame, hot: DataFrame, salt: Column) -> DataFrame:
+    def _salted(self, rows: DataFrame, hot: DataFrame | None, salt: Column) -> DataFrame:
         same_key = [F.col(key).eqNullSafe(F.col(f"_hot_{key}")) for key in self.keys]
-        marked = rows.join(F.broadcast(hot), same_key, "left")
+        marked = rows if hot is None else rows.join(F.broadcast(hot), same_key, "left")
         return marked.select(*rows.columns, salt.alias("_salt"))
 
 

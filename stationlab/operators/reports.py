@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from typing import Literal
+from typing import Literal, NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stationlab.functions.dates import YearRange, year_and_month
 from stationlab.functions.validity import is_finite
+from stationlab.lookup import Lookup
 from stationlab.operators.readings import (
     daily_precipitation,
     daily_temperatures,
@@ -17,6 +18,7 @@ from stationlab.operators.readings import (
     monthly_means,
     monthly_precipitation,
 )
+from stationlab.session import checkpoint, scratch_path
 
 Bounds = tuple[float, float]
 
@@ -25,6 +27,41 @@ SCREEN_TEMPERATURE: Bounds = (25.0, 30.0)
 SCREEN_PRECIPITATION: Bounds = (100.0, 200.0)
 
 
+class Temperatures(NamedTuple):
+    """Stand-ins for the temperature readings, on which every report gives the same result.
+
+    ``weighted`` has each station-day's extremes, and ``copies`` says how many readings a row counts
+    as. ``candidates`` includes every reading that sets a yearly record.
+    """
+
+    weighted: DataFrame
+    candidates: DataFrame
+
+    @classmethod
+    def of(cls, readings: DataFrame) -> Temperatures:
+        """The readings themselves, for a report that runs alone."""
+        return cls(readings.withColumn("copies", F.lit(1)), readings)
+
+    @classmethod
+    def condensed(cls, readings: DataFrame, threshold: float) -> Temperatures:
+        """Two scans of the readings, stored for any number of reports with this ``threshold``."""
+        spark, temperature = readings.sparkSession, F.col("temperature")
+        days = (
+            readings.where(is_finite(temperature))
+            .groupBy("station", "obs_date", F.signum(temperature - threshold).alias("side"))
+            .agg(F.min(temperature), F.max(temperature), F.count("*"))
+            .toDF("station", "obs_date", "side", "low", "high", "copies")
+        )
+        days.write.parquet(folder := scratch_path(spark, "station-days"))
+        ends = "stack(2, low, 0L, high, copies) AS (temperature, copies)"
+        weighted = spark.read.schema(days.schema).parquet(folder)
+        weighted = weighted.selectExpr("station", "obs_date", ends)
+        in_year = F.year("obs_date") == F.col("year")
+        is_record = in_year & temperature.isin(F.col("max_value"), F.col("min_value"))
+        records = readings.join(F.broadcast(yearly_extremes(weighted)), is_record, "left_semi")
+        return cls(weighted, checkpoint(records.select("station", "obs_date", temperature)))
+
+
 def yearly_extremes(readings: DataFrame, years: YearRange | None = None) -> DataFrame:
     """Each year's highest and lowest temperature."""
     return (
@@ -63,9 +100,10 @@ def warm_readings(
     return dated(readings, "temperature", years).where(warm)
 
 
-def monthly_reading_counts(readings: DataFrame) -> DataFrame:
-    """The number of readings in each month that has any."""
-    return readings.groupBy(*year_and_month()).agg(F.count("*").alias("n_readings"))
+def monthly_reading_counts(readings: DataFrame, weight: str | None = None) -> DataFrame:
+    """The number of readings in each month that has any; each row counts ``weight`` times."""
+    count = F.count("*") if weight is None else F.sum(weight)
+    return readings.groupBy(*year_and_month()).agg(count.alias("n_readings"))
 
 
 def monthly_station_counts(readings: DataFrame) -> DataFrame:
@@ -115,8 +153,11 @@ def regional_monthly_precipitation(
     readings: DataFrame, stations: DataFrame, years: YearRange | None = None
 ) -> DataFrame:
     """The mean monthly total over those of ``stations`` that reported in the month."""
-    totals = monthly_precipitation(readings, years)
-    # An inner join stays above the aggregation, where no station has many rows. Spark would push a
-    # semi-join below it and shuffle raw readings whenever the list is too long to broadcast.
-    listed = totals.join(stations.select("station").distinct(), "station")
-    return listed.groupBy("year", "month").agg(F.avg("total").alias("avg_precip"))
+    listed = Lookup(stations.select("station").distinct(), ["station"])
+    if listed.is_broadcast:
+        totals = monthly_precipitation(listed.join(readings, "left_semi"), years)
+    else:
+        # A list too long to broadcast would have raw readings shuffled. An inner join, unlike a
+        # semi-join, stays above the aggregation, where no station has many rows.
+        totals = monthly_precipitation(readings, years).join(listed.table, "station")
+    return totals.groupBy("year", "month").agg(F.avg("total").alias("avg_precip"))

@@ -12,7 +12,7 @@ from stationlab.operators import climate, readings, sketches
 from stationlab.operators.reports import WARM_DEGREES, warm_readings
 from stationlab.operators.sampling import sample_fraction
 from stationlab.session import scratch_path
-from stationlab.sources.sinks import write_table
+from stationlab.sources.stored import write_table
 from stationlab.sources.tables import Data, load, register_views
 
 # Spark SQL. Both feeds are reduced to station-years before they meet each other or the register.

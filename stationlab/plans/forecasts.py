@@ -18,7 +18,8 @@ from stationlab.operators.register import count_unplaced, station_positions
 from stationlab.operators.sampling import sample_fraction
 from stationlab.session import scratch_path
 from stationlab.sources import files
-from stationlab.sources.sinks import in_one_file, write_table, write_text
+from stationlab.sources.sinks import sorted_in_one_task, write_text
+from stationlab.sources.stored import write_table
 from stationlab.sources.tables import Data, load
 
 # The place, day and instant that are forecast unless the caller names others.
@@ -46,7 +47,7 @@ def kernel_day_profile(
     readings, positions = _archive(spark, data)
     folder = output or scratch_path(spark, "day-forecast")
     profile = DayForecaster(positions, target, hours, bandwidths).forecast(readings)
-    written = write_text(in_one_file(profile, [F.desc("hour")]), folder)
+    written = write_text(sorted_in_one_task(profile, [F.desc("hour")]), folder)
     unplaced = count_unplaced(readings, positions)
     log.info("%d readings have no known station position.", unplaced)
     files.write_note(spark, f"{folder}/_UNPLACED_READINGS", f"{unplaced}\n")

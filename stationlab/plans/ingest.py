@@ -5,15 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stationlab.functions.dates import year_and_month
 from stationlab.functions.validity import finite_or_null
 from stationlab.operators import corrections
 from stationlab.operators.readings import millimetres, monthly_precipitation
 from stationlab.operators.register import readings_by_region, region_members
 from stationlab.session import scratch_path
-from stationlab.sources import deliveries, region_export
+from stationlab.sources import deliveries, files, region_export
+from stationlab.sources.delimited import PointLayout
 from stationlab.sources.revisions import RevisedTable
-from stationlab.sources.sinks import write_table
-from stationlab.sources.tables import Data, load
+from stationlab.sources.stored import write_table
+from stationlab.sources.tables import Data, load, locate
 
 
 def ingest_reading_files(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
@@ -30,9 +32,14 @@ def validate_reading_files(spark: SparkSession, data: Data) -> DataFrame:
     return deliveries.check_reading_files(load(spark, data, "reading_lines"))
 
 
-def ingest_point_files(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
-    """Parse numeric training files of any width into vectors, and quarantine the other lines."""
-    return _store(deliveries.parse_point_lines(load(spark, data, "point_lines")), output)
+def ingest_point_files(
+    spark: SparkSession, data: Data, output: str | None = None, layout: PointLayout = "label_first"
+) -> DataFrame:
+    """Parse numeric training files of any width into vectors, and quarantine the other lines.
+
+    ``layout`` applies if ``point_lines`` names the text files themselves instead of a table.
+    """
+    return _store(deliveries.parse_point_lines(load(spark, data, "point_lines", layout)), output)
 
 
 def ingest_category_files(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
@@ -45,8 +52,8 @@ def upsert_temperature_deliveries(
 ) -> DataFrame:
     """Merge new, late and corrected temperature lines into the archive, the latest winning.
 
-    The merged archive becomes the next revision of the table at ``output``. Until that revision is
-    complete, readers keep seeing the one before.
+    The merged archive replaces the table at ``output``, which may be the archive itself. Until it
+    is completely written, readers keep seeing the table before it.
     """
     archive = load(spark, data, "temperature_readings")
     merged = corrections.merge_deliveries(archive, _delivered(spark, data), "temperature")
@@ -57,15 +64,32 @@ def upsert_temperature_deliveries(
 def refresh_monthly_precip(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
     """Bring the stored monthly precipitation totals up to date with the deliveries.
 
-    The first run stores the archive's totals at ``output``. Every run then writes only the
-    station-months that the deliveries touch, and returns their totals before and after.
+    The first run stores the archive's totals at ``output``, as does any run that finds the archive
+    changed. Every run then writes only the station-months that its deliveries touch, and returns
+    their totals before and after. Winning lines are kept too, so earlier deliveries still count.
     """
     archive, keys = load(spark, data, "precipitation_readings"), list(corrections.MONTH_KEY)
     table = RevisedTable(spark, output or scratch_path(spark, "monthly-precipitation"), keys)
-    if not table.exists():
-        table.replace(monthly_precipitation(archive))
-    before = table.read().select(*keys, F.col("total").alias("old_total"))
-    table.upsert(corrections.corrected_monthly_totals(archive, _delivered(spark, data)))
+    winners = RevisedTable(
+        spark,
+        f"{table.folder}/deliveries",
+        keys=[*keys, "obs_date", "obs_time"],
+        precedence=corrections.DELIVERY_ORDER,
+        partition=F.col("year"),
+    )
+    state = files.identity(spark, locate(spark, data, "precipitation_readings"))
+    if files.read_note(spark, f"{table.folder}/_ARCHIVE") != state:
+        current = archive
+        if winners.exists():
+            current = corrections.merge_deliveries(archive, winners.read(), "precipitation")
+        table.replace(monthly_precipitation(current))
+        files.write_note(spark, f"{table.folder}/_ARCHIVE", state)
+
+    delivered = _delivered(spark, data).where(F.col("feed") == "precipitation")
+    winners.upsert(corrections.latest_deliveries(delivered).select("*", *year_and_month()))
+    touched = winners.changes(winners.last_revision()).select(keys).distinct()
+    before = table.read(matching=touched).select(*keys, F.col("total").alias("old_total"))
+    table.upsert(corrections.corrected_monthly_totals(archive, winners.read(matching=touched)))
     after = table.changes(table.last_revision()).withColumnRenamed("total", "new_total")
     totals = (millimetres(name).alias(name) for name in ("old_total", "new_total"))
     return after.join(before, keys, "left").select(*keys, *totals)

@@ -9,7 +9,7 @@ from stationlab.forecasting.history import usable_targets
 from stationlab.neighbors import stations as geometry
 from stationlab.operators import quality, register
 from stationlab.session import scratch_path
-from stationlab.sources.sinks import write_table
+from stationlab.sources.stored import write_table
 from stationlab.sources.tables import Data, load
 
 

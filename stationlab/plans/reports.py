@@ -5,10 +5,12 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import suppress
 from dataclasses import dataclass, replace
+from functools import cache
 
 from pyspark import inheritable_thread_target
-from pyspark.errors import PySparkException
+from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,14 +18,23 @@ from stationlab.functions.dates import YearRange
 from stationlab.operators import reports
 from stationlab.session import scratch_path, small_frame
 from stationlab.sources import files
-from stationlab.sources.sinks import in_fewest_files, in_one_file, write_csv, write_text
-from stationlab.sources.tables import Data, load, load_region, parsed_once
+from stationlab.sources.sinks import sorted_in_one_task, sorted_in_parallel, write_csv, write_text
+from stationlab.sources.tables import Data, load, load_region, locate
 
 RECORD_YEARS = (1950, 2014)
 MEAN_YEARS = (1960, 2014)
 GAUGE_YEARS = (1993, 2016)
 PARALLEL_REPORTS = 4
 RECEIPT = "_RECEIPT"
+TEMPERATURES = "temperature_readings"
+# The tables of the reports that read more than the temperatures.
+INPUTS = {
+    "station_screen": (TEMPERATURES, "precipitation_readings"),
+    "regional_monthly_precip": ("precipitation_readings", "region_stations", "region_list"),
+}
+
+# What the runner has already read of the temperatures, for all of its reports.
+Shared = reports.Temperatures | None
 
 log = logging.getLogger(__name__)
 
@@ -33,105 +44,114 @@ class ReportOptions:
     """Where a report goes and what it covers.
 
     ``years`` overrides each report's own range. CSV reports always replace earlier output; text
-    reports refuse an existing folder unless ``overwrite`` is set.
+    reports refuse an existing folder unless ``overwrite`` is set. A report is one file; ``parts``
+    keeps the ordered files of its tasks apart, which spares a very large one the time to join them.
+    Without a ``region``, the table ``region_list`` counts if it is there, and else ``ostmere``.
     """
 
     output: str | None = None
     overwrite: bool = False
+    parts: bool = False
     years: YearRange | None = None
     threshold: float = reports.WARM_DEGREES
     temperature_bounds: reports.Bounds = reports.SCREEN_TEMPERATURE
     precipitation_bounds: reports.Bounds = reports.SCREEN_PRECIPITATION
-    region: str = "ostmere"
+    region: str | None = None
 
 
 DEFAULTS = ReportOptions()
 
 
 def yearly_extremes(
-    spark: SparkSession, data: Data, options: ReportOptions = DEFAULTS
+    spark: SparkSession, data: Data, options: ReportOptions = DEFAULTS, shared: Shared = None
 ) -> DataFrame:
     """Each year's highest and lowest temperature, 1950 to 2014, hottest first."""
-    rows = reports.yearly_extremes(_temperatures(spark, data), options.years or RECORD_YEARS)
-    return _as_text(in_one_file(rows, _descending("max_value", "min_value", "year")), options)
+    readings = _temperatures(spark, data, shared).weighted
+    rows = reports.yearly_extremes(readings, options.years or RECORD_YEARS)
+    order = _descending("max_value", "min_value", "year")
+    return _as_text(sorted_in_one_task(rows, order), options)
 
 
 def yearly_max_stations(
-    spark: SparkSession, data: Data, options: ReportOptions = DEFAULTS
+    spark: SparkSession, data: Data, options: ReportOptions = DEFAULTS, shared: Shared = None
 ) -> DataFrame:
     """The readings that set each year's highest temperature, 1950 to 2014, hottest first."""
     years = options.years or RECORD_YEARS
-    rows = reports.extreme_readings(_temperatures(spark, data), "max", years)
-    return _as_csv(in_fewest_files(rows, _descending("max_value", "year", "station")), options)
+    rows = reports.extreme_readings(_temperatures(spark, data, shared).candidates, "max", years)
+    return _as_csv(sorted_in_parallel(rows, _descending("max_value", "year", "station")), options)
 
 
 def yearly_min_stations(
-    spark: SparkSession, data: Data, options: ReportOptions = DEFAULTS
+    spark: SparkSession, data: Data, options: ReportOptions = DEFAULTS, shared: Shared = None
 ) -> DataFrame:
     """The readings that set each year's lowest temperature, 1950 to 2014, mildest first."""
     years = options.years or RECORD_YEARS
-    rows = reports.extreme_readings(_temperatures(spark, data), "min", years)
-    return _as_csv(in_fewest_files(rows, _descending("min_value", "year", "station")), options)
+    rows = reports.extreme_readings(_temperatures(spark, data, shared).candidates, "min", years)
+    return _as_csv(sorted_in_parallel(rows, _descending("min_value", "year", "station")), options)
 
 
 def monthly_readings_at_least(
-    spark: SparkSession, data: Data, options: ReportOptions = DEFAULTS
+    spark: SparkSession, data: Data, options: ReportOptions = DEFAULTS, shared: Shared = None
 ) -> DataFrame:
     """Readings of at least 10 degrees per month, 1950 to 2014, by calendar month."""
-    rows = reports.monthly_reading_counts(_at_least(spark, data, options))
-    return _as_text(in_one_file(rows, _descending("month", "year")), options)
+    rows = reports.monthly_reading_counts(_at_least(spark, data, options, shared), "copies")
+    return _as_text(sorted_in_one_task(rows, _descending("month", "year")), options)
 
 
 def monthly_readings_above(
-    spark: SparkSession, data: Data, options: ReportOptions = DEFAULTS
+    spark: SparkSession, data: Data, options: ReportOptions = DEFAULTS, shared: Shared = None
 ) -> DataFrame:
     """All months of the archive, ranked by their readings above 10 degrees."""
-    rows = reports.monthly_reading_counts(_above(spark, data, options))
-    return _as_csv(in_one_file(rows, _descending("n_readings", "year", "month")), options)
+    rows = reports.monthly_reading_counts(_above(spark, data, options, shared), "copies")
+    return _as_csv(sorted_in_one_task(rows, _descending("n_readings", "year", "month")), options)
 
 
 def monthly_stations_at_least(
-    spark: SparkSession, data: Data, options: ReportOptions = DEFAULTS
+    spark: SparkSession, data: Data, options: ReportOptions = DEFAULTS, shared: Shared = None
 ) -> DataFrame:
     """Stations that reached 10 degrees per month, 1950 to 2014, by calendar month."""
-    rows = reports.monthly_station_counts(_at_least(spark, data, options))
-    return _as_text(in_one_file(rows, _descending("month", "year")), options)
+    rows = reports.monthly_station_counts(_at_least(spark, data, options, shared))
+    return _as_text(sorted_in_one_task(rows, _descending("month", "year")), options)
 
 
 def monthly_stations_above(
-    spark: SparkSession, data: Data, options: ReportOptions = DEFAULTS
+    spark: SparkSession, data: Data, options: ReportOptions = DEFAULTS, shared: Shared = None
 ) -> DataFrame:
     """All months of the archive, ranked by how many stations went above 10 degrees."""
-    rows = reports.monthly_station_counts(_above(spark, data, options))
-    return _as_csv(in_one_file(rows, _descending("n_stations", "year", "month")), options)
+    rows = reports.monthly_station_counts(_above(spark, data, options, shared))
+    return _as_csv(sorted_in_one_task(rows, _descending("n_stations", "year", "month")), options)
 
 
 def monthly_mean_by_station(
-    spark: SparkSession, data: Data, options: ReportOptions = DEFAULTS
+    spark: SparkSession, data: Data, options: ReportOptions = DEFAULTS, shared: Shared = None
 ) -> DataFrame:
     """Each station's monthly mean of daily midranges, 1960 to 2014, latest first."""
-    rows = reports.monthly_mean(_temperatures(spark, data), options.years or MEAN_YEARS)
-    return _as_text(in_fewest_files(rows, _descending("year", "month", "station")), options)
+    readings = _temperatures(spark, data, shared).weighted
+    rows = reports.monthly_mean(readings, options.years or MEAN_YEARS)
+    return _as_text(sorted_in_parallel(rows, _descending("year", "month", "station")), options)
 
 
 def monthly_mean_ranked(
-    spark: SparkSession, data: Data, options: ReportOptions = DEFAULTS
+    spark: SparkSession, data: Data, options: ReportOptions = DEFAULTS, shared: Shared = None
 ) -> DataFrame:
     """All station-months from 1950 to 2014, warmest first."""
-    rows = reports.monthly_mean(_temperatures(spark, data), options.years or RECORD_YEARS)
+    readings = _temperatures(spark, data, shared).weighted
+    rows = reports.monthly_mean(readings, options.years or RECORD_YEARS)
     order = _descending("avg_value", "year", "month", "station")
-    return _as_csv(in_fewest_files(rows, order), options)
+    return _as_csv(sorted_in_parallel(rows, order), options)
 
 
-def station_screen(spark: SparkSession, data: Data, options: ReportOptions = DEFAULTS) -> DataFrame:
+def station_screen(
+    spark: SparkSession, data: Data, options: ReportOptions = DEFAULTS, shared: Shared = None
+) -> DataFrame:
     """Stations with a record of 25 to 30 degrees and a wettest day of 100 to 200 mm."""
     rows = reports.screen_stations(
-        _temperatures(spark, data),
+        _temperatures(spark, data, shared).weighted,
         load(spark, data, "precipitation_readings"),
         options.temperature_bounds,
         options.precipitation_bounds,
     )
-    return _as_csv(in_fewest_files(rows, _descending("station")), options)
+    return _as_csv(sorted_in_parallel(rows, _descending("station")), options)
 
 
 def regional_monthly_precip(
@@ -143,7 +163,7 @@ def regional_monthly_precip(
         load_region(spark, data, options.region),
         options.years or GAUGE_YEARS,
     )
-    return _as_csv(in_one_file(rows, _descending("year", "month")), options)
+    return _as_csv(sorted_in_one_task(rows, _descending("year", "month")), options)
 
 
 REPORTS = {
@@ -172,27 +192,31 @@ def run_station_reports(
 ) -> DataFrame:
     """Write reports into a folder each, keep those already finished, and count their rows.
 
-    A report is finished if it was written to its end from the same paths and options. One failure
-    does not stop the others; all failures are raised together at the end.
+    A report is finished if it was written to its end with the same options, and its input files
+    have not changed since. All reports together scan the temperatures twice. One failure does not
+    stop the others; all failures are raised together at the end.
     """
     if unknown := sorted(set(names) - set(REPORTS)):
         raise ValueError(f"Unknown reports: {', '.join(unknown)}")
     output = options.output or scratch_path(spark, "reports")
-    request = repr((data, replace(options, output=None, overwrite=False)))
-    counts = {name: _finished_rows(spark, f"{output}/{name}", request) for name in names}
+    requests = _requests(spark, data, options, names)
+    counts = {name: _finished_rows(spark, f"{output}/{name}", requests[name]) for name in names}
     unfinished = [name for name, n_rows in counts.items() if n_rows is None]
     log.info("Keeping %d finished reports.", len(counts) - len(unfinished))
-    if len(unfinished) > 1:
+    shared, sharing = None, [name for name in unfinished if TEMPERATURES in _inputs(name)]
+    if len(sharing) > 1:
         try:
-            data = parsed_once(spark, data, "temperature_readings")
+            readings = load(spark, data, TEMPERATURES)
+            shared = reports.Temperatures.condensed(readings, options.threshold)
         except (FileNotFoundError, PySparkException):
             log.warning("The temperatures cannot be read; reports that need them will fail.")
 
     def run(name: str) -> int:
         folder = f"{output}/{name}"
         files.write_note(spark, f"{folder}/{RECEIPT}", "unfinished")
-        n_rows = REPORTS[name](spark, data, replace(options, output=folder, overwrite=True)).count()
-        files.write_note(spark, f"{folder}/{RECEIPT}", f"{n_rows}\n{request}")
+        arguments = (spark, data, replace(options, output=folder, overwrite=True))
+        n_rows = REPORTS[name](*arguments, *([shared] if name in sharing else [])).count()
+        files.write_note(spark, f"{folder}/{RECEIPT}", f"{n_rows}\n{requests[name]}")
         return n_rows
 
     in_this_job_group = inheritable_thread_target(spark)
@@ -206,23 +230,40 @@ def run_station_reports(
 
 def _finished_rows(spark: SparkSession, folder: str, request: str) -> int | None:
     """The number of rows on a report's receipt, if it was finished for this very request."""
-    if not files.exists(spark, f"{folder}/{RECEIPT}"):
-        return None
-    n_rows, _, answered = files.read_note(spark, f"{folder}/{RECEIPT}").partition("\n")
+    n_rows, _, answered = (files.read_note(spark, f"{folder}/{RECEIPT}") or "").partition("\n")
     return int(n_rows) if answered == request else None
 
 
-def _temperatures(spark: SparkSession, data: Data) -> DataFrame:
-    return load(spark, data, "temperature_readings")
+def _inputs(report: str) -> Sequence[str]:
+    return INPUTS.get(report, [TEMPERATURES])
+
+
+def _requests(
+    spark: SparkSession, data: Data, options: ReportOptions, names: Sequence[str]
+) -> dict[str, str]:
+    """For each report, all that its content depends on: the options, and the state of its files."""
+
+    @cache
+    def state(table: str) -> str | None:
+        with suppress(FileNotFoundError, AnalysisException):
+            return files.identity(spark, locate(spark, data, table))
+        return None
+
+    asked = replace(options, output=None, overwrite=False)
+    return {name: repr((asked, *map(state, _inputs(name)))) for name in names}
+
 
+def _temperatures(spark: SparkSession, data: Data, shared: Shared) -> reports.Temperatures:
+    return shared or reports.Temperatures.of(load(spark, data, TEMPERATURES))
 
-def _at_least(spark: SparkSession, data: Data, options: ReportOptions) -> DataFrame:
-    readings, years = _temperatures(spark, data), options.years or RECORD_YEARS
+
+def _at_least(spark: SparkSession, data: Data, options: ReportOptions, shared: Shared) -> DataFrame:
+    readings, years = _temperatures(spark, data, shared).weighted, options.years or RECORD_YEARS
     return reports.warm_readings(readings, options.threshold, inclusive=True, years=years)
 
 
-def _above(spark: SparkSession, data: Data, options: ReportOptions) -> DataFrame:
-    readings = _temperatures(spark, data)
+def _above(spark: SparkSession, data: Data, options: ReportOptions, shared: Shared) -> DataFrame:
+    readings = _temperatures(spark, data, shared).weighted
     return reports.warm_readings(readings, options.threshold, inclusive=False, years=options.years)
 
 
@@ -232,8 +273,9 @@ def _descending(*names: str) -> list[Column]:
 
 def _as_text(rows: DataFrame, options: ReportOptions) -> DataFrame:
     folder = options.output or scratch_path(rows.sparkSession, "report")
-    return write_text(rows, folder, options.overwrite)
+    return write_text(rows, folder, options.overwrite, options.parts)
 
 
 def _as_csv(rows: DataFrame, options: ReportOptions) -> DataFrame:
-    return write_csv(rows, options.output or scratch_path(rows.sparkSession, "report"))
+    folder = options.output or scratch_path(rows.sparkSession, "report")
+    return write_csv(rows, folder, options.parts)

@@ -1,7 +1,7 @@
 """Streaming jobs, run until they have caught up with their input.
 
 Each keeps its checkpoint and tables under ``output``. Running it again with the same ``output``
-resumes where it stopped, and takes in the files that have been added to the input folder since.
+resumes where it stopped, and takes in the files or rows that the input has gained since.
 To keep one running instead, call ``start`` on the ``LiveTable`` from ``stationlab.streaming``.
 """
 

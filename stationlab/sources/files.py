@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Collection, Iterator, Sequence
+from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 COMPLETE = "_SUCCESS"
+HIDDEN = ("_", ".")
 # A write option that makes Spark leave that marker even on clusters that have turned it off.
 MARK_COMPLETE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
@@ -31,16 +33,16 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
     return exists(spark, f"{folder}/{COMPLETE}")
 
 
-def list_names(spark: SparkSession, folder: str) -> Iterator[str]:
+def list_names(spark: SparkSession, folder: str, prefix: str = "") -> Iterator[str]:
     """The names in a folder from last to first, without hidden ones; none if there is no folder.
 
     Names are fetched one by one, so looking at the last few is cheap even in a large folder.
     """
     # Unlike a plain listing, a glob comes back sorted on every file system.
     escaped = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", folder)
-    system, pattern = _resolve(spark, f"{escaped}/*")
+    system, pattern = _resolve(spark, f"{escaped}/{prefix}*")
     for entry in reversed(system.globStatus(pattern) or []):
-        if not (name := entry.getPath().getName()).startswith(("_", ".")):
+        if not (name := entry.getPath().getName()).startswith(HIDDEN):
             yield name
 
 
@@ -50,21 +52,68 @@ def count_files(spark: SparkSession, folder: str) -> int:
     return system.getContentSummary(location).getFileCount() - is_complete(spark, folder)
 
 
+def first_bytes(spark: SparkSession, path: str, count: int) -> bytes | None:
+    """The start of one data file of a file, folder or glob; None if there is no such file."""
+    system, pattern = _resolve(spark, path)
+    entry = next(iter(system.globStatus(pattern) or []), None)
+    while entry is not None and entry.isDirectory():
+        inside = system.listStatus(entry.getPath())
+        entry = next((e for e in inside if not e.getPath().getName().startswith(HIDDEN)), None)
+    if entry is None:
+        return None
+    with closing(system.open(entry.getPath())) as stream:
+        return bytes(stream.readNBytes(count))
+
+
+def identity(spark: SparkSession, path: str) -> str:
+    """A digest of the names, sizes and times of all data files at ``path``. No content is read."""
+    listing = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
+    hashes = F.xxhash64("path", "length", "modificationTime")
+    return "{}:{}".format(*listing.agg(F.count("*"), F.bit_xor(hashes)).first())
+
+
 def unique_name(prefix: str) -> str:
     """A name that no earlier attempt has used."""
     return f"{prefix}-{uuid.uuid4().hex[:12]}"
 
 
+class OwnFolders:
+    """Names fresh folders, and can remove those that it named and no others."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._spark, self._paths = spark, set()
+
+    def new(self, parent: str, prefix: str) -> str:
+        """An unused path inside ``parent``."""
+        self._paths.add(path := f"{parent}/{unique_name(prefix)}")
+        return path
+
+    def remove_all_but(self, kept: Collection[str] = ()) -> None:
+        """Remove the folders from ``new``, except for those that are ``kept``."""
+        for path in self._paths.difference(kept):
+            system, location = _resolve(self._spark, path)
+            system.delete(location, True)
+            self._paths.remove(path)
+
+
 @contextmanager
 def draft_folder(spark: SparkSession, parent: str) -> Iterator[str]:
-    """Make a new hidden folder inside ``parent``, and remove just that folder afterwards."""
-    draft = f"{parent}/{unique_name('_draft')}"
-    system, location = _resolve(spark, draft)
-    system.mkdirs(location)
+    """Name a new hidden folder inside ``parent``, and remove just that folder afterwards."""
+    own = OwnFolders(spark)
     try:
-        yield draft
+        yield own.new(parent, "_draft")
     finally:
-        system.delete(location, True)
+        own.remove_all_but()
+
+
+def concatenate(spark: SparkSession, parts: Sequence[str], path: str, preface: str = "") -> None:
+    """Write a new file of ``preface`` and the bytes of ``parts``, through a small buffer."""
+    system, location = _resolve(spark, path)
+    with closing(system.create(location)) as joined:
+        joined.write(preface.encode())
+        for part in parts:
+            with closing(system.open(_resolve(spark, part)[1])) as stream:
+                stream.transferTo(joined)
 
 
 def publish(spark: SparkSession, draft: str, path: str) -> None:
@@ -77,30 +126,24 @@ def publish(spark: SparkSession, draft: str, path: str) -> None:
         options[0] = hadoop.Options.Rename.OVERWRITE
         context = hadoop.FileContext.getFileContext(system.getUri(), system.getConf())
         context.rename(source, target, options)
-    elif not system.rename(source, target):
+    elif not (system.mkdirs(target.getParent()) and system.rename(source, target)):
         raise OSError(f"Could not create {path}.")
 
 
 def write_note(spark: SparkSession, path: str, text: str) -> None:
     """Write a small text file that appears whole or not at all."""
     draft = f"{path.rsplit('/', 1)[0]}/{unique_name('_draft')}"
-    system, location = _resolve(spark, draft)
-    stream = system.create(location)
-    try:
-        stream.write(text.encode())
-    finally:
-        stream.close()
+    concatenate(spark, [], draft, text)
     publish(spark, draft, path)
 
 
-def read_note(spark: SparkSession, path: str) -> str:
-    """The text of a file made by ``write_note``."""
+def read_note(spark: SparkSession, path: str) -> str | None:
+    """The text of a file made by ``write_note``, or None if there is none."""
     system, location = _resolve(spark, path)
-    stream = system.open(location)
-    try:
+    if not system.exists(location):
+        return None
+    with closing(system.open(location)) as stream:
         return bytes(stream.readAllBytes()).decode()
-    finally:
-        stream.close()
 
 
 def _resolve(spark: SparkSession, path: str) -> tuple:

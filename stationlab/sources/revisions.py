@@ -2,22 +2,25 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterator, Sequence
+from functools import cached_property
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from stationlab.sources import files
 
-# "changes" sorts before "full", so a compacted copy follows the changes that share its number.
-CHANGES, FULL = "changes", "full"
 BOOKKEEPING = ("_revision", "_present")
 
 
-class _Revision(NamedTuple):
-    number: int
-    kind: str
+class _Stored(NamedTuple):
+    """A folder with the outcome of the revisions from ``first`` to ``last``."""
+
+    first: int
+    last: int
     path: str
 
 
@@ -25,13 +28,15 @@ class RevisedTable:
     """A folder of revisions, each either a full copy or the rows that changed.
 
     A revision counts once Spark has marked it complete, and writing a counted revision again does
-    nothing. With a stream's batch number as the revision, every batch lands exactly once.
+    nothing. With a stream's batch number as the revision, every batch lands exactly once. Readers
+    resolve each key to its latest revision, or to the row that is greatest by ``precedence``.
+
+    Work follows the rows that change, not the size of the table. Every ``compact_every``-th upsert
+    merges just that many recent ones, every ``compact_every``-th merge just that many merges, and
+    so on. With ``partition``, a number computed from the keys, reads by key open only its folders.
 
-    An upsert costs only as much as its rows. Readers resolve each key to its latest revision, or
-    to the row that is greatest by ``precedence``; to keep that cheap, every ``compact_every``-th
-    upsert also stores a full copy. Nothing is ever removed: revisions before the last full copy
-    are no longer read, and are left to the storage's retention rules. There must be one writer at
-    a time.
+    A writer removes the superseded folders that it wrote itself; those of earlier runs are left to
+    the storage's retention rules. There must be one writer at a time.
     """
 
     def __init__(
@@ -40,19 +45,21 @@ class RevisedTable:
         folder: str,
         keys: Sequence[str] = (),
         precedence: Sequence[str] = (),
-        compact_every: int = 16,
+        compact_every: int = 8,
+        partition: Column | None = None,
     ) -> None:
         self.spark = spark
         self.folder = folder
         self.keys = list(keys)
         self.precedence = list(precedence)
         self.compact_every = compact_every
+        self.partition = partition
         self._root = f"{folder}/revisions"
-        self._schema = None
+        self._own = files.OwnFolders(spark)
 
     def last_revision(self) -> int:
         """The number of the last complete revision, or -1 for a table not yet written."""
-        return next((revision.number for revision in self._newest_first()), -1)
+        return next((stored.last for stored in self._newest_first()), -1)
 
     def exists(self) -> bool:
         """Whether any revision is complete."""
@@ -64,83 +71,111 @@ class RevisedTable:
 
     def replace(self, rows: DataFrame, revision: int | None = None) -> None:
         """Make ``rows`` the whole table. They may be computed from its current content."""
-        self._write(rows, revision, FULL)
+        self._write(rows, revision, is_whole=True)
 
     def append(self, rows: DataFrame, revision: int | None = None) -> None:
         """Add rows to a table without keys."""
-        self._write(rows, revision, CHANGES)
+        self.upsert(rows, revision)
 
     def upsert(
         self, rows: DataFrame, revision: int | None = None, present: Column | None = None
     ) -> None:
         """Insert or replace rows, one per key. Keys whose row fails ``present`` are removed."""
-        self._write(rows, revision, CHANGES, present)
-        live = self._live()
-        if len(live) > self.compact_every:
-            self._store(self.read(), live[0].number, FULL)
+        count, span = self._write(rows, revision, present=present) + 1, 1
+        while count % (span * self.compact_every) == 0:
+            span *= self.compact_every
+        if span > 1 and len(recent := [s for s in self._live() if s.first >= count - span]) > 1:
+            merged = self._resolved(self._scan([stored.path for stored in recent]))
+            self._retire_superseded()
+            self._store(merged, recent[0].last, recent[-1].first)
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
         """The current rows; with ``matching``, only those that agree with it on its key columns."""
-        live = self._live()
+        live = [stored.path for stored in self._live()]
         if not live:
             raise FileNotFoundError(f"No revision of {self.folder} has been completed.")
-        rows = self._scan(live)
+        rows = self._scan(live if matching is None else self._partitions_of(matching, live))
         if matching is not None:
             rows = rows.join(matching, matching.columns, "left_semi").select(rows.columns)
-        if "_revision" not in rows.columns:
-            return rows
         if len(live) > 1:
-            rows = _latest(rows, **rows.schema["_revision"].metadata)
-        return rows.where("_present").drop(*BOOKKEEPING)
+            rows = self._resolved(rows)
+        return rows.where("_present").drop(*BOOKKEEPING) if self._layout["keys"] else rows
 
     def changes(self, revision: int) -> DataFrame:
-        """The rows that one upsert or append brought."""
-        stored = next(each for each in self._newest_first() if each[:2] == (revision, CHANGES))
-        return self._scan([stored]).drop(*BOOKKEEPING)
-
-    def _newest_first(self) -> Iterator[_Revision]:
-        for name in files.list_names(self.spark, self._root):
-            number, kind, _ = name.split("-")
+        """The rows that the latest upsert or append, numbered ``revision``, brought."""
+        *_, narrowest = self._newest_first(revision)
+        return self._scan([narrowest.path]).drop(*BOOKKEEPING)
+
+    @cached_property
+    def _layout(self) -> dict:
+        """The schema, keys and precedence as the writer noted them; a reader need not be told."""
+        return json.loads(files.read_note(self.spark, f"{self._root}/_LAYOUT"))
+
+    def _newest_first(self, ending_at: int | None = None) -> Iterator[_Stored]:
+        prefix = "" if ending_at is None else f"{ending_at:012d}"
+        for name in files.list_names(self.spark, self._root, prefix):
+            last, earlier = map(int, name.split("-")[:2])
             if files.is_complete(self.spark, f"{self._root}/{name}"):
-                yield _Revision(int(number), kind, f"{self._root}/{name}")
-
-    def _live(self) -> list[_Revision]:
-        """The complete revisions back to the last full copy."""
-        live = []
-        for revision in self._newest_first():
-            live.append(revision)
-            if revision.kind == FULL:
-                break
+                yield _Stored(last - earlier, last, f"{self._root}/{name}")
+
+    def _live(self) -> list[_Stored]:
+        """The fewest folders that together hold all revisions, newest first."""
+        live, stored = [], next(self._newest_first(), None)
+        while stored:
+            live.append(stored)
+            stored = next(self._newest_first(stored.first - 1)) if stored.first else None
         return live
 
-    def _scan(self, revisions: list[_Revision]) -> DataFrame:
-        reader = self.spark.read if self._schema is None else self.spark.read.schema(self._schema)
-        return reader.parquet(*(revision.path for revision in revisions))
+    def _partitions_of(self, rows: DataFrame, paths: list[str]) -> list[str]:
+        if self.partition is None:
+            return paths
+        wanted = {f"part={row[0]}" for row in rows.select(self.partition).distinct().collect()}
+        return [f"{p}/{n}" for p in paths for n in files.list_names(self.spark, p) if n in wanted]
+
+    def _scan(self, paths: list[str]) -> DataFrame:
+        reader = self.spark.read.schema(StructType.fromJson(self._layout["schema"]))
+        return reader.parquet(*paths, recursiveFileLookup=True)
+
+    def _resolved(self, rows: DataFrame) -> DataFrame:
+        keys, precedence = self._layout["keys"], self._layout["precedence"]
+        if not keys:
+            return rows
+        order = F.struct(*precedence, "_revision") if precedence else "_revision"
+        values = [F.max_by(name, order).alias(name) for name in rows.columns if name not in keys]
+        return rows.groupBy(keys).agg(*values).select(rows.columns)
+
+    def _retire_superseded(self) -> None:
+        """Run before more is superseded, so that readers of the previous state can finish."""
+        self._own.remove_all_but([stored.path for stored in self._live()])
 
     def _write(
-        self, rows: DataFrame, revision: int | None, kind: str, present: Column | None = None
-    ) -> None:
+        self,
+        rows: DataFrame,
+        revision: int | None,
+        is_whole: bool = False,
+        present: Column | None = None,
+    ) -> int:
+        """Store a revision unless it is there already, and return the table's last one."""
         last = self.last_revision()
-        if revision is None or revision > last:
-            self._store(rows, last + 1 if revision is None else revision, kind, present)
-
-    def _store(
-        self, rows: DataFrame, revision: int, kind: str, present: Column | None = None
-    ) -> None:
+        revision = last + 1 if revision is None else revision
+        if revision <= last:
+            return last
         if self.keys:
-            # The keys travel in the Parquet schema, so a reader need not be told them.
+            rows = rows.withColumn("_revision", F.lit(revision).cast("long"))
+            rows = rows.withColumn("_present", F.lit(True) if present is None else present)
+        if last < 0:
             layout = {"keys": self.keys, "precedence": self.precedence}
-            rows = rows.select(
-                "*",
-                F.lit(revision).cast("long").alias("_revision", metadata=layout),
-                (F.lit(True) if present is None else present).alias("_present"),
-            )
-        name = files.unique_name(f"{revision:012d}-{kind}")
-        rows.write.options(**files.MARK_COMPLETE).parquet(f"{self._root}/{name}")
-        self._schema = rows.schema
-
-
-def _latest(rows: DataFrame, keys: list[str], precedence: list[str]) -> DataFrame:
-    order = F.struct(*precedence, "_revision") if precedence else "_revision"
-    values = [F.max_by(name, order).alias(name) for name in rows.columns if name not in keys]
-    return rows.groupBy(keys).agg(*values).select(rows.columns)
+            layout["schema"] = rows.schema.jsonValue()
+            files.write_note(self.spark, f"{self._root}/_LAYOUT", json.dumps(layout))
+        elif is_whole:
+            self._retire_superseded()
+        self._store(rows, revision, 0 if is_whole else last + 1)
+        return revision
+
+    def _store(self, rows: DataFrame, last: int, first: int) -> None:
+        writer = rows.write
+        if self.partition is not None:
+            parted = rows.withColumn("part", self.partition).hint("rebalance", "part")
+            writer = parted.write.partitionBy("part")
+        path = self._own.new(self._root, f"{last:012d}-{last - first:012d}")
+        writer.options(**files.MARK_COMPLETE).parquet(path)

@@ -1,4 +1,4 @@
-"""Writing results. Each writer returns what it wrote, read back from the files.
+"""Writing results as text. Each writer returns what it wrote, read back from the files.
 
 Spark's overwrite mode is not used: it clears the whole folder first, whatever lies in it, and a
 failed job then leaves nothing. Here earlier output stays readable until its successor is complete.
@@ -6,82 +6,72 @@ failed job then leaves nothing. Here earlier output stays readable until its suc
 
 from __future__ import annotations
 
-import itertools
-import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from stationlab.session import checkpoint_and_measure
+from stationlab.session import checkpoint
 from stationlab.sources import files
 from stationlab.sources.delimited import SEPARATOR, join_fields
-from stationlab.sources.revisions import RevisedTable
 
-# About half a gigabyte of report text, which one task writes in well under a minute.
-SINGLE_FILE_ROWS = 20_000_000
 
-log = logging.getLogger(__name__)
+def sorted_in_one_task(rows: DataFrame, order: Sequence[Column]) -> DataFrame:
+    """Order a result whose size the calendar or the parameters bound."""
+    return rows.repartition(1).sortWithinPartitions(*order)
 
 
-def in_one_file(rows: DataFrame, order: Sequence[Column]) -> DataFrame:
-    """Arrange a result whose size the calendar or the parameters bound as one ordered file."""
-    return rows.repartition(1).sortWithinPartitions(*order)
+def sorted_in_parallel(rows: DataFrame, order: Sequence[Column]) -> DataFrame:
+    """Order a result of any size. It is stored first, since a sort reads its input twice."""
+    return checkpoint(rows).orderBy(*order)
 
 
-def in_fewest_files(
-    rows: DataFrame, order: Sequence[Column], single_file_rows: int = SINGLE_FILE_ROWS
+def write_text(
+    rows: DataFrame, folder: str, replace: bool = False, parts: bool = False
 ) -> DataFrame:
-    """Arrange a result of unknown size as one ordered file, if one task can write it.
+    """Write one file of headerless ``;``-separated lines, or with ``parts`` one for each task.
 
-    A larger result is sorted in parallel, into files that give the same order when read by name.
+    An existing folder is refused unless ``replace`` is set.
     """
-    rows, count = checkpoint_and_measure(rows, F.count("*"))
-    if count <= single_file_rows:
-        return rows.coalesce(1).sortWithinPartitions(*order)
-    log.warning("%d rows are too many for one file; writing ordered parts instead.", count)
-    return rows.orderBy(*order)
-
-
-def write_text(rows: DataFrame, folder: str, replace: bool = False) -> DataFrame:
-    """Write headerless ``;``-separated lines; an existing folder is refused unless ``replace``."""
     spark, lines = rows.sparkSession, rows.select(join_fields(*rows.columns))
     if files.exists(spark, folder) and not replace:
         raise FileExistsError(f"The output folder {folder} already exists.")
-    _write_parts(spark, folder, "txt", lines.write.text)
+    _write_files(spark, folder, "txt", lines.write.text, parts)
     return spark.read.csv(folder, rows.schema, sep=SEPARATOR, quote="", **_own_parts("txt"))
 
 
-def write_csv(rows: DataFrame, folder: str) -> DataFrame:
-    """Write comma-separated lines under a header, replacing earlier output."""
-    _write_parts(rows.sparkSession, folder, "csv", rows.write.option("header", True).csv)
-    return rows.sparkSession.read.csv(folder, rows.schema, header=True, **_own_parts("csv"))
+def write_csv(rows: DataFrame, folder: str, parts: bool = False) -> DataFrame:
+    """Write one CSV file with a header, or with ``parts`` one for each task, replacing the last."""
+    spark, write = rows.sparkSession, rows.write.option("header", parts).csv
+    _write_files(spark, folder, "csv", write, parts, header=",".join(rows.columns))
+    return spark.read.csv(folder, rows.schema, header=True, **_own_parts("csv"))
 
 
-def write_table(rows: DataFrame, folder: str) -> DataFrame:
-    """Replace the content of the Parquet table at ``folder``; see ``RevisedTable``."""
-    table = RevisedTable(rows.sparkSession, folder)
-    table.replace(rows)
-    return table.read()
-
-
-def _write_parts(
-    spark: SparkSession, folder: str, suffix: str, write: Callable[[str], None]
+def _write_files(
+    spark: SparkSession,
+    folder: str,
+    suffix: str,
+    write: Callable[[str], None],
+    parts: bool,
+    header: str | None = None,
 ) -> None:
-    """Let Spark write a draft, then publish its files in order as ``part-000000`` and so on."""
+    """Let all tasks write a draft, join its files in order unless ``parts``, and publish them.
+
+    Files named ``part-*`` that the new ones would not replace are an error, because a reader of
+    the folder would take their rows for part of the result.
+    """
     with files.draft_folder(spark, folder) as draft:
         write(f"{draft}/parts")
         names = files.list_names(spark, f"{draft}/parts")
-        drafts = sorted(names, key=lambda name: (int(name.split("-")[1]), name))
-        for number in itertools.count():
-            part = f"{folder}/part-{number:06d}.{suffix}"
-            if number < len(drafts):
-                files.publish(spark, f"{draft}/parts/{drafts[number]}", part)
-            elif files.exists(spark, part):
-                # An earlier result had more parts; in this one they hold no rows.
-                files.write_note(spark, part, "")
-            else:
-                break
+        in_order = sorted(names, key=lambda name: (int(name.split("-")[1]), name))
+        drafts = [f"{draft}/parts/{name}" for name in in_order]
+        if not parts and (header or len(drafts) != 1):
+            files.concatenate(spark, drafts, f"{draft}/joined", f"{header}\n" if header else "")
+            drafts = [f"{draft}/joined"]
+        finals = {f"part-{number:06d}.{suffix}": path for number, path in enumerate(drafts)}
+        if others := set(files.list_names(spark, folder, "part-")) - finals.keys():
+            raise FileExistsError(f"{folder} holds {min(others)}, which this job does not replace.")
+        for name, path in finals.items():
+            files.publish(spark, path, f"{folder}/{name}")
 
 
 def _own_parts(suffix: str) -> dict[str, str]:

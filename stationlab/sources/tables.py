@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from stationlab.session import scratch_path
 from stationlab.sources import files
 from stationlab.sources.delimited import (
     PointLayout,
@@ -21,16 +20,21 @@ from stationlab.sources.delimited import (
 )
 from stationlab.sources.revisions import RevisedTable
 from stationlab.sources.schemas import SCHEMAS
+from stationlab.sources.stored import read_table
 
-# A folder that holds each table as NAME.parquet, NAME.csv or NAME.txt, or a path for each NAME.
+# A folder that holds each table as NAME.parquet, NAME.csv, NAME.txt or NAME, or a path for each.
 Data = str | os.PathLike | Mapping[str, str]
 
 TEXT_SUFFIXES = (".csv", ".txt", ".csv.gz", ".txt.gz")
+PARQUET_MAGIC = b"PAR1"
+DEFAULT_REGION = "ostmere"
 
 
-def is_text(path: str) -> bool:
-    """Whether a file, folder or glob holds delimited text. Anything else is read as Parquet."""
-    return path.rstrip("/").endswith(TEXT_SUFFIXES)
+def is_text(spark: SparkSession, path: str) -> bool:
+    """Whether a file, folder or glob holds text: by its suffix, or else by how its files begin."""
+    if path.rstrip("/").endswith((".parquet", *TEXT_SUFFIXES)):
+        return path.rstrip("/").endswith(TEXT_SUFFIXES)
+    return files.first_bytes(spark, path, len(PARQUET_MAGIC)) not in (None, PARQUET_MAGIC)
 
 
 def locate(spark: SparkSession, data: Data, name: str) -> str:
@@ -61,32 +65,24 @@ def load(
     """Open a table with its declared schema: Parquet, text, or one that another job has written.
 
     Text files of stations, points and examples carry no id; the line number serves as one.
-    ``label`` says where text files of labeled points keep their label.
+    ``label`` says where text files of labeled points or of point lines keep their label.
     """
     path, schema = locate(spark, data, name), SCHEMAS[name]
-    if not is_text(path):
+    if not is_text(spark, path):
         revised = RevisedTable(spark, path)
         if revised.exists():
             return revised.read().to(StructType.fromDDL(schema))
-        return spark.read.schema(schema).parquet(path)
-    return _parse(spark.read.text(path), name, label)
+        return read_table(spark, path, schema)
+    return _parse(spark.read.text(path, recursiveFileLookup=True), name, label)
 
 
-def load_region(spark: SparkSession, data: Data, region: str) -> DataFrame:
-    """The stations of ``region_list`` if that table is there, else those listed for ``region``."""
-    with suppress(FileNotFoundError):
-        return load(spark, data, "region_list")
-    listed = load(spark, data, "region_stations")
-    return listed.where(F.col("region_name") == region).select("station")
-
-
-def parsed_once(spark: SparkSession, data: Data, name: str) -> Data:
-    """The same tables, with ``name`` as a Parquet copy if it is text, for jobs that rescan it."""
-    if not is_text(locate(spark, data, name)):
-        return data
-    copy = scratch_path(spark, name)
-    load(spark, data, name).write.parquet(copy)
-    return locate_all(spark, data) | {name: copy}
+def load_region(spark: SparkSession, data: Data, region: str | None = None) -> DataFrame:
+    """The stations listed for ``region``; by default, ``region_list`` or ``DEFAULT_REGION``."""
+    if region is None:
+        with suppress(FileNotFoundError):
+            return load(spark, data, "region_list")
+    is_listed = F.col("region_name") == (DEFAULT_REGION if region is None else region)
+    return load(spark, data, "region_stations").where(is_listed).select("station")
 
 
 def register_views(spark: SparkSession, data: Data, names: list[str]) -> None:
@@ -109,5 +105,12 @@ def _parse(lines: DataFrame, name: str, label: PointLayout) -> DataFrame:
             return parse_points(number_lines(lines, "point_id"), "unlabeled")
         case "query_points":
             return parse_points(number_lines(lines, "query_id"), "unlabeled")
+        case "point_lines":
+            return number_lines(lines, "line_id").select(
+                "line_id",
+                F.col("_metadata.file_path").alias("file_name"),
+                F.lit(label).alias("layout"),
+                F.col("value").alias("raw_line"),
+            )
         case _:
             return parse_records(lines, SCHEMAS[name], ignore_extra=name == "region_list")

@@ -38,8 +38,10 @@ def daily_precipitation_by_deadline(
 ) -> LiveTable:
     """Daily totals of the winning lines that met the deadline. Late ones go to ``folder/late``."""
     spark = lines.sparkSession
-    timely = RevisedTable(spark, f"{folder}/timely", READING_KEY, DELIVERY_ORDER)
-    late = RevisedTable(spark, f"{folder}/late", [*STATION_DAY, "line_id"])
+    # Late lines are few and lie scattered over the decades, so their partitions are coarser.
+    year, month = F.year("obs_date"), 100 * F.year("obs_date") + F.month("obs_date")
+    timely = RevisedTable(spark, f"{folder}/timely", READING_KEY, DELIVERY_ORDER, partition=month)
+    late = RevisedTable(spark, f"{folder}/late", [*STATION_DAY, "line_id"], partition=year)
     totals = result_table(lines, folder, STATION_DAY)
     is_late = F.datediff(F.to_date("received_at"), "obs_date") > deadline_days
 

@@ -10,6 +10,7 @@ from stationlab.sources import files
 from stationlab.sources.delimited import parse_records
 from stationlab.sources.revisions import RevisedTable
 from stationlab.sources.schemas import SCHEMAS
+from stationlab.sources.stored import is_replaceable
 from stationlab.sources.tables import Data, is_text, load, locate
 
 # A backlog is worked off in about this many batches, unless that would make them too large.
@@ -22,7 +23,7 @@ def watch_folder(spark: SparkSession, folder: str, name: str, files_per_batch: i
     reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
     # By default Spark skips files that are a week older than the newest one it has seen.
     reader = reader.option("maxFileAge", "36500d")
-    if is_text(folder):
+    if is_text(spark, folder):
         return parse_records(reader.text(folder), SCHEMAS[name])
     return reader.schema(SCHEMAS[name]).parquet(folder)
 
@@ -33,28 +34,38 @@ def open_stream(
     """Stream a table over several batches.
 
     A folder is watched where it lies, so a later run picks up the files added since. Other tables,
-    such as a single file, are split into ``workspace`` on the first run.
+    such as a single file, are mirrored in ``workspace``, and a later run adds the rows that they
+    have gained. Lost or changed rows, which a stream cannot take back, are an error.
     """
     folder = locate(spark, data, name)
     if not _is_watchable(spark, folder, name):
-        folder = _split_once(load(spark, data, name), f"{workspace}/input/{name}", batches)
+        state = files.identity(spark, folder)
+        folder = _mirror(load(spark, data, name), state, f"{workspace}/input/{name}", batches)
     files_per_batch = max(files.count_files(spark, folder) // batches, 1)
     return watch_folder(spark, folder, name, min(files_per_batch, MAX_FILES_PER_BATCH))
 
 
 def _is_watchable(spark: SparkSession, path: str, name: str) -> bool:
     """Among text tables only readings are, as the others take their ids from line numbers."""
-    if is_text(path) and not name.endswith("_readings"):
+    if is_text(spark, path) and not name.endswith("_readings"):
         return False
-    return files.is_folder(spark, path) and not RevisedTable(spark, path).exists()
+    is_rewritten = RevisedTable(spark, path).exists() or is_replaceable(spark, path)
+    return files.is_folder(spark, path) and not is_rewritten
 
 
-def _split_once(table: DataFrame, parent: str, parts: int) -> str:
-    """A folder with the table in at least ``parts`` files, reusing an earlier run's if complete."""
-    for name in files.list_names(table.sparkSession, parent):
-        if files.is_complete(table.sparkSession, f"{parent}/{name}"):
-            return f"{parent}/{name}"
-    folder = f"{parent}/{files.unique_name('split')}"
-    rows_per_file = math.ceil(table.count() / parts)
-    table.write.options(maxRecordsPerFile=rows_per_file, **files.MARK_COMPLETE).parquet(folder)
+def _mirror(table: DataFrame, state: str, parent: str, parts: int) -> str:
+    """A folder with the rows of ``table`` in at least ``parts`` files, which only ever grows."""
+    spark = table.sparkSession
+    earlier = (f"{parent}/{name}" for name in files.list_names(spark, parent))
+    folder = next((path for path in earlier if files.is_complete(spark, path)), None)
+    if folder is None:
+        folder = f"{parent}/{files.unique_name('split')}"
+        rows_per_file = math.ceil(table.count() / parts)
+        table.write.options(maxRecordsPerFile=rows_per_file, **files.MARK_COMPLETE).parquet(folder)
+    elif files.read_note(spark, f"{parent}/_SOURCE") != state:
+        mirrored = spark.read.schema(table.schema).parquet(folder)
+        if not mirrored.exceptAll(table).isEmpty():
+            raise ValueError("Rows that were streamed have changed since; use a new output folder.")
+        table.exceptAll(mirrored).write.options(**files.MARK_COMPLETE).parquet(folder, "append")
+    files.write_note(spark, f"{parent}/_SOURCE", state)
     return folder

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from stationlab.sources.revisions import RevisedTable
@@ -52,35 +53,11 @@ def result_table(stream: DataFrame, folder: str, keys: Sequence[str] = ()) -> Re
 def store_aggregate(aggregate: DataFrame, keys: Sequence[str], folder: str) -> LiveTable:
     """Publish a streaming aggregation. Each batch writes only the groups that it changed."""
     table = result_table(aggregate, folder, keys)
-    return LiveTable(aggregate, folder, table, lambda rows, batch: _store(table, rows, batch))
-
-
-def store_summary(
-    aggregate: DataFrame,
-    keys: Sequence[str],
-    summarise: Callable[[DataFrame], DataFrame],
-    summary_keys: Sequence[str],
-    folder: str,
-    present: Column | None = None,
-) -> LiveTable:
-    """Publish a summary of a streaming aggregation, such as months made of days.
-
-    Spark cannot chain two aggregations that late rows may still revise. So the first is kept in a
-    detail table, and after each batch ``summarise`` is run again for just those ``summary_keys``
-    that the batch touched. Summary rows that fail ``present`` are removed from the result.
-    """
-    detail = RevisedTable(aggregate.sparkSession, f"{folder}/detail", keys)
-    summary = result_table(aggregate, folder, summary_keys)
-
-    def apply_batch(changed: DataFrame, batch: int) -> None:
-        _store(detail, changed, batch)
-        touched = detail.changes(batch).select(*summary_keys).distinct()
-        summary.upsert(summarise(detail.read(matching=touched)), batch, present)
-
-    return LiveTable(aggregate, folder, summary, apply_batch)
+    return LiveTable(aggregate, folder, table, partial(store_changes, table))
 
 
-def _store(table: RevisedTable, changed: DataFrame, batch: int) -> None:
+def store_changes(table: RevisedTable, changed: DataFrame, batch: int) -> None:
+    """Upsert the groups of a streaming aggregation that a batch changed."""
     if table.has(batch):
         # Spark saves a batch's aggregation state only if the batch is read to its end.
         changed.write.format("noop").mode("append").save()

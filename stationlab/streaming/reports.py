@@ -1,23 +1,21 @@
 """Station reports that stay current as readings arrive.
 
 Readings may be years late and must still count, so there are no watermarks. State is kept per
-station-day or coarser, never per reading.
+station-month or coarser, and a batch reads and writes only the groups that its readings fall in.
+Spark cannot chain two aggregations that late rows may revise, so each report makes do with one.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stationlab.functions.dates import year_and_month
 from stationlab.functions.validity import is_finite
-from stationlab.operators.readings import (
-    attributed,
-    daily_temperatures,
-    millimetres,
-    monthly_means,
-    monthly_precipitation,
-)
+from stationlab.lookup import Lookup
+from stationlab.operators.readings import attributed, millimetres
 from stationlab.operators.register import region_members
 from stationlab.operators.reports import (
     SCREEN_PRECIPITATION,
@@ -27,8 +25,11 @@ from stationlab.operators.reports import (
     passes_screen,
     warm_readings,
 )
-from stationlab.streaming.live_table import LiveTable, store_aggregate, store_summary
+from stationlab.session import checkpoint
+from stationlab.sources.revisions import RevisedTable
+from stationlab.streaming.live_table import LiveTable, result_table, store_aggregate, store_changes
 
+STATION_BUCKETS = 16
 MONTH = ["year", "month"]
 STATION_MONTH = [*MONTH, "station"]
 
@@ -53,20 +54,29 @@ def monthly_warm_counts(
     readings: DataFrame, folder: str, threshold: float = WARM_DEGREES
 ) -> LiveTable:
     """Per month, the readings of at least ``threshold`` and their exact number of stations."""
-
-    def summarise(station_months: DataFrame) -> DataFrame:
-        return station_months.groupBy(MONTH).agg(
-            F.sum("count").alias("n_readings"), F.count("station").alias("n_stations")
-        )
-
-    counts = warm_readings(readings, threshold).groupBy(*year_and_month(), "station").count()
-    return store_summary(counts, STATION_MONTH, summarise, MONTH, folder)
+    warm = warm_readings(readings, threshold).select(*year_and_month(), "station", "temperature")
+    counts = (
+        _with_first_reports(warm)
+        .groupBy(MONTH)
+        .agg(F.count("temperature").alias("n_readings"), F.count("is_first").alias("n_stations"))
+    )
+    return store_aggregate(counts, MONTH, folder)
 
 
 def monthly_mean(readings: DataFrame, folder: str) -> LiveTable:
     """Each station's monthly mean of daily midranges; a late reading revises its day."""
-    days = daily_temperatures(readings).select(*year_and_month(), "station", "obs_date", "midrange")
-    return store_summary(days, [*STATION_MONTH, "obs_date"], monthly_means, STATION_MONTH, folder)
+    lows, highs = (_for_each_day(extreme, "temperature") for extreme in (F.min, F.max))
+    midranges = F.array_compact(F.zip_with("lows", "highs", lambda low, high: (low + high) / 2))
+    total = F.aggregate(midranges, F.lit(0.0), lambda so_far, midrange: so_far + midrange)
+    means = (
+        attributed(readings, "temperature")
+        .withColumn("day", F.dayofmonth("obs_date"))
+        .groupBy(*year_and_month(), "station")
+        .agg(lows.alias("lows"), highs.alias("highs"))
+        .withColumn("n_days", F.size(midranges))
+        .select(*STATION_MONTH, "n_days", (total / F.col("n_days")).alias("avg_value"))
+    )
+    return store_aggregate(means, STATION_MONTH, folder)
 
 
 def station_screen(
@@ -79,24 +89,31 @@ def station_screen(
     """The stations whose records lie within bounds. One that passes a bound is removed again.
 
     Both feeds share one aggregation, in which a station's temperatures form a group without a
-    date. That avoids a stream-to-stream join, and gives both feeds one checkpoint.
+    month. That avoids a stream-to-stream join, and gives both feeds one checkpoint. The months that
+    a batch changes are then held against the stored records of their stations.
     """
-
-    def summarise(groups: DataFrame) -> DataFrame:
-        return groups.groupBy("station").agg(
-            F.max("max_temp").alias("max_temp"),
-            millimetres(F.max("total")).alias("max_daily_precip"),
-        )
-
     measured = temperatures.where(F.col("station").isNotNull() & is_finite("temperature"))
+    wettest = F.array_max(_for_each_day(F.sum, "precipitation"))
     groups = (
         attributed(precipitation, "precipitation")
         .unionByName(measured.select("station", "temperature"), allowMissingColumns=True)
-        .groupBy("station", "obs_date")
-        .agg(F.max("temperature").alias("max_temp"), F.sum("precipitation").alias("total"))
+        .withColumn("day", F.dayofmonth("obs_date"))
+        .groupBy("station", F.trunc("obs_date", "month").alias("month"))
+        .agg(F.max("temperature").alias("max_temp"), wettest.alias("wettest"))
     )
+    spark, bucket = groups.sparkSession, F.pmod(F.xxhash64("station"), F.lit(STATION_BUCKETS))
+    months = RevisedTable(spark, f"{folder}/months", ["station", "month"], partition=bucket)
+    records = RevisedTable(spark, f"{folder}/records", ["station"])
+    result = result_table(groups, folder, ["station"])
+    shown = ["station", "max_temp", millimetres("wettest").alias("max_daily_precip")]
     passes = passes_screen(temperature_bounds, precipitation_bounds)
-    return store_summary(groups, ["station", "obs_date"], summarise, ["station"], folder, passes)
+
+    def apply_batch(changed: DataFrame, batch: int) -> None:
+        store_changes(months, changed, batch)
+        records.upsert(_new_records(months, records, batch), batch)
+        result.upsert(records.changes(batch).select(shown), batch, passes)
+
+    return LiveTable(groups, folder, result, apply_batch)
 
 
 def regional_precipitation(
@@ -104,12 +121,45 @@ def regional_precipitation(
 ) -> LiveTable:
     """Per region and month, the stations that reported and the mean of their monthly totals."""
     region_month = ["region_name", *MONTH]
+    amounts = attributed(readings, "precipitation")
+    amounts = _with_first_reports(amounts.select(*year_and_month(), "station", "precipitation"))
+    n_stations = F.count("is_first")
+    mean = F.sum("precipitation") / n_stations
+    means = (
+        Lookup(region_members(region_stations), ["station"])
+        .join(amounts)
+        .groupBy(region_month)
+        .agg(n_stations.alias("n_stations"), mean.alias("avg_precip"))
+    )
+    return store_aggregate(means, region_month, folder)
+
+
+def _for_each_day(aggregate: Callable[[Column], Column], value: str) -> Column:
+    """One aggregate for each ``day`` of the month, so that a month's days share one state row."""
+    return F.array(*(aggregate(F.when(F.col("day") == day, F.col(value))) for day in range(1, 32)))
 
-    def summarise(station_months: DataFrame) -> DataFrame:
-        return station_months.groupBy(region_month).agg(
-            F.count("*").alias("n_stations"), F.avg("total").alias("avg_precip")
-        )
 
-    # Regions are joined to the changed totals, not to the readings, so no station is a hot key.
-    totals = monthly_precipitation(readings).join(region_members(region_stations), "station")
-    return store_summary(totals, [*region_month, "station"], summarise, region_month, folder)
+def _with_first_reports(readings: DataFrame) -> DataFrame:
+    """Add a row marked ``is_first`` when a station first reports for a month, to count stations."""
+    firsts = readings.where(F.col("station").isNotNull()).select(STATION_MONTH).dropDuplicates()
+    marked = firsts.withColumn("is_first", F.lit(True))
+    return readings.unionByName(marked, allowMissingColumns=True)
+
+
+def _new_records(months: RevisedTable, records: RevisedTable, batch: int) -> DataFrame:
+    """The records of the stations in a batch, and the ``month`` of each wettest day.
+
+    A station's other months are read only if a negative amount has lowered its record.
+    """
+    candidates = changed = months.changes(batch)
+    if records.exists():
+        held = checkpoint(records.read(matching=changed.select("station").distinct()))
+        now = changed.select("station", "month", F.col("wettest").alias("now"))
+        lowered = held.join(now, ["station", "month"]).where("now < wettest").select("station")
+        standing = held.join(lowered, "station", "left_anti")
+        candidates = changed.unionByName(standing).unionByName(months.read(matching=lowered))
+    return candidates.groupBy("station").agg(
+        F.max_by("month", "wettest").alias("month"),
+        F.max("max_temp").alias("max_temp"),
+        F.max("wettest").alias("wettest"),
+    )

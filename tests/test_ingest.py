@@ -1,6 +1,7 @@
 """What the ingest jobs write. All delivered lines are made up for the tests."""
 
 import datetime as dt
+from pathlib import Path
 
 import pytest
 from pyspark.errors import AnalysisException
@@ -10,7 +11,7 @@ from stationlab.plans import ingest, network
 from stationlab.sources.deliveries import FAULTS
 from stationlab.sources.revisions import RevisedTable
 from tests.awkward_tables import awkward_tables
-from tests.support import assert_same_rows, data_lines, reading, rows_of, station
+from tests.support import assert_same_rows, data_lines, reading, rows_of, station, write_rows
 
 
 def delivery(line_id, feed, text, received_day=1):
@@ -22,7 +23,7 @@ def test_every_reading_line_is_accepted_or_quarantined_once(spark, tables, tmp_p
     data = tables(reading_lines=lines)
     for _ in range(2):
         accepted = ingest.ingest_reading_files(spark, data, str(tmp_path)).collect()
-        quarantined = RevisedTable(spark, str(tmp_path / "quarantine")).read().collect()
+        quarantined = spark.read.parquet(str(tmp_path / "quarantine")).collect()
         assert sorted(row.line_id for row in accepted + quarantined) == [line[0] for line in lines]
     assert all(row.raw_line == lines[row.line_id][-1] for row in quarantined)
     assert {row.fault for row in quarantined} == {*FAULTS, "feed"}
@@ -38,7 +39,7 @@ def test_every_reading_line_is_accepted_or_quarantined_once(spark, tables, tmp_p
 def test_every_training_line_is_accepted_or_quarantined_once(spark, tables, tmp_path, job, layouts):
     lines = awkward_tables()["point_lines"]
     accepted = job(spark, tables(point_lines=lines), str(tmp_path)).collect()
-    quarantined = RevisedTable(spark, str(tmp_path / "quarantine")).read().collect()
+    quarantined = spark.read.parquet(str(tmp_path / "quarantine")).collect()
     expected = [line_id for line_id, _, layout, _ in lines if layout in layouts]
     assert accepted and quarantined
     assert sorted(row.line_id for row in accepted + quarantined) == expected
@@ -88,6 +89,21 @@ def test_a_refresh_writes_only_touched_months_and_can_be_repeated(spark, tables,
     assert table.changes(1).count() == 2
 
 
+def test_earlier_deliveries_and_a_changed_archive_count_in_a_refresh(spark, tables, tmp_path):
+    archive = [reading(1, "2013-07-01", "06:00:00", 1.0)]
+    data = tables(precipitation_readings=archive)
+
+    def refresh(text, received_day):
+        lines = [delivery(1, "precipitation", text, received_day)]
+        write_rows(Path(data, "reading_lines.parquet"), "reading_lines", lines)
+        return ingest.refresh_monthly_precip(spark, data, str(tmp_path)).first()[3:]
+
+    assert refresh("1;2013-07-02;06:00:00;10;G", 2) == (1, 11)
+    assert refresh("1;2013-07-03;06:00:00;5;G", 3) == (11, 16)
+    write_rows(Path(data, "precipitation_readings.parquet"), "precipitation_readings", archive * 2)
+    assert refresh("1;2013-07-02;06:00:00;99;G", 1) == (17, 17)
+
+
 def test_each_region_is_exported_to_its_own_folder_once(spark, tables, tmp_path):
     data = tables(
         precipitation_readings=[reading(1, "2013-07-04", "06:00:00", 0.5, "a;b")],

@@ -5,10 +5,12 @@ import re
 import pytest
 
 from stationlab.forecasting.day import DayForecaster
-from stationlab.operators import reports
+from stationlab.operators import corrections, reports
 from stationlab.operators.register import station_positions
 from stationlab.plans import classifiers, climate, clustering, forecasts, network
-from stationlab.sources.tables import load
+from stationlab.plans.reports import run_station_reports
+from stationlab.sources.deliveries import parse_reading_lines
+from stationlab.sources.tables import load, load_region
 
 
 @pytest.fixture
@@ -38,6 +40,35 @@ def test_record_readings_are_found_without_sorting_a_year(spark, archive, plan_o
     assert count_steps(plan, "Window") == count_steps(plan, "Sort") == 0
 
 
+def test_a_region_is_selected_before_any_reading_is_shuffled(spark, archive, plan_of):
+    readings = load(spark, archive, "precipitation_readings")
+    plan = plan_of(reports.regional_monthly_precipitation(readings, load_region(spark, archive)))
+    steps = re.findall(r"^\(\d+\) (\w+)", plan, re.MULTILINE)
+    assert steps.index("BroadcastHashJoin") < steps.index("HashAggregate") < steps.index("Exchange")
+
+
+@pytest.mark.usefixtures("no_broadcast")
+def test_a_merge_shuffles_only_delivered_months_and_only_once(spark, archive, monkeypatch, capsys):
+    stored, store = [], corrections.checkpoint
+    monkeypatch.setattr(corrections, "checkpoint", lambda rows: stored.append(rows) or store(rows))
+    readings = load(spark, archive, "temperature_readings")
+    delivered = parse_reading_lines(load(spark, archive, "reading_lines")).accepted
+    merged = corrections.merge_deliveries(readings, delivered, "temperature")
+
+    def shuffles_above_the_archive(rows) -> list[int]:
+        counts, above = [], []
+        rows.explain()
+        for line in capsys.readouterr().out.partition("== Initial Plan ==")[0].splitlines():
+            depth = len(line) - len(step := line.lstrip(" :+-"))
+            above = [each for each in above if each[0] < depth] + [(depth, step)]
+            if step.startswith("FileScan") and "temperature#" in step:
+                counts.append(sum(name.startswith("Exchange") for _, name in above))
+        return counts
+
+    assert list(map(shuffles_above_the_archive, [*stored, merged])) == [[], [1], [0]]
+    assert 0 < stored[-1].count() < readings.count() / 2
+
+
 def forecast_one_day(spark, data):
     forecaster = DayForecaster(station_positions(load(spark, data, "stations")), forecasts.HOME)
     return forecaster.forecast(forecasts.load(spark, data, "temperature_readings"))
@@ -50,12 +81,13 @@ def forecast_one_day(spark, data):
         (forecasts.kernel_forecast_grid, 1),
         (forecasts.kernel_forecast_all_stations, 1),
         (forecasts.kernel_forecast_targets, 1),
-        # These need one more scan: to find large groups of copies, and to find the observations.
-        (forecasts.kernel_forecast_sampled, 2),
+        (forecasts.kernel_forecast_sampled, 1),
+        # These need one more scan: to find the observations, and to find the record readings.
         (forecasts.kernel_bandwidth_search, 2),
+        (run_station_reports, 2),
     ],
 )
-def test_hours_places_and_bandwidths_share_their_scan(spark, archive, monkeypatch, job, scans):
+def test_the_parts_of_a_job_share_their_scans(spark, archive, monkeypatch, job, scans):
     rows_read = spark.sparkContext.accumulator(0)
 
     def count_rows(batches):
@@ -68,6 +100,7 @@ def test_hours_places_and_bandwidths_share_their_scan(spark, archive, monkeypatc
         return rows.mapInArrow(count_rows, rows.schema) if name == "temperature_readings" else rows
 
     monkeypatch.setattr(forecasts, "load", load_counted)
+    monkeypatch.setattr("stationlab.plans.reports.load", load_counted)
     job(spark, archive).collect()
     assert rows_read.value == scans * load(spark, archive, "temperature_readings").count()
 

@@ -5,7 +5,7 @@ import pytest
 from stationlab.cli import main
 from stationlab.plans import reports
 from stationlab.plans.reports import REPORTS, ReportOptions
-from tests.support import data_lines, reading
+from tests.support import data_lines, reading, write_rows
 
 TEMPERATURES = [
     reading(1, "1949-07-01", "12:00:00", 40.0),
@@ -105,6 +105,18 @@ def test_a_report_is_redone_when_its_options_change(spark, data, tmp_path):
     assert data_lines(tmp_path / "yearly_extremes") == ["1949;40.0;40.0"]
 
 
+def test_a_report_is_redone_when_its_own_input_changes(spark, data, tmp_path):
+    names = ["yearly_extremes", "regional_monthly_precip"]
+    command = ["reports", *names, "--data", data, "--output", str(tmp_path)]
+    assert main(command) == 0
+    finished = write_times(tmp_path)["regional_monthly_precip"]
+    grown = [*TEMPERATURES, reading(1, "2014-07-01", None, 35.0)]
+    write_rows(Path(data, "temperature_readings.parquet"), "temperature_readings", grown)
+    assert main(command) == 0
+    assert data_lines(tmp_path / "yearly_extremes") == ["2014;35.0;35.0", *FILES["yearly_extremes"]]
+    assert write_times(tmp_path)["regional_monthly_precip"] == finished
+
+
 def test_one_failing_report_fails_the_run_but_not_the_others(spark, data, tmp_path):
     only_temperatures = f"temperature_readings={data}/temperature_readings.parquet"
     names = ["station_screen", "yearly_extremes"]

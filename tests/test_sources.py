@@ -1,6 +1,7 @@
 """Text readers, writers and revised tables. The corrupt lines are made up for the tests."""
 
 import gzip
+import itertools
 from pathlib import Path
 
 import pytest
@@ -10,8 +11,18 @@ from stationlab.plans import classifiers, clustering, forecasts, reports
 from stationlab.session import session_setting, small_frame
 from stationlab.sources import files, sinks
 from stationlab.sources.revisions import RevisedTable
+from stationlab.sources.stored import read_table, write_table
 from stationlab.sources.tables import load, load_region
-from tests.support import NAN, assert_same_rows, data_lines, query, reading, rows_of
+from tests.support import (
+    INF,
+    NAN,
+    assert_same_rows,
+    data_lines,
+    query,
+    reading,
+    rows_of,
+    write_rows,
+)
 
 GOOD_LINE = "1;2013-07-04;06:00:00;1.5;G"
 
@@ -43,6 +54,10 @@ def test_empty_fields_are_null_and_text_is_verbatim(spark, tmp_path):
         "1;1900-01-01;06:00:00;1,5;G",
         "1;2013-02-30;06:00:00;1.5;G",
         "1;2013-07;06:00:00;1.5;G",
+        "1;2010-07-04 junk-xx-yy;06:00:00;1.5;G",
+        "1;2010-07-04;06:00:00;68F;G",
+        "1;2010-07-04;06:00:00;12d;G",
+        "1;2010-07-04;06:00:00;0x1p4;G",
     ],
 )
 def test_a_bad_line_fails_even_if_the_query_would_not_use_it(spark, tmp_path, line):
@@ -72,7 +87,23 @@ def test_point_layouts(spark, tmp_path):
     assert_same_rows(load(spark, data, "labeled_points", "label_last"), last)
 
 
-@pytest.mark.parametrize("line", ["1;two;3", "0.5;2;3"])
+def test_every_way_to_write_a_number_and_a_label_alone(spark, tmp_path):
+    data = text_table(tmp_path, "signed_points", "-1;+.5;3.;1e2;-2E-1;NaN;-Infinity", "1", "")
+    expected = [(1, -1, [0.5, 3.0, 100.0, -0.2, NAN, -INF]), (2, 1, []), (3, None, [])]
+    assert_same_rows(load(spark, data, "signed_points"), expected)
+
+
+def test_files_without_a_suffix_are_told_apart_by_their_content(spark, tmp_path):
+    (tmp_path / "text" / "region=north").mkdir(parents=True)
+    (tmp_path / "text" / "_SUCCESS").touch()
+    (tmp_path / "text" / "region=north" / "data").write_text("1;2\n")
+    write_rows(tmp_path / "table" / "data", "cluster_points", [(1, [1.0, 2.0])])
+    for path in ("text", "text/region=north/data", "text/reg*", "table", "table/data"):
+        points = load(spark, {"cluster_points": f"{tmp_path}/{path}"}, "cluster_points")
+        assert_same_rows(points, [(1, [1.0, 2.0])])
+
+
+@pytest.mark.parametrize("line", ["1;two;3", "0.5;2;3", "1f;2d;3F", "1;0x1p4"])
 def test_an_unreadable_point_fails(spark, tmp_path, line):
     with pytest.raises(Exception, match="Unreadable line"):
         load(spark, text_table(tmp_path, "signed_points", line), "signed_points").count()
@@ -84,11 +115,12 @@ def test_examples_are_split_at_white_space(spark, tmp_path):
     assert_same_rows(load(spark, data, "category_examples"), expected)
 
 
-def test_a_region_file_is_read_by_its_first_field(spark, tmp_path):
+def test_a_region_file_is_read_by_its_first_field_unless_a_region_is_named(spark, tmp_path):
     data = text_table(tmp_path, "region_stations", "1;north", "2;south")
     assert_same_rows(load_region(spark, data, "north"), [(1,)])
     text_table(tmp_path, "region_list", "5;Made-up Hill;2.0", "6")
-    assert_same_rows(load_region(spark, data, "north"), [(5,), (6,)])
+    assert_same_rows(load_region(spark, data), [(5,), (6,)])
+    assert_same_rows(load_region(spark, data, "south"), [(2,)])
 
 
 def test_names_are_listed_from_last_to_first(spark, tmp_path):
@@ -167,13 +199,46 @@ def test_replacing_output_spares_other_files_and_survives_a_failure(spark, tmp_p
     assert (tmp_path / "notes.csv").read_text() == "kept" and not list(tmp_path.glob("_draft*"))
 
 
-def test_a_result_too_large_for_one_file_is_written_as_ordered_parts(spark, tmp_path):
-    rows = spark.range(600_000).select(F.xxhash64("id").alias("n"))
-    sinks.write_text(sinks.in_fewest_files(rows, [F.desc("n")], 1000), str(tmp_path / "out"))
-    parts = sorted((tmp_path / "out").glob("part-*"))
-    numbers = [int(line) for part in parts for line in part.read_text().split()]
-    assert len(parts) > 1 and len(numbers) == 600_000
-    assert numbers == sorted(numbers, reverse=True)
+def test_a_parallel_sort_gives_one_ordered_file_or_on_request_its_parts(spark, tmp_path):
+    rows = sinks.sorted_in_parallel(spark.range(600_000).select(F.xxhash64("id")).toDF("n"), ["n"])
+    sinks.write_csv(rows, str(tmp_path / "one"))
+    sinks.write_text(rows, str(tmp_path / "many"), parts=True)
+    header, *lines = data_lines(tmp_path / "one")
+    assert header == "n" and len(lines) == 600_000 and lines == sorted(lines, key=int)
+    parts = sorted((tmp_path / "many").glob("part-*"))
+    assert len(parts) > 1 and [line for part in parts for line in part.read_text().split()] == lines
+
+
+def test_parts_of_another_writer_are_neither_mixed_in_nor_removed(spark, tmp_path):
+    spark.range(0, 3, 1, 1).write.csv(folder := str(tmp_path / "out"))
+    for write in (sinks.write_csv, write_table):
+        with pytest.raises(FileExistsError, match="part-00000-"):
+            write(spark.range(1), folder)
+    assert data_lines(folder) == ["0", "1", "2"]
+
+
+def test_a_replaced_table_is_an_ordinary_table(spark, tmp_path):
+    first = write_table(spark.range(0, 6, 1, 3), str(tmp_path))
+    write_table(first.where("id > 3"), str(tmp_path))
+    for recursive in (False, True):
+        table = spark.read.parquet(str(tmp_path), recursiveFileLookup=recursive)
+        assert_same_rows(table, [(4,), (5,)])
+
+
+@pytest.mark.parametrize("moves", [0, 1, 3])
+def test_a_table_is_whole_after_a_stop_between_its_files(spark, tmp_path, monkeypatch, moves):
+    folder, publish, done = str(tmp_path), files.publish, itertools.count()
+
+    def publish_or_stop(*arguments):
+        if next(done) == moves:
+            raise InterruptedError("made-up stop")
+        publish(*arguments)
+
+    write_table(spark.range(0, 2, 1, 2), folder)
+    monkeypatch.setattr(files, "publish", publish_or_stop)
+    with pytest.raises(InterruptedError):
+        write_table(spark.range(2, 4, 1, 2), folder)
+    assert_same_rows(write_table(read_table(spark, folder, "id long"), folder), [(2,), (3,)])
 
 
 class TestRevisedTable:
@@ -210,9 +275,22 @@ class TestRevisedTable:
         table.replace(table.read().withColumn("value", F.col("value") + 1))
         assert_same_rows(table.read(), [(1, 11)])
 
-    def test_compaction_bounds_what_readers_open(self, spark, tmp_path, rows):
+    def test_compaction_merges_only_recent_revisions_and_retires_them(self, spark, tmp_path, rows):
+        RevisedTable(spark, str(tmp_path), ["key"]).upsert(rows((9, 9)))
+        (of_earlier_run,) = tmp_path.glob("revisions/0*")
         table = RevisedTable(spark, str(tmp_path), ["key"], compact_every=2)
-        for value in range(7):
-            table.upsert(rows((value % 3, value)))
-            assert len({Path(file).parent for file in table.read().inputFiles()}) <= 2
-        assert_same_rows(table.read(), [(0, 6), (1, 4), (2, 5)])
+        for count in range(2, 8):
+            table.upsert(rows((count % 3, count)), present=F.col("value") != 6)
+            opened = {Path(file).parent for file in table.read().inputFiles()}
+            assert len(opened) == count.bit_count()
+        assert_same_rows(table.read(), [(9, 9), (1, 7), (2, 5)])
+        assert of_earlier_run.exists() and len(list(tmp_path.glob("revisions/0*"))) == 6
+
+    def test_a_read_by_key_opens_only_its_partition(self, spark, tmp_path, rows):
+        table = RevisedTable(spark, str(tmp_path), ["key"], partition=F.col("key") % 10)
+        for changes in (rows(), rows((1, 10), (2, 20), (11, 30)), rows((1, 11), (3, 40))):
+            table.upsert(changes)
+        found = table.read(matching=rows((1, 0)).select("key"))
+        assert {Path(file).parent.name for file in found.inputFiles()} == {"part=1"}
+        assert_same_rows(found, [(1, 11)])
+        assert table.read(matching=rows((5, 0)).select("key")).isEmpty()

@@ -1,5 +1,6 @@
 """Streams that are stopped, resumed and fed more files. All delivered lines are made up."""
 
+import datetime as dt
 import itertools
 from pathlib import Path
 
@@ -80,6 +81,44 @@ def test_a_station_leaves_the_screen_when_it_passes_a_bound(spark, tmp_path):
     assert streams.stream_station_screen(spark, data, output).collect() == []
 
 
+def test_a_negative_amount_hands_the_record_to_another_month(spark, tmp_path):
+    wet = [reading(1, "2013-07-04", None, 250.0), reading(1, "1999-01-01", None, 110.0)]
+    data = deliver(tmp_path, "temperature_readings", [reading(1, None, None, 27.0)])
+    data |= deliver(tmp_path, "precipitation_readings", wet)
+    assert streams.stream_station_screen(spark, data, str(tmp_path / "out")).isEmpty()
+    deliver(tmp_path, "precipitation_readings", [reading(1, "2013-07-04", None, -200.0)])
+    result = streams.stream_station_screen(spark, data, str(tmp_path / "out"))
+    assert result.collect() == [(1, 27.0, 110.0)]
+
+
+def test_a_batch_of_one_month_opens_only_that_partition(spark, tmp_path):
+    def deliver_days(*numbered_days):
+        lines = [
+            (n, "a", "precipitation", dt.datetime.fromisoformat(day), f"1;{day};0{n}:00:00;1.5;G")
+            for n, day in numbered_days
+        ]
+        data = deliver(tmp_path, "reading_lines", lines)
+        return streams.stream_daily_precip_deadline(spark, data, str(tmp_path / "out"))
+
+    deliver_days((1, "2018-01-05"), (2, "2018-02-05"))
+    (january,) = tmp_path.glob("out/timely/revisions/*/part=201801/*.parquet")
+    january.write_text("made-up damage, which any reader of this file would fail on")
+    totals = deliver_days((3, "2018-02-05")).select("n_readings", "total_precip")
+    assert_same_rows(totals, [(1, 1.5), (2, 3.0)])
+
+
+def test_a_single_file_may_gain_rows_between_runs_but_not_lose_them(spark, tmp_path):
+    def run(*temperatures):
+        rows = [reading(1, "2013-07-04", None, value) for value in temperatures]
+        write_rows(tmp_path / "temperature_readings.parquet", "temperature_readings", rows)
+        return streams.stream_yearly_extremes(spark, str(tmp_path), str(tmp_path / "out")).first()
+
+    assert run(20.0) == (2013, 1, 20.0, 1, 20.0, 1)
+    assert run(20.0, 35.0, 20.0) == run(20.0, 20.0, 35.0) == (2013, 3, 35.0, 1, 20.0, 1)
+    with pytest.raises(ValueError, match="have changed"):
+        run(20.0, 35.0)
+
+
 def test_a_late_text_file_revises_its_day(spark, tmp_path):
     watched, output = tmp_path / "temperature_readings.csv", str(tmp_path / "out")
     watched.mkdir()
@@ -88,6 +127,8 @@ def test_a_late_text_file_revises_its_day(spark, tmp_path):
     (watched / "b").write_text("1;1960-07-01;;14;\n")
     result = streams.stream_monthly_mean(spark, str(tmp_path), output)
     assert_same_rows(result, [(1960, 7, 1, 2, 16.0), (2013, 1, 1, 1, 0.0)])
+    assert_same_rows(RevisedTable(spark, f"{output}/result").changes(1), [(1960, 7, 1, 2, 16.0)])
+    assert {path.name for path in Path(output).iterdir()} == {"checkpoint", "result"}
 
 
 def test_a_resumed_classifier_keeps_its_model(spark, tmp_path):
