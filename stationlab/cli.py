@@ -14,7 +14,7 @@ from dataclasses import astuple
 from pyspark.sql import DataFrame, SparkSession
 
 from stationlab.forecasting.history import DAY_HOURS, DEFAULT_BANDWIDTHS, Bandwidths, Target
-from stationlab.plans import climate, forecasts, reports
+from stationlab.plans import classifiers, climate, forecasts, reports
 from stationlab.plans.catalog import JOBS
 from stationlab.session import build_session
 from stationlab.sources.tables import Data, locate_all
@@ -43,6 +43,7 @@ def main(argv: Sequence[str] | None = None) -> int:
 def _reports(spark: SparkSession, data: Data, args: argparse.Namespace) -> DataFrame:
     options = reports.ReportOptions(
         output=args.output,
+        parts=args.parts,
         years=tuple(args.years) if args.years else None,
         threshold=args.threshold,
         temperature_bounds=tuple(args.temperature_bounds),
@@ -61,6 +62,10 @@ def _forecast(spark: SparkSession, data: Data, args: argparse.Namespace) -> Data
     return forecasts.kernel_day_profile(spark, data, args.output, target, args.hours, bandwidths)
 
 
+def _classify(spark: SparkSession, data: Data, args: argparse.Namespace) -> DataFrame:
+    return classifiers.classify_given_examples(spark, data, [(args.model, args.example)])
+
+
 def _sql(spark: SparkSession, data: Data, args: argparse.Namespace) -> DataFrame:
     return _saved(climate.sql_station_year_summary(spark, data, args.question), args.output)
 
@@ -124,7 +129,8 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--output", required=True, help="gets one folder per report")
     command.add_argument("--years", type=int, nargs=2, metavar=("FIRST", "LAST"))
     command.add_argument("--threshold", type=float, default=reports.DEFAULTS.threshold)
-    command.add_argument("--region", default=reports.DEFAULTS.region)
+    command.add_argument("--region", help="instead of the table region_list or the default region")
+    command.add_argument("--parts", action="store_true", help="leave reports in ordered parts")
     for measure in ("temperature", "precipitation"):
         default = getattr(reports.DEFAULTS, f"{measure}_bounds")
         command.add_argument(
@@ -149,6 +155,11 @@ def _parser() -> argparse.ArgumentParser:
         metavar=("KM", "DAYS", "HOURS"),
     )
 
+    command = commands.add_parser("classify", parents=[common], help="classify one example")
+    command.set_defaults(action=_classify)
+    command.add_argument("model", choices=classifiers.EXAMPLE_MODELS)
+    command.add_argument("example", help="its features, joined by semicolons")
+
     command = commands.add_parser("sql", parents=[common], help="query readings and stations")
     command.set_defaults(action=_sql)
     command.add_argument("question", help="Spark SQL")

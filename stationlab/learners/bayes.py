@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stationlab.lookup import Lookup
-from stationlab.session import checkpoint
+from stationlab.session import checkpoint, small_frame
 
 CLASSES = (0, 1)
 
@@ -84,13 +84,7 @@ class NaiveBayes:
         Adds ``score_0``, ``score_1``, their ratio ``odds``, class 1's ``probability``, and the
         ``prediction``, which is 1 on a tie and null if both scores are 0.
         """
-        joined = _complete(examples, self.features)
-        for name, lookup in self._lookups.items():
-            keyed = joined.withColumn("category", F.col(name).cast("string"))
-            joined = lookup.join(keyed, "left")
-        counts = [
-            [F.coalesce(f"n_{c}_{name}", F.lit(0)) for name in self.features] for c in CLASSES
-        ]
+        joined, counts = self._with_counts(examples)
         scores = {
             f"score_{c}": reduce(
                 operator.mul, (self._share(n, c) for n in counts[c]), F.lit(self._prior(c))
@@ -108,6 +102,34 @@ class NaiveBayes:
             F.when(score_0 + score_1 > 0, class_1_wins.cast("int")).alias("prediction"),
         )
 
+    def leave_one_out(self, training: DataFrame) -> DataFrame:
+        """Score the model's own training rows, each as if it alone had been left out of the fit.
+
+        Equal rows are scored once and come with their ``count``. Taking a row out only lowers its
+        own counts by one, so no model is refitted. ``probability`` is null if both scores are 0.
+        """
+        label = F.col("class_label")
+        cases = training.where(label.isin(*CLASSES)).groupBy(*self.features, label).count()
+        joined, counts = self._with_counts(cases)
+        scores = []
+        for c in CLASSES:
+            own = (label == c).cast("long")
+            size = self.class_sizes[c] - own
+            shares = ((count - own) / F.greatest(size, F.lit(1)) for count in counts[c])
+            scores.append(reduce(operator.mul, shares, size))
+        probability = F.try_divide(scores[1], scores[0] + scores[1])
+        return joined.select(*cases.columns, probability.alias("probability"))
+
+    def _with_counts(self, examples: DataFrame) -> tuple[DataFrame, list[list[Column]]]:
+        """The complete examples joined to the model, and their counts by class and feature."""
+        joined = _complete(examples, self.features)
+        for name, lookup in self._lookups.items():
+            keyed = joined.withColumn("category", F.col(name).cast("string"))
+            joined = lookup.join(keyed, "left")
+        return joined, [
+            [F.coalesce(f"n_{c}_{name}", F.lit(0)) for name in self.features] for c in CLASSES
+        ]
+
     @cached_property
     def _lookups(self) -> dict[str, Lookup]:
         return {
@@ -136,5 +158,31 @@ class NaiveBayes:
         return F.when(close & (cross_products[0] == cross_products[1]), True).otherwise(False)
 
 
+def threshold_table(scored: DataFrame) -> DataFrame:
+    """The outcomes of ``leave_one_out`` at each ``threshold_pct`` from 0 to 100, and the ``best``.
+
+    A row is predicted 1 if its probability, to nine decimals, reaches the threshold. The best
+    threshold has the most correct predictions, the lowest on a tie. Only the counts per class
+    and highest percent reached are collected.
+    """
+    reached = F.floor(F.col("probability").cast("decimal(10, 9)") * 100)
+    counts = scored.groupBy("class_label", reached).sum("count").collect()
+    decided = [(label, percent, n) for label, percent, n in counts if percent is not None]
+    undecided = sum(n for _, percent, n in counts if percent is None)
+
+    def outcome(threshold: int, truth: int, predicted: int) -> int:
+        return sum(n for c, pct, n in decided if (c, pct >= threshold) == (truth, predicted))
+
+    thresholds = range(101)
+    best = max(thresholds, key=lambda t: outcome(t, 1, 1) + outcome(t, 0, 0))
+    cells = ((1, 1), (0, 1), (0, 0), (1, 0))
+    rows = [(t, *(outcome(t, *cell) for cell in cells), undecided, t == best) for t in thresholds]
+    schema = (
+        "threshold_pct int, n_true_pos bigint, n_false_pos bigint, n_true_neg bigint,"
+        " n_false_neg bigint, n_undecided bigint, best boolean"
+    )
+    return small_frame(scored.sparkSession, rows, schema)
+
+
 def _complete(examples: DataFrame, features: Sequence[str]) -> DataFrame:
     return examples.where(reduce(operator.and_, (F.col(name).isNotNull() for name in features)))

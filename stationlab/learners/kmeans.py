@@ -13,12 +13,11 @@ from pyspark.sql import functions as F
 from stationlab.functions.matrices import squared_distances
 from stationlab.functions.vectors import squared_distance
 from stationlab.learners.points import PointBlocks
-from stationlab.learners.progress import converge
+from stationlab.learners.progress import MAX_ITERATIONS, NotConverged, iterate
 from stationlab.learners.seeding import candidate_pool, draw_start
 
 # Centres have settled once their squared shifts add up to no more than this.
 TOLERANCE = 1e-3
-MAX_ITERATIONS = 1000
 
 
 @dataclass(frozen=True)
@@ -82,10 +81,10 @@ def refit_kmeans(
     points: DataFrame,
     centres: Sequence[Sequence[float]],
     tolerance: float = TOLERANCE,
-    max_iterations: int = 100,
+    stop_after: int = 100,
     folder: str | None = None,
 ) -> tuple[Clustering, int]:
-    """Fit from given centres; returns the clustering and the number of iterations.
+    """Improve given centres, ``stop_after`` times at most; returns them and the iterations.
 
     With a ``folder``, every iteration is saved and a stopped fit resumes from there.
     """
@@ -96,7 +95,7 @@ def refit_kmeans(
             (found,) = measure(blocks, [model.centres])
             return Clustering(found.means, found.counts), found.shift
 
-        return converge(points.sparkSession, start, improve, tolerance, max_iterations, folder)
+        return iterate(points, start, improve, tolerance, stop_after, folder)[:2]
 
 
 def sweep_kmeans(
@@ -163,11 +162,11 @@ def _settle(
     """Iterate several fits together; each ends with the pass in which it hardly moved."""
     fits, moving = {}, dict(enumerate(starts))
     for _ in range(max_iterations):
-        if not moving:
-            break
         fits |= zip(moving, measure(blocks, list(moving.values())), strict=True)
         moving = {i: fits[i].means for i in moving if fits[i].shift > tolerance}
-    return list(fits.values())
+        if not moving:
+            return list(fits.values())
+    raise NotConverged(max_iterations)
 
 
 def _cluster_sums(block: np.ndarray, centres: np.ndarray) -> np.ndarray:

@@ -17,12 +17,11 @@ from stationlab.functions.vectors import add_up
 from stationlab.learners.gaussian import RIDGE, Normal
 from stationlab.learners.kmeans import rehearse
 from stationlab.learners.points import PointBlocks
-from stationlab.learners.progress import converge
+from stationlab.learners.progress import MAX_ITERATIONS, NotConverged, iterate
 from stationlab.learners.seeding import candidate_pool, draw_start
 
 # A fit has converged once the absolute changes of all its parameters add up to no more than this.
 TOLERANCE = 1e-3
-MAX_ITERATIONS = 1000
 SMALLEST_RESPONSIBILITY = 1e-200
 
 
@@ -71,32 +70,46 @@ class Evaluation(NamedTuple):
 
 
 def responsibilities(points: DataFrame, mixture: Mixture) -> DataFrame:
-    """One row per point and ``component``, with ``log_density`` and ``responsibility``.
-
-    Densities are compared relative to the largest, so that they cannot all underflow.
-    """
-    log_weights, normals = zip(*mixture.components(), strict=True)
-    numbers = range(len(normals))
-    densities = [normal.log_density(normal.squared_distance("features")) for normal in normals]
-    joint = [F.col(f"log_{c}") + log_weights[c] for c in numbers]
+    """One row per point and ``component``, with ``log_density`` and ``responsibility``."""
     rows = (
         F.struct(
             F.lit(c).alias("component"),
             F.col(f"log_{c}").alias("log_density"),
             (F.col(f"odds_{c}") / F.col("all_odds")).alias("responsibility"),
         )
-        for c in numbers
+        for c in range(len(mixture.weights))
     )
     return (
-        points.withColumns({f"log_{c}": densities[c] for c in numbers})
-        .withColumn("largest", F.array_max(F.array(*joint)))
-        .withColumns({f"odds_{c}": F.exp(joint[c] - F.col("largest")) for c in numbers})
-        .withColumn("all_odds", add_up(F.col(f"odds_{c}") for c in numbers))
+        _with_odds(points, mixture)
         .select(*points.columns, F.inline(F.array(*rows)))
         .withColumn("responsibility", zero_below("responsibility", SMALLEST_RESPONSIBILITY))
     )
 
 
+def most_likely(points: DataFrame, mixture: Mixture) -> DataFrame:
+    """Add the likeliest ``component``, its ``responsibility``, and the total ``log_density``."""
+    return _with_odds(points, mixture).select(
+        *points.columns,
+        (F.array_position("joint", F.col("largest")) - 1).cast("int").alias("component"),
+        (1 / F.col("all_odds")).alias("responsibility"),
+        (F.col("largest") + F.log("all_odds")).alias("log_density"),
+    )
+
+
+def _with_odds(points: DataFrame, mixture: Mixture) -> DataFrame:
+    """Add the weighted densities relative to the largest, so that they cannot all underflow."""
+    log_weights, normals = zip(*mixture.components(), strict=True)
+    numbers = range(len(normals))
+    densities = [normal.log_density(normal.squared_distance("features")) for normal in normals]
+    return (
+        points.withColumns({f"log_{c}": densities[c] for c in numbers})
+        .withColumn("joint", F.array(*(F.col(f"log_{c}") + log_weights[c] for c in numbers)))
+        .withColumn("largest", F.array_max("joint"))
+        .withColumns({f"odds_{c}": F.exp(F.col("joint")[c] - F.col("largest")) for c in numbers})
+        .withColumn("all_odds", add_up(F.col(f"odds_{c}") for c in numbers))
+    )
+
+
 def evaluate(blocks: PointBlocks, mixtures: Sequence[Mixture]) -> list[Evaluation]:
     """One expectation-maximisation step for several mixtures in one pass."""
     components = [mixture.components() for mixture in mixtures]
@@ -118,27 +131,36 @@ def fit_mixture(
     if len(pool) < k:
         return None
     start = Mixture.around(draw_start(pool, k, seed))
-    return refit_mixture(points, start, tolerance, max_iterations)[0]
+    model, iterations, change = _improve(points, start, tolerance, max_iterations)
+    if change > tolerance:
+        raise NotConverged(iterations)
+    return model
 
 
 def refit_mixture(
     points: DataFrame,
     start: Mixture,
     tolerance: float = TOLERANCE,
-    max_iterations: int = 50,
+    stop_after: int = 50,
     folder: str | None = None,
 ) -> tuple[Mixture, int]:
-    """Fit from a given mixture; returns the result and the number of iterations.
+    """Improve a given mixture, ``stop_after`` times at most; returns it and the iterations.
 
     With a ``folder``, every iteration is saved and a stopped fit resumes from there.
     """
+    return _improve(points, start, tolerance, stop_after, folder)[:2]
+
+
+def _improve(
+    points: DataFrame, start: Mixture, tolerance: float, stop_after: int, folder: str | None = None
+) -> tuple[Mixture, int, float]:
     with PointBlocks(points, start.means.shape[1]) as blocks:
 
         def improve(mixture: Mixture) -> tuple[Mixture, float]:
             improved = evaluate(blocks, [mixture])[0].improved
             return improved, improved.change_from(mixture)
 
-        return converge(points.sparkSession, start, improve, tolerance, max_iterations, folder)
+        return iterate(points, start, improve, tolerance, stop_after, folder)
 
 
 def sweep_mixtures(
@@ -208,15 +230,15 @@ def _settle(blocks: PointBlocks, starts: Sequence[Mixture], min_gain: float) ->
     fits = evaluate(blocks, starts)
     gaining = list(range(len(fits)))
     for _ in range(MAX_ITERATIONS):
-        if not gaining:
-            break
         steps = zip(gaining, evaluate(blocks, [fits[i].improved for i in gaining]), strict=True)
         gaining = []
         for i, step in steps:
             if step.log_likelihood - fits[i].log_likelihood >= min_gain * step.n_points:
                 fits[i] = step
                 gaining.append(i)
-    return fits
+        if not gaining:
+            return fits
+    raise NotConverged(MAX_ITERATIONS)
 
 
 def _is_advance(fit: Evaluation, smaller: Evaluation) -> bool:

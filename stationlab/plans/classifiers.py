@@ -3,21 +3,33 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stationlab.learners import linear, selection, voting, weather
-from stationlab.learners.bayes import NaiveBayes
+from stationlab.learners import grouped, linear, saved, selection, voting, weather
+from stationlab.learners.bayes import NaiveBayes, threshold_table
+from stationlab.learners.examples import classify_categories, classify_vectors
 from stationlab.learners.points import usable_points
 from stationlab.neighbors.search import nearest
-from stationlab.session import small_frame
+from stationlab.plans.ingest import ingest_point_files
+from stationlab.session import scratch_path, small_frame
 from stationlab.sources.delimited import PointLayout
+from stationlab.sources.stored import read_table, write_table
 from stationlab.sources.tables import Data, load
 
 CATEGORY_FEATURES = ("feature_a", "feature_b")
 # The linear model that is applied unless the caller gives another.
 KNOWN_WEIGHTS = (0.5, -0.375, 0.625, -0.25)
+# The models that can classify a typed-in example, and the examples that are used by default.
+EXAMPLE_MODELS = ("knn", "radius", "naive_bayes")
+KNOWN_EXAMPLES = (
+    ("knn", "1;2;3;4;5"),
+    ("radius", "0;0;0;0;0"),
+    ("naive_bayes", "0;0"),
+    ("naive_bayes", "0;site1"),
+)
 
 
 def nearest_points(spark: SparkSession, data: Data, width: int = 5, k: int = 10) -> DataFrame:
@@ -29,7 +41,7 @@ def nearest_points(spark: SparkSession, data: Data, width: int = 5, k: int = 10)
 def knn_classify(spark: SparkSession, data: Data, width: int = 5, k: int = 10) -> DataFrame:
     """Classify each query point by the vote of its ten nearest labeled points."""
     training, queries = _labeled(spark, data, width), _queries(spark, data, width)
-    return voting.classify_by_neighbors(training, queries, width, [k]).drop("k")
+    return voting.classify_by_neighbors(training, queries, width, [k]).drop("k", "n_points")
 
 
 def radius_classify(
@@ -75,6 +87,39 @@ def naive_bayes_classify(spark: SparkSession, data: Data) -> DataFrame:
     return scored.select("example_id", "score_0", "score_1", "odds", "prediction")
 
 
+def naive_bayes_choose_threshold(spark: SparkSession, data: Data) -> DataFrame:
+    """Hits and false alarms of naive Bayes on left-out examples, at every decision threshold."""
+    examples = load(spark, data, "category_examples")
+    return threshold_table(NaiveBayes.fit(examples, CATEGORY_FEATURES).leave_one_out(examples))
+
+
+def classify_given_examples(
+    spark: SparkSession, data: Data, examples: Sequence[tuple[str, str]] = KNOWN_EXAMPLES
+) -> DataFrame:
+    """Classify typed-in examples by nearest neighbors, radius vote or naive Bayes.
+
+    Each is one of ``EXAMPLE_MODELS`` and features joined by ``;``. Only the training tables of the
+    models that are named are opened.
+    """
+
+    def classify(model: str) -> DataFrame:
+        own = sorted({example for name, example in examples if name == model})
+        if model == "naive_bayes":
+            training = load(spark, data, "category_examples")
+            return classify_categories(training, own, CATEGORY_FEATURES)
+        if model == "radius":
+            points = load(spark, data, "labeled_points", "label_last")
+            return classify_vectors(points, own, voting.classify_by_radius)
+        points = load(spark, data, "labeled_points")
+        return classify_vectors(points, own, voting.classify_by_neighbors)
+
+    models = sorted({name for name, _ in examples})
+    if not models or not set(models) <= set(EXAMPLE_MODELS):
+        raise ValueError(f"Give at least one example, each for one of {', '.join(EXAMPLE_MODELS)}.")
+    results = (classify(model).select(F.lit(model).alias("model"), "*") for model in models)
+    return reduce(DataFrame.union, results)
+
+
 def rain_tomorrow_bayes(spark: SparkSession, data: Data) -> DataFrame:
     """The chance of a wet day tomorrow, given the month and whether today is wet."""
     return weather.rain_outlook(load(spark, data, "precipitation_readings"))
@@ -87,11 +132,12 @@ def logistic_fit(
     step: float = 1.0,
     passes: int = 10,
     seed: int | None = None,
+    output: str | None = None,
 ) -> DataFrame:
     """Logistic weights after ten passes of summed-gradient descent, from zero or a seeded start."""
     start = linear.starting_weights(width, seed)
     weights = linear.descend(_signed(spark, data, width), linear.logistic(), start, step, passes)
-    return _weight_table(spark, weights)
+    return saved.save(saved.weight_table(spark, weights), output)
 
 
 def logistic_train_and_score(spark: SparkSession, data: Data, width: int = 4) -> DataFrame:
@@ -114,22 +160,28 @@ def svm_fit(
     step: float | None = None,
     passes: int = 1000,
     seed: int | None = None,
+    output: str | None = None,
 ) -> DataFrame:
     """The optimal weights of a linear support vector machine with squared hinge loss.
 
-    With a ``step``, the weights after ``passes`` passes of plain gradient descent instead.
+    It is an error if they are not found within ``passes``. With a ``step``, the result is instead
+    the weights after that many passes of plain gradient descent. An ``output`` stores the model.
     """
     points, objective = _signed(spark, data, width), linear.support_vector(cost)
     if step is None:
-        return _weight_table(spark, linear.train(points, width, objective).weights)
-    start = linear.starting_weights(width, seed)
-    return _weight_table(spark, linear.descend(points, objective, start, step, passes))
+        weights = linear.train(points, width, objective, passes).weights
+    else:
+        start = linear.starting_weights(width, seed)
+        weights = linear.descend(points, objective, start, step, passes)
+    return saved.save(saved.weight_table(spark, weights), output)
 
 
 def svm_predict(
-    spark: SparkSession, data: Data, weights: Sequence[float] = KNOWN_WEIGHTS
+    spark: SparkSession, data: Data, weights: Sequence[float] | str = KNOWN_WEIGHTS
 ) -> DataFrame:
-    """Score every point with given weights, and say which labeled ones lie inside the margin."""
+    """Score every point with given or stored weights, and say which lie inside the margin."""
+    if isinstance(weights, str):
+        weights = saved.read_weights(spark, weights)
     points = usable_points(load(spark, data, "signed_points"), len(weights))
     label = F.col("class_label")
     inside_margin = F.when(label.isin(*linear.SIGNS), label * F.col("score") < 1)
@@ -137,6 +189,30 @@ def svm_predict(
     return scored.select("point_id", "score", "prediction", inside_margin.alias("inside_margin"))
 
 
+def classify_point_files(
+    spark: SparkSession,
+    data: Data,
+    output: str | None = None,
+    weights: str | None = None,
+    layout: PointLayout = "label_first",
+    cost: float = 1.0,
+) -> DataFrame:
+    """Train a support vector machine on each raw training file, and classify the file's points.
+
+    A label of 1 is one class, and 0 or -1 the other. ``output`` gets the tables ``accepted``,
+    ``quarantine`` and ``weights``. If the path of stored ``weights`` is given, nothing is trained.
+    """
+    folder = output or scratch_path(spark, "file-models")
+    points = ingest_point_files(spark, data, folder, layout)
+    if weights is None:
+        sign = F.when(F.col("class_label") == 1, 1).otherwise(-1)
+        labeled = points.where("class_label IS NOT NULL").withColumn("class_label", sign)
+        fitted = grouped.train_groups(labeled, "file_name", linear.support_vector(cost))
+        write_table(fitted, weights := f"{folder}/weights")
+    models = read_table(spark, weights, "file_name string, weights array<double>")
+    return grouped.with_group_scores(points, models, "file_name").drop("features")
+
+
 def linear_cross_validation(
     spark: SparkSession, data: Data, width: int = 4, n_folds: int = 5
 ) -> DataFrame:
@@ -173,7 +249,3 @@ def _queries(spark: SparkSession, data: Data, width: int) -> DataFrame:
 
 def _signed(spark: SparkSession, data: Data, width: int) -> DataFrame:
     return usable_points(load(spark, data, "signed_points"), width, linear.SIGNS)
-
-
-def _weight_table(spark: SparkSession, weights: Sequence[float]) -> DataFrame:
-    return small_frame(spark, enumerate(weights), "dim int, weight double")

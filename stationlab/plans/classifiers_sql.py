@@ -77,6 +77,49 @@ SELECT example_id, score_0, score_1, score_0 / nullif(score_1, 0) AS odds, predi
 FROM {NAIVE_BAYES_SCORES}
 """
 
+NAIVE_BAYES_CHOOSE_THRESHOLD = f"""
+WITH left_out AS (
+    SELECT class_label AS y,
+           coalesce((a.n0 - 1 + y) * (b.n0 - 1 + y) / nullif(c.n0 - 1 + y, 0), 0) AS score_0,
+           coalesce((a.n1 - y) * (b.n1 - y) / nullif(c.n1 - y, 0), 0) AS score_1,
+           round(score_1 / nullif(score_0 + score_1, 0), 9) AS p
+    FROM {_TRAINING}
+    JOIN (SELECT feature_a, {_BY_CLASS} FROM {_TRAINING} GROUP BY ALL) a USING (feature_a)
+    JOIN (SELECT feature_b, {_BY_CLASS} FROM {_TRAINING} GROUP BY ALL) b USING (feature_b),
+    (SELECT {_BY_CLASS} FROM {_TRAINING}) c
+), outcomes AS (
+    SELECT t::INT AS threshold_pct,
+           count(y) FILTER (y = 1 AND p >= t / 100) AS n_true_pos,
+           count(y) FILTER (y = 0 AND p >= t / 100) AS n_false_pos,
+           count(y) FILTER (y = 0 AND p < t / 100) AS n_true_neg,
+           count(y) FILTER (y = 1 AND p < t / 100) AS n_false_neg,
+           count(y) FILTER (p IS NULL) AS n_undecided
+    FROM range(101) thresholds(t) LEFT JOIN left_out ON true GROUP BY t)
+SELECT *, row_number() OVER (ORDER BY n_true_pos + n_true_neg DESC, threshold_pct) = 1 AS best
+FROM outcomes
+"""
+
+CLASSIFY_GIVEN_EXAMPLES = f"""
+SELECT 'knn' AS model, '1;2;3;4;5' AS example, count(*) AS n_support, avg(class_label) AS share,
+       (share >= 0.5)::INT AS prediction
+FROM (FROM {_LABELED}
+      ORDER BY {squared_distance("features", "[1, 2, 3, 4, 5]", 5)}, point_id LIMIT 10)
+UNION ALL
+SELECT 'radius', '0;0;0;0;0', count(*), avg(class_label), (avg(class_label) > 0.5)::INT
+FROM {_LABELED} WHERE sqrt({squared_distance("features", "[0, 0, 0, 0, 0]", 5)}) <= 20
+UNION ALL
+SELECT 'naive_bayes', example, sum(n_equal)::BIGINT,
+       sum(score * c) / nullif(sum(score), 0) AS share,
+       (share >= 0.5)::INT
+FROM (
+    SELECT a || ';' || b AS example, c,
+           count(*) FILTER (feature_a = a AND feature_b = b) AS n_equal,
+           count(*) FILTER (feature_a = a) * count(*) FILTER (feature_b = b) / count(*) AS score
+    FROM (VALUES ('0', '0'), ('0', 'site1')) given(a, b) CROSS JOIN range(2) classes(c)
+    LEFT JOIN {_TRAINING} ON class_label = c GROUP BY example, c)
+GROUP BY example
+"""
+
 RAIN_TOMORROW_BAYES = f"""
 WITH days AS {PRECIPITATION_DAYS}, situations AS (
     SELECT month(today.obs_date)::INT AS month, today.total >= 1 AS wet_today,

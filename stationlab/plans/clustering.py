@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationlab.functions.validity import is_usable_vector
-from stationlab.learners import gaussian, kmeans, mixture, weather
+from stationlab.learners import gaussian, kmeans, mixture, saved, weather
 from stationlab.learners.mixture import Mixture
 from stationlab.learners.points import usable_points
 from stationlab.operators.sampling import sample_exactly
@@ -37,17 +37,27 @@ def sample_points(
     return sample_exactly(_points(spark, data, width), "point_id", k, seed)
 
 
-def kmeans_assign(spark: SparkSession, data: Data, centres: Centres = KNOWN_CENTRES) -> DataFrame:
-    """Assign every point to the nearest of the given centres."""
+def kmeans_assign(
+    spark: SparkSession, data: Data, centres: Centres | str = KNOWN_CENTRES
+) -> DataFrame:
+    """Assign every point to the nearest of given or stored centres."""
+    if isinstance(centres, str):
+        centres = saved.read_centres(spark, centres)
     return kmeans.assign(_points(spark, data, len(centres[0])), centres).drop("features")
 
 
 def kmeans_fit(
-    spark: SparkSession, data: Data, width: int = 3, k: int = 2, seed: int = 1
+    spark: SparkSession,
+    data: Data,
+    width: int = 3,
+    k: int = 2,
+    seed: int = 1,
+    output: str | None = None,
 ) -> DataFrame:
     """Fit two centres with k-means, from a seeded start until they stop moving."""
     fit = kmeans.fit_kmeans(_points(spark, data, width), width, k, seed)
-    return _centre_table(spark, fit and kmeans.Clustering(fit.centres, fit.counts))
+    model = fit and kmeans.Clustering(fit.centres, fit.counts)
+    return saved.save(saved.centre_table(spark, model), output)
 
 
 def kmeans_warm_start(
@@ -60,7 +70,7 @@ def kmeans_warm_start(
     folder = output or scratch_path(spark, "kmeans")
     points = _points(spark, data, len(centres[0]))
     model, iterations = kmeans.refit_kmeans(points, centres, folder=folder)
-    return _centre_table(spark, model).withColumn("n_rounds", F.lit(iterations))
+    return saved.centre_table(spark, model).withColumn("n_rounds", F.lit(iterations))
 
 
 def kmeans_choose_k(spark: SparkSession, data: Data, width: int = 3, max_k: int = 6) -> DataFrame:
@@ -82,18 +92,26 @@ def station_climate_zones(spark: SparkSession, data: Data, n_zones: int = 3) ->
 
 
 def gmm_responsibilities(
-    spark: SparkSession, data: Data, model: Mixture = KNOWN_MIXTURE
+    spark: SparkSession, data: Data, model: Mixture | str = KNOWN_MIXTURE
 ) -> DataFrame:
-    """Every point's probability of belonging to each component of a given mixture."""
+    """Every point's probability of belonging to each component of a given or stored mixture."""
+    if isinstance(model, str):
+        model = saved.read_mixture(spark, model)
     points = _points(spark, data, model.means.shape[1])
     return mixture.responsibilities(points, model).drop("features")
 
 
 def gmm_fit(
-    spark: SparkSession, data: Data, width: int = 3, k: int = 3, seed: int = 0
+    spark: SparkSession,
+    data: Data,
+    width: int = 3,
+    k: int = 3,
+    seed: int = 0,
+    output: str | None = None,
 ) -> DataFrame:
     """Fit a three-component Gaussian mixture, from a seeded start to convergence."""
-    return _mixture_table(spark, mixture.fit_mixture(_points(spark, data, width), width, k, seed))
+    model = mixture.fit_mixture(_points(spark, data, width), width, k, seed)
+    return saved.save(saved.mixture_table(spark, model), output)
 
 
 def gmm_warm_start(
@@ -105,7 +123,27 @@ def gmm_warm_start(
     if not points.isEmpty():
         folder = output or scratch_path(spark, "mixture")
         model, iterations = mixture.refit_mixture(points, Mixture.around(means), folder=folder)
-    return _mixture_table(spark, model).withColumn("n_rounds", F.lit(iterations))
+    return saved.mixture_table(spark, model).withColumn("n_rounds", F.lit(iterations))
+
+
+def apply_stored_clusterings(
+    spark: SparkSession, data: Data, output: str | None = None, models: str | None = None
+) -> DataFrame:
+    """Store both warm-started models, load them again, and label every point with each.
+
+    ``output`` gets the tables ``kmeans`` and ``mixture``. If such a folder is given as ``models``,
+    nothing is fitted.
+    """
+    if models is None:
+        models = output or scratch_path(spark, "clusterings")
+        for name, fit in {"kmeans": kmeans_warm_start, "mixture": gmm_warm_start}.items():
+            saved.save(fit(spark, data, f"{models}/{name}-progress"), f"{models}/{name}")
+    centres = saved.read_centres(spark, f"{models}/kmeans")
+    points = _points(spark, data, centres.shape[1])
+    # No points leave no mixture to store; any mixture then gives the same empty result.
+    is_empty = points.isEmpty()
+    model = Mixture.around(centres) if is_empty else saved.read_mixture(spark, f"{models}/mixture")
+    return mixture.most_likely(kmeans.assign(points, centres), model).drop("features")
 
 
 def gmm_choose_components(
@@ -144,16 +182,3 @@ def wide_class_moments(spark: SparkSession, data: Data, width: int = 64) -> Data
 
 def _points(spark: SparkSession, data: Data, width: int) -> DataFrame:
     return usable_points(load(spark, data, "cluster_points"), width)
-
-
-def _centre_table(spark: SparkSession, model: kmeans.Clustering | None) -> DataFrame:
-    entries = np.ndenumerate(model.centres) if model else []
-    rows = [(cluster, dim, value, model.counts[cluster]) for (cluster, dim), value in entries]
-    return small_frame(spark, rows, "cluster int, dim int, centre double, n_points bigint")
-
-
-def _mixture_table(spark: SparkSession, model: Mixture | None) -> DataFrame:
-    entries = np.ndenumerate(model.covariances) if model else []
-    rows = [(c, i, j, model.weights[c], model.means[c, i], value) for (c, i, j), value in entries]
-    schema = "component int, dim_i int, dim_j int, weight double, mean double, covariance double"
-    return small_frame(spark, rows, schema)

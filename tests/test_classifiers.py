@@ -2,11 +2,16 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from stationlab.learners import grouped, linear
+from stationlab.learners.points import usable_points
+from stationlab.learners.progress import NotConverged
 from stationlab.plans import classifiers
 from stationlab.plans.shared_sql import TEMPERATURE_DAYS
+from stationlab.sources.tables import load
 from tests.awkward_tables import awkward_tables
-from tests.support import assert_same_rows, query, rows_of, usable_rows, write_tables
+from tests.support import STATEMENTS, assert_same_rows, query, rows_of, usable_rows, write_tables
 
 CORNERS = [[0.0, 0.0], [0.0, 2.0], [4.0, 0.0], [4.0, 2.0]]
 
@@ -175,3 +180,41 @@ def test_selection_finds_the_kind_of_model_that_suits_the_data(spark, tables, ru
 def test_selection_without_training_points_predicts_nothing(spark, tables):
     rows = classifiers.classifier_selection(spark, tables(query_points=[(1, [0.0] * 5)])).collect()
     assert [(row.query_id, row.prediction) for row in rows] == [(1, None)]
+
+
+def test_a_fifth_of_the_points_is_held_out_however_many_that_is(spark, tables):
+    vectors = np.random.default_rng(1).normal(0, 60, (12_000, 2)).tolist()
+    data = tables(labeled_points=[(n, int(v[0] > 0), v) for n, v in enumerate(vectors)])
+    standings = classifiers.classifier_leaderboard(spark, data, width=2).collect()
+    assert all(2250 < row.n_holdout < 2550 and row.accuracy > 0.95 for row in standings)
+
+
+def test_too_few_passes_are_an_error(spark, archive):
+    with pytest.raises(NotConverged):
+        classifiers.svm_fit(spark, archive, passes=1)
+
+
+def test_every_file_gets_the_minimiser_of_its_own_points(spark, data, tmp_path):
+    scored = classifiers.classify_point_files(spark, data, str(tmp_path))
+    models = dict(spark.read.parquet(f"{tmp_path}/weights").collect())
+    points = rows_of(query(data, STATEMENTS["ingest_point_files"]))
+    assert models.keys() == {file for _, file, label, _ in points if label is not None}
+    for name, weights in models.items():
+        own = [(label, x) for _, file, label, x in points if file == name and label is not None]
+        signed = np.array([np.multiply(x, 1 if label == 1 else -1) for label, x in own])
+        # The minimiser solves the ridge regression of exactly the points inside its margin.
+        inside = signed[signed @ weights < 1]
+        exact = inside.T @ np.linalg.inv(np.eye(len(inside)) / 2 + inside @ inside.T).sum(axis=1)
+        np.testing.assert_allclose(weights, exact, rtol=1e-5, atol=1e-8)
+    scores = [(*p[:3], float(np.dot(p[3], models[p[1]]))) for p in points if p[1] in models]
+    assert_same_rows(scored, [(*row, int(np.sign(row[3]))) for row in scores])
+
+
+def test_groups_too_large_for_a_task_get_the_same_models(spark, data_root):
+    points = usable_points(load(spark, data_root / "sf0.001", "signed_points"), 4, linear.SIGNS)
+    points = points.withColumn("file", F.least(F.col("point_id") % 9, F.lit(2)).cast("string"))
+    alone, spread_out = (
+        sorted(grouped.train_groups(points, "file", linear.support_vector(), limit).collect())
+        for limit in (9999, 500)
+    )
+    assert_same_rows(spread_out, alone)

@@ -2,7 +2,6 @@ import pytest
 
 from stationlab.cli import main
 from stationlab.plans.catalog import JOBS
-from stationlab.sources.revisions import RevisedTable
 from tests.support import assert_same_rows, data_lines, day, reading, station
 
 
@@ -31,7 +30,7 @@ def test_forecast_for_one_place(data, tmp_path):
 def test_forecast_for_a_table_of_targets(spark, data, tmp_path):
     output, settings = str(tmp_path / "out"), ["--hours", "24", "--bandwidths", "50", "10", "0.1"]
     assert main(["forecast", "--data", data, "--output", output, *settings]) == 0
-    assert_same_rows(RevisedTable(spark, output).read(), [(5, 24, 2, 12.0, None)])
+    assert_same_rows(spark.read.parquet(output), [(5, 24, 2, 12.0, None)])
 
 
 def test_sql_sees_the_named_tables(data, capsys):
@@ -46,3 +45,46 @@ def test_run_passes_parameters_and_stores_the_result(spark, data, tmp_path):
     spell = (1, day("2013-07-01"), day("2013-07-02"), 2, 12.0)
     assert_same_rows(spark.read.parquet(str(tmp_path / "out")), [spell])
     assert main(command) == 1
+
+
+@pytest.mark.parametrize(
+    ("table", "fit", "apply", "outcome"),
+    [
+        ("signed_points", ["svm_fit", "width=1"], ["svm_predict", "weights={}"], "prediction"),
+        ("cluster_points", ["kmeans_fit", "width=2"], ["kmeans_assign", "centres={}"], "cluster"),
+        (
+            "cluster_points",
+            ["gmm_fit", "width=2", "k=2"],
+            ["gmm_responsibilities", "model={}"],
+            "if(responsibility > 0.5, component, 1 - component)",
+        ),
+        (
+            "point_lines",
+            ["classify_point_files"],
+            ["classify_point_files", "weights={}/weights"],
+            "prediction",
+        ),
+    ],
+)
+def test_a_model_is_fitted_from_plain_text_stored_and_applied(
+    spark, tmp_path, monkeypatch, table, fit, apply, outcome
+):
+    def run(lines, job, *settings, output=()):
+        (tmp_path / job).write_text(lines)
+        options = [part for each in settings for part in ("--set", each.format(tmp_path / "model"))]
+        assert main(["run", job, "--table", f"{table}={tmp_path / job}", *options, *output]) == 0
+
+    shown = []
+    monkeypatch.setattr(type(spark.range(0)), "show", lambda rows, *_, **__: shown.append(rows))
+    run("1;30\n1;31\n-1;-30\n-1;-32\n", *fit, output=["--output", str(tmp_path / "model")])
+    run("-1;-31\n1;29\n1;33\n", *apply)
+    outcomes = dict(shown[-1].selectExpr(shown[-1].columns[0], outcome).collect())
+    assert outcomes[1] != outcomes[2] == outcomes[3]
+
+
+def test_one_typed_example_is_classified_from_a_text_file(spark, tmp_path, capsys):
+    (tmp_path / "data").write_text("fog hill 1\nfog lake 0\nsun hill 1\n")
+    training = ["--table", f"category_examples={tmp_path / 'data'}"]
+    assert main(["classify", "naive_bayes", "fog;hill", *training]) == 0
+    assert "|naive_bayes|fog;hill|1|1.0|1|" in capsys.readouterr().out.replace(" ", "")
+    assert main(["classify", "naive_bayes", "fog", *training]) == 1

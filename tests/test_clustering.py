@@ -2,13 +2,16 @@
 
 import itertools
 import math
+from dataclasses import astuple
 
 import numpy as np
 import pytest
 
-from stationlab.learners import kmeans, mixture, points
+from stationlab.learners import kmeans, mixture, points, saved
+from stationlab.learners.progress import NotConverged
 from stationlab.plans import clustering
 from stationlab.plans.shared_sql import TEMPERATURE_DAYS
+from stationlab.sources.tables import load
 from tests.awkward_tables import awkward_tables
 from tests.support import assert_same_rows, query, reading, usable_rows, write_tables
 
@@ -213,6 +216,47 @@ def test_a_stopped_fit_resumes_to_the_same_result(spark, archive, tmp_path, monk
         job(spark, archive, str(tmp_path), [[1, 2, 3]])
 
 
+def test_stored_clusterings_label_points_and_follow_changed_ones(spark, tables, tmp_path):
+    for shift in (0.0, 3.0):
+        vectors = np.random.default_rng(1).normal(shift, 0.5, (90, 3))
+        vectors += np.repeat(clustering.KNOWN_CENTRES, 30, axis=0)
+        data = tables(cluster_points=enumerate(vectors.tolist()))
+        labeled = clustering.apply_stored_clusterings(spark, data, str(tmp_path)).collect()
+    centres = saved.read_centres(spark, f"{tmp_path}/kmeans")
+    model = saved.read_mixture(spark, f"{tmp_path}/mixture")
+    fresh = clustering.gmm_warm_start(spark, data).drop("n_rounds")
+    assert_same_rows(saved.mixture_table(spark, model), fresh, rel=0, abs_tol=0)
+
+    offsets = vectors[:, None] - model.means
+    forms = np.einsum("pci,cij,pcj->pc", offsets, np.linalg.inv(model.covariances), offsets)
+    joint = model.weights * np.exp(-forms / 2) / np.linalg.det(2 * np.pi * model.covariances) ** 0.5
+    distances = np.square(vectors[:, None] - centres).sum(axis=2)
+    columns = (distances.argmin(1), distances.min(1), joint.argmax(1), joint.max(1) / joint.sum(1))
+    expected = zip(range(90), *(each.tolist() for each in (*columns, np.log(joint.sum(1)))))
+    assert_same_rows(labeled, expected)
+
+    outlier = tables(cluster_points=[(1, [1e6, 0.0, 0.0])])
+    (row,) = clustering.apply_stored_clusterings(spark, outlier, models=str(tmp_path)).collect()
+    assert all(map(math.isfinite, row))
+    assert clustering.apply_stored_clusterings(spark, tables()).isEmpty()
+
+
+def test_a_mixture_of_one_blob_is_iterated_until_it_converges(spark, tables, monkeypatch):
+    blob, passes = np.random.default_rng(1).normal(0, 5, (4000, 3)), itertools.count()
+
+    def total_in_memory(blocks, statistic):
+        next(passes)
+        return statistic(blob)
+
+    monkeypatch.setattr(points.PointBlocks, "total", total_in_memory)
+    table = load(spark, tables(cluster_points=enumerate(blob.tolist())), "cluster_points")
+    model = mixture.fit_mixture(table, 3)
+    assert next(passes) > 1000 and em_step(blob, astuple(model))[2] <= 0.01
+    for fit in (mixture.fit_mixture, kmeans.fit_kmeans):
+        with pytest.raises(NotConverged, match="after 2 iterations"):
+            fit(table, 3, max_iterations=2)
+
+
 def test_sums_of_many_tasks_are_added_by_a_shuffle(spark, archive, monkeypatch):
     fetched = clustering.gmm_warm_start(spark, archive).collect()
     monkeypatch.setattr(points, "FETCHED_SUMS", 0)
