@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import heapq
 from collections.abc import Iterator
 from functools import cached_property
 from itertools import count, pairwise
@@ -62,28 +61,30 @@ class Lattice:
         np.minimum.at(losses, self.chunks, detours)
         return path, losses
 
-    def ranked_paths(self, first: int, last: int) -> Iterator[tuple[int, list[int]]]:
-        """Every path between two cuts, best first: what it loses against the best, and its arcs.
+    def ranked_paths(self, first: int, last: int, wanted: int) -> Iterator[tuple[int, list[int]]]:
+        """The best paths between two cuts: what each loses against the first, and its arcs.
 
         This is A* from the end. The forward score of the position that a partial path has reached
-        is exactly what its best completion adds, so no step is taken for a path that is not asked
-        for. Among ties, the path nearest to the start goes on.
+        is exactly what its best completion adds, so no step is wasted, and no more partial paths
+        than are still ``wanted`` need be kept. Among ties, the one nearest to the start goes on.
         """
         forward, first_into, starts, scores = self._as_lists
         serial = count()
         frontier = [(0, last, next(serial), None)]
         while frontier:
-            loss, place, _, tail = heapq.heappop(frontier)
+            loss, place, _, tail = frontier.pop(0)
             if place == first:
                 path = []
                 while tail:
                     arc, tail = tail
                     path.append(arc)
                 yield loss, path
+                wanted -= 1
                 continue
             for arc in range(first_into[place], first_into[place + 1]):
                 detour = forward[place] - forward[starts[arc]] - scores[arc]
-                heapq.heappush(frontier, (loss + detour, starts[arc], next(serial), (arc, tail)))
+                frontier.append((loss + detour, starts[arc], next(serial), (arc, tail)))
+            frontier = sorted(frontier)[:wanted]
 
     def _viterbi(self) -> np.ndarray:
         """All chunks advance together, one position at a time; their totals are added up last."""

@@ -118,7 +118,7 @@ class PieceModel:
         places = id_offsets[chosen] - id_offsets[offsets[owners(bounds)]]
         best = list(zip(places.tolist(), paths.take(chosen).to_pylist(), strict=True))
         runners_up = [
-            list(islice(_runners_up(contested, *ends, best, total), n_best - 1))
+            list(_runners_up(contested, ends, n_best, best, total))
             for ends, total in zip(pairwise(contested.cuts[bounds].tolist()), totals, strict=True)
         ]
         ids = lists(paths.flatten(), id_offsets[offsets])
@@ -168,17 +168,16 @@ class PieceModel:
 
 
 def _runners_up(
-    lattice: Lattice, first: int, last: int, best: list[tuple[int, list[int]]], total: int
+    lattice: Lattice, ends: tuple[int, int], n_best: int, best: list[tuple], total: int
 ) -> Iterator[tuple]:
     """The other paths between two cuts. ``best`` has each chunk's place in its text and its ids."""
-    for loss, path in lattice.ranked_paths(first, last):
+    for loss, path in islice(lattice.ranked_paths(*ends, n_best), 1, None):
         edits = []
         for chunk, arcs in groupby(path, lattice.chunks.item):
             at, best_ids = best[chunk]
             if (ids := list(map(lattice.pieces.item, arcs))) != best_ids:
                 edits.append((at, len(best_ids), ids))
-        if edits:
-            yield (total - loss) / SCORE_UNIT, edits[::-1]
+        yield (total - loss) / SCORE_UNIT, edits[::-1]
 
 
 def _continues_character(data: np.ndarray) -> np.ndarray:
