@@ -11,6 +11,8 @@ from stationlab.llm.batches import Columns, lists, map_slices
 from stationlab.llm.boosting import Boosting, Forest, grow_forest
 from stationlab.llm.documents import id_and_text
 from stationlab.llm.statistics import text_statistics
+from stationlab.operators.sampling import lot
+from stationlab.session import checkpoint_and_measure
 
 MOST_EXAMPLES = 50_000
 ACCEPTED_FROM = 0.5
@@ -32,8 +34,11 @@ def fit_quality(
     known = labels.where(F.col("quality").isin(0, 1))
     known = known.select("doc_id", F.col("quality").cast("int")).distinct()
     known = known.join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
-    by_lot = [F.xxhash64("doc_id"), "quality"]
-    chosen = docs.join(F.broadcast(known.orderBy(by_lot).limit(most_examples)), "doc_id")
+    known, count = checkpoint_and_measure(known, F.count("*"))
+    by_lot = [lot(0, "doc_id"), "quality"]
+    # The lowest lots are merged in one task, so the hopeless ones are not sent there.
+    hopeful = known.where(lot(0, "doc_id") * count < 2 * most_examples + 100)
+    chosen = docs.join(F.broadcast(hopeful.orderBy(by_lot).limit(most_examples)), "doc_id")
 
     def describe(batch: pa.RecordBatch) -> Columns:
         rows = _features(batch["text"])

@@ -48,7 +48,7 @@ ODD_ROWS = [
     (4, prose(2, 60)),
     (4, prose(2, 60)),
     (4, prose(3, 40)),
-    (-5, "Ünï çödé 😀 \x00 ▁<s> İ end"),
+    (-5, "Ünï çödé\xa0😀 \x00 ▁<s> İ\u2028end"),
     (6, "one"),
     (7, prose(4, 30_000)),
     (8, "z" * 40_000),

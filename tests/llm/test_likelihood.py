@@ -72,7 +72,7 @@ def test_odd_rows_and_an_empty_corpus(odd_docs, no_docs):
     for training in (odd_docs, no_docs):
         model = fit_language_model(training)
         rows = score_documents(odd_docs, model).collect()
-        sizes = [(doc_id, len((text or "").split())) for doc_id, text in ODD_ROWS]
+        sizes = [(doc_id, len((text or "").encode().split())) for doc_id, text in ODD_ROWS]
         assert_same_rows([row[:2] for row in rows], sizes)
         for row in rows:
             assert 1 <= row.perplexity < math.inf if row.n_tokens else row[2:] == (0.0, None)
