@@ -17,6 +17,7 @@ FURNITURE_NAMES = frozenset(
     navbar navigation newsletter notice pagination popup promo related replies reply search share
     sidebar social sponsor sponsored subscribe toolbar widget""".split()
 )
+ARTICLE_NAMES = frozenset("article entry post story".split())
 PROSE_TAGS = HEADINGS | {"p", "pre", "blockquote", "li", "dd", "dt"}
 # Elements that belong to the running text around them, and never frame an article by themselves.
 TEXT_TAGS = PROSE_TAGS | {"dl", "figure", "hgroup", "ol", "ul"}
@@ -28,6 +29,8 @@ CONSTANT_SHARE = 0.8
 PAGES_FOR_PROSE = 5
 # The article's slot is the innermost one with this share of the varying text.
 ARTICLE_SHARE = 0.6
+# With the page's title and a body, this share is enough: comments may outweigh their article.
+TITLED_SHARE = 0.15
 # Longer lists of children are aligned in stretches, as the work grows with the square of a list.
 CHILDREN_AT_ONCE = 64
 
@@ -151,20 +154,27 @@ class _AlignedPage:
             return None
         frames = [child for child in element.children if child.tag not in TEXT_TAGS]
         marked = [child for child in frames if any(map(_marks_article, child.descendants()))]
-        titled = [child for child in frames if self._has_title_and_body(child)]
+        titled = [child for child in frames if self._has_title_and_body(child, element)]
         if len(marked) == 1 and (not titled or marked[0] in titled):
             return marked[0]
-        best = max(titled or frames, key=lambda child: self.slot_of[child].varying, default=None)
+        best = max(titled or frames, key=self._weight, default=None)
         if best is None or not self.varying[best]:
             return None
-        beside = (other for other in element.children if other is not best and self.varying[other])
-        dominant = self.slot_of[best].varying >= ARTICLE_SHARE * self.slot_of[element].varying
-        stands_alone = not any(_continues(best, other) for other in beside)
-        return best if stands_alone and (titled or dominant) else None
-
-    def _has_title_and_body(self, element: Element) -> bool:
-        titles = sum(self.varying[each] for each in element.descendants() if each.tag == TITLE)
-        return 0 < 3 * titles < self.varying[element]
+        beside = [other for other in element.children if other is not best and self.varying[other]]
+        continued = sum(self._weight(other) for other in beside if _continues(best, other))
+        if titled:
+            return best if 2 * continued < self._weight(best) else None
+        is_dominant = self._weight(best) >= ARTICLE_SHARE * self._weight(element)
+        return best if is_dominant and not continued else None
+
+    def _has_title_and_body(self, frame: Element, parent: Element) -> bool:
+        titles = sum(self._weight(each) for each in frame.descendants() if each.tag == TITLE)
+        least = max(3 * titles, TITLED_SHARE * self._weight(parent))
+        return titles > 0 and self._weight(frame) > least
+
+    def _weight(self, element: Element) -> int:
+        """The varying text that all pages together have in this element's slot."""
+        return self.slot_of[element].varying
 
     def _is_constant(self, element: Element, block: Block, pages: int, least: int) -> bool:
         return self.slot_of[element].pages_with[block.text] >= max(least, CONSTANT_SHARE * pages)
@@ -172,7 +182,7 @@ class _AlignedPage:
 
 def _simplify(element: Element, in_article: bool = False) -> None:
     """Drop marked furniture and lists of links, and fold each run of plain paragraphs into one."""
-    in_article = in_article or _marks_article(element)
+    in_article = in_article or _marks_article(element) or bool(element.names & ARTICLE_NAMES)
     kept = [child for child in element.children if not _is_furniture(child, in_article)]
     for child in kept:
         _simplify(child, in_article)
@@ -202,9 +212,10 @@ def _is_furniture(element: Element, in_article: bool) -> bool:
 def _continues(frame: Element, other: Element) -> bool:
     """Whether a sibling belongs with a frame: as running text, as its title, or as its twin."""
     is_twin = (other.tag, other.names) == (frame.tag, frame.names)
-    if is_twin and (frame.names or frame.tag == "section"):
+    are_leaves = not frame.children and not other.children
+    if is_twin and (frame.names or frame.tag == "section" or are_leaves):
         return True
-    return _is_prose(other) or (_has_title(other) and not _has_title(frame))
+    return other.tag in TEXT_TAGS or (_has_title(other) and not _has_title(frame))
 
 
 def _is_plain_paragraph(element: Element) -> bool:

@@ -42,6 +42,9 @@ LAYOUTS = {
     "site title": """
         <div id=top><h1>Made-up Times</h1></div><div id=text><h2>{title}</h2>{body}</div>
         <div id=x>{noise}</div>""",
+    "blog": """
+        <div class=post><div class=post-header><h1>{title}</h1></div><div class=zq>{body}</div>
+        </div><p>{noise}</p>""",
     "teasers": """
         <article><h1>{title}</h1>{body}</article>
         <div><article><h3><a href=/1>{noise}</a></h3><p>{noise}</article></div>""",
@@ -74,6 +77,12 @@ def test_the_article_is_found_in_every_layout(layout, count):
     assert found == ["\n".join(story(seed)) for seed in seeds]
 
 
+def test_paragraphs_may_be_plain_divisions_of_very_unequal_length():
+    blocks = [prose(1, 5), prose(2, 200), prose(3, 5)]
+    markup = "".join(f"<div>{block}</div>" for block in blocks)
+    assert extract(f"<div id=a>Made-up Times</div><div id=b>{markup}</div>") == ["\n".join(blocks)]
+
+
 def test_an_unmarked_template_is_learned_only_from_other_pages():
     first, second = (page(LAYOUTS["unnamed"], seed, story(seed)) for seed in (1, 2))
     assert "Tell your friends" in extract(first)[0]
