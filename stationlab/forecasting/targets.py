@@ -70,7 +70,7 @@ def forecast_variants(
         last_date = F.lit(max(batch["target_date"].to_pylist(), default=None))
         complete = timed(attributed(readings, "temperature").where(F.col("obs_date") <= last_date))
         day = F.unix_date("obs_date").alias("day")
-        history = stations.join(complete).select(*place, day, "second", "temperature")
+        history = stations.join(complete).select("station", *place, day, "second", "temperature")
         forecasts = predictions(_totals(history, Scales(batch, hours, grid)))
         # These rows have a fixed, small size. Spark measuring each would cost as much as the scan.
         with session_setting(spark, "spark.sql.execution.arrow.maxBytesPerBatch", str(2**31 - 1)):

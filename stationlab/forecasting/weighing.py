@@ -34,8 +34,8 @@ class BandwidthGrid(NamedTuple):
 class Scales:
     """Weighs readings for one batch of targets.
 
-    Targets have a ``target_id``; readings have a ``second`` and a ``temperature``. Both have a
-    ``day`` number and a unit vector ``x``, ``y``, ``z``. Totals are an array with one axis for each
+    Targets have a ``target_id``; readings have a ``station``, a ``second`` and a ``temperature``.
+    Both have a ``day`` number and a unit vector ``x``, ``y``, ``z``. Totals have one axis for each
     column of ``BANDWIDTH_KEY`` and ``CASE_KEY``, and a last one for the ``TOTALS``.
     """
 
@@ -78,10 +78,11 @@ class Scales:
         else:
             for_target, for_hour = 1.0 * (self._days[:, None] > day), np.ones_like(hours_ahead)
 
-        cosines = self._places @ np.array([tile[axis].to_numpy() for axis in "xyz"])
+        _, firsts, station = np.unique(tile["station"], return_index=True, return_inverse=True)
+        cosines = self._places @ np.array([tile[axis].to_numpy()[firsts] for axis in "xyz"])
         km = EARTH_RADIUS_KM * np.arccos(cosines.clip(-1, 1))
         days_apart = self._days[:, None] % DAYS_PER_LEAP_CYCLE - day % DAYS_PER_LEAP_CYCLE
-        k_dist = (_kernels(km, self._grid.km) * for_target)[:, None]
+        k_dist = (_kernels(km, self._grid.km).take(station, axis=-1) * for_target)[:, None]
         k_date = self._seasons.take(days_apart, axis=1) * for_target
         k_time = _kernels(12 - np.abs(np.abs(hours_ahead) - 12), self._grid.hours) * for_hour
 
