@@ -9,7 +9,15 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from stationlab.llm.batches import byte_strings, offsets_of, owners, ranges_of, spread, utf8
+from stationlab.llm.batches import (
+    byte_strings,
+    offsets_of,
+    owners,
+    ranges_of,
+    spread,
+    starts_run,
+    utf8,
+)
 from stationlab.llm.words import ALPHANUMERIC, Words, split_words
 
 POSITION = np.dtype("<u4")
@@ -96,7 +104,8 @@ class Postings:
         phrase = owners(offsets_of(counts))
         start = self._entries[spread(self._offsets[rarest], counts)] & 0xFFFFFFFF
         start = (start - rarest_first[phrase, 0])[:, None] - np.arange(slop + 1)
-        phrase, start = np.divmod(np.unique((phrase[:, None] << 32 | start)[start >= 0]), 2**32)
+        proposed = np.sort((phrase[:, None] << 32 | start)[start >= 0])
+        phrase, start = np.divmod(proposed[starts_run(proposed)], 2**32)
         for offsets in rarest_first.T:
             offset = offsets[phrase]
             term, due = phrases[phrase, offset], start + offset

@@ -17,10 +17,12 @@ from stationlab.llm.batches import Batches, Columns, broadcast, map_batches, map
 from stationlab.llm.documents import digest, id_and_text, whole_text
 from stationlab.llm.stretches import candidate_stretches
 from stationlab.lookup import Lookup
+from stationlab.session import shuffle_partitions
 
 SHARD_WORDS = 20_000
 # An automaton takes about 400 bytes a word, and every Python worker holds all that are broadcast.
 BROADCAST_WORDS = 400_000
+BROADCAST_SHARDS = 4
 RESULT = """
     doc_id long, n_words long, n_removed long, text string, spans array<struct<start int, end int>>
 """
@@ -70,7 +72,8 @@ def _stream_documents(docs: DataFrame, stretches: DataFrame, min_words: int) ->
         for shard in _shards(batches, BROADCAST_WORDS):
             yield [[cloudpickle.dumps(_automaton(shard))]]
 
-    built = map_batches(_passages(stretches), build, "automaton binary").collect()
+    passages = _passages(stretches, BROADCAST_SHARDS)
+    built = map_batches(passages, build, "automaton binary").collect()
     shared = broadcast(docs.sparkSession, [pickle.loads(row[0]) for row in built])
 
     def cut(batch: pa.RecordBatch) -> Columns:
@@ -105,9 +108,11 @@ def _stream_stretches(docs: DataFrame, stretches: DataFrame, min_words: int) ->
         ]
         return list(zip(*rows, strict=True))
 
-    found = map_batches(_passages(stretches), match, "high long, low long, first int, last int")
+    passages = _passages(stretches, shuffle_partitions(docs.sparkSession))
+    found = map_batches(passages, match, "high long, low long, first int, last int")
     places = stretches.select("source", "start", F.inline(F.array(digest("text")))).distinct()
     start, end = (F.col("start") + F.col(name) for name in ("first", "last"))
+    # Both sides are freshly shuffled, so adaptive execution splits the places of a common passage.
     spans = places.join(found, ["high", "low"]).groupBy("source")
     span = F.struct(start.alias("start"), end.alias("end"))
     spans = spans.agg(F.collect_set(span).alias("spans"))
@@ -115,10 +120,10 @@ def _stream_stretches(docs: DataFrame, stretches: DataFrame, min_words: int) ->
     return map_slices(joined.select("doc_id", "text", "spans"), cut, RESULT)
 
 
-def _passages(stretches: DataFrame) -> DataFrame:
+def _passages(stretches: DataFrame, tasks: int) -> DataFrame:
     """Each different stretch with its total weight; those of one anchor lie next to each other."""
     passages = stretches.groupBy("anchor", "text").agg(F.sum("weight").alias("weight"))
-    passages = passages.repartition("anchor").sortWithinPartitions("anchor")
+    passages = passages.repartition(tasks, "anchor").sortWithinPartitions("anchor")
     return passages.select("*", F.inline(F.array(digest("text"))))
 
 
