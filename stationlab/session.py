@@ -77,12 +77,15 @@ def checkpoint_and_measure(rows: DataFrame, measure: Column) -> tuple[DataFrame,
 @contextmanager
 def session_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
     """Change one of Spark's own SQL settings for the duration of a block."""
-    before = spark.conf.get(name)
+    before = spark.conf.get(name, None)
     spark.conf.set(name, value)
     try:
         yield
     finally:
-        spark.conf.set(name, before)
+        if before is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, before)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
