@@ -17,7 +17,9 @@ def contamination(
     Per row: its ``document`` key, ``n_words``, the ``n_hit`` words inside any match, the distinct
     ``items`` that match, sorted as strings, and whether it is ``contaminated``: some words are hit,
     and at least one in ``one_in``. An item with a null id hits words but is not listed. Repeated
-    items count once, and repeated documents each get the same result.
+    items count once. Repeated documents and null ids each get a result, null texts have no words,
+    texts of any length are searched whole, and other columns are left out. No documents give no
+    rows, and no items give no hits.
     """
     matches = index.search(benchmark, window, slop).groupBy("document")
     hits = matches.agg(
@@ -41,7 +43,7 @@ def contamination(
 def without_contaminated(
     docs: DataFrame, benchmark: DataFrame, window: int = 13, slop: int = 0, one_in: int = 20
 ) -> DataFrame:
-    """The rows of ``docs`` that ``contamination`` does not flag."""
+    """The rows of ``docs``, with all their columns, that ``contamination`` does not flag."""
     judged = contamination(PositionalIndex.build(docs), benchmark, window, slop, one_in)
     flagged = judged.where("contaminated").select("document").distinct()
     return join_decisions(docs, flagged, "left_anti").select("row.*")

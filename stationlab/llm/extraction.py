@@ -25,7 +25,8 @@ def extract_articles(pages: DataFrame, cohort_pages: int = 32) -> DataFrame:
     host spreads over all tasks. See ``wrappers.main_texts`` for what is extracted.
 
     Null or empty HTML gives an empty text. A page without a host in its URL is read on its own.
-    Repeated rows each get a result, and other columns are ignored.
+    A page of any length is read whole, and of equally weighty slots the first wins. Repeated rows
+    and null ids each get a result, other columns are left out, and no rows give none.
     """
     host = F.lower(F.regexp_extract(F.coalesce(F.col("url").cast("string"), F.lit("")), HOST, 1))
     pages = pages.select(

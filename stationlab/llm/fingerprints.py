@@ -131,7 +131,8 @@ def fingerprint_texts(
     Each column NAME in ``against`` holds another text to compare with. It adds NAME_fingerprint,
     the ``likeness`` of the two fingerprints as near_NAME, and the exact number of code points that
     the texts share at their start and end as NAME_prefix and NAME_suffix. Null texts are empty,
-    and two empty texts have a likeness of 1. Rows are independent, and nothing is shuffled.
+    and two empty texts have a likeness of 1. Texts of any length are hashed whole. Rows are
+    independent, so repeated ones each get a result, no rows give none, and nothing is shuffled.
     """
     powers = power_tables()
 

@@ -86,7 +86,9 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Per row: ``doc_id``, ``n_tokens``, ``log_likelihood`` and ``perplexity`` per token.
 
     The log-likelihood is the sum over all tokens, each masked in turn, of the natural logarithm of
-    its probability. A text without tokens has a sum of 0 and a null perplexity.
+    its probability. A null or blank text has a sum of 0 and a null perplexity, and a text of any
+    length is scored whole. Repeated rows and null ids each get a result, other columns are left
+    out, and no rows give none.
     """
     shared = broadcast(docs.sparkSession, (model.vocabulary, model.network, model.weights))
 

@@ -55,7 +55,8 @@ def fit_quality(
 def score_quality(docs: DataFrame, forest: Forest) -> DataFrame:
     """Per row: ``doc_id``, the ``score`` of its text from 0 to 1, and ``predicted``, 1 from 0.5 up.
 
-    Empty and null texts are scored like any other. Nothing is shuffled.
+    A null text scores as an empty one, and a text of any length is scored whole. Repeated rows and
+    null ids each get a result, other columns are left out, and no rows give none.
     """
 
     def score(batch: pa.RecordBatch) -> Columns:
@@ -68,7 +69,7 @@ def score_quality(docs: DataFrame, forest: Forest) -> DataFrame:
 def without_low_quality(
     docs: DataFrame, forest: Forest, accepted_from: float = ACCEPTED_FROM
 ) -> DataFrame:
-    """The rows of ``docs`` whose score is at least ``accepted_from``."""
+    """The rows of ``docs``, with all their columns, whose score is at least ``accepted_from``."""
 
     def accept(batch: pa.RecordBatch) -> Columns:
         return batch.filter(forest.probabilities(_features(batch["text"])) >= accepted_from).columns

@@ -51,7 +51,8 @@ def assign_shards(
 
     ``shards`` is their count or their numbers. Nothing is shuffled. Keys are hashed as text, so
     rows with equal keys share a shard whatever the key's type, and so do all rows with a null key.
-    Input columns named ``slot`` or ``shard`` are replaced.
+    Input columns named ``slot`` or ``shard`` are replaced. All others, texts of any length and
+    repeated rows pass through unchanged, and no rows give none.
     """
     numbers = range(shards) if isinstance(shards, int) else shards
     table = lookup_table(rows.sparkSession, numbers, slots)

@@ -38,7 +38,9 @@ def remove_repeated_spans(
     split at ASCII white space and compared exactly.
 
     Per row: ``doc_id``, ``n_words``, ``n_removed``, the kept words joined by one space as ``text``,
-    and the maximal removed ``spans`` as ``start`` and exclusive ``end`` in words from 0.
+    and the maximal removed ``spans`` as ``start`` and exclusive ``end`` in words from 0. Null and
+    blank texts have no words, and texts of any length are searched whole. Null ids get a result,
+    other columns are left out, and no rows give none.
 
     The passages that may repeat are dealt into shards, and tasks build an automaton of each. Up to
     ``BROADCAST_WORDS`` words, the automata are broadcast and every document streams through them.

@@ -24,7 +24,8 @@ def encode(docs: DataFrame, model: PieceModel, n_best: int = 4) -> DataFrame:
     ``ids``, ``n_tokens`` and ``score`` describe the best one, and ``round_trip`` says that decoding
     it gave the text back. ``runners_up`` holds the others as small edits; see ``segmentations``.
     An empty or null text has no ids and a score of 0. Ties are broken by the text alone, so equal
-    texts get equal results. Nothing is shuffled, and only the vocabulary is broadcast.
+    texts and repeated rows get equal results, however long they are. Other columns are left out,
+    and no rows give none. Nothing is shuffled, and only the vocabulary is broadcast.
     """
     if n_best < 1:
         raise ValueError("At least one segmentation must be asked for.")
