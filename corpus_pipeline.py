@@ -2,7 +2,9 @@
 
 Each stage takes the session, the documents that the stage before it kept, and the folder of the
 tables ``documents``, ``labels`` and ``benchmark``. All but the last return the columns that they
-were given. Null texts count as empty ones, and no documents in give none out.
+were given, whatever their names, with any nulls in them. Null texts count as empty ones, texts of
+any length are processed whole, and no documents in give none out. Repeated rows are treated alike
+until the near-duplicate stage keeps one; wherever documents tie, the lowest id wins, null first.
 """
 
 from __future__ import annotations
