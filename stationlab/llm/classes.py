@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator
-from functools import cache
 from itertools import groupby
 from typing import Any, NamedTuple, Protocol
 
@@ -69,9 +68,10 @@ def first_of_class(rows: DataFrame, similarity: Similarity) -> DataFrame:
     copies = copies.join(_near_classes(rows.drop("place"), count, similarity), "digest", "left")
     repeated = checkpoint(copies.where((F.col("n") > 1) | F.col("root").isNotNull()))
     near = repeated.where(F.col("root").isNotNull())
-    near = near.drop("first").join(near.groupBy("root").agg(F.min("first").alias("first")), "root")
+    near = _with_least(near, "first", by="root", name="first")
     firsts = near.unionByName(repeated.where(F.col("root").isNull())).select("digest", "first")
     first = F.coalesce("first", "place").alias("first")
+    # Both sides are freshly shuffled, so adaptive execution splits the places of a common text.
     return places.join(firsts, "digest", "left").select("place", first)
 
 
@@ -90,7 +90,7 @@ def _near_classes(rows: DataFrame, count: int, similarity: Similarity) -> DataFr
     texts = checkpoint(wanted.join(rows, "left_semi").dropDuplicates(["node"]))
 
     # Buckets with the same smallest member mostly hold the same texts, so they travel as one group.
-    grouped = members.join(members.groupBy("key").agg(F.min("node").alias("group")), "key")
+    grouped = _with_least(members, "node", by="key", name="group")
     load = F.greatest(F.lit(1 / BLOCK_TEXTS), F.octet_length("text") / BLOCK_BYTES)
     seats = grouped.groupBy("group", "node").agg(F.collect_set("key").alias("keys"))
     seats = checkpoint(seats.join(texts.select("node", load.alias("load")), "node"))
@@ -107,6 +107,11 @@ def _near_classes(rows: DataFrame, count: int, similarity: Similarity) -> DataFr
     return classes.join(texts.select("node", "digest"), "node").select("digest", "root")
 
 
+def _with_least(rows: DataFrame, value: str, by: str, name: str) -> DataFrame:
+    """Give each row the least ``value`` of its group, without gathering a group in one task."""
+    return Lookup(rows.groupBy(by).agg(F.min(value).alias(name)), [by]).join(rows.drop(name))
+
+
 def _ring_tiles(seats: DataFrame) -> DataFrame:
     """Let each block of a group meet the next, which is enough to join a mass of near copies."""
     block = _block(F.col("blocks"))
@@ -152,7 +157,7 @@ def _links(seats: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFr
 
 def _spanning_links(seats: list[Seat], similarity: Similarity) -> Iterator[tuple[int, int]]:
     """Just the links that join classes within one tile. Sets of seats are kept as bit masks."""
-    profile = cache(lambda index: similarity.profile(seats[index].text))
+    profiles = [similarity.profile(seat.text) for seat in seats]
     in_bucket, in_class, on_side = defaultdict(int), defaultdict(int), defaultdict(int)
     merged_into: dict[int, int] = {}
 
@@ -173,7 +178,7 @@ def _spanning_links(seats: list[Seat], similarity: Similarity) -> Iterator[tuple
         while untried := untried & ~in_class[own]:
             other = untried.bit_length() - 1
             untried ^= 1 << other
-            if similarity.alike(profile(index), profile(other)):
+            if similarity.alike(profiles[index], profiles[other]):
                 merged_into[own] = theirs = find(seats[other].root)
                 in_class[theirs] |= in_class.pop(own)
                 yield own, theirs
