@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from stationlab.llm.batches import code_points, spread
 from stationlab.llm.classes import first_of_class
 from stationlab.llm.documents import document_key, id_and_text, join_decisions, whole_text
-from stationlab.llm.words import run_hashes, seeds
+from stationlab.llm.sets import NumberSet
+from stationlab.llm.words import mix, run_hashes, seeds
 
 EMPTY_BIN = np.uint32(2**32 - 1)
 WHITE_SPACE = " \t\r\x0b\x0c"
@@ -50,15 +51,22 @@ class LineSimilarity:
         np.minimum.at(least, cells, np.minimum(hashes, EMPTY_BIN - 1))
         return _fill_empty_bins(least, bins).reshape(len(texts), bins)
 
-    def profile(self, text: str) -> set[str]:
-        """The line's shingles themselves, so that no hash takes part in a decision."""
-        size = self.shingle
-        return {text[start : start + size] for start in range(max(len(text) - size + 1, 1))}
+    def profile(self, text: str) -> NumberSet:
+        """All of the line's shingles, each read as a 64-bit number whose digits are its characters.
 
-    def alike(self, left: set[str], right: set[str]) -> bool:
-        """Whether the exact Jaccard similarity reaches the threshold."""
-        common = len(left & right)
-        return common / (len(left) + len(right) - common) >= self.threshold
+        With five characters, the base exceeds the code points of all European and most other
+        alphabets, so their shingles stay distinct. A higher code point is hashed into its digit.
+        """
+        base = int(2 ** (63 / self.shingle)) | 1
+        wide = text.ljust(self.shingle, "\0").encode("utf-32-le")
+        digits = np.frombuffer(wide, "<u4").astype(np.uint64)
+        if not text.isascii() and digits.max() >= base:
+            digits = np.where(digits < base, digits, mix(digits))
+        return NumberSet.of(np.correlate(digits, base ** np.arange(self.shingle, dtype=np.uint64)))
+
+    def alike(self, left: NumberSet, right: NumberSet) -> bool:
+        """Whether the Jaccard similarity of the whole shingle sets reaches the threshold."""
+        return left.reaches(right, self.threshold)
 
     def _shingle_hashes(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """32 bits for each shingle of each line, and the number of shingles per line."""
@@ -86,8 +94,8 @@ def repeated_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilarity(
     with the lowest ``doc_id`` and number stays, so a document's own repeats go too. Blank lines
     always stay. Rows with the same id and text are one document, and each gets its result.
     """
-    numbered = F.posexplode(F.split(whole_text(), "\n")).alias("number", "text")
-    lines = docs.select(document_key().alias("document"), numbered)
+    keyed = docs.select(document_key().alias("document"), whole_text().alias("whole"))
+    lines = keyed.select("document", F.posexplode(F.split("whole", "\n")).alias("number", "text"))
     lines = lines.where(F.ltrim("text", F.lit(WHITE_SPACE)) != "")
     placed = lines.select(F.struct("document.*", "number").alias("place"), "text")
     later = first_of_class(placed, similarity).where(F.col("place") != F.col("first"))
@@ -102,7 +110,8 @@ def deduplicate_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilari
     """
     joined = join_decisions(id_and_text(docs), repeated_lines(docs, similarity), "left")
     removed = F.coalesce("removed", F.array().cast("array<int>"))
-    n_lines = F.when(F.col("row.text") == "", 0).otherwise(F.size(F.split("row.text", "\n")))
+    breaks = F.octet_length("row.text") - F.octet_length(F.replace("row.text", F.lit("\n")))
+    n_lines = F.when(F.col("row.text") == "", 0).otherwise(breaks + 1)
     return joined.select(
         "row.doc_id",
         _remaining_text().alias("text"),

@@ -17,6 +17,7 @@ from stationlab.llm.alignment import aligns
 from stationlab.llm.batches import starts_run
 from stationlab.llm.classes import first_of_class
 from stationlab.llm.documents import document_key, join_decisions, whole_text
+from stationlab.llm.sets import NumberSet
 from stationlab.llm.words import GOLDEN, mix, run_hashes, seeds, split_words
 from stationlab.session import checkpoint
 
@@ -24,10 +25,10 @@ RANKS_AT_ONCE = 2**18
 
 
 class Kmers(NamedTuple):
-    """A document's k-mers in text order, and sorted with their occurrence labels."""
+    """A document's k-mers in text order, and as a set with their occurrence labels."""
 
     in_order: np.ndarray
-    labelled: np.ndarray
+    labelled: NumberSet
 
 
 @dataclass(frozen=True)
@@ -64,15 +65,15 @@ class OrderSimilarity:
     def profile(self, text: str) -> Kmers:
         """What an alignment needs of a text."""
         kmers = self._kmers(split_words(pc.utf8_lower(pa.array([text]))).hashes())
-        return Kmers(kmers, np.sort(_label_occurrences(kmers)))
+        return Kmers(kmers, NumberSet.of(_label_occurrences(kmers)))
 
     def alike(self, left: Kmers, right: Kmers) -> bool:
         """Whether an alignment reaches the threshold. Too few common k-mers rule one out."""
+        if not left.labelled.reaches(right.labelled, self.threshold):
+            return False
         total = len(left.in_order) + len(right.in_order)
         needed = math.ceil(total * self.threshold / (1 + self.threshold) - 1e-9)
-        nearest = right.labelled.take(right.labelled.searchsorted(left.labelled), mode="clip")
-        common = np.count_nonzero(nearest == left.labelled)
-        return common >= needed and aligns(left.in_order, right.in_order, needed)
+        return aligns(left.in_order, right.in_order, needed)
 
     def _kmers(self, word_hashes: np.ndarray) -> np.ndarray:
         return run_hashes(word_hashes, min(self.words, len(word_hashes)))

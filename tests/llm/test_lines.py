@@ -3,6 +3,8 @@ import random
 import numpy as np
 import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from stationlab.llm.lines import LineSimilarity, deduplicate_lines, without_repeated_lines
 from tests.llm.support import corpus, edited, prose, smallest_connected, with_clashing_columns
@@ -39,6 +41,13 @@ def test_signatures_estimate_similarity_and_bands_find_pairs_at_the_threshold(sh
     assert np.equal(*map(similarity.buckets, columns)).any(axis=1).mean() >= 0.98
 
 
+@settings(deadline=None)
+@given(st.lists(st.text("abé語😀", max_size=30), min_size=2, max_size=2), st.floats(0.01, 1))
+def test_verification_is_exact_in_any_script(texts, threshold):
+    similarity, lines = LineSimilarity(threshold), [texts[0], "".join(texts)]
+    assert similarity.alike(*map(similarity.profile, lines)) == (jaccard(*lines) >= threshold)
+
+
 def test_a_signature_does_not_depend_on_the_neighboring_lines():
     lines, similarity = ["a", prose(1, 30), "", "né😀", prose(2, 3)], LineSimilarity()
     alone = [similarity.signatures(pa.array([line]))[0] for line in lines]
