@@ -12,17 +12,19 @@ from pyspark.sql import functions as F
 from stationlab.llm.batches import (
     Batches,
     Columns,
+    byte_strings,
     gathered,
-    lists,
     map_batches,
     slices,
     starts_run,
+    utf8,
 )
 from stationlab.session import shuffle_partitions
 
 ENTRIES_AT_ONCE = 2**19
 ENTRIES_PER_RECEIVER = 2**21
-PACKS = "target int, keys array<long>, items array<long>, shared array<boolean>"
+PACKS = "target int, keys binary, items binary, shared binary"
+PACKED_TYPES = (np.int64, np.int64, np.bool_)
 
 # Gives 64-bit keys for some texts, and for each key the index of its text.
 KeyMaker = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
@@ -36,7 +38,7 @@ def shared_keys(
     With ``count_repeats``, a key that one item has twice is shared too. A pair may come back twice.
     The ``expected`` number of keys sets the number of tasks, and so bounds what each one holds.
 
-    A text has many keys, so they cross the shuffle in arrays, one per receiving task. Of the
+    A text has many keys, so they cross the shuffle in packs, one per receiving task. Of the
     entries that a sender holds for one key, only the first goes to the key's task. The others are
     already known to be shared and are spread by item, so a hot key burdens no task.
     """
@@ -49,16 +51,17 @@ def shared_keys(
     def send(batches: Batches) -> Iterator[Columns]:
         for held in gathered(map(entries, slices(batches)), ENTRIES_AT_ONCE):
             keys, items, shared = _distinct_entries(*held, count_repeats)
-            targets = (np.where(starts_run(keys), keys, keys ^ items) % partitions).astype(np.int32)
-            order = np.argsort(targets)
+            targets = np.where(starts_run(keys), keys, keys ^ items) % partitions
+            order = np.argsort(targets.astype(np.min_scalar_type(partitions)), kind="stable")
             firsts = np.flatnonzero(starts_run(targets[order]))
             offsets = np.append(firsts, len(order))
-            packs = (lists(column[order], offsets) for column in (keys, items, shared))
+            columns = (keys[order], items[order], shared[order])
+            packs = (byte_strings(column, offsets * column.itemsize) for column in columns)
             yield targets[order[firsts]], *packs
 
     def receive(batches: Batches) -> Iterator[Columns]:
         unpacked = (
-            [column.flatten().to_numpy(zero_copy_only=False) for column in batch.columns[1:]]
+            [utf8(column)[0].view(kind) for column, kind in zip(batch.columns[1:], PACKED_TYPES)]
             for batch in batches
         )
         for held in gathered(unpacked, np.inf):
