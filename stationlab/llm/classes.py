@@ -22,20 +22,22 @@ from stationlab.llm.collisions import shared_keys
 from stationlab.llm.documents import digest
 from stationlab.llm.union_find import LINKS, LINKS_AT_ONCE, components
 from stationlab.lookup import Lookup
-from stationlab.session import checkpoint, checkpoint_and_measure
+from stationlab.session import checkpoint
 
 # A tile holds two blocks, each of about this many texts or bytes.
 BLOCK_TEXTS = 256
 BLOCK_BYTES = 4 * 2**20
 # In a ring of up to three blocks, every block is next to all others.
 COMPLETE_RING = 3
+# So many leading bits of a bucket's key number its band. Further bands reuse the numbers.
+BAND_BITS = 6
 
 
 class Similarity(Protocol):
     """How to find candidates, and how to decide about two of them."""
 
     def buckets(self, texts: pa.Array) -> np.ndarray:
-        """A row of unsigned 64-bit bucket keys for each text."""
+        """For each text, a row with one unsigned 64-bit bucket key for each band."""
 
     def profile(self, text: str) -> Any:
         """What ``alike`` needs to know of a text."""
@@ -52,47 +54,56 @@ class Seat(NamedTuple):
     side: int | None
     node: int
     root: int
-    keys: list[int]
+    bands: int
     text: str
 
 
-def first_of_class(rows: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each row's ``place``, and as ``first`` the smallest place in the class of its ``text``.
+def first_of_class(rows: DataFrame, similarity: Similarity, expected_rows: int) -> DataFrame:
+    """The ``place`` of each row that has company in its class, and the class's ``first`` place.
 
-    Equal texts are always in one class. They are recognised by digest and tested only once. Only
-    the texts that share a bucket with a different text are shuffled.
+    Equal texts are always in one class. They are recognised by digest and tested only once. Rows
+    that are like no other are never shuffled, and texts only if they share a bucket with another.
     """
-    rows = rows.select("place", "text", digest("text").alias("digest"))
-    places, count = checkpoint_and_measure(rows.drop("text"), F.count("*"))
-    copies = places.groupBy("digest").agg(F.min("place").alias("first"), F.count("*").alias("n"))
-    copies = copies.join(_near_classes(rows.drop("place"), count, similarity), "digest", "left")
-    repeated = checkpoint(copies.where((F.col("n") > 1) | F.col("root").isNotNull()))
-    near = repeated.where(F.col("root").isNotNull())
-    near = _with_least(near, "first", by="root", name="first")
-    firsts = near.unionByName(repeated.where(F.col("root").isNull())).select("digest", "first")
-    first = F.coalesce("first", "place").alias("first")
-    # Both sides are freshly shuffled, so adaptive execution splits the places of a common text.
-    return places.join(firsts, "digest", "left").select("place", first)
-
-
-def _near_classes(rows: DataFrame, count: int, similarity: Similarity) -> DataFrame:
-    """The ``digest`` and class ``root`` of every text that is linked to a different one."""
 
     def bucket_keys(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        keys = similarity.buckets(texts)
-        return keys.ravel(), np.repeat(np.arange(len(keys)), keys.shape[1])
+        keys = similarity.buckets(texts) >> BAND_BITS | band_marks
+        return keys.ravel(), np.repeat(np.arange(len(keys)), bands)
+
+    bands = similarity.buckets(pa.array([""])).size
+    band_marks = np.arange(bands, dtype=np.uint64) << (64 - BAND_BITS)
+    rows = rows.select("place", "text", F.xxhash64("text").alias("node"))
+    shared = shared_keys(rows.withColumnRenamed("node", "item"), bucket_keys, expected_rows * bands)
+    shared = checkpoint(shared.withColumnRenamed("item", "node"))
+
+    is_bucket = F.col("key") != F.col("node")
+    wanted = Lookup(shared.groupBy("node").agg(F.max(is_bucket).alias("has_bucket")), ["node"])
+    text = F.when(F.col("has_bucket"), F.col("text")).alias("text")
+    found = wanted.join(rows).select("place", "node", digest("text").alias("digest"), text)
+    found = checkpoint(found)
+    texts = checkpoint(found.dropna(subset="text").drop("place").dropDuplicates(["node"]))
+
+    classes = _near_classes(shared.where(is_bucket), texts, similarity)
+    # Both sides are freshly shuffled, so adaptive execution splits the places of a common text.
+    classed = found.join(classes, "digest", "left").select(
+        "place",
+        F.coalesce("root", "node").alias("high"),
+        F.when(F.col("root").isNull(), F.col("digest.low")).otherwise(0).alias("low"),
+    )
+    classed = checkpoint(classed)
+    firsts = classed.groupBy("high", "low")
+    firsts = firsts.agg(F.min("place").alias("first"), F.count("*").alias("n"))
+    firsts = Lookup(firsts.where(F.col("n") > 1).drop("n"), ["high", "low"])
+    return firsts.join(classed).select("place", "first")
 
-    rows = rows.withColumn("node", F.col("digest.high"))
-    expected = count * similarity.buckets(pa.array([""])).size
-    members = shared_keys(rows.withColumnRenamed("node", "item"), bucket_keys, expected)
-    members = checkpoint(members.withColumnRenamed("item", "node"))
-    wanted = Lookup(members.select("node").distinct(), ["node"])
-    texts = checkpoint(wanted.join(rows, "left_semi").dropDuplicates(["node"]))
 
+def _near_classes(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """The ``digest`` and class ``root`` of every text that is linked to a different one."""
     # Buckets with the same smallest member mostly hold the same texts, so they travel as one group.
-    grouped = _with_least(members, "node", by="key", name="group")
+    # That member has one bucket in each band, so within a group a bit for each band names them.
+    groups = Lookup(members.groupBy("key").agg(F.min("node").alias("group")), ["key"])
+    band = F.expr(f"shiftleft(1L, int(shiftrightunsigned(key, {64 - BAND_BITS})))")
     load = F.greatest(F.lit(1 / BLOCK_TEXTS), F.octet_length("text") / BLOCK_BYTES)
-    seats = grouped.groupBy("group", "node").agg(F.collect_set("key").alias("keys"))
+    seats = groups.join(members).groupBy("group", "node").agg(F.bit_or(band).alias("bands"))
     seats = checkpoint(seats.join(texts.select("node", load.alias("load")), "node"))
     sizes = seats.groupBy("group").agg(F.ceil(F.sum("load")).alias("blocks"))
     large = Lookup(sizes.where(F.col("blocks") > 2), ["group"])
@@ -102,16 +113,10 @@ def _near_classes(rows: DataFrame, count: int, similarity: Similarity) -> DataFr
     unfinished = F.col("blocks") > COMPLETE_RING
     if not large.table.where(unfinished).isEmpty():
         late = _links(_remaining_tiles(seats.where(unfinished), classes), texts, similarity)
-        if not late.isEmpty():
-            classes = components(classes.union(late))
+        classes = components(classes.union(late))
     return classes.join(texts.select("node", "digest"), "node").select("digest", "root")
 
 
-def _with_least(rows: DataFrame, value: str, by: str, name: str) -> DataFrame:
-    """Give each row the least ``value`` of its group, without gathering a group in one task."""
-    return Lookup(rows.groupBy(by).agg(F.min(value).alias(name)), [by]).join(rows.drop(name))
-
-
 def _ring_tiles(seats: DataFrame) -> DataFrame:
     """Let each block of a group meet the next, which is enough to join a mass of near copies."""
     block = _block(F.col("blocks"))
@@ -144,7 +149,7 @@ def _block(blocks: Column) -> Column:
 
 
 def _links(seats: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Bring the texts to their tiles, and store the links found there."""
+    """Bring the texts to their tiles, and return the links found there."""
 
     def link(batches: Batches) -> Iterator[Columns]:
         tiles = groupby(map(Seat._make, records(batches)), lambda seat: (seat.group, seat.tile))
@@ -152,7 +157,7 @@ def _links(seats: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFr
         return gathered((np.array(pairs).T for pairs in found if pairs), LINKS_AT_ONCE // 16)
 
     seated = seats.join(texts, "node").select(*Seat._fields).repartition("group", "tile")
-    return checkpoint(map_batches(seated.sortWithinPartitions("group", "tile"), link, LINKS))
+    return map_batches(seated.sortWithinPartitions("group", "tile"), link, LINKS)
 
 
 def _spanning_links(seats: list[Seat], similarity: Similarity) -> Iterator[tuple[int, int]]:
@@ -169,9 +174,11 @@ def _spanning_links(seats: list[Seat], similarity: Similarity) -> Iterator[tuple
     for index, seat in enumerate(seats):
         bit, own, untried = 1 << index, find(seat.root), 0
         in_class[own] |= bit
-        for key in seat.keys:
-            untried |= in_bucket[key]
-            in_bucket[key] |= bit
+        bands = seat.bands % 2**64
+        while band := bands & -bands:
+            untried |= in_bucket[band]
+            in_bucket[band] |= bit
+            bands ^= band
         if seat.side is not None:
             on_side[seat.side] |= bit
             untried &= ~on_side[seat.side]

@@ -35,7 +35,8 @@ def shared_keys(
 ) -> DataFrame:
     """The pairs ``(key, item)`` whose key belongs to two items, from rows of ``item`` and ``text``.
 
-    With ``count_repeats``, a key that one item has twice is shared too. A pair may come back twice.
+    With ``count_repeats``, a key that one item has twice is shared too. Without it, an item that
+    has several rows comes back as its own key. A pair may come back twice.
     The ``expected`` number of keys sets the number of tasks, and so bounds what each one holds.
 
     A text has many keys, so they cross the shuffle in packs, one per receiving task. Of the
@@ -46,12 +47,15 @@ def shared_keys(
 
     def entries(batch: pa.RecordBatch) -> Columns:
         keys, rows = make_keys(batch["text"])
-        return keys.view(np.int64), batch["item"].to_numpy()[rows], np.zeros(len(keys), bool)
+        items = batch["item"].to_numpy()
+        own = items[:0] if count_repeats else items
+        keys = np.concatenate([keys.view(np.int64), own])
+        return keys, np.concatenate([items[rows], own]), np.zeros(len(keys), bool)
 
     def send(batches: Batches) -> Iterator[Columns]:
         for held in gathered(map(entries, slices(batches)), ENTRIES_AT_ONCE):
             keys, items, shared = _distinct_entries(*held, count_repeats)
-            targets = np.where(starts_run(keys), keys, keys ^ items) % partitions
+            targets = np.where(starts_run(keys), keys, keys + items) % partitions
             order = np.argsort(targets.astype(np.min_scalar_type(partitions)), kind="stable")
             firsts = np.flatnonzero(starts_run(targets[order]))
             offsets = np.append(firsts, len(order))
@@ -77,13 +81,14 @@ def _distinct_entries(
     keys: np.ndarray, items: np.ndarray, shared: np.ndarray, count_repeats: bool
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Each pair once, ordered by key, and whether its key is by now known to be shared."""
-    order = np.argsort(keys)
-    keys = keys[order]
-    tied = np.flatnonzero(_has_twin(keys))
-    order[tied] = order[tied][np.lexsort((items[order[tied]], keys[tied]))]
-    items, shared = items[order], shared[order]
-    shared[tied] |= count_repeats
+    # A plain sort of each key's high bits and index leaves only the few ties to a slower one.
+    index_bits = len(keys).bit_length()
+    packed = np.sort(keys >> index_bits << index_bits | np.arange(len(keys)))
+    order, tied = packed & (2**index_bits - 1), np.flatnonzero(_has_twin(packed >> index_bits))
+    order[tied] = order[tied][np.lexsort((items[order[tied]], keys[order[tied]]))]
+    keys, items, shared = keys[order], items[order], shared[order]
     is_first = starts_run(keys) | starts_run(items)
+    shared |= ~is_first & (count_repeats or keys == items)
     keys, items = keys[is_first], items[is_first]
     known = _has_twin(keys)
     known[np.cumsum(is_first)[shared] - 1] = True

@@ -6,9 +6,10 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stationlab.functions import evaluated_once
 from stationlab.llm.batches import code_points, spread
 from stationlab.llm.classes import first_of_class
 from stationlab.llm.documents import document_key, id_and_text, join_decisions, whole_text
@@ -16,6 +17,7 @@ from stationlab.llm.sets import NumberSet
 from stationlab.llm.words import mix, run_hashes, seeds
 
 EMPTY_BIN = np.uint32(2**32 - 1)
+USUAL_LINE_BYTES = 128
 WHITE_SPACE = " \t\r\x0b\x0c"
 
 
@@ -98,7 +100,9 @@ def repeated_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilarity(
     lines = keyed.select("document", F.posexplode(F.split("whole", "\n")).alias("number", "text"))
     lines = lines.where(F.ltrim("text", F.lit(WHITE_SPACE)) != "")
     placed = lines.select(F.struct("document.*", "number").alias("place"), "text")
-    later = first_of_class(placed, similarity).where(F.col("place") != F.col("first"))
+    size = docs.agg(F.sum(F.octet_length(whole_text()))).first()[0] or 0
+    classed = first_of_class(placed, similarity, size // USUAL_LINE_BYTES)
+    later = classed.where(F.col("place") != F.col("first"))
     document = F.struct("place.doc_id", "place.text_hash").alias("document")
     return later.groupBy(document).agg(F.sort_array(F.collect_set("place.number")).alias("removed"))
 
@@ -108,13 +112,12 @@ def deduplicate_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilari
 
     See ``repeated_lines`` for which lines go. An empty or null text has no lines.
     """
-    joined = join_decisions(id_and_text(docs), repeated_lines(docs, similarity), "left")
+    cut = _cut_lines(id_and_text(docs), similarity)
     removed = F.coalesce("removed", F.array().cast("array<int>"))
-    breaks = F.octet_length("row.text") - F.octet_length(F.replace("row.text", F.lit("\n")))
-    n_lines = F.when(F.col("row.text") == "", 0).otherwise(breaks + 1)
-    return joined.select(
+    n_lines = F.when(F.col("row.text") == "", 0).otherwise(F.size("lines"))
+    return cut.select(
         "row.doc_id",
-        _remaining_text().alias("text"),
+        F.col("remaining").alias("text"),
         n_lines.cast("long").alias("n_lines"),
         F.size(removed).cast("long").alias("n_removed"),
         removed.alias("removed"),
@@ -125,22 +128,23 @@ def without_repeated_lines(
     docs: DataFrame, similarity: LineSimilarity = LineSimilarity()
 ) -> DataFrame:
     """``docs`` with ``repeated_lines`` cut out. A document goes if that leaves it blank."""
-    joined = join_decisions(docs, repeated_lines(docs, similarity), "left")
-    rewritten = joined.withColumn("row", F.col("row").withField("text", _remaining_text()))
+    cut = _cut_lines(docs, similarity)
+    rewritten = cut.withColumn("row", F.col("row").withField("text", F.col("remaining")))
     has_text = F.ltrim("row.text", F.lit(WHITE_SPACE + "\n")) != ""
     return rewritten.where(F.col("removed").isNull() | has_text).select("row.*")
 
 
-def _remaining_text() -> Column:
-    """``row.text`` without the lines in ``removed``, in time linear in the text."""
-
-    def remaining(lines: Column) -> Column:
-        kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("removed"))
-        return F.array_join(F.transform(kept, lambda number: lines[number]), "\n")
-
-    # The one-element array binds the split text to a name, so that it is split only once.
-    rewritten = F.transform(F.array(F.split("row.text", "\n")), remaining)[0]
-    return F.when(F.col("removed").isNull(), F.col("row.text")).otherwise(rewritten)
+def _cut_lines(docs: DataFrame, similarity: LineSimilarity) -> DataFrame:
+    """Each ``row`` with its ``lines``, the ``removed`` numbers, and the ``remaining`` text."""
+    lines, removed = F.col("lines"), F.col("removed")
+    kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), removed)
+    rewritten = F.array_join(F.transform(kept, lambda number: lines[number]), "\n")
+    remaining = F.when(removed.isNull(), F.col("row.text")).otherwise(rewritten)
+    return (
+        join_decisions(docs, repeated_lines(docs, similarity), "left")
+        .withColumn("lines", F.split("row.text", "\n"))
+        .withColumn("remaining", evaluated_once(remaining))
+    )
 
 
 def _fill_empty_bins(least: np.ndarray, bins: int) -> np.ndarray:

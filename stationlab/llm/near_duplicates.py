@@ -97,29 +97,34 @@ def duplicate_classes(
     """Per row: ``doc_id``, the lowest id in its class as ``class_id``, and whether to ``keep`` it.
 
     A class is a connected component of similar documents. All texts without words form one class.
-    A null id is the lowest of all. Rows with the same id and text each get the same result.
+    A null id is the lowest of all, and rows with the same id and text each get the same result.
+    Texts of any length are compared whole, other columns are left out, and no rows give none.
     """
-    return _first_documents(docs, similarity).select(
-        "place.doc_id",
-        F.col("first.doc_id").alias("class_id"),
-        (F.col("place") == F.col("first")).alias("keep"),
+    firsts = _first_documents(docs, similarity).distinct()
+    first = F.coalesce("first", "place")
+    return (
+        docs.select(document_key().alias("place"))
+        .join(firsts, "place", "left")
+        .select("place.doc_id", first["doc_id"], F.col("place") == first)
+        .toDF("doc_id", "class_id", "keep")
     )
 
 
 def without_near_duplicates(
     docs: DataFrame, similarity: OrderSimilarity = OrderSimilarity()
 ) -> DataFrame:
-    """Exactly one row of each of the ``duplicate_classes``, even if its first row is repeated."""
-    kept = _first_documents(docs, similarity).where(F.col("place") == F.col("first"))
-    kept = checkpoint(kept.groupBy(F.col("place").alias("document")).count())
-    single = join_decisions(docs, kept.where(F.col("count") == 1), "left_semi")
-    repeated = join_decisions(docs, kept.where(F.col("count") > 1), "left_semi")
+    """One whole row of each of the ``duplicate_classes``, even if its first row is repeated."""
+    classed = _first_documents(docs, similarity).withColumnRenamed("place", "document")
+    classed = checkpoint(classed.groupBy("document", "first").count())
+    is_first, is_repeated = F.col("document") == F.col("first"), F.col("count") > 1
+    single = join_decisions(docs, classed.where(~is_first | is_repeated), "left_anti")
+    repeated = join_decisions(docs, classed.where(is_first & is_repeated), "left_semi")
     return single.union(repeated.dropDuplicates(["document"])).select("row.*")
 
 
 def _first_documents(docs: DataFrame, similarity: OrderSimilarity) -> DataFrame:
     placed = docs.select(document_key().alias("place"), whole_text().alias("text"))
-    return first_of_class(placed, similarity)
+    return first_of_class(placed, similarity, docs.count())
 
 
 def _label_occurrences(kmers: np.ndarray) -> np.ndarray:

@@ -1,6 +1,7 @@
 """Shared keys and connected components."""
 
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -20,24 +21,28 @@ def test_shared_keys_equal_a_plain_count(spark, monkeypatch, count_repeats):
     monkeypatch.setattr(collisions, "ENTRIES_AT_ONCE", 10)
     monkeypatch.setattr(collisions, "ENTRIES_PER_RECEIVER", 100)
     draw = random.Random(1)
-    entries = [(draw.randint(-900, 900), draw.randrange(300)) for _ in range(900)]
-    entries += [(7, item) for item in range(300)] + [(5000, 1)] * 2
+    entries = [(draw.randint(-1900, -100), draw.randrange(300)) for _ in range(900)]
+    entries += [(-7, item) for item in range(300)] + [(5000, 1)] * 2
     rows = [(item, str(key)) for key, item in entries]
     texts = small_frame(spark, rows, "item long, text string")
     holders = {key: [item for other, item in entries if other == key] for key, _ in entries}
     counted = list if count_repeats else set
     expected = {(key, item) for key, item in entries if len(counted(holders[key])) > 1}
+    items = Counter(item for _, item in entries)
+    expected |= {(item, item) for item in items if items[item] > 1 and not count_repeats}
     found = collisions.shared_keys(texts, listed_keys, len(entries), count_repeats)
     assert set(rows_of(found)) == expected and found.rdd.getNumPartitions() == 12
 
 
 @pytest.mark.usefixtures("no_broadcast")
-def test_components_of_paths_and_hubs_that_span_all_tasks(spark):
+def test_components_of_paths_and_hubs_that_span_all_tasks(spark, monkeypatch):
+    monkeypatch.setattr(union_find, "LINKS_PER_TASK", 60)
     zigzag = random.Random(2).sample(range(1000, 1100), 100)
     groups = [list(range(-50, 50)), zigzag, list(range(2000, 2300)), [7000, 7001]]
     links = [*zip(groups[0], groups[0][1:]), *zip(zigzag, zigzag[1:])]
     links += [(2299, leaf) for leaf in groups[2]] + [(7000, 7001)] * 2 + [(9000, 9000)]
     random.Random(3).shuffle(links)
     with session_setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
-        found = rows_of(union_find.components(small_frame(spark, links, "a long, b long")))
+        scattered = small_frame(spark, links, "a long, b long").repartition(8)
+        found = rows_of(union_find.components(scattered))
     assert sorted(found) == sorted((node, min(group)) for group in groups for node in group)
