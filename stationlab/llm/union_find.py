@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 
 from stationlab.llm.batches import Batches, Columns, gathered, map_batches
 from stationlab.lookup import Lookup
-from stationlab.session import checkpoint
+from stationlab.session import checkpoint, checkpoint_and_measure
 
 LINKS = "node long, root long"
 LINKS_AT_ONCE = 2**20
+# The more links a task sees together, the fewer steps are left for shuffles.
+LINKS_PER_TASK = 2**16
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -24,10 +26,11 @@ def components(links: DataFrame) -> DataFrame:
     the roots that one node was given, and roots that have a parent are replaced by it, which halves
     every path. A node leaves each task at most once, so hubs do not gather in one place.
     """
-    # What a task emits depends on the order of its links, so it is stored before any shuffle.
-    forest = checkpoint(map_batches(links, _unite, LINKS))
+    links, count = checkpoint_and_measure(links, F.count("*"))
+    links = links.coalesce(count // LINKS_PER_TASK + 1)
     while True:
-        forest = checkpoint(map_batches(forest.repartition("node"), _unite, LINKS))
+        # What a task emits depends on the order of its links, so it is stored before any shuffle.
+        forest = checkpoint(map_batches(links, _unite, LINKS))
         roots = forest.select(F.col("root").alias("node"), "root")
         claims = forest.union(roots).groupBy("node")
         claims = claims.agg(F.min("root").alias("lowest"), F.max("root").alias("highest"))
@@ -36,7 +39,7 @@ def components(links: DataFrame) -> DataFrame:
         if parents.is_empty:
             return claims.select("node", F.col("lowest").alias("root"))
         shortened = F.coalesce("lowest", "root").alias("root")
-        forest = parents.join(forest, "left").select("node", shortened)
+        links = parents.join(forest, "left").select("node", shortened).repartition("node")
 
 
 def _unite(batches: Batches) -> Iterator[Columns]:
