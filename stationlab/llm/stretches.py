@@ -11,6 +11,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -65,17 +66,16 @@ def _narrow(texts: DataFrame, width: int, anchor_words: int) -> DataFrame:
         text, start, anchor, _ = _windows(words, width, anchor_words)
         firsts = np.flatnonzero(starts_run(anchor) | starts_run(text))
         sizes = np.diff(firsts, append=len(anchor)) + width - 1
-        is_shared = np.isin(anchor[firsts], batch["shared"].flatten().to_numpy())
+        is_shared = np.asarray(pc.is_in(anchor[firsts], batch["shared"].flatten()))
         firsts, sizes = firsts[is_shared], sizes[is_shared]
-        text, start, data = text[firsts], start[firsts], words.data.tobytes()
-        ranges = zip(words.starts[start].tolist(), words.ends[start + sizes - 1].tolist())
+        text, start = text[firsts], start[firsts]
         return (
             batch["source"].take(text),
             batch["start"].to_numpy()[text] + start - words.offsets[text],
             batch["weight"].take(text),
             anchor[firsts],
             sizes,
-            [b" ".join(data[first:last].split()) for first, last in ranges],
+            words.joined(spread(start, sizes), offsets_of(sizes)),
         )
 
     texts = texts.select("source", "start", "weight", "text", F.xxhash64("text").alias("item"))

@@ -3,8 +3,7 @@
 from __future__ import annotations
 
 import pickle
-from collections.abc import Iterable, Iterator
-from operator import itemgetter
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -13,13 +12,28 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stationlab.llm.automaton import SuffixAutomaton, maximal_spans
-from stationlab.llm.batches import Batches, Columns, broadcast, map_batches, map_slices, records
+from stationlab.llm.batches import (
+    Batches,
+    Columns,
+    broadcast,
+    gathered,
+    lists,
+    map_batches,
+    map_slices,
+    owners,
+    records,
+    spread,
+    starts_run,
+)
 from stationlab.llm.documents import digest, id_and_text, whole_text
 from stationlab.llm.stretches import candidate_stretches
+from stationlab.llm.words import split_words
 from stationlab.lookup import Lookup
 from stationlab.session import shuffle_partitions
 
-SHARD_WORDS = 20_000
+# A shard that stays in its task is kept so small that its automaton fits the processor's cache.
+SHARD_WORDS = 200
+SPANS_AT_ONCE = 10_000
 # An automaton takes about 400 bytes a word, and every Python worker holds all that are broadcast.
 BROADCAST_WORDS = 400_000
 BROADCAST_SHARDS = 4
@@ -79,13 +93,14 @@ def _stream_documents(docs: DataFrame, stretches: DataFrame, min_words: int) ->
     shared = broadcast(docs.sparkSession, [pickle.loads(row[0]) for row in built])
 
     def cut(batch: pa.RecordBatch) -> Columns:
-        rows = []
-        for doc_id, text in records([batch]):
-            words = text.encode().split()
-            longest = [automaton.matching_statistics(words) for automaton in shared.value]
-            spans = [span for each in longest for span in maximal_spans(each, min_words)]
-            rows.append((doc_id, *_without(words, spans)))
-        return list(zip(*rows, strict=True))
+        texts = batch["text"].cast(pa.binary()).to_pylist()
+        spans = [
+            (row, *span)
+            for row, words in enumerate(map(bytes.split, texts))
+            for automaton in shared.value
+            for span in maximal_spans(automaton.matching_statistics(words), min_words)
+        ]
+        return _without(batch, *np.array(spans, np.int64).reshape(-1, 3).T)
 
     return map_slices(docs, cut, RESULT)
 
@@ -93,22 +108,21 @@ def _stream_documents(docs: DataFrame, stretches: DataFrame, min_words: int) ->
 def _stream_stretches(docs: DataFrame, stretches: DataFrame, min_words: int) -> DataFrame:
     """Match each different stretch once, in its shard, and hand the spans back to its documents."""
 
+    def match_shard(shard: list[tuple]) -> np.ndarray:
+        automaton = _automaton(shard)
+        found = [
+            (high, low, *span)
+            for words, _, high, low in shard
+            for span in maximal_spans(automaton.matching_statistics(words), min_words)
+        ]
+        return np.array(found, np.int64).reshape(-1, 4).T
+
     def match(batches: Batches) -> Iterator[Columns]:
-        for shard in _shards(batches, SHARD_WORDS):
-            automaton = _automaton(shard)
-            found = [
-                (high, low, *span)
-                for words, _, high, low in shard
-                for span in maximal_spans(automaton.matching_statistics(words), min_words)
-            ]
-            yield np.array(found, np.int64).reshape(-1, 4).T
+        return gathered(map(match_shard, _shards(batches, SHARD_WORDS)), SPANS_AT_ONCE)
 
     def cut(batch: pa.RecordBatch) -> Columns:
-        rows = [
-            (doc_id, *_without(text.encode().split(), map(itemgetter("start", "end"), spans or ())))
-            for doc_id, text, spans in records([batch])
-        ]
-        return list(zip(*rows, strict=True))
+        bounds = (field.to_numpy() for field in batch["spans"].flatten().flatten())
+        return _without(batch, batch["spans"].value_parent_indices().to_numpy(), *bounds)
 
     passages = _passages(stretches, shuffle_partitions(docs.sparkSession))
     found = map_batches(passages, match, "high long, low long, first int, last int")
@@ -146,13 +160,19 @@ def _automaton(shard: list[tuple]) -> SuffixAutomaton:
     return SuffixAutomaton((words, weight) for words, weight, *_ in shard if weight)
 
 
-def _without(words: list[bytes], spans: Iterable[tuple[int, int]]) -> tuple:
-    """The counts of all and of removed words, the kept text, and the spans merged."""
-    kept, merged, done = [], [], 0
-    for start, end in sorted(spans):
-        kept += words[done:start]
-        start = merged.pop()[0] if merged and start <= done else start
-        done = max(done, end)
-        merged.append((start, done))
-    kept += words[done:]
-    return len(words), len(words) - len(kept), b" ".join(kept), merged
+def _without(
+    batch: pa.RecordBatch, rows: np.ndarray, starts: np.ndarray, ends: np.ndarray
+) -> Columns:
+    """The columns of ``RESULT``, given spans of the batch's rows, which may overlap."""
+    words = split_words(batch["text"])
+    is_kept, text = np.ones(len(words.starts), bool), owners(words.offsets)
+    is_kept[spread(words.offsets[rows] + starts, ends - starts)] = False
+    kept = np.flatnonzero(is_kept)
+    bounds = np.searchsorted(kept, words.offsets)
+
+    runs = np.flatnonzero(starts_run(is_kept) | starts_run(text))
+    spans = np.array([runs, np.append(runs, len(text))[1:]])[:, ~is_kept[runs]]
+    merged = pa.StructArray.from_arrays(spans - words.offsets[text[spans[0]]], ["start", "end"])
+    merged = lists(merged, np.searchsorted(spans[0], words.offsets))
+    n_removed = words.counts() - np.diff(bounds)
+    return batch["doc_id"], words.counts(), n_removed, words.joined(kept, bounds), merged

@@ -7,9 +7,10 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 
-from stationlab.llm.batches import byte_strings, utf8
+from stationlab.llm.batches import byte_strings, lists, utf8
 
 GOLDEN = 0x9E3779B97F4A7C15
 # Words up to this many bytes are hashed together, eight bytes at a step; longer ones one by one.
@@ -42,10 +43,16 @@ class Words(NamedTuple):
         """How many words each text has."""
         return np.diff(self.offsets)
 
-    def strings(self) -> pa.Array:
-        """Every word as a byte string."""
+    def strings(self, chosen: np.ndarray | None = None) -> pa.Array:
+        """The words with the ``chosen`` indexes, or all, as byte strings."""
+        chosen = np.arange(len(self.starts)) if chosen is None else chosen
         bounds = np.append(np.column_stack([self.starts, self.ends]), len(self.data))
-        return byte_strings(self.data, bounds).take(np.arange(0, len(bounds) - 1, 2))
+        return byte_strings(self.data, bounds).take(2 * chosen)
+
+    def joined(self, chosen: np.ndarray, offsets: np.ndarray) -> pa.Array:
+        """Texts of the ``chosen`` words between consecutive offsets, joined by single spaces."""
+        space = pa.scalar(b" ", pa.large_binary())
+        return pc.binary_join(lists(self.strings(chosen), offsets), space)
 
     def hashes(self) -> np.ndarray:
         """64 well-mixed bits for every word, which depend on nothing but its bytes."""
