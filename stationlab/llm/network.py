@@ -66,10 +66,11 @@ class WindowNetwork:
         hidden_errors *= hidden > 0
         window_errors = hidden_errors.T @ layers.hidden
         embeddings = np.zeros(layers.embeddings.size, window_errors.dtype)
-        cells = contexts.reshape(-1, 1) * self.embedding + np.arange(self.embedding)
+        cells = np.arange(embeddings.size).reshape(self.inputs, -1).take(contexts, axis=0)
         np.add.at(embeddings, cells.ravel(), window_errors.ravel())
-        into_hidden = (hidden_errors @ window, hidden_errors.sum(axis=1))
-        into_output = (errors @ hidden.T, errors.sum(axis=1))
+        ones = np.ones(len(targets), errors.dtype)
+        into_hidden = (hidden_errors @ window, hidden_errors @ ones)
+        into_output = (errors @ hidden.T, errors @ ones)
         return np.concatenate([embeddings, *into_hidden, *into_output], axis=None)
 
     def _forward(self, layers: Layers, contexts: np.ndarray) -> tuple[np.ndarray, ...]:
