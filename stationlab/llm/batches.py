@@ -90,9 +90,9 @@ def gathered(parts: Iterable[Sequence[np.ndarray]], limit: float) -> Iterator[li
 
 
 def records(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
-    """The rows of a stream of batches as tuples."""
+    """The rows of a stream of batches with scalar columns, as tuples."""
     for batch in slices(batches):
-        yield from zip(*(column.to_pylist() for column in batch.columns), strict=True)
+        yield from zip(*map(_values, batch.columns), strict=True)
 
 
 def starts_run(values: np.ndarray) -> np.ndarray:
@@ -143,6 +143,11 @@ def lists(values: np.ndarray | pa.Array, offsets: Sequence[int] | np.ndarray) ->
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
 
 
+def _values(column: pa.Array) -> list:
+    """``to_pylist``, by the much faster way through NumPy where there are no nulls."""
+    return column.to_pylist() if column.null_count else column.to_numpy(False).tolist()
+
+
 class _WithCode:
     """Unpickles as the object that cloudpickle has packed."""
 

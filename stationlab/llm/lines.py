@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stationlab.functions import evaluated_once
@@ -18,7 +19,7 @@ from stationlab.llm.words import mix, run_hashes, seeds
 
 EMPTY_BIN = np.uint32(2**32 - 1)
 USUAL_LINE_BYTES = 128
-WHITE_SPACE = " \t\r\x0b\x0c"
+WHITE_SPACE = " \t\n\r\x0b\x0c"
 
 
 @dataclass(frozen=True)
@@ -51,7 +52,7 @@ class LineSimilarity:
         cells += (hashes >> 16) * np.uint32(bins) >> 16
         least = np.full(len(texts) * bins, EMPTY_BIN)
         np.minimum.at(least, cells, np.minimum(hashes, EMPTY_BIN - 1))
-        return _fill_empty_bins(least, bins).reshape(len(texts), bins)
+        return _fill_empty_bins(least, self._lenders).reshape(len(texts), bins)
 
     def profile(self, text: str) -> NumberSet:
         """All of the line's shingles, each read as a 64-bit number whose digits are its characters.
@@ -59,17 +60,28 @@ class LineSimilarity:
         With five characters, the base exceeds the code points of all European and most other
         alphabets, so their shingles stay distinct. A higher code point is hashed into its digit.
         """
-        base = int(2 ** (63 / self.shingle)) | 1
+        base, powers = self._number_system
         wide = text.ljust(self.shingle, "\0").encode("utf-32-le")
         digits = np.frombuffer(wide, "<u4").astype(np.uint64)
         if not text.isascii() and digits.max() >= base:
             digits = np.where(digits < base, digits, mix(digits))
-        return NumberSet.of(np.correlate(digits, base ** np.arange(self.shingle, dtype=np.uint64)))
+        return NumberSet(np.correlate(digits, powers))
 
     def alike(self, left: NumberSet, right: NumberSet) -> bool:
         """Whether the Jaccard similarity of the whole shingle sets reaches the threshold."""
         return left.reaches(right, self.threshold)
 
+    @cached_property
+    def _number_system(self) -> tuple[int, np.ndarray]:
+        base = int(2 ** (63 / self.shingle)) | 1
+        return base, base ** np.arange(self.shingle, dtype=np.uint64)
+
+    @cached_property
+    def _lenders(self) -> np.ndarray:
+        """For each attempt and bin, the distance to the bin that it asks for a value."""
+        bins = self.bands * self.band_rows
+        return np.argsort(seeds(bins * bins).reshape(bins, bins), axis=0) - np.arange(bins)
+
     def _shingle_hashes(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """32 bits for each shingle of each line, and the number of shingles per line."""
         points, offsets = code_points(texts)
@@ -98,7 +110,7 @@ def repeated_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilarity(
     """
     keyed = docs.select(document_key().alias("document"), whole_text().alias("whole"))
     lines = keyed.select("document", F.posexplode(F.split("whole", "\n")).alias("number", "text"))
-    lines = lines.where(F.ltrim("text", F.lit(WHITE_SPACE)) != "")
+    lines = lines.where(_is_not_blank(F.col("text")))
     placed = lines.select(F.struct("document.*", "number").alias("place"), "text")
     size = docs.agg(F.sum(F.octet_length(whole_text()))).first()[0] or 0
     classed = first_of_class(placed, similarity, size // USUAL_LINE_BYTES)
@@ -112,12 +124,12 @@ def deduplicate_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilari
 
     See ``repeated_lines`` for which lines go. An empty or null text has no lines.
     """
-    cut = _cut_lines(id_and_text(docs), similarity)
+    joined = join_decisions(id_and_text(docs), repeated_lines(docs, similarity), "left")
     removed = F.coalesce("removed", F.array().cast("array<int>"))
-    n_lines = F.when(F.col("row.text") == "", 0).otherwise(F.size("lines"))
-    return cut.select(
+    n_lines = F.regexp_count("row.text", F.lit("\n")) + (F.col("row.text") != "").cast("int")
+    return joined.select(
         "row.doc_id",
-        F.col("remaining").alias("text"),
+        _remaining_text().alias("text"),
         n_lines.cast("long").alias("n_lines"),
         F.size(removed).cast("long").alias("n_removed"),
         removed.alias("removed"),
@@ -128,35 +140,39 @@ def without_repeated_lines(
     docs: DataFrame, similarity: LineSimilarity = LineSimilarity()
 ) -> DataFrame:
     """``docs`` with ``repeated_lines`` cut out. A document goes if that leaves it blank."""
-    cut = _cut_lines(docs, similarity)
+    joined = join_decisions(docs, repeated_lines(docs, similarity), "left")
+    cut = joined.withColumn("remaining", evaluated_once(_remaining_text()))
     rewritten = cut.withColumn("row", F.col("row").withField("text", F.col("remaining")))
-    has_text = F.ltrim("row.text", F.lit(WHITE_SPACE + "\n")) != ""
+    has_text = _is_not_blank(F.col("row.text"))
     return rewritten.where(F.col("removed").isNull() | has_text).select("row.*")
 
 
-def _cut_lines(docs: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """Each ``row`` with its ``lines``, the ``removed`` numbers, and the ``remaining`` text."""
-    lines, removed = F.col("lines"), F.col("removed")
-    kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), removed)
-    rewritten = F.array_join(F.transform(kept, lambda number: lines[number]), "\n")
-    remaining = F.when(removed.isNull(), F.col("row.text")).otherwise(rewritten)
-    return (
-        join_decisions(docs, repeated_lines(docs, similarity), "left")
-        .withColumn("lines", F.split("row.text", "\n"))
-        .withColumn("remaining", evaluated_once(remaining))
-    )
+def _remaining_text() -> Column:
+    """``row.text`` without the lines in ``removed``, in time linear in the text."""
+
+    def remaining(lines: Column) -> Column:
+        kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("removed"))
+        return F.concat_ws("\n", F.transform(kept, lambda number: lines[number]))
+
+    # The one-element array binds the split text to a name, so that it is split only once.
+    rewritten = F.transform(F.array(F.split("row.text", "\n")), remaining)[0]
+    return F.when(F.col("removed").isNull(), F.col("row.text")).otherwise(rewritten)
+
+
+def _is_not_blank(text: Column) -> Column:
+    """White space sorts below the exclamation mark, so most texts need no trimming to tell."""
+    return (text >= "!") | (F.ltrim(text, F.lit(WHITE_SPACE)) != "")
 
 
-def _fill_empty_bins(least: np.ndarray, bins: int) -> np.ndarray:
+def _fill_empty_bins(least: np.ndarray, lenders: np.ndarray) -> np.ndarray:
     """Give each empty bin the value of the first full one in a fixed random order of its own.
 
     This is optimal densification (Shrivastava, 2017): two lines still agree in a bin with the
     probability of their Jaccard similarity.
     """
-    steps = np.argsort(seeds(bins * bins).reshape(bins, bins), axis=0) - np.arange(bins)
     filled, cells = least.copy(), np.flatnonzero(least == EMPTY_BIN)
-    own_bin = cells % bins
-    for step in steps:
+    own_bin = cells % len(lenders)
+    for step in lenders:
         if not len(cells):
             break
         filled[cells] = borrowed = least[cells + step[own_bin]]

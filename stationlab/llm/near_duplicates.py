@@ -65,7 +65,7 @@ class OrderSimilarity:
     def profile(self, text: str) -> Kmers:
         """What an alignment needs of a text."""
         kmers = self._kmers(split_words(pc.utf8_lower(pa.array([text]))).hashes())
-        return Kmers(kmers, NumberSet.of(_label_occurrences(kmers)))
+        return Kmers(kmers, NumberSet(_label_occurrences(kmers)))
 
     def alike(self, left: Kmers, right: Kmers) -> bool:
         """Whether an alignment reaches the threshold. Too few common k-mers rule one out."""

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from typing import NamedTuple
+from functools import cached_property
 
 import numpy as np
 
@@ -11,27 +11,35 @@ from stationlab.llm.batches import starts_run
 OUTLINE_BITS = 4096
 
 
-class NumberSet(NamedTuple):
-    """The sorted elements, and an outline with one bit for the low bits of each."""
+class NumberSet:
+    """The set of one or more unsigned numbers."""
 
-    elements: np.ndarray
-    outline: int
+    def __init__(self, numbers: np.ndarray) -> None:
+        ordered = np.sort(numbers)
+        self.elements, self._has_missed = ordered[starts_run(ordered)], False
 
-    @classmethod
-    def of(cls, numbers: np.ndarray) -> NumberSet:
-        """The set of one or more unsigned numbers."""
-        ordered, marks = np.sort(numbers), np.zeros(OUTLINE_BITS, bool)
-        marks[ordered.view(np.int64) & (OUTLINE_BITS - 1)] = True
-        return cls(ordered[starts_run(ordered)], int.from_bytes(np.packbits(marks)))
+    @cached_property
+    def outline(self) -> int:
+        """One bit for the low bits of each element."""
+        marks = np.zeros(OUTLINE_BITS, bool)
+        marks[self.elements.view(np.int64) & (OUTLINE_BITS - 1)] = True
+        return int.from_bytes(np.packbits(marks))
 
     def reaches(self, other: NumberSet, jaccard: float) -> bool:
         """Whether the exact Jaccard similarity of the two sets is at least ``jaccard``.
 
-        A bit that just one outline has stands for at least one element that just one set has.
+        A set that has missed once is likely to miss again, so it compares outlines first. A bit
+        that just one outline has stands for at least one element that just one set has.
         """
         ours, theirs = self.elements, other.elements
-        total, unshared = len(ours) + len(theirs), (self.outline ^ other.outline).bit_count()
-        if (total - unshared) / (total + unshared) < jaccard:
-            return False
-        common = np.count_nonzero(theirs.take(theirs.searchsorted(ours), mode="clip") == ours)
-        return common / (total - common) >= jaccard
+        total = len(ours) + len(theirs)
+        if self._has_missed:
+            unshared = (self.outline ^ other.outline).bit_count()
+            if (total - unshared) / (total + unshared) < jaccard:
+                return False
+        both = np.concatenate((ours, theirs))
+        both.sort(kind="stable")
+        common = np.count_nonzero(both[1:] == both[:-1])
+        is_reached = common / (total - common) >= jaccard
+        self._has_missed |= not is_reached
+        return is_reached
