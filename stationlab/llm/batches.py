@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import ctypes
 import pickle
+import sys
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import pairwise
 from typing import Any
@@ -21,7 +23,8 @@ from stationlab.functions.matrices import keep_freed_memory
 SLICE_BYTES = 2**19
 ROW_BYTES = 64
 ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-ARROW_BATCH_BYTES = 4 * 2**20
+# The JVM holds several copies of a batch outside its heap, in buffers that grow by doubling.
+ARROW_BATCH_BYTES = 1_000_000
 
 Batches = Iterator[pa.RecordBatch]
 Columns = Sequence[Any]
@@ -33,16 +36,23 @@ def map_batches(
     """``mapInArrow`` for a function that yields plain columns: arrays or lists, in schema order.
 
     Unless the session has chosen a size for Arrow batches, it is set to one that suits long texts.
+    Results go back in batches as small, and a worker keeps no working memory between its tasks.
     """
     if rows.sparkSession.conf.get(ARROW_BATCH_SETTING, None) is None:
         rows.sparkSession.conf.set(ARROW_BATCH_SETTING, ARROW_BATCH_BYTES)
     struct = (StructType.fromDDL(schema) if isinstance(schema, str) else schema).toNullable()
     arrow = to_arrow_schema(struct)
 
+    def results(batches: Batches) -> Batches:
+        for columns in work(batch for batch in batches if batch.num_rows):
+            result = pa.record_batch(list(columns), schema=arrow)
+            step = result.num_rows * ARROW_BATCH_BYTES // (result.nbytes + 1) or 1
+            yield from (result.slice(start, step) for start in range(0, result.num_rows, step))
+
     def run(batches: Batches) -> Batches:
         keep_freed_memory()
-        for columns in work(batch for batch in batches if batch.num_rows):
-            yield pa.record_batch(list(columns), schema=arrow)
+        yield from results(batches)
+        _release_freed_memory()
 
     return rows.mapInArrow(run, struct)
 
@@ -143,6 +153,13 @@ def lists(values: np.ndarray | pa.Array, offsets: Sequence[int] | np.ndarray) ->
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
 
 
+def _release_freed_memory() -> None:
+    """Have Arrow, and glibc where it is in use, hand their free pages back to the system."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and hasattr(library := ctypes.CDLL(None), "malloc_trim"):
+        library.malloc_trim(0)
+
+
 def _values(column: pa.Array) -> list:
     """``to_pylist``, by the much faster way through NumPy where there are no nulls."""
     return column.to_pylist() if column.null_count else column.to_numpy(False).tolist()
