@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stationlab.forecasting.history import (
@@ -25,7 +25,9 @@ from stationlab.forecasting.history import (
 )
 from stationlab.functions.dates import SECONDS_PER_HOUR, clock_gap, season_gap
 from stationlab.functions.kernels import gaussian_kernel, season_kernel
+from stationlab.functions.validity import is_finite
 from stationlab.operators.readings import attributed, timed
+from stationlab.session import checkpoint_and_measure
 
 
 class DayForecaster:
@@ -47,16 +49,31 @@ class DayForecaster:
         """Per ``hour``: ``n_readings``, ``pred_sum`` and ``pred_product``."""
         return predictions(self.totals(readings))
 
+    def forecast_and_count_unplaced(self, readings: DataFrame) -> tuple[DataFrame, int]:
+        """The ``forecast`` and, from the same scan, how many readings have no station position."""
+        is_placed = F.col("k_dist").isNotNull()
+        is_history = is_placed & is_finite("temperature") & (F.col("obs_date") <= self._date)
+        # All other readings lose their instant, so they are counted but meet no hour.
+        instant = {name: F.when(is_history, F.col(name)) for name in ("obs_date", "obs_time")}
+        marked = self._stations.join(readings, "left").withColumns(instant)
+        by_time, unplaced = checkpoint_and_measure(
+            self._sums_by_time(marked, is_placed.alias("placed")),
+            F.sum(F.when(~F.col("placed"), F.col("n_readings"))),
+        )
+        return predictions(self._sums_by_hour(by_time)), unplaced
+
     def totals(self, readings: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
         """Each hour's ``TOTALS`` over ``readings``, added to the ``earlier`` totals if given."""
+        history = attributed(readings, "temperature").where(F.col("obs_date") <= self._date)
+        return self._sums_by_hour(self._sums_by_time(self._stations.join(history)), earlier)
+
+    def _sums_by_time(self, history: DataFrame, *keys: Column) -> DataFrame:
         days_apart = F.datediff(F.lit(self._date), "obs_date")
         k_date = season_kernel(season_gap(days_apart), self._bandwidths.days)
-        history = attributed(readings, "temperature").where(F.col("obs_date") <= self._date)
-        by_time = (
-            self._stations.join(history)
-            .groupBy("obs_time", (days_apart == 0).alias("same_day"))
-            .agg(*kernel_sums(F.col("k_dist"), k_date))
-        )
+        times = history.groupBy("obs_time", (days_apart == 0).alias("same_day"), *keys)
+        return times.agg(*kernel_sums(F.col("k_dist"), k_date))
+
+    def _sums_by_hour(self, by_time: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
         cutoff = F.col("hour") * SECONDS_PER_HOUR
         k_time = gaussian_kernel(clock_gap("second", cutoff), self._bandwidths.hours)
         by_hour = (
@@ -66,7 +83,7 @@ class DayForecaster:
             .select("hour", *with_third_kernel(k_time))
         )
         if earlier is None:
-            hours = readings.sparkSession.range(0, 1, 1, 1).select(self._each_hour.alias("hour"))
+            hours = by_time.sparkSession.range(0, 1, 1, 1).select(self._each_hour.alias("hour"))
             earlier = hours.withColumns(dict.fromkeys(TOTALS, F.lit(0)))
         sums = (F.sum(name).alias(name) for name in TOTALS)
         return by_hour.unionByName(earlier).groupBy("hour").agg(*sums)

@@ -67,12 +67,6 @@ def with_coordinates(readings: DataFrame, stations: DataFrame, strict: bool = Fa
     )
 
 
-def count_unplaced(readings: DataFrame, positions: DataFrame) -> int:
-    """How many readings come from no station of known position."""
-    unplaced = readings.groupBy("station").count().join(positions, "station", "left")
-    return unplaced.where(F.col("latitude").isNull()).agg(F.sum("count")).first()[0] or 0
-
-
 def region_members(region_stations: DataFrame) -> DataFrame:
     """Each region's stations, once each. A station may belong to several regions."""
     return region_stations.select("station", "region_name").dropna().distinct()

@@ -14,11 +14,11 @@ from stationlab.forecasting.day import DayForecaster
 from stationlab.forecasting.history import DAY_HOURS, DEFAULT_BANDWIDTHS, Bandwidths, Target
 from stationlab.forecasting.targets import forecast_table
 from stationlab.forecasting.weighing import BANDWIDTH_KEY
-from stationlab.operators.register import count_unplaced, station_positions
+from stationlab.operators.register import station_positions
 from stationlab.operators.sampling import sample_fraction
 from stationlab.session import scratch_path
 from stationlab.sources import files
-from stationlab.sources.sinks import sorted_in_one_task, write_text
+from stationlab.sources.sinks import refuse_existing, sorted_in_one_task, write_text
 from stationlab.sources.stored import write_table
 from stationlab.sources.tables import Data, load
 
@@ -46,9 +46,10 @@ def kernel_day_profile(
     """
     readings, positions = _archive(spark, data)
     folder = output or scratch_path(spark, "day-forecast")
-    profile = DayForecaster(positions, target, hours, bandwidths).forecast(readings)
+    refuse_existing(spark, folder)
+    forecaster = DayForecaster(positions, target, hours, bandwidths)
+    profile, unplaced = forecaster.forecast_and_count_unplaced(readings)
     written = write_text(sorted_in_one_task(profile, [F.desc("hour")]), folder)
-    unplaced = count_unplaced(readings, positions)
     log.info("%d readings have no known station position.", unplaced)
     files.write_note(spark, f"{folder}/_UNPLACED_READINGS", f"{unplaced}\n")
     return written

@@ -25,6 +25,12 @@ def sorted_in_parallel(rows: DataFrame, order: Sequence[Column]) -> DataFrame:
     return checkpoint(rows).orderBy(*order)
 
 
+def refuse_existing(spark: SparkSession, folder: str) -> None:
+    """Fail if the output ``folder`` is there already."""
+    if files.exists(spark, folder):
+        raise FileExistsError(f"The output folder {folder} already exists.")
+
+
 def write_text(
     rows: DataFrame, folder: str, replace: bool = False, parts: bool = False
 ) -> DataFrame:
@@ -33,8 +39,8 @@ def write_text(
     An existing folder is refused unless ``replace`` is set.
     """
     spark, lines = rows.sparkSession, rows.select(join_fields(*rows.columns))
-    if files.exists(spark, folder) and not replace:
-        raise FileExistsError(f"The output folder {folder} already exists.")
+    if not replace:
+        refuse_existing(spark, folder)
     _write_files(spark, folder, "txt", lines.write.text, parts)
     return spark.read.csv(folder, rows.schema, sep=SEPARATOR, quote="", **_own_parts("txt"))
 

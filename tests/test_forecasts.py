@@ -50,6 +50,15 @@ def test_the_day_profile_is_written_once_with_its_unplaced_readings(spark, table
         forecasts.kernel_day_profile(spark, data, str(output))
 
 
+def test_unplaced_readings_are_counted_whatever_their_date_or_value(spark, tables, tmp_path):
+    unusable = [("2014-01-01", "12:00:00", 1.0), ("2013-07-01", None, None)]
+    readings = [reading(number, *fields) for number in (1, 2) for fields in unusable]
+    data = tables(temperature_readings=readings, stations=[station(1, 1, 58.0, 15.0)])
+    profile = forecasts.kernel_day_profile(spark, data, str(tmp_path / "out"), hours=[12])
+    assert_same_rows(profile, [(12, 0, None, None)])
+    assert (tmp_path / "out" / "_UNPLACED_READINGS").read_text() == "2\n"
+
+
 def test_targets_beyond_one_scan_get_the_same_forecasts(spark, tables):
     data = tables(**awkward_tables())
     readings, stations, targets = (

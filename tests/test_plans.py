@@ -78,6 +78,7 @@ def forecast_one_day(spark, data):
     ("job", "scans"),
     [
         (forecast_one_day, 1),
+        (forecasts.kernel_day_profile, 1),
         (forecasts.kernel_forecast_grid, 1),
         (forecasts.kernel_forecast_all_stations, 1),
         (forecasts.kernel_forecast_targets, 1),
