@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
+from dataclasses import replace
 from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,19 +19,23 @@ from stationlab.llm.batches import (
     Batches,
     Columns,
     broadcast,
+    byte_strings,
     gathered,
     lists,
     map_batches,
     map_slices,
     offsets_of,
     owners,
+    records,
     slices,
+    starts_run,
+    utf8,
 )
 from stationlab.llm.documents import id_and_text
 from stationlab.llm.network import WindowNetwork
 from stationlab.llm.vocabulary import Vocabulary, build_vocabulary
 from stationlab.llm.words import split_words
-from stationlab.session import checkpoint, shuffle_partitions
+from stationlab.session import checkpoint, session_setting
 
 # Texts draw a lot below 64 and are learned in three phases. The short early phases give all tasks
 # a common start, without which their weights could not be averaged.
@@ -38,13 +44,18 @@ SHUFFLED_TOKENS = 2**18
 STEP_TOKENS = 1024
 LEAST_STEPS = 32
 LEARNING_RATE = 0.1
+# Tasks send only the groups of weights that they changed, and each block of groups has one adder.
+GROUP_WEIGHTS = 8
+BLOCK_GROUPS = 256
+# With this setting Spark frees a phase's shuffles when it ends, instead of letting them pile up.
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 class LanguageModel(NamedTuple):
-    """P(token | both sides) = P(its class | both sides) * P(token | its class)."""
+    """P(token | both sides) = P(its class | both sides) * P(token | its class, both sides)."""
 
     vocabulary: Vocabulary
-    rare_counts: DataFrame
+    rare_ranks: DataFrame
     network: WindowNetwork
     weights: np.ndarray
 
@@ -57,6 +68,12 @@ class _Examples(NamedTuple):
     hashes: np.ndarray
     offsets: np.ndarray
 
+    def rare(self) -> list[pa.Array]:
+        """The hashes of the tokens that are not common, and their contexts as bytes."""
+        contexts = self.contexts[self.ranks < 0].view(np.uint8)
+        packed = byte_strings(contexts.ravel(), contexts.shape[1] * np.arange(len(contexts) + 1))
+        return [pa.array(self.hashes[self.ranks < 0].view(np.int64)), packed.cast(pa.binary())]
+
 
 def fit_language_model(
     docs: DataFrame,
@@ -68,18 +85,21 @@ def fit_language_model(
 
     Each task climbs the gradient over its own texts, and the results are averaged by their tokens
     after each phase. The weights therefore depend slightly on how ``docs`` is partitioned. Only the
-    weights and at most ``common_one_in`` common tokens are collected and broadcast. The counts of
-    all rarer tokens stay a table that grows with the corpus.
+    weights, the distinct counts and at most ``common_one_in`` common tokens are collected and
+    broadcast. The ranks of all rarer tokens stay a table that grows with the corpus, and each text
+    is joined with those that it needs.
     """
     texts = id_and_text(docs)
-    vocabulary, rare_counts = build_vocabulary(texts, common_one_in, network.classes)
+    vocabulary, rare_ranks = build_vocabulary(texts, common_one_in, network.classes)
     shared = broadcast(docs.sparkSession, vocabulary)
+    network = replace(network, inputs=vocabulary.rows)
     weights = network.initial_weights(vocabulary.class_shares)
     lot = F.pmod(F.xxhash64("doc_id"), F.lit(PHASE_BOUNDS[-1]))
     for phase, (low, high) in enumerate(list(pairwise(PHASE_BOUNDS)) * epochs, 1):
-        drawn = texts.where(lot.between(low, high - 1)).select("text")
-        weights = _train(drawn, shared, network, weights, LEARNING_RATE / phase)
-    return LanguageModel(vocabulary, rare_counts, network, weights)
+        with session_setting(docs.sparkSession, SHUFFLE_CLEANUP, "true"):
+            drawn = _with_glossary(texts.where(lot.between(low, high - 1)), shared, rare_ranks)
+            weights = _train(drawn, shared, network, weights, LEARNING_RATE / phase)
+    return LanguageModel(vocabulary, rare_ranks, network, weights)
 
 
 def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -95,72 +115,156 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     def score(batch: pa.RecordBatch) -> Columns:
         vocabulary, network, weights = shared.value
         layers = network.layers(weights)
-        contexts, ranks, hashes, offsets = _examples(batch["text"], vocabulary, network)
-        logs, targets = vocabulary.log_share_of_class[ranks], vocabulary.classes[ranks]
-        for start in range(0, len(ranks), STEP_TOKENS):
-            step = slice(start, start + STEP_TOKENS)
-            logs[step] += network.log_probabilities(layers, contexts[step], targets[step])
+        examples = _examples(batch["text"], vocabulary, network)
+        contexts, ranks, _, offsets = examples
+        logs, classes = np.zeros(len(ranks)), vocabulary.classes[ranks]
+        for step in _steps(len(ranks)):
+            paths = vocabulary.paths(ranks[step])
+            logs[step] = network.log_probabilities(layers, contexts[step], classes[step], paths)
         sums = np.bincount(owners(offsets), logs, len(batch))
-        rare = lists(hashes[ranks < 0].view(np.int64), offsets_of(ranks < 0)[offsets])
-        return batch["doc_id"], np.diff(offsets), sums, rare
+        rare = pa.StructArray.from_arrays(examples.rare(), ["token", "context"])
+        return batch["doc_id"], np.diff(offsets), sums, lists(rare, offsets_of(ranks < 0)[offsets])
+
+    def score_rare(batch: pa.RecordBatch) -> Columns:
+        vocabulary, network, weights = shared.value
+        layers, logs = network.layers(weights), np.zeros(len(batch))
+        contexts = np.frombuffer(utf8(batch["context"])[0], np.int32).reshape(len(batch), -1)
+        ranks = batch["rank"].fill_null(vocabulary.unseen).to_numpy()
+        for step in _steps(len(ranks)):
+            paths = vocabulary.paths(ranks[step])
+            logs[step] = network.path_log_probabilities(layers, contexts[step], paths)
+        return batch["row"], logs
 
-    # Tasks score a rare token as if it had been seen once; the join adds what its count is worth.
-    schema = "doc_id long, n_tokens long, partial double, rare array<long>"
+    # Tasks score a rare token as far as its class; the join gives the path from there to the token.
+    schema = (
+        "doc_id long, n_tokens long, partial double, rare array<struct<token long, context binary>>"
+    )
     scored = map_slices(id_and_text(docs), score, schema)
     scored = checkpoint(scored.withColumn("row", F.monotonically_increasing_id()))
-    tokens = scored.select("row", F.explode("rare").alias("token"))
-    counted = tokens.join(model.rare_counts, "token")
-    gains = counted.groupBy("row").agg(F.sum(F.log("count")).alias("gain"))
-    total = (F.col("partial") + F.coalesce("gain", F.lit(0.0))).alias("log_likelihood")
+    rare = scored.select("row", F.inline("rare")).join(model.rare_ranks, "token", "left")
+    rests = map_slices(rare.drop("token"), score_rare, "row long, rest double")
+    rests = rests.groupBy("row").agg(F.sum("rest").alias("rest"))
+    total = (F.col("partial") + F.coalesce("rest", F.lit(0.0))).alias("log_likelihood")
     perplexity = F.exp(-F.try_divide(total, "n_tokens")).alias("perplexity")
-    return scored.join(gains, "row", "left").select("doc_id", "n_tokens", total, perplexity)
+    return scored.join(rests, "row", "left").select("doc_id", "n_tokens", total, perplexity)
 
 
 def _examples(texts: pa.Array, vocabulary: Vocabulary, network: WindowNetwork) -> _Examples:
-    """Input 0 lies beyond a text's ends. All but the commonest tokens enter as their class."""
+    """Input 0 lies beyond a text's ends."""
     tokens, reach = split_words(texts), network.reach
     ranks = vocabulary.rank(hashes := tokens.hashes())
-    own_input = ranks + 1 + network.classes
-    has_own = (ranks >= 0) & (own_input < network.inputs)
     places = np.arange(len(ranks)) + reach * (owners(tokens.offsets) + 1)
-    padded = np.zeros(len(ranks) + reach * (len(texts) + 1), np.intp)
-    padded[places] = np.where(has_own, own_input, vocabulary.classes[ranks] + 1)
+    padded = np.zeros(len(ranks) + reach * (len(texts) + 1), np.int32)
+    padded[places] = vocabulary.inputs(ranks, hashes)
     sides = [padded[places + shift] for shift in range(-reach, reach + 1) if shift]
     return _Examples(np.column_stack(sides), ranks, hashes, tokens.offsets)
 
 
+def _with_glossary(texts: DataFrame, vocabulary: Broadcast, rare_ranks: DataFrame) -> DataFrame:
+    """Each ``text`` with a ``glossary`` of its rare tokens' ranks, in as many tasks as before.
+
+    Texts that share a key share one glossary, which holds the tokens of all of them.
+    """
+
+    def rare_tokens(batch: pa.RecordBatch) -> Columns:
+        tokens = split_words(batch["text"])
+        rare = np.flatnonzero(vocabulary.value.rank(hashes := tokens.hashes()) < 0)
+        return batch["key"].take(owners(tokens.offsets)[rare]), hashes[rare].view(np.int64)
+
+    keyed = texts.select(F.xxhash64("doc_id", "text").alias("key"), "text")
+    tasks = max(keyed.rdd.getNumPartitions(), 1)
+    entries = map_slices(keyed, rare_tokens, "key long, token long").join(rare_ranks, "token")
+    glossary = F.collect_set(F.struct("token", "rank")).alias("glossary")
+    glossaries = entries.repartition(tasks, "key").groupBy("key").agg(glossary)
+    return keyed.repartition(tasks, "key").join(glossaries.hint("shuffle_hash"), "key", "left")
+
+
+def _contexts_and_ranks(
+    batch: pa.RecordBatch, vocabulary: Vocabulary, network: WindowNetwork
+) -> tuple[np.ndarray, np.ndarray]:
+    """The context and rank of every token of texts with glossaries, whether common or rare."""
+    contexts, ranks, hashes, _ = _examples(batch["text"], vocabulary, network)
+    listed, listed_ranks = batch["glossary"].flatten().flatten()
+    found = listed_ranks.take(pc.index_in(hashes[ranks < 0].view(np.int64), listed))
+    ranks[ranks < 0] = found.fill_null(vocabulary.unseen).to_numpy()
+    return contexts, ranks
+
+
+def _steps(tokens: int) -> Iterator[slice]:
+    return (slice(start, start + STEP_TOKENS) for start in range(0, tokens, STEP_TOKENS))
+
+
 def _train(
     texts: DataFrame, vocabulary: Broadcast, network: WindowNetwork, start: np.ndarray, rate: float
 ) -> np.ndarray:
-    """The weights after one pass of AdaGrad in each task, averaged in two levels."""
+    """The weights after one pass of AdaGrad in each task, averaged over those that moved them."""
+    shared = texts.sparkSession.sparkContext.broadcast(start)
 
     def climb(batches: Batches) -> Iterator[Columns]:
-        weights, squares, tokens = start.copy(), np.ones_like(start), 0
-        layers, random = network.layers(weights), np.random.default_rng(0)
-        examples = (_examples(part["text"], vocabulary.value, network) for part in slices(batches))
-        for contexts, ranks in gathered((each[:2] for each in examples), SHUFFLED_TOKENS):
-            targets, steps = vocabulary.value.classes[ranks], len(ranks) // STEP_TOKENS
-            steps = min(max(steps, LEAST_STEPS), len(ranks))
+        weights, tokens = shared.value.copy(), 0
+        layers, squares = network.layers(weights), network.layers(np.ones_like(weights))
+        known, random = vocabulary.value, np.random.default_rng(0)
+        parts = (_contexts_and_ranks(part, known, network) for part in slices(batches))
+        for contexts, ranks in gathered(parts, SHUFFLED_TOKENS):
+            steps = min(max(len(ranks) // STEP_TOKENS, LEAST_STEPS), len(ranks))
             for step in np.array_split(random.permutation(len(ranks)), steps):
-                gradient = network.gradient(layers, contexts.take(step, axis=0), targets[step])
-                squares += gradient * gradient
-                weights += rate * gradient / np.sqrt(squares)
+                targets = known.classes.take(ranks[step], mode="clip"), known.paths(ranks[step])
+                gradient = network.gradient(layers, contexts.take(step, axis=0), *targets)
+                for name, at, values in gradient:
+                    summed = _add_to_rows(getattr(squares, name), at, values * values)
+                    _add_to_rows(getattr(layers, name), at, rate * values / np.sqrt(summed))
             tokens += len(ranks)
-        if tokens:
-            yield [tokens], lists(weights.astype(float) * tokens, [0, len(weights)])
-
-    schema = "tokens long, weighted array<double>"
-    adders = math.isqrt(shuffle_partitions(texts.sparkSession))
-    sums = map_batches(map_batches(texts, climb, schema).repartition(adders), _add_up, schema)
-    for (tokens,), weighted in _add_up(iter(sums.toArrow().to_batches())):
-        return (weighted.flatten().to_numpy() / tokens).astype(np.float32)
-    return start
-
-
-def _add_up(batches: Batches) -> Iterator[Columns]:
-    tokens = weighted = 0
-    for batch in filter(len, batches):
-        tokens += batch["tokens"].to_numpy().sum()
-        weighted += batch["weighted"].flatten().to_numpy().reshape(len(batch), -1).sum(axis=0)
-    if tokens:
-        yield [tokens], lists(weighted, [0, len(weighted)])
+        weights -= shared.value
+        changes = _grouped(weights)
+        moved = np.flatnonzero(changes.any(axis=1))
+        blocks = _blocks(moved, changes[moved])
+        yield *blocks, np.full(len(blocks[0]), tokens)
+
+    schema = "block long, groups binary, changes binary"
+    blocks = map_batches(texts, climb, f"{schema}, tokens long").repartition("block")
+    means = map_batches(blocks, _average, schema).toArrow()
+    shared.destroy()
+    weights = _grouped(start)
+    for block, groups, changes in _read_blocks(means.to_batches()):
+        weights[block * BLOCK_GROUPS :][groups] += changes
+    return weights.ravel()[: len(start)]
+
+
+def _add_to_rows(layer: np.ndarray, rows: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """Add to distinct rows and return them. Each is stored as one item, which is much faster."""
+    summed, row = layer.take(rows, axis=0), f"V{layer.strides[0]}"
+    summed += values
+    layer.view(row).put(rows, summed.view(row))
+    return summed
+
+
+def _grouped(weights: np.ndarray) -> np.ndarray:
+    return np.pad(weights, (0, -len(weights) % GROUP_WEIGHTS)).reshape(-1, GROUP_WEIGHTS)
+
+
+def _blocks(groups: np.ndarray, changes: np.ndarray) -> Columns:
+    """Rising groups by block: a byte for each one's place, and its changes in half precision."""
+    blocks, places = np.divmod(groups, BLOCK_GROUPS)
+    starts = np.flatnonzero(starts_run(blocks))
+    offsets, halves = np.append(starts, len(groups)), changes.astype(np.float16).view(np.uint8)
+    places = byte_strings(places.astype(np.uint8), offsets)
+    packed = byte_strings(halves.ravel(), offsets * halves.shape[1])
+    return blocks[starts], places.cast(pa.binary()), packed.cast(pa.binary())
+
+
+def _read_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
+    for block, groups, changes, *rest in records(batches):
+        changes = np.frombuffer(changes, np.float16).astype(float).reshape(-1, GROUP_WEIGHTS)
+        yield block, np.frombuffer(groups, np.uint8), changes, *rest
+
+
+def _average(batches: Batches) -> Iterator[Columns]:
+    """The mean change of each group, weighted by the tokens of the tasks that sent one."""
+    sums = defaultdict(lambda: np.zeros((BLOCK_GROUPS, GROUP_WEIGHTS)))
+    totals = defaultdict(lambda: np.zeros(BLOCK_GROUPS))
+    for block, groups, changes, tokens in _read_blocks(batches):
+        sums[block][groups] += changes * tokens
+        totals[block][groups] += tokens
+    for block, tokens in totals.items():
+        moved = np.flatnonzero(tokens)
+        yield _blocks(block * BLOCK_GROUPS + moved, sums[block][moved] / tokens[moved, None])

@@ -1,4 +1,4 @@
-"""A small network that predicts a token's class from the tokens on both sides of it."""
+"""A small network that predicts a token from the tokens on both sides of it."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 
 
 class Layers(NamedTuple):
@@ -17,11 +18,37 @@ class Layers(NamedTuple):
     hidden_bias: np.ndarray
     output: np.ndarray
     output_bias: np.ndarray
+    projection: np.ndarray
+    forks: np.ndarray
+
+
+class Paths(NamedTuple):
+    """The turns that lead from their classes down to some tokens, one entry for each turn.
+
+    A turn belongs to the token numbered ``owners`` and is taken at a row of ``forks``, to the side
+    1 or -1. ``priors`` are the log odds of side 1 whatever the context.
+    """
+
+    owners: np.ndarray
+    forks: np.ndarray
+    sides: np.ndarray
+    priors: np.ndarray
+
+
+class Slope(NamedTuple):
+    """The gradient in some distinct rows of the named layer. It is zero in the others."""
+
+    layer: str
+    rows: np.ndarray
+    values: np.ndarray
 
 
 @dataclass(frozen=True)
 class WindowNetwork:
-    """Embeddings of ``reach`` tokens on either side, a rectified layer, and a softmax over classes.
+    """Embeddings of ``reach`` tokens on either side, a rectified layer, and a hierarchical softmax.
+
+    The hidden layer chooses a class, and through a projection every turn from there to the token.
+    ``inputs`` is the number of embeddings and of forks; a fit sets it to suit its vocabulary.
 
     The token itself is masked. A batch of ``contexts`` has a row of ``2 * reach`` input numbers for
     each token. Activations hold one token per column, so that sums over units run along memory.
@@ -40,47 +67,65 @@ class WindowNetwork:
         return Layers(*map(np.reshape, parts, shapes))
 
     def initial_weights(self, class_shares: np.ndarray) -> np.ndarray:
-        """Seeded weights that predict ``class_shares`` whatever the context."""
+        """Seeded weights that predict ``class_shares`` and the priors whatever the context."""
         weights = np.zeros(sum(map(math.prod, self._shapes())), np.float32)
         layers, random = self.layers(weights), np.random.default_rng(0)
         layers.embeddings[:] = random.normal(0, 0.1, layers.embeddings.shape)
-        layers.hidden[:] = random.normal(0, layers.hidden.shape[1] ** -0.5, layers.hidden.shape)
+        for layer in (layers.hidden, layers.projection):
+            layer[:] = random.normal(0, layer.shape[1] ** -0.5, layer.shape)
         layers.output_bias[:, 0] = np.log(class_shares)
         return weights
 
     def log_probabilities(
-        self, layers: Layers, contexts: np.ndarray, targets: np.ndarray
+        self, layers: Layers, contexts: np.ndarray, classes: np.ndarray, paths: Paths
+    ) -> np.ndarray:
+        """The logarithm of the probability that each context gives its class and its path."""
+        _, hidden = self._forward(layers, contexts)
+        logits = _class_logits(layers, hidden)
+        chosen = logits[classes, np.arange(len(classes))]
+        chosen -= np.log(np.exp(logits, out=logits).sum(axis=0))
+        return chosen + _path_logs(layers, hidden, paths)
+
+    def path_log_probabilities(
+        self, layers: Layers, contexts: np.ndarray, paths: Paths
     ) -> np.ndarray:
-        """The logarithm of the probability that each context gives its target class."""
-        _, _, logits = self._forward(layers, contexts)
-        chosen = logits[targets, np.arange(len(targets))]
-        return chosen - np.log(np.exp(logits, out=logits).sum(axis=0))
-
-    def gradient(self, layers: Layers, contexts: np.ndarray, targets: np.ndarray) -> np.ndarray:
-        """The gradient of the summed ``log_probabilities``, laid out like the weights."""
-        window, hidden, logits = self._forward(layers, contexts)
+        """The part of ``log_probabilities`` that chooses each token within its class."""
+        return _path_logs(layers, self._forward(layers, contexts)[1], paths)
+
+    def gradient(
+        self, layers: Layers, contexts: np.ndarray, classes: np.ndarray, paths: Paths
+    ) -> list[Slope]:
+        """The gradient of the summed ``log_probabilities``."""
+        window, hidden = self._forward(layers, contexts)
+        logits = _class_logits(layers, hidden)
         errors = np.exp(logits, out=logits)
         errors *= -1 / errors.sum(axis=0)
-        errors[targets, np.arange(len(targets))] += 1
+        errors[classes, np.arange(len(classes))] += 1
+        projected, forks, turn_errors = _turn_errors(layers, hidden, paths)
+        projected_errors = _sums(paths.owners, forks * turn_errors, len(classes))
         hidden_errors = layers.output.T @ errors
+        hidden_errors += layers.projection.T @ projected_errors.T
         hidden_errors *= hidden > 0
-        window_errors = hidden_errors.T @ layers.hidden
-        embeddings = np.zeros(layers.embeddings.size, window_errors.dtype)
-        cells = np.arange(embeddings.size).reshape(self.inputs, -1).take(contexts, axis=0)
-        np.add.at(embeddings, cells.ravel(), window_errors.ravel())
-        ones = np.ones(len(targets), errors.dtype)
-        into_hidden = (hidden_errors @ window, hidden_errors @ ones)
-        into_output = (errors @ hidden.T, errors @ ones)
-        return np.concatenate([embeddings, *into_hidden, *into_output], axis=None)
-
-    def _forward(self, layers: Layers, contexts: np.ndarray) -> tuple[np.ndarray, ...]:
+        window_errors = (hidden_errors.T @ layers.hidden).reshape(-1, self.embedding)
+        ones = np.ones((len(classes), 1), errors.dtype)
+        whole = {
+            "hidden": hidden_errors @ window,
+            "hidden_bias": hidden_errors @ ones,
+            "output": errors @ hidden.T,
+            "output_bias": errors @ ones,
+            "projection": (hidden @ projected_errors).T,
+        }
+        return [
+            _slope("embeddings", contexts.ravel(), window_errors),
+            _slope("forks", paths.forks, projected * turn_errors),
+            *(Slope(name, np.arange(len(values)), values) for name, values in whole.items()),
+        ]
+
+    def _forward(self, layers: Layers, contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         window = layers.embeddings.take(contexts, axis=0).reshape(len(contexts), -1)
         hidden = layers.hidden @ window.T
         hidden += layers.hidden_bias
-        logits = layers.output @ np.maximum(hidden, 0, out=hidden)
-        logits += layers.output_bias
-        logits -= logits.max(axis=0)
-        return window, hidden, logits
+        return window, np.maximum(hidden, 0, out=hidden)
 
     def _shapes(self) -> list[tuple[int, int]]:
         return [
@@ -89,4 +134,45 @@ class WindowNetwork:
             (self.hidden, 1),
             (self.classes, self.hidden),
             (self.classes, 1),
+            (self.embedding, self.hidden),
+            (self.inputs, self.embedding),
         ]
+
+
+def _class_logits(layers: Layers, hidden: np.ndarray) -> np.ndarray:
+    logits = layers.output @ hidden
+    logits += layers.output_bias
+    logits -= logits.max(axis=0)
+    return logits
+
+
+def _turns(layers: Layers, hidden: np.ndarray, paths: Paths) -> tuple[np.ndarray, ...]:
+    """For each turn: the projected hidden layer, the fork's weights, and the turn's log odds."""
+    projected = (hidden.T @ layers.projection.T).take(paths.owners, axis=0)
+    forks = layers.forks.take(paths.forks, axis=0)
+    return projected, forks, paths.sides * (np.einsum("ij,ij->i", projected, forks) + paths.priors)
+
+
+def _path_logs(layers: Layers, hidden: np.ndarray, paths: Paths) -> np.ndarray:
+    _, _, odds = _turns(layers, hidden, paths)
+    logs = np.minimum(odds, 0) - np.log(1 + np.exp(-np.abs(odds)))
+    return np.bincount(paths.owners, logs, hidden.shape[1])
+
+
+def _turn_errors(layers: Layers, hidden: np.ndarray, paths: Paths) -> tuple[np.ndarray, ...]:
+    projected, forks, odds = _turns(layers, hidden, paths)
+    errors = paths.sides * (1 - np.tanh(odds / 2)) / 2
+    return projected, forks, errors.repeat(forks.shape[1]).reshape(forks.shape)
+
+
+def _slope(layer: str, rows: np.ndarray, values: np.ndarray) -> Slope:
+    groups, distinct = pd.factorize(rows)
+    return Slope(layer, distinct, _sums(groups, values, len(distinct)))
+
+
+def _sums(groups: np.ndarray, values: np.ndarray, count: int) -> np.ndarray:
+    """The rows of ``values`` added up in each of ``count`` groups."""
+    sums = np.zeros((count, values.shape[1]), values.dtype)
+    cells = np.arange(sums.size).reshape(sums.shape).take(groups, axis=0)
+    np.add.at(sums.ravel(), cells.ravel(), values.ravel())
+    return sums

@@ -1,4 +1,4 @@
-"""Token counts of a whole corpus, arranged for a class-factored language model.
+"""Token counts of a whole corpus, arranged as a tree with a leaf for every token.
 
 A token is a run of characters between ASCII white space, with its case and punctuation.
 """
@@ -13,25 +13,89 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stationlab.llm.batches import Batches, Columns, gathered, map_batches, slices
+from stationlab.llm.batches import Batches, Columns, gathered, map_batches, offsets_of, slices
+from stationlab.llm.network import Paths
 from stationlab.llm.words import split_words
-from stationlab.session import checkpoint_and_measure
+from stationlab.session import checkpoint, checkpoint_and_measure
 
 TOKENS_AT_ONCE = 2**22
+# Rare tokens are hashed to this many embeddings, and their forks to as many rows. It is a prime.
+HASHED_ROWS = 2**17 - 1
+# Spark's increasing ids hold the partition above this many bits, and the row within it below.
+ROW_BITS = 33
 
 
 class Vocabulary(NamedTuple):
-    """The common tokens by rank. The arrays end with one more entry, for a rare token seen once."""
+    """All tokens ranked by falling count, and one last rank that stands for any unseen token.
+
+    Only the common tokens are listed in ``ranks``. A class is the range of ranks between two of
+    ``class_bounds``, and the binary digits of a token's place in it are its path. A fork is named
+    by the first rank on its side 1. Equally frequent tokens lie between two of ``run_bounds``, and
+    ``run_masses`` count all occurrences before those, which gives the counts behind any fork.
+    """
 
     ranks: pd.Index
     classes: np.ndarray
-    log_share_of_class: np.ndarray
-    class_shares: np.ndarray
+    class_bounds: np.ndarray
+    run_bounds: np.ndarray
+    run_masses: np.ndarray
+    common_priors: np.ndarray
+
+    @property
+    def rows(self) -> int:
+        """How many embeddings and forks a network needs."""
+        return 1 + len(self.ranks) + HASHED_ROWS
+
+    @property
+    def unseen(self) -> int:
+        """The rank of any token that the corpus does not hold."""
+        return int(self.class_bounds[-1]) - 1
+
+    @property
+    def class_shares(self) -> np.ndarray:
+        """Each class's share of all occurrences, which is above zero even for an empty one."""
+        smoothed = np.diff(self._mass_before(self.class_bounds)) + 1 / (len(self.class_bounds) - 1)
+        return smoothed / smoothed.sum()
 
     def rank(self, hashes: np.ndarray) -> np.ndarray:
         """The rank of each hashed token, or -1 for a rare or unseen one."""
         return self.ranks.get_indexer(hashes.view(np.int64))
 
+    def inputs(self, ranks: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+        """Each token's embedding, from 1: a common token's own, or else one chosen by its hash."""
+        inputs, rare = ranks + 1, np.flatnonzero(ranks < 0)
+        inputs[rare] = 1 + len(self.ranks) + hashes[rare] % HASHED_ROWS
+        return inputs
+
+    def paths(self, ranks: np.ndarray) -> Paths:
+        """The turns from its class to each rank. There are none for -1."""
+        common = len(self.ranks)
+        classes = self.classes.take(ranks, mode="clip")
+        starts, ends = self.class_bounds[classes], self.class_bounds[classes + 1]
+        depths = np.frexp(ends - starts - 1)[1] * (ranks >= 0)
+        owners = np.arange(len(ranks)).repeat(depths)
+        digits = np.arange(len(owners)) - offsets_of(depths)[owners]
+        upper = (ranks - starts)[owners] >> digits
+        forks = starts[owners] + ((upper | 1) << digits)
+        has_two_sides = forks < ends[owners]
+        owners, forks, upper = owners[has_two_sides], forks[has_two_sides], upper[has_two_sides]
+        priors, rare = self.common_priors.take(forks, mode="clip"), np.flatnonzero(forks > common)
+        priors[rare] = self.priors(forks[rare])
+        forks[rare] = common + forks[rare] % HASHED_ROWS
+        return Paths(owners, forks, 2 * (upper & 1).astype(np.float32) - 1, priors)
+
+    def priors(self, forks: np.ndarray) -> np.ndarray:
+        """The log odds of each fork's side 1, by the counts of the tokens on its two sides."""
+        classes = self.classes.take(forks, mode="clip")
+        places = forks - self.class_bounds[classes]
+        widths = places & -places
+        ends = np.minimum(forks + widths, self.class_bounds[classes + 1])
+        low, middle, high = map(self._mass_before, (forks - widths, forks, ends))
+        return np.log((high - middle) / (middle - low))
+
+    def _mass_before(self, ranks: np.ndarray) -> np.ndarray:
+        return np.interp(ranks, self.run_bounds, self.run_masses)
+
 
 def count_tokens(texts: DataFrame) -> DataFrame:
     """The hash of every distinct ``token`` in the column ``text``, and its ``count``."""
@@ -46,24 +110,45 @@ def count_tokens(texts: DataFrame) -> DataFrame:
 
 
 def build_vocabulary(texts: DataFrame, one_in: int, classes: int) -> tuple[Vocabulary, DataFrame]:
-    """The common tokens in classes of about equal frequency, and the counts of the rare ones.
+    """The common tokens in classes of about equal frequency, and the ranks of the rare ones.
 
     A token is common if at least one in ``one_in`` of all tokens is that one, so there can be no
-    more than ``one_in`` of them. The rare ones form the last class and stay a table. A token that
-    is not in that table counts once, whether or not it was seen.
+    more than ``one_in`` of them. The rare ones form the last class and stay a table of ``token``
+    and ``rank``. The rank for unseen tokens ends that class, and counts once.
     """
     counts, total = checkpoint_and_measure(count_tokens(texts), F.sum("count"))
     is_common = F.col("count") >= total / one_in
     top = counts.where(is_common).toArrow()
     top = top.sort_by([("count", "descending"), ("token", "ascending")])
     common = top["count"].to_numpy()
+    rare, rare_runs = _ranked(counts.where(~is_common), len(common))
+    common_runs = np.column_stack(np.unique(common, return_counts=True))[::-1]
+    run_counts, run_sizes = np.array([*common_runs, *rare_runs, (1, 1)], np.int64).T
     class_of = np.append(_equal_parts(common, classes - 1), classes - 1)
-    class_masses = np.bincount(class_of, np.append(common, total - common.sum() + 1), classes)
-    log_shares = np.log(np.append(common, 1) / class_masses[class_of])
-    smoothed = class_masses + 1 / classes
-    ranks = pd.Index(top["token"].to_numpy())
-    rare = counts.where(~is_common & (F.col("count") > 1))
-    return Vocabulary(ranks, class_of, log_shares, smoothed / smoothed.sum()), rare
+    vocabulary = Vocabulary(
+        pd.Index(top["token"].to_numpy()),
+        class_of,
+        np.append(np.searchsorted(class_of, np.arange(classes)), run_sizes.sum()),
+        offsets_of(run_sizes).astype(float),
+        offsets_of(run_sizes * run_counts).astype(float),
+        np.zeros(len(class_of), np.float32),
+    )
+    forks = 1 + np.flatnonzero(class_of[1:] == class_of[:-1])
+    vocabulary.common_priors[forks] = vocabulary.priors(forks)
+    return vocabulary, rare
+
+
+def _ranked(counts: DataFrame, first: int) -> tuple[DataFrame, list[tuple[int, int]]]:
+    """Each ``token`` with its ``rank`` from ``first`` on, and runs of (count, number of tokens)."""
+    ordered = counts.orderBy(F.desc("count"), "token")
+    placed = checkpoint(ordered.withColumn("place", F.monotonically_increasing_id()))
+    part = F.shiftright("place", ROW_BITS).cast("int")
+    runs = placed.groupBy(part, "count").agg(F.count("*")).collect()
+    runs.sort(key=lambda run: (run[0], -run[1]))
+    parts, _, sizes = np.array(runs, np.int64).reshape(-1, 3).T
+    firsts = first + offsets_of(np.bincount(parts, sizes).astype(np.int64))
+    rank = F.lit(firsts.tolist())[part] + F.col("place") % 2**ROW_BITS
+    return placed.select("token", rank.alias("rank")), [run[1:] for run in runs]
 
 
 def _equal_parts(counts: np.ndarray, parts: int) -> np.ndarray:

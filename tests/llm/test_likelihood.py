@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 
 from stationlab.llm.likelihood import fit_language_model, score_documents
-from stationlab.llm.network import WindowNetwork
+from stationlab.llm.network import Paths, WindowNetwork
 from stationlab.llm.words import split_words
 from tests.llm.support import ODD_ROWS, corpus, prose
 from tests.support import assert_same_rows
@@ -23,42 +23,90 @@ def fable(seed: int) -> str:
 def test_the_gradient_equals_finite_differences():
     network, draw = WindowNetwork(2, 7, 3, 4, 5), np.random.default_rng(1)
     weights = draw.normal(size=len(network.initial_weights(np.ones(5))))
-    batch = draw.integers(7, size=(9, 4)), draw.integers(5, size=9)
+    turns = draw.integers(9, size=20), draw.integers(7, size=20), draw.choice([-1, 1], 20)
+    paths = Paths(*turns, draw.normal(size=20))
+    batch = draw.integers(7, size=(9, 4)), draw.integers(5, size=9), paths
 
     def total(at: np.ndarray) -> float:
         return network.log_probabilities(network.layers(at), *batch).sum()
 
     slopes = [(total(weights + h) - total(weights - h)) / 2e-6 for h in 1e-6 * np.eye(len(weights))]
-    np.testing.assert_allclose(network.gradient(network.layers(weights), *batch), slopes, atol=1e-6)
+    gradient = np.zeros_like(weights)
+    for name, rows, values in network.gradient(network.layers(weights), *batch):
+        getattr(network.layers(gradient), name)[rows] = values
+    np.testing.assert_allclose(gradient, slopes, atol=1e-6)
 
 
 def test_a_score_is_the_sum_over_masking_each_token_in_turn(spark):
     training = [prose(n, 100) for n in range(30)]
     model = fit_language_model(corpus(spark, enumerate(training)), common_one_in=500)
-    vocabulary, _, network, weights = model
+    vocabulary, rare_ranks, network, weights = model
     layers, counts = network.layers(weights.astype(float)), Counter(" ".join(training).split())
 
-    def rank(word: str) -> int:
-        return vocabulary.rank(split_words(pa.array([word])).hashes())[0]
+    def hashes(text: str) -> np.ndarray:
+        return split_words(pa.array([text])).hashes()
 
-    class_masses = Counter({network.classes - 1: 1})
-    for word, count in counts.items():
-        class_masses[vocabulary.classes[rank(word)]] += count
-    assert any(rank(word) < 0 and counts[word] > 1 for word in training[0].split())
+    ranked = sorted(counts, key=lambda word: (-counts[word], hashes(word).view(np.int64)[0]))
+    masses, common = [*map(counts.get, ranked), 1], len(vocabulary.ranks)
+    assert sorted(row.rank for row in rare_ranks.collect()) == list(range(common, len(ranked)))
+    assert any(word in ranked[common:] and counts[word] > 1 for word in training[0].split())
+
+    def share_of_class(rank: int, low: int, high: int, projected: np.ndarray) -> float:
+        if high - low == 1:
+            return 1
+        fork = low + 2 ** ((high - low - 1).bit_length() - 1)
+        tilt = layers.forks[fork if fork < common else common + fork] @ projected
+        left, right = sum(masses[low:fork]), sum(masses[fork:high]) * math.exp(tilt)
+        taken, bounds = (left, (low, fork)) if rank < fork else (right, (fork, high))
+        return taken / (left + right) * share_of_class(rank, *bounds, projected)
 
     texts = [training[0], "Unseen! ba", "ko"]
     rows = sorted(score_documents(corpus(spark, enumerate(texts)), model).collect())
-    for words, row in zip(map(str.split, texts), rows, strict=True):
-        inputs, total = [0, 0, *(rank(word) + 1 + network.classes for word in words), 0, 0], 0
+    for text, row in zip(texts, rows, strict=True):
+        words, total = text.split(), 0
+        inputs = [0, 0, *vocabulary.inputs(vocabulary.rank(hashes(text)), hashes(text)), 0, 0]
         for at, word in enumerate(words):
             window = layers.embeddings[inputs[at : at + 2] + inputs[at + 3 : at + 5]].ravel()
             hidden = np.maximum(layers.hidden @ window + layers.hidden_bias[:, 0], 0)
             odds = np.exp(layers.output @ hidden + layers.output_bias[:, 0])
-            own = vocabulary.classes[rank(word)]
-            total += math.log(odds[own] / odds.sum() * max(counts[word], 1) / class_masses[own])
+            rank = ranked.index(word) if word in counts else len(ranked)
+            own = vocabulary.classes[min(rank, common)]
+            bounds = vocabulary.class_bounds[own : own + 2].tolist()
+            share = share_of_class(rank, *bounds, layers.projection @ hidden)
+            total += math.log(odds[own] / odds.sum() * share)
         assert row[1:] == pytest.approx((len(words), total, math.exp(-total / len(words))), 1e-4)
 
 
+def test_the_probabilities_of_all_tokens_add_up_to_one(spark):
+    training = [prose(n, 100) for n in range(30)]
+    model = fit_language_model(corpus(spark, enumerate(training)), common_one_in=2000)
+    words = {*" ".join(training).split(), "Unseen!"}
+    rows = score_documents(corpus(spark, enumerate(words)), model).collect()
+    assert sum(math.exp(row.log_likelihood) for row in rows) == pytest.approx(1, 1e-5)
+
+
+@pytest.mark.parametrize("common_one_in", [2**21, 100], ids=["common", "rare"])
+def test_the_context_chooses_among_thousands_of_words_of_one_class(spark, common_one_in):
+    # Made-up phrases, in which each of 6,000 words stands only between its own two markers.
+    def phrase(frame: int, word: int) -> str:
+        return f"open{frame % 2} w{word} close{frame % 2}"
+
+    orders = [random.Random(seed).sample(range(6000), 6000) for seed in range(48)]
+    training = [" ".join(phrase(n, n) for n in order) for order in orders]
+    model = fit_language_model(corpus(spark, enumerate(training)), common_one_in=common_one_in)
+    words = split_words(pa.array([f"w{n}" for n in range(6000)])).hashes()
+    ranks = model.vocabulary.rank(words)
+    classes = model.vocabulary.classes[ranks]
+    last = np.flatnonzero(classes == classes.max())
+    pairs = list(zip(last[last % 2 == 0], last[last % 2 == 1]))
+    texts = [f"{phrase(a, a)} {phrase(b, b)}" for a, b in pairs]
+    texts += [f"{phrase(a, b)} {phrase(b, a)}" for a, b in pairs]
+    rows = sorted(score_documents(corpus(spark, enumerate(texts)), model).collect())
+    right, swapped = np.reshape([row.log_likelihood for row in rows], (2, -1))
+    assert len(pairs) > 20 and np.mean(right > swapped + 0.01) > 0.95
+    assert len(set(model.vocabulary.inputs(ranks, words))) > 5800
+
+
 def test_unseen_texts_are_likely_only_if_they_follow_the_grammar(spark):
     words = fable(2000).split()
     texts = [" ".join(words), " ".join(random.Random(1).sample(words, len(words)))]
