@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
-from itertools import groupby
+from itertools import groupby, takewhile
 
 from stationlab.llm.dom import HEADINGS, HIDDEN, Block, Element
 
@@ -31,8 +31,6 @@ PAGES_FOR_PROSE = 5
 ARTICLE_SHARE = 0.6
 # With the page's title and a body, this share is enough: comments may outweigh their article.
 TITLED_SHARE = 0.15
-# Longer lists of children are aligned in stretches, as the work grows with the square of a list.
-CHILDREN_AT_ONCE = 64
 
 
 @dataclass(eq=False, slots=True)
@@ -77,27 +75,45 @@ def match_trees(slot: Slot, element: Element, pairings: dict) -> int:
     """
     if slot.tag != element.tag or (slot.names != element.names and not slot.names & element.names):
         return 0
-    total, pairs = 1 + (slot.names == element.names), []
-    for first in range(0, min(len(slot.children), len(element.children)), CHILDREN_AT_ONCE):
-        stretch = slice(first, first + CHILDREN_AT_ONCE)
-        # Each cell holds the best weight so far, and its pairs as a linked list.
-        above = [(0, None)] * (len(element.children[stretch]) + 1)
-        for ours in slot.children[stretch]:
-            row = above[:1]
-            for column, theirs in enumerate(element.children[stretch]):
-                best = above[column + 1] if above[column + 1][0] >= row[-1][0] else row[-1]
-                weight = match_trees(ours, theirs, pairings)
-                if weight and above[column][0] + weight > best[0]:
-                    best = (above[column][0] + weight, ((theirs, ours), above[column][1]))
-                row.append(best)
-            above = row
-        weight, chain = above[-1]
-        total += weight
-        while chain:
-            pair, chain = chain
-            pairs.append(pair)
+    own = 1 + (slot.names == element.names)
+    if not slot.children or not element.children:
+        return own
+    slots, children = slot.children, element.children
+    # Ends of one shape belong to a best mapping, so only what lies between them needs the table.
+    heads = _equal_start(children, slots)
+    tails = _equal_start(children[len(heads) :][::-1], slots[len(heads) :][::-1])
+    slots, children = (each[len(heads) : len(each) - len(tails)] for each in (slots, children))
+    # Each cell holds the best weight so far, and its pairs as a linked list.
+    above = [(0, None)] * (len(children) + 1)
+    for ours in slots:
+        row = above[:1]
+        for column, theirs in enumerate(children):
+            best = above[column + 1] if above[column + 1][0] >= row[-1][0] else row[-1]
+            weight = match_trees(ours, theirs, pairings)
+            if weight and above[column][0] + weight > best[0]:
+                best = (above[column][0] + weight, ((theirs, ours), above[column][1]))
+            row.append(best)
+        above = row
+    (total, chain), pairs = above[-1], heads + tails
+    total += sum(2 for child, _ in pairs for _ in child.descendants())
+    while chain:
+        pair, chain = chain
+        pairs.append(pair)
     pairings[slot, element] = dict(pairs)
-    return total
+    return own + total
+
+
+def _equal_start(elements: list[Element], slots: list[Slot]) -> list[tuple[Element, Slot]]:
+    """The leading pairs that agree in every tag and name, down to their leaves."""
+    return list(takewhile(lambda pair: _same_shape(*pair), zip(elements, slots)))
+
+
+def _same_shape(element: Element, slot: Slot) -> bool:
+    return (
+        (element.tag, element.names) == (slot.tag, slot.names)
+        and len(element.children) == len(slot.children)
+        and all(map(_same_shape, element.children, slot.children))
+    )
 
 
 def _align(slot: Slot, element: Element, pairings: dict) -> Iterator[tuple[Element, Slot]]:
@@ -105,7 +121,7 @@ def _align(slot: Slot, element: Element, pairings: dict) -> Iterator[tuple[Eleme
     yield element, slot
     if (slot, element) not in pairings:
         match_trees(slot, element, pairings)
-    partners, after = pairings[slot, element], 0
+    partners, after = pairings.get((slot, element), {}), 0
     for child in element.children:
         if child in partners:
             after = slot.children.index(partners[child], after)

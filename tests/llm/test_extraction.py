@@ -89,6 +89,13 @@ def test_an_unmarked_template_is_learned_only_from_other_pages():
     assert "Tell your friends" not in extract(first, second)[0]
 
 
+def test_a_template_node_is_found_after_short_and_long_articles():
+    stories = [[prose(1000 * seed + n, 8) for n in range((10, 200)[seed % 2])] for seed in range(6)]
+    bodies = ("".join(f"<p class=text>{block}</p>" for block in blocks) for blocks in stories)
+    found = extract(*(f"<article>{body}<div>Tell your friends</div></article>" for body in bodies))
+    assert found == ["\n".join(blocks) for blocks in stories]
+
+
 def test_optional_nodes_do_not_shift_the_alignment():
     layouts = [LAYOUTS["unnamed"], "<div>Breaking: {noise}</div>" + LAYOUTS["unnamed"]]
     found = extract(*(page(layouts[seed % 2], seed, story(seed)) for seed in range(1, 7)))
