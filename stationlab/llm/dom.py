@@ -44,12 +44,16 @@ class Block(NamedTuple):
 
 @dataclass(eq=False, slots=True)
 class Element:
-    """A block element. ``names`` are the words in its class, id and role, without digits."""
+    """A block element. ``names`` are the words in its class, id and role, without digits.
+
+    ``labels`` are its whole classes and roles.
+    """
 
     tag: str
     names: frozenset[str] = frozenset()
     children: list[Element] = field(default_factory=list)
     blocks: list[Block] = field(default_factory=list)
+    labels: frozenset[str] = frozenset()
 
     def descendants(self) -> Iterator[Element]:
         """This element and all within it, parents first."""
@@ -86,7 +90,8 @@ class _PageReader(HTMLParser):
             self.end_block()
             self._end_implied(tag)
             if len(self.open) < DEEPEST:
-                self.open[-1].children.append(element := Element(tag, _names(attrs)))
+                element = Element(tag, _names(attrs), labels=_labels(attrs))
+                self.open[-1].children.append(element)
                 self.open.append(element)
         elif tag in ("br", "hr"):
             self.end_block()
@@ -143,6 +148,11 @@ def _names(attrs: list[tuple[str, str | None]]) -> frozenset[str]:
     return frozenset(words | {HIDDEN} if _is_hidden(attrs) else words)
 
 
+def _labels(attrs: list[tuple[str, str | None]]) -> frozenset[str]:
+    values = " ".join(value or "" for name, value in attrs if name in ("class", "role"))
+    return frozenset(values.lower().split())
+
+
 def _is_hidden(attrs: list[tuple[str, str | None]]) -> bool:
     return any(
         name == "hidden" or (name == "style" and re.search(r"display\s*:\s*none", value or ""))

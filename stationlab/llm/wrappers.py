@@ -196,12 +196,21 @@ class _AlignedPage:
         return self.slot_of[element].pages_with[block.text] >= max(least, CONSTANT_SHARE * pages)
 
 
-def _simplify(element: Element, in_article: bool = False) -> None:
-    """Drop marked furniture and lists of links, and fold each run of plain paragraphs into one."""
+def _simplify(element: Element, in_article: bool = False, in_text: bool = False) -> None:
+    """Drop furniture, and fold each run of plain paragraphs into one.
+
+    Within the innermost frame of an article, links and parts of names condemn nothing: there the
+    wrapper decides about all that is not plainly marked.
+    """
     in_article = in_article or _marks_article(element) or bool(element.names & ARTICLE_NAMES)
-    kept = [child for child in element.children if not _is_furniture(child, in_article)]
+    in_text = in_text or _frames_text(element)
+    kept = [
+        child
+        for child in element.children
+        if (in_text and not _is_plainly_marked(child)) or not _is_furniture(child, in_article)
+    ]
     for child in kept:
-        _simplify(child, in_article)
+        _simplify(child, in_article, in_text)
     element.children = []
     for is_plain, run in groupby(kept, _is_plain_paragraph):
         if is_plain:
@@ -209,6 +218,24 @@ def _simplify(element: Element, in_article: bool = False) -> None:
         element.children += run
 
 
+def _frames_text(element: Element) -> bool:
+    """Whether this is an article, or is marked or titled like one and has none inside."""
+    if element.tag in ("article", "body"):
+        return element.tag == "article"
+    is_marked = _marks_article(element) or bool(element.names & ARTICLE_NAMES)
+    if not is_marked and all(child.tag != TITLE for child in element.children):
+        return False
+    _, *inside = element.descendants()
+    has_text = is_marked or any(each.tag == "p" for each in inside)
+    return has_text and not any(map(_marks_article, inside))
+
+
+def _is_plainly_marked(element: Element) -> bool:
+    is_named = HIDDEN in element.names or bool(element.labels & FURNITURE_NAMES)
+    is_thread = element.names == {"comments"} and element.tag not in HEADINGS
+    return is_named or is_thread or element.tag in FURNITURE_TAGS
+
+
 def _is_furniture(element: Element, in_article: bool) -> bool:
     if HIDDEN in element.names:
         return True

@@ -96,6 +96,18 @@ def test_a_template_node_is_found_after_short_and_long_articles():
     assert found == ["\n".join(blocks) for blocks in stories]
 
 
+@pytest.mark.parametrize("frame", ["article", "main", "div"])
+def test_links_and_parts_of_names_do_not_remove_varying_article_text(frame):
+    layout = """<div><a href=/>Home</a></div><{frame}><h1>{}</h1><p>{}</p>
+        <table><tr><td><a href=/a>{}</a><td>{}</table><h2 id=related-work>{}</h2>
+        <ul><li><a href=/b>{}</a></ul><section id=binary-search><p>{}</p></section>
+        <div><a href=/all>All stories</a></div><div class="wide ad">{noise}</div>
+        <section id=comments><p>{noise}</p></section></{frame}>"""
+    stories = [[prose(10 * seed + n, 8) for n in range(7)] for seed in range(6)]
+    pages = (layout.format(*s, frame=frame, noise=prose(n + 99, 6)) for n, s in enumerate(stories))
+    assert extract(*pages) == ["\n".join(blocks) for blocks in stories]
+
+
 def test_optional_nodes_do_not_shift_the_alignment():
     layouts = [LAYOUTS["unnamed"], "<div>Breaking: {noise}</div>" + LAYOUTS["unnamed"]]
     found = extract(*(page(layouts[seed % 2], seed, story(seed)) for seed in range(1, 7)))
