@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import copy
 from bisect import bisect_left
+from collections import Counter
 from collections.abc import Sequence
 from itertools import pairwise
 
@@ -28,6 +29,11 @@ LANES = ((2_147_483_647, 1_103_515_245), (2_147_483_629, 1_664_525_017))
 # The lengths at which a fingerprint samples prefixes and suffixes: eight for each doubling.
 RUNGS = np.unique([step << doublings for doublings in range(28) for step in range(1, 16)])
 MARK_BYTES = 3
+# An inner span ends where the hash of the last few characters is a multiple of the mean length.
+CUT_WINDOW = 8
+MEAN_SPAN = 32
+# A longer stretch without such a place becomes several spans, so that a length fits in a byte.
+LONGEST_SPAN = 255
 
 
 class Powers:
@@ -96,7 +102,11 @@ class PrefixHashes:
         return known
 
     def fingerprints(self) -> list[str]:
-        """``length:hash:prefix marks:suffix marks`` in hex; a mark is a short hash at a rung."""
+        """``length:hash:prefix marks:suffix marks:inner spans`` in hex.
+
+        A mark is a short hash at a rung. The inner spans cover the whole text, each with a short
+        hash and its length, and take about one digit for four characters.
+        """
         counts = np.searchsorted(RUNGS, self.lengths, side="right")
         offsets = offsets_of(counts)
         marked, rung = self.of(owners(offsets)), RUNGS[spread(np.zeros_like(counts), counts)]
@@ -104,22 +114,52 @@ class PrefixHashes:
         tails = _marks(marked.span(marked.lengths - rung, rung))
         wholes, digits = self.span(0, self.lengths).tolist(), (2 * MARK_BYTES * offsets).tolist()
         return [
-            f"{length:x}:{whole:016x}:{heads[start:end]}:{tails[start:end]}"
-            for length, whole, (start, end) in zip(self.lengths, wholes, pairwise(digits))
+            f"{length:x}:{whole:016x}:{heads[start:end]}:{tails[start:end]}:{inner}"
+            for length, whole, (start, end), inner in zip(
+                self.lengths, wholes, pairwise(digits), self._inner_spans()
+            )
         ]
 
+    def _inner_spans(self) -> list[str]:
+        """Each text's spans. Their content places the cuts, so an edit moves only those nearby."""
+        sums, inverse, prime = self._lanes[0]
+        windows = sums[CUT_WINDOW:] - sums[:-CUT_WINDOW]
+        windows -= windows // prime * prime
+        windows *= inverse[: len(windows)]
+        windows -= windows // prime * prime
+        cuts = np.append(0, np.flatnonzero(windows & (MEAN_SPAN - 1) == 0) + CUT_WINDOW)
+        first = np.searchsorted(cuts, self.starts + CUT_WINDOW)
+        counts = np.maximum(np.searchsorted(cuts, self.starts + self.lengths) - first, 0) + 1
+        offsets = offsets_of(counts)
+        starts = cuts[spread(first - 1, counts)] - self.starts.repeat(counts)
+        starts[offsets[:-1]] = 0
+        ends = np.roll(starts, -1)
+        ends[offsets[1:] - 1] = self.lengths
+        pieces = -((starts - ends) // LONGEST_SPAN)
+        starts = starts.repeat(pieces) + LONGEST_SPAN * spread(np.zeros_like(pieces), pieces)
+        lengths = np.minimum(ends.repeat(pieces) - starts, LONGEST_SPAN)
+        offsets = offsets_of(pieces)[offsets]
+        hashes = self.of(owners(offsets)).span(starts, lengths)
+        digits = (hashes << 8 | lengths.astype(np.uint64)).astype("<u4").tobytes().hex()
+        return [digits[start:end] for start, end in pairwise((8 * offsets).tolist())]
+
 
 def likeness(left: str, right: str) -> float:
-    """From two fingerprints alone: the share of the longer text in their common start and end.
+    """From two fingerprints alone: the share of the longer text that the two have in common.
 
     It is 1 for equal texts only. Otherwise each end is known to the last rung at which the marks
-    agree, which is at most a ninth short of the truth.
+    agree, which is at most a ninth short of the truth. Between those ends, every inner span counts
+    that both texts have, in any order, and as often as both have it.
     """
     if left == right:
         return 1.0
-    (length, _, *marks), (other_length, _, *other_marks) = left.split(":"), right.split(":")
+    length, _, *marks, inner = left.split(":")
+    other_length, _, *other_marks, other_inner = right.split(":")
     shorter, longer = sorted((int(length, 16), int(other_length, 16)))
-    common = sum(map(_last_common_rung, marks, other_marks))
+    ends = list(map(_last_common_rung, marks, other_marks))
+    ours, theirs = _spans_between(inner, *ends), _spans_between(other_inner, *ends)
+    both = ours.keys() & theirs.keys()
+    common = sum(ends) + sum((span & LONGEST_SPAN) * min(ours[span], theirs[span]) for span in both)
     return min(common, shorter, longer - 1) / longer
 
 
@@ -193,6 +233,13 @@ def _marks(hashes: np.ndarray) -> str:
     return hashes.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :MARK_BYTES].tobytes().hex()
 
 
+def _spans_between(digits: str, head: int, tail: int) -> Counter[int]:
+    """The inner spans that lie clear of a text's first ``head`` and last ``tail`` characters."""
+    spans = np.frombuffer(bytes.fromhex(digits), "<u4")
+    bounds = offsets_of(spans & LONGEST_SPAN)
+    return Counter(spans[(bounds[:-1] >= head) & (bounds[1:] <= bounds[-1] - tail)].tolist())
+
+
 def _last_common_rung(left: str, right: str) -> int:
     width = 2 * MARK_BYTES
 

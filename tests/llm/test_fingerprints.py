@@ -14,7 +14,7 @@ from stationlab.llm.fingerprints import (
     power_tables,
 )
 from stationlab.session import small_frame
-from tests.llm.support import ODD_ROWS
+from tests.llm.support import ODD_ROWS, edited, prose
 from tests.support import assert_same_rows
 
 TEXT = st.text("ab\x00😀\U0010ffff", max_size=200)
@@ -45,6 +45,14 @@ def test_likeness_is_within_a_ninth_of_the_common_ends(start, middle, end):
     assert exact * 8 / 9 <= likeness(ours, theirs) == likeness(theirs, ours) <= exact
 
 
+def test_likeness_counts_what_lies_between_the_first_and_last_difference():
+    first, second = prose(1, 500), prose(2, 500)
+    copies = f"<{first} {second}>", f"{second} {first}", f"<{edited(first, 3, 10)} {second}>"
+    original, unrelated, *near = fingerprints(f"{first} {second}", prose(4, 1000), *copies)
+    assert all(0.8 < likeness(original, each) == likeness(each, original) < 1 for each in near)
+    assert likeness(original, unrelated) < 0.05
+
+
 def test_only_equal_texts_are_wholly_alike():
     assert likeness(*fingerprints("", "")) == likeness(*fingerprints("abc", "abc")) == 1
     assert likeness(*fingerprints("", "a")) == 0
