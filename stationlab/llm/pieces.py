@@ -177,7 +177,7 @@ def _runners_up(
             at, best_ids = best[chunk]
             if (ids := list(map(lattice.pieces.item, arcs))) != best_ids:
                 edits.append((at, len(best_ids), ids))
-        yield (total - loss) / SCORE_UNIT, edits[::-1]
+        yield (total - loss) / SCORE_UNIT, sorted(edits, reverse=True)
 
 
 def _continues_character(data: np.ndarray) -> np.ndarray:

@@ -3,7 +3,7 @@ import os
 import pyarrow as pa
 import pytest
 import sentencepiece
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from sentencepiece import sentencepiece_model_pb2
 
@@ -59,6 +59,7 @@ def ranked(model: PieceModel, texts: list[str], n_best: int) -> list[list[tuple]
 
 @settings(deadline=None)
 @given(st.lists(st.text("aaabb céü", max_size=12), min_size=1, max_size=3), st.integers(1, 9))
+@example(["ab     a"], 6)
 def test_the_n_best_are_those_of_trying_every_segmentation(texts, n_best):
     for text, found in zip(texts, ranked(TOY, texts, n_best), strict=True):
         possible = all_segmentations(text and f" {text}")
