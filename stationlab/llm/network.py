@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 
 
 class Layers(NamedTuple):
@@ -26,20 +26,53 @@ class Paths(NamedTuple):
     """The turns that lead from their classes down to some tokens, one entry for each turn.
 
     A turn belongs to the token numbered ``owners`` and is taken at a row of ``forks``, to the side
-    1 or -1. ``priors`` are the log odds of side 1 whatever the context.
+    1 or -1. ``priors`` are the log odds of side 1 whatever the context. The entries may end in
+    ``levels`` of the given sizes, each of which has the same owners as that many first entries.
     """
 
     owners: np.ndarray
     forks: np.ndarray
     sides: np.ndarray
     priors: np.ndarray
+    levels: Sequence[int] = ()
+
+
+class Merge(NamedTuple):
+    """How to add up values by row: those at ``repeats`` go ``onto`` the ``firsts`` of ``rows``."""
+
+    rows: np.ndarray
+    firsts: np.ndarray
+    repeats: np.ndarray
+    onto: np.ndarray
+
+    @classmethod
+    def of(cls, rows: np.ndarray, scratch: np.ndarray) -> Merge:
+        """The plan for ``rows``. ``scratch`` has room for a place among them for each row."""
+        places = np.arange(len(rows), dtype=scratch.dtype)
+        scratch[rows[::-1].astype(np.intp)] = places[::-1].copy()
+        onto = scratch.take(rows)
+        firsts, repeats = np.flatnonzero(onto == places), np.flatnonzero(onto != places)
+        return cls(rows[firsts].astype(np.intp), firsts, repeats, onto[repeats].astype(np.intp))
+
+    @classmethod
+    def of_forks(cls, paths: Paths, scratch: np.ndarray) -> Merge:
+        """The plan that adds token by token, so that rounding does not depend on the levels."""
+        owners = paths.owners.astype(np.min_scalar_type(paths.owners.max(initial=0)))
+        order = np.argsort(owners, kind="stable")
+        rows, *places = cls.of(paths.forks[order], scratch)
+        return cls(rows, *(order[at] for at in places))
+
+    def slope(self, layer: str, values: np.ndarray) -> Slope:
+        """The sums of ``values``, which are spent."""
+        _add_at(values, self.onto, values.take(self.repeats, axis=0, mode="clip"))
+        return Slope(layer, self.rows, values.take(self.firsts, axis=0, mode="clip"))
 
 
 class Slope(NamedTuple):
     """The gradient in some distinct rows of the named layer. It is zero in the others."""
 
     layer: str
-    rows: np.ndarray
+    rows: np.ndarray | slice
     values: np.ndarray
 
 
@@ -92,40 +125,51 @@ class WindowNetwork:
         """The part of ``log_probabilities`` that chooses each token within its class."""
         return _path_logs(layers, self._forward(layers, contexts)[1], paths)
 
+    def merges(self, batches: Sequence[tuple[np.ndarray, Paths]]) -> list[tuple[Merge, Merge]]:
+        """For each batch of contexts and paths, the merges of its embeddings and of its forks."""
+        most = max(max(contexts.size, len(paths.forks)) for contexts, paths in batches)
+        scratch = np.empty(self.inputs, np.min_scalar_type(most))
+        return [(Merge.of(c.ravel(), scratch), Merge.of_forks(p, scratch)) for c, p in batches]
+
     def gradient(
-        self, layers: Layers, contexts: np.ndarray, classes: np.ndarray, paths: Paths
-    ) -> list[Slope]:
-        """The gradient of the summed ``log_probabilities``."""
+        self,
+        layers: Layers,
+        contexts: np.ndarray,
+        classes: np.ndarray,
+        paths: Paths,
+        merges: tuple[Merge, Merge] | None = None,
+    ) -> Iterator[Slope]:
+        """The gradient of the summed ``log_probabilities``, layer by layer.
+
+        A layer is not read again once it has been given, so it can be updated while it is cached.
+        """
+        by_embedding, by_fork = merges or self.merges([(contexts, paths)])[0]
         window, hidden = self._forward(layers, contexts)
+        projected_errors, slope = _path_gradient(layers, hidden, paths, by_fork)
+        yield slope
+        del slope
         logits = _class_logits(layers, hidden)
         errors = np.exp(logits, out=logits)
         errors *= -1 / errors.sum(axis=0)
         errors[classes, np.arange(len(classes))] += 1
-        projected, forks, turn_errors = _turn_errors(layers, hidden, paths)
-        projected_errors = _sums(paths.owners, forks * turn_errors, len(classes))
         hidden_errors = layers.output.T @ errors
+        ones, whole = np.ones((len(classes), 1), errors.dtype), slice(None)
+        yield Slope("output", whole, errors @ hidden.T)
+        yield Slope("output_bias", whole, errors @ ones)
+        del logits, errors
         hidden_errors += layers.projection.T @ projected_errors.T
         hidden_errors *= hidden > 0
+        yield Slope("projection", whole, (hidden @ projected_errors).T)
         window_errors = (hidden_errors.T @ layers.hidden).reshape(-1, self.embedding)
-        ones = np.ones((len(classes), 1), errors.dtype)
-        whole = {
-            "hidden": hidden_errors @ window,
-            "hidden_bias": hidden_errors @ ones,
-            "output": errors @ hidden.T,
-            "output_bias": errors @ ones,
-            "projection": (hidden @ projected_errors).T,
-        }
-        return [
-            _slope("embeddings", contexts.ravel(), window_errors),
-            _slope("forks", paths.forks, projected * turn_errors),
-            *(Slope(name, np.arange(len(values)), values) for name, values in whole.items()),
-        ]
+        yield Slope("hidden", whole, hidden_errors @ window)
+        yield Slope("hidden_bias", whole, hidden_errors @ ones)
+        yield by_embedding.slope("embeddings", window_errors)
 
     def _forward(self, layers: Layers, contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        window = layers.embeddings.take(contexts, axis=0).reshape(len(contexts), -1)
+        window = layers.embeddings.take(contexts, axis=0, mode="clip").reshape(len(contexts), -1)
         hidden = layers.hidden @ window.T
         hidden += layers.hidden_bias
-        return window, np.maximum(hidden, 0, out=hidden)
+        return window, np.maximum(hidden, np.zeros_like(hidden[0]), out=hidden)
 
     def _shapes(self) -> list[tuple[int, int]]:
         return [
@@ -148,8 +192,8 @@ def _class_logits(layers: Layers, hidden: np.ndarray) -> np.ndarray:
 
 def _turns(layers: Layers, hidden: np.ndarray, paths: Paths) -> tuple[np.ndarray, ...]:
     """For each turn: the projected hidden layer, the fork's weights, and the turn's log odds."""
-    projected = (hidden.T @ layers.projection.T).take(paths.owners, axis=0)
-    forks = layers.forks.take(paths.forks, axis=0)
+    projected = (hidden.T @ layers.projection.T).take(paths.owners, axis=0, mode="clip")
+    forks = layers.forks.take(paths.forks, axis=0, mode="clip")
     return projected, forks, paths.sides * (np.einsum("ij,ij->i", projected, forks) + paths.priors)
 
 
@@ -159,20 +203,28 @@ def _path_logs(layers: Layers, hidden: np.ndarray, paths: Paths) -> np.ndarray:
     return np.bincount(paths.owners, logs, hidden.shape[1])
 
 
-def _turn_errors(layers: Layers, hidden: np.ndarray, paths: Paths) -> tuple[np.ndarray, ...]:
+def _path_gradient(
+    layers: Layers, hidden: np.ndarray, paths: Paths, by_fork: Merge
+) -> tuple[np.ndarray, Slope]:
+    """The gradient of the summed ``_path_logs`` in the projected hidden layer and in the forks."""
     projected, forks, odds = _turns(layers, hidden, paths)
     errors = paths.sides * (1 - np.tanh(odds / 2)) / 2
-    return projected, forks, errors.repeat(forks.shape[1]).reshape(forks.shape)
-
-
-def _slope(layer: str, rows: np.ndarray, values: np.ndarray) -> Slope:
-    groups, distinct = pd.factorize(rows)
-    return Slope(layer, distinct, _sums(groups, values, len(distinct)))
-
-
-def _sums(groups: np.ndarray, values: np.ndarray, count: int) -> np.ndarray:
-    """The rows of ``values`` added up in each of ``count`` groups."""
-    sums = np.zeros((count, values.shape[1]), values.dtype)
-    cells = np.arange(sums.size).reshape(sums.shape).take(groups, axis=0)
-    np.add.at(sums.ravel(), cells.ravel(), values.ravel())
-    return sums
+    errors = errors.repeat(forks.shape[1]).reshape(forks.shape)
+    projected *= errors
+    forks *= errors
+    first = start = len(forks) - sum(paths.levels)
+    for size in paths.levels:
+        forks[:size] += forks[start : start + size]
+        start += size
+    by_token = np.zeros((hidden.shape[1], forks.shape[1]), forks.dtype)
+    _add_at(by_token, paths.owners[:first], forks[:first])
+    return by_token, by_fork.slope("forks", projected)
+
+
+def _add_at(sums: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
+    """Add ``values`` to rows that may repeat. Read as complex numbers, two columns go at once."""
+    if values.shape[1] % 2 == 0:
+        pair = np.complex64 if values.itemsize == 4 else np.complex128
+        sums, values = sums.view(pair), values.view(pair)
+    for column in range(values.shape[1]):
+        np.add.at(sums[:, column], rows, values[:, column])

@@ -32,6 +32,9 @@ class Vocabulary(NamedTuple):
     ``class_bounds``, and the binary digits of a token's place in it are its path. A fork is named
     by the first rank on its side 1. Equally frequent tokens lie between two of ``run_bounds``, and
     ``run_masses`` count all occurrences before those, which gives the counts behind any fork.
+
+    ``row_priors`` has the prior of each row of forks, or NaN if the forks hashed to it may differ.
+    Of those, only the few ``uneven_forks`` have a prior other than 0, in ``uneven_priors``.
     """
 
     ranks: pd.Index
@@ -39,7 +42,9 @@ class Vocabulary(NamedTuple):
     class_bounds: np.ndarray
     run_bounds: np.ndarray
     run_masses: np.ndarray
-    common_priors: np.ndarray
+    row_priors: np.ndarray | None = None
+    uneven_forks: np.ndarray | None = None
+    uneven_priors: np.ndarray | None = None
 
     @property
     def rows(self) -> int:
@@ -68,21 +73,42 @@ class Vocabulary(NamedTuple):
         return inputs
 
     def paths(self, ranks: np.ndarray) -> Paths:
-        """The turns from its class to each rank. There are none for -1."""
-        common = len(self.ranks)
+        """The turns from its class to each rank, level by level. There are none for -1.
+
+        A turn whose side 1 holds no token is taken at row 0, where the other side is certain.
+        """
         classes = self.classes.take(ranks, mode="clip")
         starts, ends = self.class_bounds[classes], self.class_bounds[classes + 1]
-        depths = np.frexp(ends - starts - 1)[1] * (ranks >= 0)
-        owners = np.arange(len(ranks)).repeat(depths)
-        digits = np.arange(len(owners)) - offsets_of(depths)[owners]
-        upper = (ranks - starts)[owners] >> digits
-        forks = starts[owners] + ((upper | 1) << digits)
-        has_two_sides = forks < ends[owners]
-        owners, forks, upper = owners[has_two_sides], forks[has_two_sides], upper[has_two_sides]
-        priors, rare = self.common_priors.take(forks, mode="clip"), np.flatnonzero(forks > common)
-        priors[rare] = self.priors(forks[rare])
-        forks[rare] = common + forks[rare] % HASHED_ROWS
-        return Paths(owners, forks, 2 * (upper & 1).astype(np.float32) - 1, priors)
+        depths = np.frexp(ends - starts - 1)[1].astype(np.int8) * (ranks >= 0)
+        deepest_first = np.argsort(-depths, kind="stable")
+        levels = (len(ranks) - np.bincount(depths).cumsum()[:-1]).tolist()
+        owners = np.concatenate([deepest_first[:size] for size in [0, *levels]])
+        digits = (1 << np.arange(len(levels))).repeat(levels)
+        forks = (ranks - starts)[owners]
+        sides = 2 * (forks & digits != 0).astype(np.float32) - 1
+        forks &= -digits
+        forks |= digits
+        forks += starts[owners]
+        forks[forks >= ends[owners]] = 0
+        rows = self._fork_rows(forks)
+        priors = self.row_priors[rows]
+        shared = np.flatnonzero(np.isnan(priors))
+        listed = self.uneven_forks.searchsorted(forks[shared], "right") - 1
+        priors[shared] = self.uneven_priors[listed] * (self.uneven_forks[listed] == forks[shared])
+        return Paths(owners, rows, sides, priors, levels[1:])
+
+    def with_priors(self) -> Vocabulary:
+        """The vocabulary with its tables of priors. A fork is uneven only if a run ends in it."""
+        common, row_priors = len(self.ranks), np.zeros(self.rows, np.float32)
+        forks = 1 + np.flatnonzero(self.classes[1:] == self.classes[:-1])
+        row_priors[0], row_priors[forks] = -np.inf, self.priors(forks)
+        lasts = self.run_bounds[self.run_bounds > common].astype(np.int64) - 1 - common
+        digits = 1 << np.arange((self.unseen - common).bit_length())
+        uneven = np.unique(common + (lasts[:, None] & -digits | digits))
+        uneven = uneven[uneven <= self.unseen]
+        row_priors[self._fork_rows(uneven)] = np.nan
+        priors = self.priors(uneven).astype(np.float32)
+        return self._replace(row_priors=row_priors, uneven_forks=uneven, uneven_priors=priors)
 
     def priors(self, forks: np.ndarray) -> np.ndarray:
         """The log odds of each fork's side 1, by the counts of the tokens on its two sides."""
@@ -93,6 +119,13 @@ class Vocabulary(NamedTuple):
         low, middle, high = map(self._mass_before, (forks - widths, forks, ends))
         return np.log((high - middle) / (middle - low))
 
+    def _fork_rows(self, forks: np.ndarray) -> np.ndarray:
+        """A common fork's own row, or else its remainder's. NumPy's ``//`` is faster than ``%``."""
+        rows, rare = forks.copy(), forks > len(self.ranks)
+        hashed = forks[rare]
+        rows[rare] = len(self.ranks) + hashed - hashed // HASHED_ROWS * HASHED_ROWS
+        return rows
+
     def _mass_before(self, ranks: np.ndarray) -> np.ndarray:
         return np.interp(ranks, self.run_bounds, self.run_masses)
 
@@ -131,11 +164,8 @@ def build_vocabulary(texts: DataFrame, one_in: int, classes: int) -> tuple[Vocab
         np.append(np.searchsorted(class_of, np.arange(classes)), run_sizes.sum()),
         offsets_of(run_sizes).astype(float),
         offsets_of(run_sizes * run_counts).astype(float),
-        np.zeros(len(class_of), np.float32),
     )
-    forks = 1 + np.flatnonzero(class_of[1:] == class_of[:-1])
-    vocabulary.common_priors[forks] = vocabulary.priors(forks)
-    return vocabulary, rare
+    return vocabulary.with_priors(), rare
 
 
 def _ranked(counts: DataFrame, first: int) -> tuple[DataFrame, list[tuple[int, int]]]:

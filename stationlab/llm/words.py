@@ -59,13 +59,16 @@ class Words(NamedTuple):
         padded = np.concatenate([self.data, np.zeros(8, np.uint8)])
         eight_from = np.ndarray(len(self.data), "<u8", padded, strides=(1,))
         lengths = self.ends - self.starts
-        first = eight_from[self.starts] & LOW_BYTES[np.minimum(lengths, 8)]
-        hashes = mix(first + lengths.view(np.uint64) * GOLDEN)
+        hashes = eight_from[self.starts]
+        hashes &= LOW_BYTES[np.minimum(lengths, 8)]
+        hashes += lengths.view(np.uint64) * GOLDEN
+        hashes, rest = mix(hashes), np.flatnonzero(lengths > 8)
         for done in range(8, SHORT_WORD_BYTES, 8):
-            rest = np.flatnonzero(lengths > done)
-            keep = LOW_BYTES[np.minimum(lengths[rest] - done, 8)]
+            left = lengths[rest] - done
+            keep = LOW_BYTES[np.minimum(left, 8)]
             hashes[rest] = mix(hashes[rest] ^ (eight_from[self.starts[rest] + done] & keep))
-        for word in np.flatnonzero(lengths > SHORT_WORD_BYTES):
+            rest = rest[left > 8]
+        for word in rest:
             hashes[word] = xxhash.xxh3_64_intdigest(self.data[self.starts[word] : self.ends[word]])
         return hashes
 
@@ -73,11 +76,12 @@ class Words(NamedTuple):
 def split_words(texts: pa.Array, kinds: bytes = NOT_SPACE) -> Words:
     """A word is a longest run of bytes of the same kind; bytes of kind 0 only separate."""
     data, offsets = utf8(texts)
-    kind = kinds_of(data, kinds)
+    # White space is the bytes 9 to 13 and 32; comparing is many times faster than the table.
+    kind = (data - 9 > 4) & (data != 32) if kinds == NOT_SPACE else kinds_of(data, kinds)
     is_edge = np.ones(len(data) + 1, bool)
     is_edge[1:-1] = kind[1:] != kind[:-1]
     is_edge[offsets] = True
-    in_word = kind != 0
+    in_word = kind.view(np.uint8) != 0
     starts = np.flatnonzero(is_edge[:-1] & in_word)
     ends = np.flatnonzero(is_edge[1:] & in_word) + 1
     return Words(data, starts, ends, np.searchsorted(starts, offsets))

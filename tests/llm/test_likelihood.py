@@ -3,11 +3,13 @@ import random
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pytest
 
 from stationlab.llm.likelihood import fit_language_model, score_documents
 from stationlab.llm.network import Paths, WindowNetwork
+from stationlab.llm.vocabulary import Vocabulary
 from stationlab.llm.words import split_words
 from tests.llm.support import ODD_ROWS, corpus, prose
 from tests.support import assert_same_rows
@@ -37,6 +39,37 @@ def test_the_gradient_equals_finite_differences():
     np.testing.assert_allclose(gradient, slopes, atol=1e-6)
 
 
+@pytest.fixture
+def large_vocabulary() -> Vocabulary:
+    """Made-up counts of six common tokens, and of so many rare ones that forks share rows."""
+    sizes, counts = np.array([[1, 5, 1001, 70_000, 330_003, 1], [90, 20, 7, 2, 1, 1]])
+    runs = (np.append(0.0, np.cumsum(lengths)) for lengths in (sizes, sizes * counts))
+    classes, bounds = np.array([0, 1, 1, 1, 1, 1, 2]), np.array([0, 1, 6, sizes.sum()])
+    return Vocabulary(pd.Index(range(6)), classes, bounds, *runs).with_priors()
+
+
+def test_paths_give_each_token_its_share_without_computing_a_prior(large_vocabulary, monkeypatch):
+    monkeypatch.delattr(Vocabulary, "priors")
+    ranks = np.arange(large_vocabulary.unseen + 1)
+    paths = large_vocabulary.paths(ranks)
+    logs = np.bincount(paths.owners, -np.logaddexp(0, -paths.sides * paths.priors))
+    counts = np.repeat([90, 20, 7, 2, 1], [1, 5, 1001, 70_000, 330_004])
+    classes = large_vocabulary.classes.take(ranks, mode="clip")
+    np.testing.assert_allclose(np.exp(logs), counts / np.bincount(classes, counts)[classes], 1e-5)
+
+
+def test_layers_can_be_updated_while_a_gradient_is_summed_by_levels(large_vocabulary):
+    network, draw = WindowNetwork(inputs=large_vocabulary.rows, classes=3), np.random.default_rng(2)
+    layers = network.layers(draw.normal(0, 0.3, len(network.initial_weights(np.ones(3)))))
+    ranks = draw.permutation([*range(50), *draw.integers(large_vocabulary.unseen, size=200)])
+    batch = draw.integers(40, size=(250, 4)), large_vocabulary.classes.take(ranks, mode="clip")
+    paths = large_vocabulary.paths(ranks)
+    turn_by_turn = list(network.gradient(layers, *batch, paths._replace(levels=())))
+    for slope, expected in zip(network.gradient(layers, *batch, paths), turn_by_turn, strict=True):
+        np.testing.assert_allclose(slope.values, expected.values, atol=1e-12)
+        getattr(layers, slope.layer)[slope.rows] = np.nan
+
+
 def test_a_score_is_the_sum_over_masking_each_token_in_turn(spark):
     training = [prose(n, 100) for n in range(30)]
     model = fit_language_model(corpus(spark, enumerate(training)), common_one_in=500)
