@@ -4,9 +4,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from stationlab.learners import grouped, linear
+from stationlab.learners import grouped, linear, selection
 from stationlab.learners.points import usable_points
 from stationlab.learners.progress import NotConverged
+from stationlab.neighbors.cells import Cells
 from stationlab.plans import classifiers
 from stationlab.plans.shared_sql import TEMPERATURE_DAYS
 from stationlab.sources.tables import load
@@ -189,6 +190,25 @@ def test_a_fifth_of_the_points_is_held_out_however_many_that_is(spark, tables):
     assert all(2250 < row.n_holdout < 2550 and row.accuracy > 0.95 for row in standings)
 
 
+def test_the_radius_is_chosen_from_exact_votes_in_a_few_large_cells(spark, monkeypatch):
+    copies, visit = [], Cells.visit
+
+    def counted(cells, routed, n_queries, *rest):
+        copies.append(routed.count() / n_queries)
+        return visit(cells, routed, n_queries, *rest)
+
+    monkeypatch.setattr(Cells, "visit", counted)
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 1)
+    points = spark.range(12_000).selectExpr(
+        "id AS point_id", "id % 2 AS class_label", "array(id % 2 * 9 + id / 12000) AS features"
+    )
+    queries = spark.range(2).selectExpr("id AS query_id", "array(id * 9 / 1) AS features")
+    radii = [selection.Candidate("radius", radius) for radius in (20, 1)]
+    chosen = selection.classify_with_best(points, queries, 1, radii)
+    assert_same_rows(chosen, [(0, 0, "radius", 1.0, 1.0), (1, 1, "radius", 1.0, 1.0)])
+    assert copies == [2]
+
+
 def test_too_few_passes_are_an_error(spark, archive):
     with pytest.raises(NotConverged):
         classifiers.svm_fit(spark, archive, passes=1)
