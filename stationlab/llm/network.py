@@ -5,10 +5,16 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import accumulate, pairwise
 from typing import NamedTuple
 
 import numpy as np
 
+from stationlab.functions.matrices import CACHE_LINE, aligned
+
+# OpenBLAS multiplies matrices without first copying them if that takes at most this many products.
+DIRECT_PRODUCTS = 10**6
+
 
 class Layers(NamedTuple):
     """Views of one flat vector of weights."""
@@ -28,6 +34,7 @@ class Paths(NamedTuple):
     A turn belongs to the token numbered ``owners`` and is taken at a row of ``forks``, to the side
     1 or -1. ``priors`` are the log odds of side 1 whatever the context. The entries may end in
     ``levels`` of the given sizes, each of which has the same owners as that many first entries.
+    If given, ``hashed`` lists by level and token all entries whose row may recur on another level.
     """
 
     owners: np.ndarray
@@ -35,6 +42,7 @@ class Paths(NamedTuple):
     sides: np.ndarray
     priors: np.ndarray
     levels: Sequence[int] = ()
+    hashed: np.ndarray | None = None
 
 
 class Merge(NamedTuple):
@@ -49,18 +57,23 @@ class Merge(NamedTuple):
     def of(cls, rows: np.ndarray, scratch: np.ndarray) -> Merge:
         """The plan for ``rows``. ``scratch`` has room for a place among them for each row."""
         places = np.arange(len(rows), dtype=scratch.dtype)
-        scratch[rows[::-1].astype(np.intp)] = places[::-1].copy()
-        onto = scratch.take(rows)
-        firsts, repeats = np.flatnonzero(onto == places), np.flatnonzero(onto != places)
-        return cls(rows[firsts].astype(np.intp), firsts, repeats, onto[repeats].astype(np.intp))
+        rows = rows.astype(np.intp, copy=False)
+        scratch[rows[::-1]] = places[::-1]
+        onto = scratch.take(rows, mode="clip")
+        (firsts,), (repeats,) = (onto == places).nonzero(), (onto != places).nonzero()
+        onto = onto.take(repeats, mode="clip").astype(np.intp)
+        return cls(rows.take(firsts, mode="clip"), firsts, repeats, onto)
 
     @classmethod
     def of_forks(cls, paths: Paths, scratch: np.ndarray) -> Merge:
         """The plan that adds token by token, so that rounding does not depend on the levels."""
-        owners = paths.owners.astype(np.min_scalar_type(paths.owners.max(initial=0)))
-        order = np.argsort(owners, kind="stable")
-        rows, *places = cls.of(paths.forks[order], scratch)
-        return cls(rows, *(order[at] for at in places))
+        if paths.hashed is None:
+            order = np.argsort(paths.owners, kind="stable")
+        else:
+            order = np.arange(len(paths.forks))
+            order[paths.hashed.ravel()] = paths.hashed.T.ravel()
+        rows, *places = cls.of(paths.forks.take(order, mode="clip"), scratch)
+        return cls(rows, *(order.take(at, mode="clip") for at in places))
 
     def slope(self, layer: str, values: np.ndarray) -> Slope:
         """The sums of ``values``, which are spent."""
@@ -113,17 +126,20 @@ class WindowNetwork:
         self, layers: Layers, contexts: np.ndarray, classes: np.ndarray, paths: Paths
     ) -> np.ndarray:
         """The logarithm of the probability that each context gives its class and its path."""
-        _, hidden = self._forward(layers, contexts)
-        logits = _class_logits(layers, hidden)
-        chosen = logits[classes, np.arange(len(classes))]
-        chosen -= np.log(np.exp(logits, out=logits).sum(axis=0))
-        return chosen + _path_logs(layers, hidden, paths)
+        count = len(classes)
+        hidden, logits = _activations(layers, count, self.hidden, self.classes)
+        _forward(layers, contexts, hidden)
+        chosen = _class_logits(layers, hidden, logits).take(_in_columns(logits, classes))
+        chosen -= np.log(np.exp(logits, out=logits).sum(axis=0)[:count])
+        return chosen + _path_logs(layers, hidden[:, :count], paths)
 
     def path_log_probabilities(
         self, layers: Layers, contexts: np.ndarray, paths: Paths
     ) -> np.ndarray:
         """The part of ``log_probabilities`` that chooses each token within its class."""
-        return _path_logs(layers, self._forward(layers, contexts)[1], paths)
+        (hidden,) = _activations(layers, len(contexts), self.hidden)
+        _forward(layers, contexts, hidden)
+        return _path_logs(layers, hidden[:, : len(contexts)], paths)
 
     def merges(self, batches: Sequence[tuple[np.ndarray, Paths]]) -> list[tuple[Merge, Merge]]:
         """For each batch of contexts and paths, the merges of its embeddings and of its forks."""
@@ -144,33 +160,30 @@ class WindowNetwork:
         A layer is not read again once it has been given, so it can be updated while it is cached.
         """
         by_embedding, by_fork = merges or self.merges([(contexts, paths)])[0]
-        window, hidden = self._forward(layers, contexts)
+        count, whole = len(classes), slice(None)
+        (padded,) = _activations(layers, count, self.hidden)
+        hidden = padded[:, :count]
+        window, ones = _forward(layers, contexts, padded), np.ones((count, 1), padded.dtype)
         projected_errors, slope = _path_gradient(layers, hidden, paths, by_fork)
         yield slope
         del slope
-        logits = _class_logits(layers, hidden)
-        errors = np.exp(logits, out=logits)
+        errors, padded_errors = _activations(layers, count, self.classes, self.hidden)
+        hidden_errors = padded_errors[:, :count]
+        np.exp(_class_logits(layers, padded, errors), out=errors)
         errors *= -1 / errors.sum(axis=0)
-        errors[classes, np.arange(len(classes))] += 1
-        hidden_errors = layers.output.T @ errors
-        ones, whole = np.ones((len(classes), 1), errors.dtype), slice(None)
-        yield Slope("output", whole, errors @ hidden.T)
-        yield Slope("output_bias", whole, errors @ ones)
-        del logits, errors
+        errors.ravel()[_in_columns(errors, classes)] += 1
+        _product(layers.output.T, errors, padded_errors)
+        yield Slope("output", whole, errors[:, :count] @ hidden.T)
+        yield Slope("output_bias", whole, errors[:, :count] @ ones)
         hidden_errors += layers.projection.T @ projected_errors.T
-        hidden_errors *= hidden > 0
+        padded_errors *= padded > 0
         yield Slope("projection", whole, (hidden @ projected_errors).T)
         window_errors = (hidden_errors.T @ layers.hidden).reshape(-1, self.embedding)
         yield Slope("hidden", whole, hidden_errors @ window)
         yield Slope("hidden_bias", whole, hidden_errors @ ones)
+        del window, padded, hidden, errors, padded_errors, hidden_errors
         yield by_embedding.slope("embeddings", window_errors)
 
-    def _forward(self, layers: Layers, contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        window = layers.embeddings.take(contexts, axis=0, mode="clip").reshape(len(contexts), -1)
-        hidden = layers.hidden @ window.T
-        hidden += layers.hidden_bias
-        return window, np.maximum(hidden, np.zeros_like(hidden[0]), out=hidden)
-
     def _shapes(self) -> list[tuple[int, int]]:
         return [
             (self.inputs, self.embedding),
@@ -183,22 +196,67 @@ class WindowNetwork:
         ]
 
 
-def _class_logits(layers: Layers, hidden: np.ndarray) -> np.ndarray:
-    logits = layers.output @ hidden
+def _activations(layers: Layers, count: int, *units: int) -> list[np.ndarray]:
+    """Room for layers of these numbers of units and ``count`` tokens, with spare columns of 0.
+
+    They make a long row an odd number of whole cache lines, which products read much faster.
+    """
+    width, dtype = count, layers.output.dtype
+    if layers.output.size * count > DIRECT_PRODUCTS:
+        line = CACHE_LINE // dtype.itemsize
+        width = (math.ceil(count / line) | 1) * line
+    room = aligned(sum(units) * width, dtype).reshape(-1, width)
+    room[:, count:] = 0
+    return [room[start:end] for start, end in pairwise(accumulate(units, initial=0))]
+
+
+def _forward(layers: Layers, contexts: np.ndarray, hidden: np.ndarray) -> np.ndarray:
+    """Fill the ``hidden`` layer, and return the embedded contexts."""
+    window = layers.embeddings.take(contexts, axis=0, mode="clip").reshape(len(contexts), -1)
+    np.matmul(layers.hidden, window.T, out=hidden[:, : len(contexts)])
+    hidden += layers.hidden_bias
+    np.maximum(hidden, np.zeros(hidden.shape[1], hidden.dtype), out=hidden)
+    return window
+
+
+def _product(weights: np.ndarray, columns: np.ndarray, out: np.ndarray) -> None:
+    """``weights @ columns``, in strips of rows that are small enough to be multiplied directly."""
+    needed = math.ceil(weights.size * columns.shape[1] / DIRECT_PRODUCTS)
+    strips = math.gcd(2 ** (needed - 1).bit_length(), len(weights))
+    rows = len(weights) // strips
+    np.matmul(weights.reshape(strips, rows, -1), columns, out=out.reshape(strips, rows, -1))
+
+
+def _in_columns(matrix: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """The flat index of one given row in each of the first columns of ``matrix``."""
+    return rows * matrix.shape[1] + np.arange(len(rows))
+
+
+def _row_dots(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """The dot product of each pair of rows. Eight columns are added in bulk, in pairs of pairs."""
+    if left.shape[1] != 8 or left.dtype != np.float32:
+        return np.einsum("ij,ij->i", left, right)
+    pairs = (left * right).view(np.complex64)
+    low, high = pairs[:, 0] + pairs[:, 2], pairs[:, 1] + pairs[:, 3]
+    return (low.real + low.imag) + (high.real + high.imag)
+
+
+def _class_logits(layers: Layers, hidden: np.ndarray, logits: np.ndarray) -> np.ndarray:
+    _product(layers.output, hidden, logits)
     logits += layers.output_bias
     logits -= logits.max(axis=0)
     return logits
 
 
 def _turns(layers: Layers, hidden: np.ndarray, paths: Paths) -> tuple[np.ndarray, ...]:
-    """For each turn: the projected hidden layer, the fork's weights, and the turn's log odds."""
+    """For each turn: the projected hidden layer, the fork's weights, and side 1's log odds."""
     projected = (hidden.T @ layers.projection.T).take(paths.owners, axis=0, mode="clip")
     forks = layers.forks.take(paths.forks, axis=0, mode="clip")
-    return projected, forks, paths.sides * (np.einsum("ij,ij->i", projected, forks) + paths.priors)
+    return projected, forks, _row_dots(projected, forks) + paths.priors
 
 
 def _path_logs(layers: Layers, hidden: np.ndarray, paths: Paths) -> np.ndarray:
-    _, _, odds = _turns(layers, hidden, paths)
+    odds = paths.sides * _turns(layers, hidden, paths)[2]
     logs = np.minimum(odds, 0) - np.log(1 + np.exp(-np.abs(odds)))
     return np.bincount(paths.owners, logs, hidden.shape[1])
 
@@ -208,13 +266,15 @@ def _path_gradient(
 ) -> tuple[np.ndarray, Slope]:
     """The gradient of the summed ``_path_logs`` in the projected hidden layer and in the forks."""
     projected, forks, odds = _turns(layers, hidden, paths)
-    errors = paths.sides * (1 - np.tanh(odds / 2)) / 2
+    errors = (paths.sides - np.tanh(odds * 0.5)) * 0.5
     errors = errors.repeat(forks.shape[1]).reshape(forks.shape)
     projected *= errors
     forks *= errors
+    del errors
     first = start = len(forks) - sum(paths.levels)
     for size in paths.levels:
-        forks[:size] += forks[start : start + size]
+        sums = forks[:size]
+        sums += forks[start : start + size]
         start += size
     by_token = np.zeros((hidden.shape[1], forks.shape[1]), forks.dtype)
     _add_at(by_token, paths.owners[:first], forks[:first])
@@ -226,5 +286,5 @@ def _add_at(sums: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
     if values.shape[1] % 2 == 0:
         pair = np.complex64 if values.itemsize == 4 else np.complex128
         sums, values = sums.view(pair), values.view(pair)
-    for column in range(values.shape[1]):
-        np.add.at(sums[:, column], rows, values[:, column])
+    cells = rows * values.shape[1] + np.arange(values.shape[1])[:, None]
+    np.add.at(sums.reshape(-1), cells.ravel(), values.T.ravel())

@@ -5,7 +5,7 @@ A token is a run of characters between ASCII white space, with its case and punc
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -13,7 +13,15 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stationlab.llm.batches import Batches, Columns, gathered, map_batches, offsets_of, slices
+from stationlab.llm.batches import (
+    Batches,
+    Columns,
+    gathered,
+    map_batches,
+    offsets_of,
+    slices,
+    spread,
+)
 from stationlab.llm.network import Paths
 from stationlab.llm.words import split_words
 from stationlab.session import checkpoint, checkpoint_and_measure
@@ -77,25 +85,41 @@ class Vocabulary(NamedTuple):
 
         A turn whose side 1 holds no token is taken at row 0, where the other side is certain.
         """
+        return self.paths_by_step(ranks, [len(ranks)])[0]
+
+    def paths_by_step(self, ranks: np.ndarray, lengths: Sequence[int]) -> list[Paths]:
+        """The ``paths`` of consecutive steps of these ``lengths``, all found in the same passes."""
+        whole = np.int32 if max(self.unseen, len(ranks)) < 2**30 else np.int64
         classes = self.classes.take(ranks, mode="clip")
-        starts, ends = self.class_bounds[classes], self.class_bounds[classes + 1]
-        depths = np.frexp(ends - starts - 1)[1].astype(np.int8) * (ranks >= 0)
-        deepest_first = np.argsort(-depths, kind="stable")
-        levels = (len(ranks) - np.bincount(depths).cumsum()[:-1]).tolist()
-        owners = np.concatenate([deepest_first[:size] for size in [0, *levels]])
-        digits = (1 << np.arange(len(levels))).repeat(levels)
-        forks = (ranks - starts)[owners]
-        sides = 2 * (forks & digits != 0).astype(np.float32) - 1
-        forks &= -digits
-        forks |= digits
-        forks += starts[owners]
-        forks[forks >= ends[owners]] = 0
-        rows = self._fork_rows(forks)
-        priors = self.row_priors[rows]
-        shared = np.flatnonzero(np.isnan(priors))
-        listed = self.uneven_forks.searchsorted(forks[shared], "right") - 1
-        priors[shared] = self.uneven_priors[listed] * (self.uneven_forks[listed] == forks[shared])
-        return Paths(owners, rows, sides, priors, levels[1:])
+        starts, ends = self.class_bounds.take(classes), self.class_bounds[1:].take(classes)
+        class_depths = np.frexp(np.diff(self.class_bounds) - 1)[1]
+        depths = class_depths.take(classes) * (ranks >= 0)
+        count, height, firsts = len(lengths), int(depths.max(initial=0)), offsets_of(lengths)
+        steps = np.arange(count).repeat(lengths)
+        places = np.arange(len(ranks)) - firsts.take(steps)
+
+        # Within a step the deepest tokens come first, so each level holds the first few of them.
+        keys = steps * (height + 1) + (height - depths)
+        order = np.argsort(keys.astype(np.min_scalar_type(count * (height + 1))), kind="stable")
+        sizes = np.bincount(keys, minlength=count * (height + 1)).reshape(count, -1)
+        sizes = sizes.cumsum(axis=1)[:, -2::-1]
+        tokens = np.array([ranks - starts, starts, ends], whole).take(order, axis=1)
+        turns = spread(firsts[:-1].repeat(height), sizes.ravel())
+        owners = places.take(order).take(turns, mode="clip")
+        digits = np.tile(1 << np.arange(height, dtype=whole), count).repeat(sizes.ravel())
+        forks, sides = _forks_and_sides(*tokens.take(turns, axis=1, mode="clip"), digits)
+
+        (rare,) = (ranks.take(order) >= len(self.ranks)).nonzero()
+        level_starts = offsets_of(sizes.ravel())[:-1].reshape(sizes.shape).T[: class_depths[-1]]
+        hashed = level_starts.take(steps.take(rare), axis=1) + places.take(rare)
+        rows, priors = self._rows_and_priors(forks, hashed.ravel())
+
+        bounds, rare_bounds, found = offsets_of(sizes.sum(axis=1)), rare.searchsorted(firsts), []
+        for step, levels in enumerate(sizes[:, 1:].tolist()):
+            own = slice(*bounds[step : step + 2].tolist())
+            shared = hashed[:, rare_bounds[step] : rare_bounds[step + 1]] - own.start
+            found.append(Paths(owners[own], rows[own], sides[own], priors[own], levels, shared))
+        return found
 
     def with_priors(self) -> Vocabulary:
         """The vocabulary with its tables of priors. A fork is uneven only if a run ends in it."""
@@ -119,12 +143,21 @@ class Vocabulary(NamedTuple):
         low, middle, high = map(self._mass_before, (forks - widths, forks, ends))
         return np.log((high - middle) / (middle - low))
 
+    def _rows_and_priors(self, forks: np.ndarray, rare: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Each fork's row and prior, given the indexes of those in the class of rare tokens."""
+        rows, forks = forks.astype(np.intp), forks.take(rare)
+        rows[rare] = self._fork_rows(forks).astype(np.intp)
+        priors = self.row_priors.take(rows, mode="clip")
+        (shared,) = np.isnan(priors.take(rare)).nonzero()
+        shared, forks = rare.take(shared), forks.take(shared)
+        listed = self.uneven_forks.searchsorted(forks, "right") - 1
+        priors[shared] = self.uneven_priors[listed] * (self.uneven_forks[listed] == forks)
+        return rows, priors
+
     def _fork_rows(self, forks: np.ndarray) -> np.ndarray:
         """A common fork's own row, or else its remainder's. NumPy's ``//`` is faster than ``%``."""
-        rows, rare = forks.copy(), forks > len(self.ranks)
-        hashed = forks[rare]
-        rows[rare] = len(self.ranks) + hashed - hashed // HASHED_ROWS * HASHED_ROWS
-        return rows
+        remainders = forks - forks // HASHED_ROWS * HASHED_ROWS
+        return np.where(forks > len(self.ranks), len(self.ranks) + remainders, forks)
 
     def _mass_before(self, ranks: np.ndarray) -> np.ndarray:
         return np.interp(ranks, self.run_bounds, self.run_masses)
@@ -168,6 +201,18 @@ def build_vocabulary(texts: DataFrame, one_in: int, classes: int) -> tuple[Vocab
     return vocabulary.with_priors(), rare
 
 
+def _forks_and_sides(
+    places: np.ndarray, starts: np.ndarray, ends: np.ndarray, digits: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The turn that one binary digit of each place in a class stands for. ``places`` are spent."""
+    sides = (2 * (places & digits != 0).view(np.int8) - 1).astype(np.float32)
+    places &= -digits
+    places |= digits
+    places += starts
+    places *= places < ends
+    return places, sides
+
+
 def _ranked(counts: DataFrame, first: int) -> tuple[DataFrame, list[tuple[int, int]]]:
     """Each ``token`` with its ``rank`` from ``first`` on, and runs of (count, number of tokens)."""
     ordered = counts.orderBy(F.desc("count"), "token")

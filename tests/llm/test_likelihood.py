@@ -7,6 +7,7 @@ import pandas as pd
 import pyarrow as pa
 import pytest
 
+from stationlab.llm import likelihood
 from stationlab.llm.likelihood import fit_language_model, score_documents
 from stationlab.llm.network import Paths, WindowNetwork
 from stationlab.llm.vocabulary import Vocabulary
@@ -70,6 +71,35 @@ def test_layers_can_be_updated_while_a_gradient_is_summed_by_levels(large_vocabu
         getattr(layers, slope.layer)[slope.rows] = np.nan
 
 
+def test_steps_that_are_prepared_together_keep_their_own_paths(large_vocabulary):
+    draw = np.random.default_rng(3)
+    steps = [draw.integers(-1, high, 40) for high in (9, 0, large_vocabulary.unseen, 1, 6)]
+    together = large_vocabulary.paths_by_step(np.concatenate(steps), [40] * len(steps))
+    for ranks, paths in zip(steps, together, strict=True):
+        for found, expected in zip(paths[:4], large_vocabulary.paths(ranks)[:4], strict=True):
+            np.testing.assert_array_equal(found, expected)
+
+
+def test_training_on_paired_rows_and_padded_layers_is_plain_adagrad(large_vocabulary, monkeypatch):
+    network, draw = WindowNetwork(inputs=large_vocabulary.rows), np.random.default_rng(4)
+    weights = draw.normal(0, 0.3, len(network.initial_weights(np.ones(64)))).astype(np.float32)
+    climber = likelihood._Climber(network, weights, 0.1)
+    weights, squares = weights.astype(float), np.ones(len(weights))
+    for size in (1027, 600, 3):
+        ranks = draw.integers(draw.choice([9, large_vocabulary.unseen], size))
+        classes, paths = large_vocabulary.classes[ranks.clip(max=6)], large_vocabulary.paths(ranks)
+        contexts, slope = draw.integers(9000, size=(size, 4)), np.zeros(len(weights))
+        with monkeypatch.context() as unpadded:
+            unpadded.setattr("stationlab.llm.network.DIRECT_PRODUCTS", 10**12)
+            plain = network.gradient(network.layers(weights), contexts, classes, Paths(*paths[:4]))
+            for name, rows, values in plain:
+                getattr(network.layers(slope), name)[rows] = values
+        squares += slope**2
+        weights += 0.1 * slope / np.sqrt(squares)
+        climber.step(contexts, classes, paths, network.merges([(contexts, paths)])[0])
+    np.testing.assert_allclose(climber.weights(), weights, atol=1e-5)
+
+
 def test_a_score_is_the_sum_over_masking_each_token_in_turn(spark):
     training = [prose(n, 100) for n in range(30)]
     model = fit_language_model(corpus(spark, enumerate(training)), common_one_in=500)
