@@ -35,9 +35,11 @@ class Paths(NamedTuple):
     1 or -1. ``priors`` are the log odds of side 1 whatever the context. The entries may end in
     ``levels`` of the given sizes, each of which has the same owners as that many first entries.
     If given, ``hashed`` lists by level and token all entries whose row may recur on another level.
+
+    Equally long paths need no ``owners``: they are matrices with one column for each token.
     """
 
-    owners: np.ndarray
+    owners: np.ndarray | None
     forks: np.ndarray
     sides: np.ndarray
     priors: np.ndarray
@@ -54,15 +56,19 @@ class Merge(NamedTuple):
     onto: np.ndarray
 
     @classmethod
-    def of(cls, rows: np.ndarray, scratch: np.ndarray) -> Merge:
-        """The plan for ``rows``. ``scratch`` has room for a place among them for each row."""
-        places = np.arange(len(rows), dtype=scratch.dtype)
-        rows = rows.astype(np.intp, copy=False)
+    def of(cls, rows: np.ndarray, scratch: np.ndarray, order: np.ndarray | None = None) -> Merge:
+        """The plan for adding in ``order``. ``scratch`` has room for a place for each row."""
+        if order is None:
+            places, rows = np.arange(len(rows), dtype=scratch.dtype), rows.astype(np.intp)
+        else:
+            places, rows = order.astype(scratch.dtype), rows.take(order, mode="clip")
         scratch[rows[::-1]] = places[::-1]
         onto = scratch.take(rows, mode="clip")
         (firsts,), (repeats,) = (onto == places).nonzero(), (onto != places).nonzero()
-        onto = onto.take(repeats, mode="clip").astype(np.intp)
-        return cls(rows.take(firsts, mode="clip"), firsts, repeats, onto)
+        rows, onto = rows.take(firsts, mode="clip"), onto.take(repeats, mode="clip").astype(np.intp)
+        if order is not None:
+            firsts, repeats = order.take(firsts, mode="clip"), order.take(repeats, mode="clip")
+        return cls(rows, firsts, repeats, onto)
 
     @classmethod
     def of_forks(cls, paths: Paths, scratch: np.ndarray) -> Merge:
@@ -72,8 +78,7 @@ class Merge(NamedTuple):
         else:
             order = np.arange(len(paths.forks))
             order[paths.hashed.ravel()] = paths.hashed.T.ravel()
-        rows, *places = cls.of(paths.forks.take(order, mode="clip"), scratch)
-        return cls(rows, *(order.take(at, mode="clip") for at in places))
+        return cls.of(paths.forks, scratch, order)
 
     def slope(self, layer: str, values: np.ndarray) -> Slope:
         """The sums of ``values``, which are spent."""
@@ -133,14 +138,6 @@ class WindowNetwork:
         chosen -= np.log(np.exp(logits, out=logits).sum(axis=0)[:count])
         return chosen + _path_logs(layers, hidden[:, :count], paths)
 
-    def path_log_probabilities(
-        self, layers: Layers, contexts: np.ndarray, paths: Paths
-    ) -> np.ndarray:
-        """The part of ``log_probabilities`` that chooses each token within its class."""
-        (hidden,) = _activations(layers, len(contexts), self.hidden)
-        _forward(layers, contexts, hidden)
-        return _path_logs(layers, hidden[:, : len(contexts)], paths)
-
     def merges(self, batches: Sequence[tuple[np.ndarray, Paths]]) -> list[tuple[Merge, Merge]]:
         """For each batch of contexts and paths, the merges of its embeddings and of its forks."""
         most = max(max(contexts.size, len(paths.forks)) for contexts, paths in batches)
@@ -234,11 +231,14 @@ def _in_columns(matrix: np.ndarray, rows: np.ndarray) -> np.ndarray:
 
 def _row_dots(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """The dot product of each pair of rows. Eight columns are added in bulk, in pairs of pairs."""
-    if left.shape[1] != 8 or left.dtype != np.float32:
-        return np.einsum("ij,ij->i", left, right)
-    pairs = (left * right).view(np.complex64)
-    low, high = pairs[:, 0] + pairs[:, 2], pairs[:, 1] + pairs[:, 3]
-    return (low.real + low.imag) + (high.real + high.imag)
+    if left.shape[-1] != 8 or left.dtype != np.float32:
+        return np.einsum("...j,...j->...", left, right)
+    pairs = np.frombuffer(left * right, np.complex64)
+    halves = np.empty((2, len(pairs) // 4), np.complex64)
+    np.add(pairs[0::4], pairs[2::4], out=halves[0])
+    np.add(pairs[1::4], pairs[3::4], out=halves[1])
+    low, high = halves.real + halves.imag
+    return np.add(low, high, out=low).reshape(right.shape[:-1])
 
 
 def _class_logits(layers: Layers, hidden: np.ndarray, logits: np.ndarray) -> np.ndarray:
@@ -250,14 +250,25 @@ def _class_logits(layers: Layers, hidden: np.ndarray, logits: np.ndarray) -> np.
 
 def _turns(layers: Layers, hidden: np.ndarray, paths: Paths) -> tuple[np.ndarray, ...]:
     """For each turn: the projected hidden layer, the fork's weights, and side 1's log odds."""
-    projected = (hidden.T @ layers.projection.T).take(paths.owners, axis=0, mode="clip")
+    projected = hidden.T @ layers.projection.T
+    if paths.owners is not None:
+        projected = projected.take(paths.owners, axis=0, mode="clip")
     forks = layers.forks.take(paths.forks, axis=0, mode="clip")
-    return projected, forks, _row_dots(projected, forks) + paths.priors
+    odds = _row_dots(projected, forks)
+    odds += paths.priors
+    return projected, forks, odds
 
 
 def _path_logs(layers: Layers, hidden: np.ndarray, paths: Paths) -> np.ndarray:
-    odds = paths.sides * _turns(layers, hidden, paths)[2]
-    logs = np.minimum(odds, 0) - np.log(1 + np.exp(-np.abs(odds)))
+    odds = _turns(layers, hidden, paths)[2]
+    odds *= paths.sides
+    rest = np.abs(odds)
+    np.exp(np.negative(rest, out=rest), out=rest)
+    rest += 1
+    logs = np.minimum(odds, np.zeros(odds.shape[-1], odds.dtype), out=odds)
+    logs -= np.log(rest, out=rest)
+    if paths.owners is None:
+        return logs.astype(float).sum(axis=0)
     return np.bincount(paths.owners, logs, hidden.shape[1])
 
 
@@ -266,7 +277,9 @@ def _path_gradient(
 ) -> tuple[np.ndarray, Slope]:
     """The gradient of the summed ``_path_logs`` in the projected hidden layer and in the forks."""
     projected, forks, odds = _turns(layers, hidden, paths)
-    errors = (paths.sides - np.tanh(odds * 0.5)) * 0.5
+    odds *= 0.5
+    errors = np.subtract(paths.sides, np.tanh(odds), out=odds)
+    errors *= 0.5
     errors = errors.repeat(forks.shape[1]).reshape(forks.shape)
     projected *= errors
     forks *= errors
@@ -286,5 +299,5 @@ def _add_at(sums: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
     if values.shape[1] % 2 == 0:
         pair = np.complex64 if values.itemsize == 4 else np.complex128
         sums, values = sums.view(pair), values.view(pair)
-    cells = rows * values.shape[1] + np.arange(values.shape[1])[:, None]
-    np.add.at(sums.reshape(-1), cells.ravel(), values.T.ravel())
+    for column in range(values.shape[1]):
+        np.add.at(sums[:, column], rows, values[:, column])

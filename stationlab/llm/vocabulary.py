@@ -6,6 +6,7 @@ A token is a run of characters between ASCII white space, with its case and punc
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -21,6 +22,7 @@ from stationlab.llm.batches import (
     offsets_of,
     slices,
     spread,
+    starts_run,
 )
 from stationlab.llm.network import Paths
 from stationlab.llm.words import split_words
@@ -42,7 +44,8 @@ class Vocabulary(NamedTuple):
     ``run_masses`` count all occurrences before those, which gives the counts behind any fork.
 
     ``row_priors`` has the prior of each row of forks, or NaN if the forks hashed to it may differ.
-    Of those, only the few ``uneven_forks`` have a prior other than 0, in ``uneven_priors``.
+    Of those, only the few ``uneven_forks`` have a prior other than 0. ``uneven_priors`` lists
+    theirs, and then the 0 of all others.
     """
 
     ranks: pd.Index
@@ -51,7 +54,7 @@ class Vocabulary(NamedTuple):
     run_bounds: np.ndarray
     run_masses: np.ndarray
     row_priors: np.ndarray | None = None
-    uneven_forks: np.ndarray | None = None
+    uneven_forks: pd.Index | None = None
     uneven_priors: np.ndarray | None = None
 
     @property
@@ -112,7 +115,8 @@ class Vocabulary(NamedTuple):
         (rare,) = (ranks.take(order) >= len(self.ranks)).nonzero()
         level_starts = offsets_of(sizes.ravel())[:-1].reshape(sizes.shape).T[: class_depths[-1]]
         hashed = level_starts.take(steps.take(rare), axis=1) + places.take(rare)
-        rows, priors = self._rows_and_priors(forks, hashed.ravel())
+        priors = self.row_priors.take(rows := forks.astype(np.intp), mode="clip")
+        rows[hashed], priors[hashed] = self._hashed_rows_and_priors(forks.take(hashed))
 
         bounds, rare_bounds, found = offsets_of(sizes.sum(axis=1)), rare.searchsorted(firsts), []
         for step, levels in enumerate(sizes[:, 1:].tolist()):
@@ -121,6 +125,25 @@ class Vocabulary(NamedTuple):
             found.append(Paths(owners[own], rows[own], sides[own], priors[own], levels, shared))
         return found
 
+    def paths_by_length(self, ranks: np.ndarray, most: int) -> Iterator[tuple[np.ndarray, Paths]]:
+        """The indexes of at ``most`` so many ranks at a time, and their equally long paths."""
+        whole, rare = np.int32 if self.unseen < 2**30 else np.int64, self.classes[-1]
+        classes = self.classes.take(ranks, mode="clip").astype(np.min_scalar_type(rare))
+        order, bounds = np.argsort(classes, kind="stable"), self.class_bounds.astype(whole)
+        sizes, depths = np.bincount(classes, minlength=rare + 1), np.frexp(np.diff(bounds) - 1)[1]
+        starts, ends = bounds[:-1].repeat(sizes), bounds[1:].repeat(sizes)
+        places, offsets = ranks.take(order).astype(whole) - starts, offsets_of(sizes)
+        for low, high in pairwise([*np.flatnonzero(starts_run(depths[:rare])), rare, rare + 1]):
+            digits = 1 << np.arange(depths[low], dtype=whole)[:, None]
+            for start in range(offsets[low], offsets[high], most):
+                own = slice(start, min(start + most, offsets[high]))
+                forks, sides = _forks_and_sides(places[own], starts[own], ends[own], digits)
+                if low == rare:
+                    rows, priors = self._hashed_rows_and_priors(forks)
+                else:
+                    priors = self.row_priors.take(rows := forks.astype(np.intp), mode="clip")
+                yield order[own], Paths(None, rows, sides, priors)
+
     def with_priors(self) -> Vocabulary:
         """The vocabulary with its tables of priors. A fork is uneven only if a run ends in it."""
         common, row_priors = len(self.ranks), np.zeros(self.rows, np.float32)
@@ -131,7 +154,7 @@ class Vocabulary(NamedTuple):
         uneven = np.unique(common + (lasts[:, None] & -digits | digits))
         uneven = uneven[uneven <= self.unseen]
         row_priors[self._fork_rows(uneven)] = np.nan
-        priors = self.priors(uneven).astype(np.float32)
+        uneven, priors = pd.Index(uneven), np.append(self.priors(uneven), 0).astype(np.float32)
         return self._replace(row_priors=row_priors, uneven_forks=uneven, uneven_priors=priors)
 
     def priors(self, forks: np.ndarray) -> np.ndarray:
@@ -143,15 +166,13 @@ class Vocabulary(NamedTuple):
         low, middle, high = map(self._mass_before, (forks - widths, forks, ends))
         return np.log((high - middle) / (middle - low))
 
-    def _rows_and_priors(self, forks: np.ndarray, rare: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Each fork's row and prior, given the indexes of those in the class of rare tokens."""
-        rows, forks = forks.astype(np.intp), forks.take(rare)
-        rows[rare] = self._fork_rows(forks).astype(np.intp)
+    def _hashed_rows_and_priors(self, forks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The row and the prior of each of these forks in the class of rare tokens."""
+        rows = self._fork_rows(forks).astype(np.intp)
         priors = self.row_priors.take(rows, mode="clip")
-        (shared,) = np.isnan(priors.take(rare)).nonzero()
-        shared, forks = rare.take(shared), forks.take(shared)
-        listed = self.uneven_forks.searchsorted(forks, "right") - 1
-        priors[shared] = self.uneven_priors[listed] * (self.uneven_forks[listed] == forks)
+        shared = np.flatnonzero(np.isnan(priors))
+        listed = self.uneven_forks.get_indexer(forks.take(shared).astype(np.int64))
+        priors.put(shared, self.uneven_priors.take(listed))
         return rows, priors
 
     def _fork_rows(self, forks: np.ndarray) -> np.ndarray:
@@ -172,7 +193,8 @@ def count_tokens(texts: DataFrame) -> DataFrame:
             yield np.unique(held.view(np.int64), return_counts=True)
 
     partial = map_batches(texts.select("text"), count, "token long, count long")
-    return partial.groupBy("token").agg(F.sum("count").alias("count"))
+    # A task's tokens are all but distinct already, so summing before the shuffle gains little.
+    return partial.repartition("token").groupBy("token").agg(F.sum("count").alias("count"))
 
 
 def build_vocabulary(texts: DataFrame, one_in: int, classes: int) -> tuple[Vocabulary, DataFrame]:
@@ -204,13 +226,15 @@ def build_vocabulary(texts: DataFrame, one_in: int, classes: int) -> tuple[Vocab
 def _forks_and_sides(
     places: np.ndarray, starts: np.ndarray, ends: np.ndarray, digits: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The turn that one binary digit of each place in a class stands for. ``places`` are spent."""
-    sides = (2 * (places & digits != 0).view(np.int8) - 1).astype(np.float32)
-    places &= -digits
-    places |= digits
-    places += starts
-    places *= places < ends
-    return places, sides
+    """The turn that one binary digit of each place in a class stands for."""
+    sides = np.minimum(places & digits, np.ones(places.shape[-1], places.dtype)).astype(np.float32)
+    sides += sides
+    sides -= 1
+    forks = places & -digits
+    forks |= digits
+    forks += starts
+    forks[forks >= ends] = 0
+    return forks, sides
 
 
 def _ranked(counts: DataFrame, first: int) -> tuple[DataFrame, list[tuple[int, int]]]:

@@ -100,6 +100,36 @@ def test_training_on_paired_rows_and_padded_layers_is_plain_adagrad(large_vocabu
     np.testing.assert_allclose(climber.weights(), weights, atol=1e-5)
 
 
+def test_tokens_score_the_same_when_grouped_by_the_length_of_their_paths(large_vocabulary):
+    network, draw = WindowNetwork(inputs=large_vocabulary.rows, classes=3), np.random.default_rng(5)
+    weights = draw.normal(0, 0.3, len(network.initial_weights(np.ones(3)))).astype(np.float32)
+    layers, unseen = network.layers(weights), large_vocabulary.unseen
+    ranks = np.append(draw.integers(draw.choice([9, unseen], 299)), unseen)
+    contexts = draw.integers(9000, size=(300, 4))
+    classes, found = large_vocabulary.classes.take(ranks, mode="clip"), np.zeros(300)
+    for step, paths in large_vocabulary.paths_by_length(ranks, 50):
+        assert len(step) <= 50
+        found[step] += network.log_probabilities(layers, contexts[step], classes[step], paths)
+    expected = network.log_probabilities(layers, contexts, classes, large_vocabulary.paths(ranks))
+    np.testing.assert_allclose(found, expected, 1e-6)
+
+
+def test_scoring_makes_one_row_a_text_however_many_tasks_hold_its_rare_tokens(spark, monkeypatch):
+    docs = corpus(spark, [(n, prose(n, 200)) for n in range(20)]).repartition(4, "doc_id")
+    model = fit_language_model(docs, common_one_in=100)
+    looked_up_again = sorted(score_documents(docs.select("*"), model).collect())
+    steps, map_in_arrow = [], type(docs).mapInArrow
+
+    def recorded(*arguments):
+        steps.append(map_in_arrow(*arguments))
+        return steps[-1]
+
+    monkeypatch.setattr(type(docs), "mapInArrow", recorded)
+    rows = sorted(score_documents(docs, model).collect())
+    assert [step.count() for step in steps] == [20]
+    np.testing.assert_allclose(rows, looked_up_again, 1e-6)
+
+
 def test_a_score_is_the_sum_over_masking_each_token_in_turn(spark):
     training = [prose(n, 100) for n in range(30)]
     model = fit_language_model(corpus(spark, enumerate(training)), common_one_in=500)
